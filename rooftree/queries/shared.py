@@ -1,0 +1,71 @@
+"""What several queries have in common: a bucket from packed objects, and pieces of SQL."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from rooftree.config import JobConfig
+from rooftree.schema import LISTING, FileSet
+from rooftree.sources.objects import unpack_objects
+from rooftree.sources.scratch import scratch_folder
+from rooftree.sources.tables import read_table
+
+
+def unpacked_bucket(spark: SparkSession, data_dir: str, **file_sets: list[FileSet]) -> JobConfig:
+    """A config for a scratch bucket that holds the given file sets of each table of objects."""
+    bucket = scratch_folder(spark, "bucket")
+    for table, wanted in file_sets.items():
+        unpack_objects(read_table(spark, data_dir, table), bucket, *wanted)
+    return JobConfig(bucket, tables=data_dir)
+
+
+LISTING_SQL = ", ".join(LISTING)
+
+USABLE_SQL = "size IS NOT NULL AND rooms IS NOT NULL AND bathrooms IS NOT NULL AND year IS NOT NULL AND price IS NOT NULL"
+
+CURRENT_RATINGS_SQL = """
+    SELECT DISTINCT loc, crime, salary FROM locations WHERE loc IS NOT NULL
+    QUALIFY revision = max(revision) OVER (PARTITION BY loc)
+"""
+
+LIST_PRICE_SQL = """(
+    1000 * size::HUGEINT + 5000 * salary::HUGEINT + 5000 * crime::HUGEINT
+    + 1000 * rooms::HUGEINT + 500 * bathrooms::HUGEINT + 10000 * (99 - year::HUGEINT)
+)"""
+
+
+def upsert_sql(table: str, updates: str, columns: str = LISTING_SQL) -> str:
+    """The merge stated the long way: take the matched rows away, then add the updates."""
+    return f"""
+        (SELECT {columns} FROM {table}
+         EXCEPT SELECT {columns} FROM {table} WHERE id IN (SELECT id FROM {updates}))
+        UNION ALL SELECT {columns} FROM {updates}
+    """
+
+
+def matches_sql(files: FileSet) -> str:
+    regex = files.pattern.replace(".", "[.]").replace("*", "[^/]*")
+    return f"regexp_full_match(path, '{regex}')"
+
+
+def lines_sql(table: str, files: FileSet) -> str:
+    """The non-blank lines of a file set with their ``fields``; a header's ``place`` is 1."""
+    return rf"""
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY line_no) AS place,
+            [trim(f, '"') FOR f IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS fields
+        FROM (
+            SELECT path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+            FROM (
+                SELECT path,
+                    regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+                FROM {table} WHERE {matches_sql(files)}
+            )
+        )
+        WHERE trim(line, ' ') <> ''
+    """
+
+
+def records_sql(table: str, files: FileSet) -> str:
+    """The records of a file set, with one text column for each name of its layout."""
+    columns = (f"nullif(fields[{at}], '') AS \"{name}\"" for at, name in enumerate(files.columns, 1))
+    return f"SELECT *, {', '.join(columns)} FROM ({lines_sql(table, files)}) WHERE place > 1"
