@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ def parse_decimal(text: Column) -> Column:
 
     A plain cast would also accept ``NaN``, ``Infinity``, ``7d`` and hexadecimal notation.
     """
-    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(is_finite(value), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
 
 
 def plain_integer_text(text: Column) -> Column:
@@ -37,11 +37,6 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value.cast("double")) < math.inf, F.lit(False))
 
 
-def bigint_array(values: Iterable[int]) -> Column:
-    """A constant array, built in one call to the JVM however long it is."""
-    return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})").cast("array<bigint>")
-
-
 def range_number(column: str, starts: Sequence[int]) -> Column:
     """The position of the last of the ascending ``starts`` that is at most the column's value.
 

@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import range_number
-from rooftree.models.features import condense, plausible_rows, screen, usable_rows
-from rooftree.models.price_model import (
-    Forest,
-    PriceModel,
-    fit_forest,
-    rmse,
+from rooftree.models.features import (
+    account_for_dropped,
+    condense,
+    is_usable,
+    label_sd,
+    label_summary,
+    mean_of_cells,
+    plausible_rows,
     rmse_of_cells,
-    training_set,
+    screen,
+    usable_rows,
 )
+from rooftree.models.price_model import Forest, PriceModel, fit_forest, rmse, training_set
 from rooftree.operators.joins import join_per_key
 from rooftree.operators.merge import batch_numbers, distinct_keys
 from rooftree.operators.ordering import exact_quantile
-from rooftree.operators.splits import fold_by_key, split_at_random
+from rooftree.operators.sizing import spread
+from rooftree.operators.splits import TRAIN_TEST, fold_by_key, split_at_random, with_random_side
 from rooftree.schema import FEATURES, LABEL, LISTING
 from rooftree.sources.reports import report_frame
 from rooftree.sources.scratch import cached, materialize
@@ -47,34 +52,57 @@ def _in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 
 @dataclass(frozen=True)
-class Holdout:
-    """A forest fitted on a random 60% of the usable rows.
+class Trial:
+    """A forest fitted on a random 60% of the usable rows, and how it did on the others.
 
-    ``predictions`` holds all usable rows, each with its ``side`` and ``prediction``.
+    ``tested`` has one row per combination of features on the test side, with its ``n_rows``, their
+    mean ``price`` and the ``prediction``.
     """
 
     model: PriceModel
-    predictions: DataFrame
-    n_rows: int
+    tested: DataFrame
     n_dropped: int
+    n_train: int
+    n_test: int
+    price_sd: float | None
+    rmse: float | None
 
-    def figures(self) -> dict[str, Any]:
-        """``n_train``, ``n_test``, the ``price_sd`` of both together, and the test ``rmse``."""
-        tested = F.col("side") == "test"
-        summary = self.predictions.agg(
-            F.count_if(~tested).alias("n_train"),
-            F.count_if(tested).alias("n_test"),
-            F.stddev_pop(LABEL).alias("price_sd"),
-            rmse(F.when(tested, F.col("prediction"))).alias("rmse"),
-        )
-        return summary.first().asDict()
 
+def train_and_test(rows: DataFrame, forest: Forest = Forest(), strict: bool = False) -> Trial:
+    """Split, fit and test, all from a single pass over the rows.
+
+    Unusable rows are dropped and counted; with ``strict`` they raise ``RejectedRows``.
+    """
+    usable = is_usable(rows)
+    drawn = with_random_side(rows, seed=forest.seed).select(
+        *(F.when(usable, F.col(name)).alias(name) for name in (*FEATURES, LABEL)), "side"
+    )
+    # The side is no grouping key. A row thus goes to the same task whatever a retry draws for it,
+    # and is counted exactly once.
+    sides = (
+        label_summary(F.when(F.col("side") == side, F.col(LABEL))).alias(side) for side in TRAIN_TEST
+    )
+    grouped = drawn.groupBy(*FEATURES).agg(F.count("*").alias("n_read"), *sides)
+    both = materialize(grouped, "cells").rows
+    train, test = (both.select(*FEATURES, f"{side}.*").where("n_rows > 0") for side in TRAIN_TEST)
+
+    counts = (F.zeroifnull(F.sum(name)) for name in ("n_read", "train.n_rows", "test.n_rows"))
+    n_read, n_train, n_test = both.agg(*counts).first()
+    n_dropped = n_read - n_train - n_test
+    account_for_dropped(n_dropped, n_read, strict)
 
-def hold_out(rows: DataFrame, forest: Forest = Forest(), strict: bool = False) -> Holdout:
-    """Split the rows, which are read only once, and fit a forest on the training side."""
-    screened = screen(split_at_random(rows, seed=forest.seed), strict=strict)
-    model = fit_forest(screened.rows.where(F.col("side") == "train"), forest)
-    return Holdout(model, model.score(screened.rows), screened.n_rows, screened.n_dropped)
+    with training_set(spread(train)) as training:
+        model = training.fit(forest.estimator())
+    scored = model.score(test)
+    error = scored.agg(rmse_of_cells(F.col("prediction"))).first()[0]
+    tested = scored.select(*FEATURES, "n_rows", F.col("label").alias(LABEL), "prediction")
+    return Trial(model, tested, n_dropped, n_train, n_test, label_sd(train.union(test)), error)
+
+
+def holdout_predictions(rows: DataFrame, forest: Forest = Forest(), strict: bool = False) -> DataFrame:
+    """Every usable row with its ``side``, and the ``prediction`` of a forest fitted on one side."""
+    split = screen(split_at_random(spread(rows), seed=forest.seed), strict=strict).rows
+    return fit_forest(split.where(F.col("side") == "train"), forest).score(split)
 
 
 def with_intervals(rows: DataFrame, forest: Forest = Forest(), percent: int = 90) -> DataFrame:
@@ -83,13 +111,24 @@ def with_intervals(rows: DataFrame, forest: Forest = Forest(), percent: int = 90
     This is split conformal prediction: the margin is an exact quantile of the absolute errors on
     calibration rows, which the forest has not seen. Test rows influence neither.
     """
-    split = split_at_random(usable_rows(rows), INTERVAL_SIDES, forest.seed)
+    split = split_at_random(spread(usable_rows(rows)), INTERVAL_SIDES, forest.seed)
     scored = fit_forest(split.where(F.col("side") == "train"), forest).score(split)
     error = F.abs(F.col(LABEL) - F.col("prediction"))
     margin = exact_quantile(scored.where(F.col("side") == "calibrate"), error, percent, 100)
     return scored.withColumn("margin", F.lit(margin).cast("double")).withColumn("covered", error <= F.col("margin"))
 
 
+def errors_by(model: PriceModel, rows: DataFrame, group: str) -> DataFrame:
+    """Per group of usable rows: their number, mean price, mean prediction and ``rmse``."""
+    prediction = F.col("prediction")
+    return model.score(condense(rows, model.features, by=[group])).groupBy(group).agg(
+        F.sum("n_rows").alias("n_rows"),
+        mean_of_cells(F.col("label")).alias("mean_price"),
+        mean_of_cells(prediction).alias("mean_prediction"),
+        rmse_of_cells(prediction).alias("rmse"),
+    )
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """One row of ``scores`` per setting, and the best setting refitted on all rows."""
@@ -113,11 +152,10 @@ def cross_validate(rows: DataFrame, grid: Sequence[Forest], n_folds: int = 3) ->
             tested = cells.where(F.col("fold") == fold)
             for number, model in enumerate(models):
                 tested = model.score(tested, f"model_{number}")
-            return tested.agg(*(rmse_of_cells(f"model_{number}") for number in range(len(grid)))).first()
+            return tested.agg(*(rmse_of_cells(F.col(f"model_{number}")) for number in range(len(grid)))).first()
 
         with training_set(cells) as whole:
-            around_mean = cells.withColumn("mean", F.lit(whole.mean_label))
-            price_sd = around_mean.agg(rmse_of_cells("mean")).first()[0]
+            price_sd = label_sd(cells)
             errors = {}
             for forest, by_fold in zip(grid, zip(*_in_parallel(spark, errors_on, range(n_folds)))):
                 measured = [error for error in by_fold if error is not None]
@@ -150,12 +188,15 @@ def compare_models(history: DataFrame, feed: DataFrame, forest: Forest = Forest(
         models = _in_parallel(history.sparkSession, training.fit, estimators.values())
 
     candidates = plausible_rows(feed).where(F.isnotnull("id")).select("id", *FEATURES, LABEL)
-    tested = join_per_key(candidates, distinct_keys(history, "id"), ["id"], "left_anti")
-    tested = tested.withColumn("mean", F.lit(training.mean_label))
+    unseen = join_per_key(candidates, distinct_keys(history, "id"), ["id"], "left_anti")
+    tested = condense(unseen).withColumn("mean", F.lit(training.mean_label))
     for name, model in zip(estimators, models):
         tested = model.score(tested, name)
     names = ["mean", *estimators]
-    errors = tested.agg(F.count("*").alias("n_test"), *(rmse(name).alias(name) for name in names))
+    errors = tested.agg(
+        F.zeroifnull(F.sum("n_rows")).alias("n_test"),
+        *(rmse_of_cells(F.col(name)).alias(name) for name in names),
+    )
     return errors.unpivot("n_test", names, "model", "rmse").select(
         "model", F.lit(training.n_rows).cast("bigint").alias("n_train"), "n_test", "rmse"
     )

@@ -46,16 +46,21 @@ def plausible_rows(rows: DataFrame) -> DataFrame:
     return rows.where(all_in_range(FEATURES) & (F.col(LABEL) > 0))
 
 
+def account_for_dropped(n_dropped: int, n_rows: int, strict: bool) -> None:
+    """Log how many rows are unusable. With ``strict``, any raises ``RejectedRows`` instead."""
+    message = f"{n_dropped} of {n_rows} rows lack a feature or the label"
+    if strict and n_dropped:
+        raise RejectedRows(message)
+    log.info("%s, and are dropped", message)
+
+
 def screen(
     rows: DataFrame, columns: Sequence[str] = (*FEATURES, LABEL), strict: bool = False
 ) -> Screened:
-    """Drop, count and log unusable rows. With ``strict``, any raises ``RejectedRows`` instead."""
+    """Drop unusable rows, and account for them."""
     usable = is_usable(rows, columns)
     n_rows, n_dropped = rows.agg(F.count("*"), F.count_if(~usable)).first()
-    message = f"{n_dropped} of {n_rows} rows lack a number in one of {', '.join(columns)}"
-    if strict and n_dropped:
-        raise RejectedRows(message)
-    log.info("%s, and are dropped", message)
+    account_for_dropped(n_dropped, n_rows, strict)
     return Screened(rows.where(usable), n_rows, n_dropped)
 
 
@@ -67,17 +72,40 @@ def with_feature_vector(
     return rows.withColumns({"features": vector, "label": F.col(label).cast("double")})
 
 
+def label_summary(label: Column) -> Column:
+    """An aggregate of the non-null labels: a struct of ``n_rows``, mean ``label`` and ``variance``."""
+    return F.struct(
+        F.count(label).alias("n_rows"),
+        F.avg(label).alias("label"),
+        F.var_pop(label).alias("variance"),
+    )
+
+
 def condense(
     rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The usable rows as cells of equal features: ``n_rows``, mean ``label`` and its ``variance``.
+    """The usable rows as cells of equal features, each with the fields of its ``label_summary``.
 
     A model predicts one value for all rows of a cell, so its squared error over the rows is the
-    weighted squared error over the cells plus a constant. Fitting can therefore make its many
-    passes over the cells, whose number stays near a million however many rows there are.
+    weighted squared error over the cells plus a constant. Fitting and testing can therefore work
+    on the cells, whose number stays near a million however many rows there are.
     """
-    return (
-        usable_rows(rows, [*features, label])
-        .groupBy(*by, *features)
-        .agg(F.count("*").alias("n_rows"), F.avg(label).alias("label"), F.var_pop(label).alias("variance"))
-    )
+    cells = usable_rows(rows, [*features, label]).groupBy(*by, *features)
+    return cells.agg(label_summary(F.col(label)).alias("cell")).select(*by, *features, "cell.*")
+
+
+def mean_of_cells(value: Column) -> Column:
+    """An aggregate over cells: the mean of a value that all rows of a cell share."""
+    return F.try_divide(F.sum(value * F.col("n_rows")), F.sum("n_rows"))
+
+
+def rmse_of_cells(prediction: Column) -> Column:
+    """An aggregate over cells: the root mean squared error over their rows."""
+    bias = prediction - F.col("label")
+    return F.sqrt(mean_of_cells(bias * bias + F.col("variance")))
+
+
+def label_sd(cells: DataFrame) -> float | None:
+    """The population standard deviation of the labels of all the cells' rows."""
+    centred = cells.withColumn("mean", cells.agg(mean_of_cells(F.col("label"))).scalar())
+    return centred.agg(rmse_of_cells(F.col("mean"))).first()[0]

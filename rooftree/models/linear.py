@@ -74,6 +74,30 @@ def _solve_exactly(augmented: np.ndarray) -> np.ndarray | None:
     return augmented[:, -1]
 
 
+def _exact_moments(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The sums of products of 1 and the integer columns, as fractions, without the last row.
+
+    Doubles add integers exactly up to 2**53, and many times faster than decimals do. So the rows
+    are first summed in blocks of doubles, and only if that is not enough is all redone in decimals.
+    """
+    size = len(columns) + 1
+    pairs = _pairs(size)[:-1]
+    blocked = rows.withColumn("block", F.shiftright(F.monotonically_increasing_id(), 16))
+    for data_type in ("double", "decimal(19,0)"):
+        terms = _terms(blocked, [F.col(name) for name in columns], data_type, "block")
+        blocks = terms.groupBy("block").agg(
+            *(F.expr(f"sum(x{i} * x{j}) as s{i}_{j}") for i, j in pairs),
+            *(F.expr(f"double(max(abs(x{i}))) as top{i}") for i in range(size)),
+        )
+        reach = f"max(s0_0 * greatest({', '.join(f'top{i} * top{j}' for i, j in pairs)}))"
+        integer = "bigint" if data_type == "double" else "decimal(38,0)"
+        totals = (f"sum(try_cast(s{i}_{j} as {integer})::decimal(38,0))" for i, j in pairs)
+        largest, *sums = blocks.selectExpr(reach, *totals).first()
+        if (largest or 0) < 2**53:
+            break
+    return _symmetric(size, [Fraction(total or 0) for total in [*sums, None]], object)[:-1]
+
+
 def least_squares(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> LinearFit:
     """Ordinary least squares on integer columns, in one pass and in exact arithmetic.
 
@@ -81,11 +105,8 @@ def least_squares(rows: DataFrame, features: Sequence[str], label: str = LABEL)
     then not unique, and all weights are null.
     """
     columns = [*features, label]
-    size = len(columns) + 1
-    terms = _terms(usable_rows(rows, columns), [F.col(name) for name in columns], "decimal(19,0)")
-    sums = terms.selectExpr(*(f"sum(x{i} * x{j})" for i, j in _pairs(size))).first()
-    moments = _symmetric(size, [Fraction(value or 0) for value in sums], object)
-    weights = _solve_exactly(moments[:-1])
+    moments = _exact_moments(usable_rows(rows, columns), columns)
+    weights = _solve_exactly(moments)
     return LinearFit(_named(features, weights), int(moments[0, 0]), converged=weights is not None)
 
 

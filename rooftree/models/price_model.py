@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED
-from rooftree.models.features import condense, is_usable
+from rooftree.models.features import condense, is_usable, mean_of_cells
 from rooftree.schema import FEATURES, LABEL
 from rooftree.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
-# A forest draws its bootstrap samples example by example. A cell becomes one example per row, up
-# to this many, which share its weight; so a heavy cell is as good as never left out of a tree.
-EXAMPLES_PER_CELL = 8
+# A forest draws its bootstrap samples example by example. So that a heavy cell is never left out
+# of a tree whole, it is split into examples that each stand for one row, or for at most this share
+# of all rows.
+MAX_EXAMPLE_SHARE = 1e-4
 
 CELLS_PER_TASK = 10_000
 
@@ -114,12 +114,12 @@ def training_set(cells: DataFrame, features: Sequence[str] = FEATURES) -> Iterat
     in_order = cells.select(*features, "label", "n_rows").sortWithinPartitions(*features, "label")
     with cached(in_order):
         n_cells, n_rows, mean_label = in_order.agg(
-            F.count("*"), F.sum("n_rows"), F.sum(F.col("label") * F.col("n_rows")) / F.sum("n_rows")
+            F.count("*"), F.zeroifnull(F.sum("n_rows")), mean_of_cells(F.col("label"))
         ).first()
-        n_examples = F.least("n_rows", F.lit(EXAMPLES_PER_CELL)).cast("int")
+        n_examples = F.ceil(F.col("n_rows") / max(1, n_rows * MAX_EXAMPLE_SHARE)).cast("int")
         weights = F.explode(F.array_repeat(F.col("n_rows") / n_examples, n_examples))
-        examples = in_order.coalesce(max(1, math.ceil(n_cells / CELLS_PER_TASK))).withColumn("weight", weights)
-        yield TrainingSet(examples, features, n_rows or 0, mean_label)
+        examples = in_order.coalesce(n_cells // CELLS_PER_TASK + 1).withColumn("weight", weights)
+        yield TrainingSet(examples, features, n_rows, mean_label)
 
 
 def fit_forest(
@@ -135,9 +135,3 @@ def rmse(prediction: Column | str = "prediction", label: str = LABEL) -> Column:
     prediction = F.col(prediction) if isinstance(prediction, str) else prediction
     error = prediction.cast("double") - F.col(label)
     return F.sqrt(F.avg(error * error))
-
-
-def rmse_of_cells(prediction: str) -> Column:
-    """An aggregate over the output of ``condense`` that equals ``rmse`` over the rows."""
-    bias = F.col(prediction) - F.col("label")
-    return F.sqrt(F.sum((bias * bias + F.col("variance")) * F.col("n_rows")) / F.sum("n_rows"))

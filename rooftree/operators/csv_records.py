@@ -25,18 +25,23 @@ from rooftree.schema import FEATURES, FEED_LAYOUT, FileSet
 def split_records(objects: DataFrame) -> DataFrame:
     """The records of whole files, given as ``path`` and ``content``.
 
-    A file's first non-blank line is its ``header``; every later non-blank ``line`` is a record.
-    ``line_no`` counts all lines of the file from 1.
+    A file's first non-blank line is its header and gives the column ``names``; every later
+    non-blank ``line`` is a record. ``line_no`` counts all lines of the file from 1.
     """
     headed = objects.select("path", split_lines(F.col("content")).alias("lines")).withColumn(
         "header", F.get(filled_lines(F.col("lines")), 0)
     )
+    files = headed.select(
+        "path",
+        "lines",
+        header_names(F.col("header")).alias("names"),
+        F.array_position("lines", F.col("header")).alias("header_no"),
+    )
     return (
-        headed.withColumn("header_no", F.array_position("lines", F.col("header")))
-        .select("path", "header", "header_no", F.posexplode("lines").alias("offset", "line"))
+        files.select("path", "names", "header_no", F.posexplode("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("offset").cast("bigint") + 1)
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
-        .select("path", "header", "line_no", "line")
+        .select("path", "names", "line_no", "line")
     )
 
 
@@ -57,16 +62,9 @@ def fields_by_header(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     Names match ignoring case and surrounding spaces, and of a repeated name the first counts. A
     column that the header lacks is null.
     """
-    parsed = records.select(
-        "path",
-        header_names(F.col("header")).alias("names"),
-        split_fields(F.col("line")).alias("fields"),
-    )
-    picked = [
-        field_at(F.col("fields"), F.array_position("names", name.lower()).cast("int") - 1).alias(name)
-        for name in columns
-    ]
-    return parsed.select("path", *picked)
+    positions = {name: F.array_position("names", name.lower()).cast("int") - 1 for name in columns}
+    picked = [field_at(F.col("fields"), at).alias(name) for name, at in positions.items()]
+    return records.withColumn("fields", split_fields(F.col("line"))).select("path", *picked)
 
 
 def audit_headers(objects: DataFrame, file_sets: Sequence[FileSet]) -> DataFrame:

@@ -26,16 +26,22 @@ def batch_numbers(updates: DataFrame) -> list[int]:
     return sorted(row.batch_no for row in updates.select("batch_no").distinct().collect())
 
 
+def untouched_rows(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
+    """The distinct rows of ``table`` whose key is in no update.
+
+    The table is shuffled once; of the updates only the keys are.
+    """
+    parts = join_in_parts(table, distinct_keys(updates, key), [key], "left_anti")
+    return reduce(DataFrame.unionByName, (part.select(*table.columns).distinct() for part in parts))
+
+
 def upsert(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
-    """The distinct rows of ``table`` whose key is in no update, plus every update row.
+    """The ``untouched_rows`` of the table, plus every update row.
 
-    So an updated key loses all its old rows, and unseen keys are inserted. The table is shuffled
-    once; of the updates only the keys are.
+    So an updated key loses all its old rows, and unseen keys are inserted.
     """
     require_columns(updates, table.columns, "the update")
-    untouched = join_in_parts(table, distinct_keys(updates, key), [key], "left_anti")
-    kept = [part.select(*table.columns).distinct() for part in untouched]
-    return reduce(DataFrame.unionByName, [*kept, updates.select(*table.columns)])
+    return untouched_rows(table, updates, key).unionByName(updates.select(*table.columns))
 
 
 def upsert_newest_batch(

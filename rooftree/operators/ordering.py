@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.numbers import bigint_array
+from rooftree.functions.literals import bigint_array
 from rooftree.sources.scratch import materialize
 
 

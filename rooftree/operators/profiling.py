@@ -125,5 +125,5 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     The counts are exact. Partial aggregation makes them as cheap as a sketch for keys that repeat.
     """
     counts = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
-    total = rows.agg(F.count(key)).scalar()
+    total = counts.agg(F.sum("n_rows")).scalar()
     return counts.withColumn("n_total", total).where(F.col("n_rows") / F.col("n_total") >= share)

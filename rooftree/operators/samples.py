@@ -17,9 +17,8 @@ from rooftree.schema import COLUMN_TYPES, DOMAINS, FEATURES, RATED_LISTING, RATI
 def draw(column: str, key: str, seed: int) -> Column:
     """A uniform pick from the column's usual domain, fixed by the key."""
     domain = DOMAINS[column]
-    digest = F.md5(F.concat(F.lit(f"{seed}|{column}|"), F.col(key).cast("string")))
-    number = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-    return (number % domain.n_values * domain.step + domain.low).cast(COLUMN_TYPES[column])
+    number = F.xxhash64(F.lit(f"{seed} {column}"), F.col(key).cast("bigint"))
+    return (F.pmod(number, domain.n_values) * domain.step + domain.low).cast(COLUMN_TYPES[column])
 
 
 def sample_locations(keys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

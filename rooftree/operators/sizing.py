@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark does not cut files into splits smaller than about this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Rows usually take less than this many times the space of their compressed files.
+COMPRESSION_MARGIN = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate, which rests on the sizes of the files read."""
@@ -14,9 +17,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def planner_broadcasts(rows: DataFrame) -> bool:
-    """Whether the rows are under the session's own limit for broadcast joins."""
+    """Whether the rows are so far under the session's broadcast limit that Spark will send them.
+
+    The margin matters: Spark checks again once it has seen the decompressed rows, and then falls
+    back to a plain shuffle.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * COMPRESSION_MARGIN <= limit
 
 
 def full_parallelism(spark: SparkSession) -> int:

@@ -39,13 +39,18 @@ def fold_by_key(key: str, n_folds: int, seed: int = DEFAULT_SEED) -> Column:
     return F.floor(_draw_by_key(key, seed) * n_folds).cast("int")
 
 
-def split_at_random(
+def with_random_side(
     rows: DataFrame, shares: Mapping[str, float] = TRAIN_TEST, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add a ``side``, drawn independently for each row, copies included.
 
-    The draw is stored. A lazy one would be repeated by every read and after every lost executor,
-    and could then put a row on both sides or on none.
+    The draw depends on the order of the rows, so the result must be read only once.
     """
-    drawn = rows.withColumn("side", F.rand(seed)).withColumn("side", _side(F.col("side"), shares))
-    return materialize(drawn, "split").rows
+    return rows.withColumn("side", F.rand(seed)).withColumn("side", _side(F.col("side"), shares))
+
+
+def split_at_random(
+    rows: DataFrame, shares: Mapping[str, float] = TRAIN_TEST, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``with_random_side``, stored: no later read and no lost executor can move a row."""
+    return materialize(with_random_side(rows, shares, seed), "split").rows

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.errors import RejectedRows
-from rooftree.functions.numbers import bigint_array, range_number
+from rooftree.functions.literals import bigint_array
+from rooftree.functions.numbers import range_number
 from rooftree.functions.pricing import list_price
 from rooftree.operators.enrich import ratings_by_majority, with_ratings
 from rooftree.operators.ordering import nulls_last, number_rows

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.functions.literals import timestamp
 from rooftree.operators.joins import join_per_key, matching_rows
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import LISTING
@@ -43,14 +44,14 @@ class IncrementalEtl:
             F.max("uploaded_at").alias("arrived_at"),
         )
         if until is not None:
-            files = files.where(F.col("arrived_at") < F.to_timestamp_ntz(F.lit(until.isoformat())))
+            files = files.where(F.col("arrived_at") < timestamp(until))
         if last_run is not None:
             files = files.join(self.ledger(), "file_name", "left_anti")
         new_files = materialize(files, "new-files")
 
         # Knowing when the new files began lets the scan skip the feed's older data.
-        begun_at = new_files.rows.agg(F.min("begun_at").cast("string")).first()[0]
-        recent = feed.where(F.col("uploaded_at") >= F.lit(begun_at).cast("timestamp_ntz"))
+        begun_at = new_files.rows.agg(F.min("begun_at")).first()[0]
+        recent = feed.where(F.col("uploaded_at") >= timestamp(begun_at))
         names = new_files.rows.select("file_name")
         new_rows = join_per_key(recent.select("file_name", *LISTING), names, ["file_name"], "left_semi")
         enriched = self._enriched.stage(run_no, matching_rows(new_rows, locations, ["loc"]))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rooftree.config import JobConfig
 from rooftree.functions.numbers import parse_decimal
-from rooftree.models.evaluation import hold_out
+from rooftree.models.evaluation import train_and_test
 from rooftree.models.price_model import Forest, PriceModel
+from rooftree.operators.sizing import spread
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import FEATURES, LABEL, MERGED_FILES
 from rooftree.sources.csv_files import read_csv
@@ -22,7 +23,7 @@ def run_training(spark: SparkSession, config: JobConfig, output: str | None = No
     """Train on 60% of the bucket's merged CSV folder, and report the error on the rest.
 
     Records whose features or price are no decimal numbers are dropped and counted, or fail a strict
-    run. Returns the test records with their predictions. The model is saved if ``output`` is given.
+    run. Returns the predictions for the test side. The model is saved if ``output`` is given.
     """
     if output:
         ensure_apart(spark, output, [MERGED_FILES.under(config.bucket)])
@@ -39,22 +40,24 @@ def train_table(spark: SparkSession, table: str, config: JobConfig, output: str
 
 
 def _train(rows: DataFrame, config: JobConfig, output: str | None) -> Outcome:
-    holdout = hold_out(rows, Forest(seed=config.seed), config.strict)
+    trial = train_and_test(rows, Forest(seed=config.seed), config.strict)
     if output:
-        holdout.model.save(output)
-    tested = holdout.predictions.where(F.col("side") == "test").drop("side")
+        trial.model.save(output)
     return report(
         "train",
-        tested,
-        n_records=holdout.n_rows,
-        n_dropped=holdout.n_dropped,
-        **holdout.figures(),
-        examples=[row.asDict() for row in tested.take(N_EXAMPLES)],
+        trial.tested,
+        n_records=trial.n_dropped + trial.n_train + trial.n_test,
+        n_dropped=trial.n_dropped,
+        n_train=trial.n_train,
+        n_test=trial.n_test,
+        price_sd=trial.price_sd,
+        rmse=trial.rmse,
+        examples=[row.asDict() for row in trial.tested.take(N_EXAMPLES)],
     )
 
 
 def score_table(spark: SparkSession, model: str, table: str, output: str) -> Outcome:
     """Write a table's rows with the ``prediction`` of a saved model."""
     ensure_apart(spark, output, [model, table])
-    scored = write_table(PriceModel.load(model).score(spark.read.parquet(table)), output)
+    scored = write_table(PriceModel.load(model).score(spread(spark.read.parquet(table))), output)
     return report("score", scored.rows, n_rows=scored.n_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rooftree.config import JobConfig
 from rooftree.errors import UnbalancedMerge
 from rooftree.operators.enrich import with_ratings
-from rooftree.operators.merge import reconcile, stack, upsert, upsert_latest
+from rooftree.operators.merge import reconcile, stack, untouched_rows, upsert, upsert_latest
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import (
     ENRICHED_FILES,
@@ -25,7 +25,7 @@ from rooftree.schema import (
 from rooftree.sources.csv_files import read_csv, write_csv
 from rooftree.sources.filesystem import ensure_apart
 from rooftree.sources.scratch import materialize
-from rooftree.sources.tables import write_table
+from rooftree.sources.tables import counted, write_table
 from rooftree.sources.versions import Versions
 
 
@@ -37,13 +37,14 @@ def run_update(spark: SparkSession, config: JobConfig, output: str | None = None
     output = output or MERGED_FILES.under(config.bucket)
     inputs = (HISTORY_FILES, ENRICHED_FILES)
     ensure_apart(spark, output, [files.under(config.bucket) for files in inputs])
-    # The merge reads each side more than once, so the CSV is parsed, and counted, only here.
-    history, updates = (
-        materialize(read_csv(spark, config.bucket, files).select(*LISTING), "records") for files in inputs
-    )
-    merged = write_csv(upsert(history.rows, updates.rows), output)
+    old, new = (read_csv(spark, config.bucket, files).select(*LISTING) for files in inputs)
+    # The merge may read the history several times, so it is parsed, and counted, only here.
+    history = materialize(old, "history")
+    added, observation = counted(new)
+    merged = write_csv(untouched_rows(history.rows, new).unionByName(added), output)
+    n_updates = observation.get["n_rows"]
     return report(
-        "update", merged.rows, n_history=history.n_rows, n_updates=updates.n_rows, n_merged=merged.n_rows
+        "update", merged.rows, n_history=history.n_rows, n_updates=n_updates, n_merged=merged.n_rows
     )
 
 

@@ -10,18 +10,13 @@ from rooftree.models.evaluation import (
     backtest,
     compare_models,
     cross_validate,
-    hold_out,
+    errors_by,
+    holdout_predictions,
     with_intervals,
 )
-from rooftree.models.features import (
-    condense,
-    plausible_rows,
-    screen,
-    usable_rows,
-    with_feature_vector,
-)
+from rooftree.models.features import condense, plausible_rows, screen, with_feature_vector
 from rooftree.models.linear import LinearFit, group_premiums, huber_regression, least_squares
-from rooftree.models.price_model import Forest, fit_forest, rmse, training_set
+from rooftree.models.price_model import Forest, fit_forest, training_set
 from rooftree.models.segments import fit_segments
 from rooftree.operators.enrich import with_ratings
 from rooftree.operators.merge import stack
@@ -91,7 +86,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable history row with its side, and the prediction of a forest fitted on one side."""
-    return hold_out(_training_columns(spark, data_dir)).predictions
+    return holdout_predictions(_training_columns(spark, data_dir))
 
 
 def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +116,8 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """By neighbourhood salary, how the forest, which is blind to location, misprices the feed."""
     model = fit_forest(_training_columns(spark, data_dir))
-    feed = with_ratings(usable_rows(read_table(spark, data_dir, "houses")), read_table(spark, data_dir, "locations"))
-    return model.score(feed).groupBy("salary").agg(
-        F.count("*").alias("n_rows"),
-        F.avg(LABEL).alias("mean_price"),
-        F.avg("prediction").alias("mean_prediction"),
-        rmse().alias("rmse"),
-    )
+    feed = with_ratings(*read_tables(spark, data_dir, "houses", "locations").values())
+    return errors_by(model, feed, "salary")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,47 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.config import DEFAULT_SEED
 from rooftree.operators.merge import distinct_keys
 from rooftree.operators.samples import sample_houses, sample_locations
-from rooftree.queries.shared import LIST_PRICE_SQL
 from rooftree.sources.tables import read_table
 
 
-def _draw_sql(column: str, key: str) -> str:
-    return f"('0x' || md5('{DEFAULT_SEED}|{column}|' || {key})[:15])::BIGINT"
-
-
-_DRAWN_RATINGS_SQL = f"""
-    (1 + {_draw_sql("crime", "loc")} % 10)::INT AS crime,
-    (20 + {_draw_sql("salary", "loc")} % 8 * 10)::INT AS salary
-"""
-
-
 def synth_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Made-up ratings for every location that the feed names."""
     return sample_locations(distinct_keys(read_table(spark, data_dir, "houses"), "loc"))
 
 
-SYNTH_LOCATIONS_SQL = f"SELECT DISTINCT loc, {_DRAWN_RATINGS_SQL} FROM houses WHERE loc IS NOT NULL"
-
-
 def synth_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A made-up house, priced by the list formula, for every id in the feed."""
     return sample_houses(distinct_keys(read_table(spark, data_dir, "houses"), "id"))
-
-
-SYNTH_HOUSES_SQL = f"""
-    SELECT id, size, loc, rooms, bathrooms, year, {LIST_PRICE_SQL}::BIGINT AS price, crime, salary
-    FROM (
-        SELECT *, {_DRAWN_RATINGS_SQL}
-        FROM (
-            SELECT id, 50 + {_draw_sql("size", "id")} % 95 * 10 AS size,
-                {_draw_sql("loc", "id")} % 10000 AS loc,
-                (1 + {_draw_sql("rooms", "id")} % 11)::INT AS rooms,
-                (1 + {_draw_sql("bathrooms", "id")} % 11)::INT AS bathrooms,
-                ({_draw_sql("year", "id")} % 100)::INT AS year
-            FROM (SELECT DISTINCT id FROM houses WHERE id IS NOT NULL)
-        )
-    )
-"""

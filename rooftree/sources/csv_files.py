@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.csv_text import is_blank
+from rooftree.functions.csv_text import header_names, is_blank
 from rooftree.functions.numbers import parse_integer
 from rooftree.operators.csv_records import split_records
 from rooftree.operators.joins import join_per_key
 from rooftree.schema import COLUMN_TYPES, FileSet
 from rooftree.sources import filesystem
-from rooftree.sources.objects import object_key, scan_files
+from rooftree.sources.objects import scan_files, scanned_key
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import Written, counted
 
@@ -32,8 +32,7 @@ def read_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
     """
     schema = ", ".join(f"`{column}` string" for column in files.columns)
     reader = spark.read.format("csv").schema(schema).options(**CSV_OPTIONS)
-    path = object_key(spark, bucket, "_metadata.file_path").alias("path")
-    return scan_files(spark, reader, bucket, files).select(path, *files.columns)
+    return scan_files(spark, reader, bucket, files).select(scanned_key(files), *files.columns)
 
 
 def read_typed_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
@@ -45,12 +44,12 @@ def read_typed_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFram
 def read_records(
     spark: SparkSession, bucket: str, files: FileSet, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The unparsed records of a file set: ``path``, ``header``, ``line_no`` and ``line``.
+    """The unparsed records of a file set: ``path``, ``names``, ``line_no`` and ``line``.
 
     Small files are numbered where they are read, without a shuffle. Larger ones are split among
     tasks and numbered afterwards.
     """
-    path = object_key(spark, bucket, "_metadata.file_path").alias("path")
+    path = scanned_key(files)
     small = F.col("_metadata.file_size") <= whole_file_bytes
     whole = scan_files(spark, spark.read.format("text").option("wholetext", True), bucket, files)
     records = split_records(whole.where(small).select(path, F.col("value").alias("content")))
@@ -79,17 +78,21 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
     opening = F.struct(
         (F.col("opening.serial") + F.col("shift")).alias("line_no"), F.col("opening.line")
     )
-    placed = pieces.withColumn("shift", lines_before - F.col("first_serial") + 1).select(
+    headed = pieces.withColumn("shift", lines_before - F.col("first_serial") + 1).withColumn(
+        "header", F.min(F.when(F.isnotnull("opening"), opening)).over(file)
+    )
+    placed = headed.select(
         "path",
         "piece",
         "shift",
-        F.min(F.when(F.col("opening").isNotNull(), opening)).over(file).alias("head"),
+        F.col("header.line_no").alias("header_no"),
+        header_names(F.col("header.line")).alias("names"),
     )
     return (
         join_per_key(lines, placed, ["path", "piece"])
         .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .where((F.col("line_no") > F.col("head.line_no")) & ~is_blank(F.col("line")))
-        .select("path", F.col("head.line").alias("header"), "line_no", "line")
+        .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
+        .select("path", "names", "line_no", "line")
     )
 
 

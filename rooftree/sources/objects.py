@@ -59,18 +59,28 @@ def ensure_outside(spark: SparkSession, output: str, bucket: str, *inputs: FileS
             raise OverlappingPaths(f"the output {output} overlaps the input {files.pattern}")
 
 
-def object_key(spark: SparkSession, bucket: str, uri: str) -> Column:
-    """The bucket-relative key for a column of percent-encoded file URIs."""
+def _percent_decoded(text: Column) -> Column:
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
+def scanned_key(files: FileSet) -> Column:
+    """For the rows of ``scan_files``: the bucket-relative key of their file, as ``path``."""
+    folder = F.lit(files.pattern.removesuffix(files.names))
+    return F.concat(folder, _percent_decoded(F.col("_metadata.file_name"))).alias("path")
+
+
+def _key_of_uri(spark: SparkSession, bucket: str, uri: str) -> Column:
     depth = urlsplit(filesystem.encoded_uri(spark, f"{bucket}/")).path.count("/")
     relative = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return _percent_decoded(relative).alias("path")
 
 
 def _zero_length_keys(scan: DataFrame, bucket: str) -> DataFrame:
     """Keys that Spark lists for a scan but then skips, which it does with zero-length files."""
     spark = scan.sparkSession
-    listed = filesystem.listed_files(scan).select(object_key(spark, bucket, "uri").alias("path"))
-    read = scan.select(object_key(spark, bucket, "_metadata.file_path").alias("path"))
+    listed = filesystem.listed_files(scan).select(_key_of_uri(spark, bucket, "uri"))
+    read = scan.select(_key_of_uri(spark, bucket, "_metadata.file_path"))
     return listed.join(read, "path", "left_anti")
 
 
@@ -79,7 +89,7 @@ def list_objects(spark: SparkSession, bucket: str) -> DataFrame:
     root = filesystem.escape_glob(bucket.rstrip("/")) + "/"
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     filled = scan.select(
-        object_key(spark, bucket, "_metadata.file_path").alias("path"),
+        _key_of_uri(spark, bucket, "_metadata.file_path"),
         F.col("length").alias("n_bytes"),
     )
     return filled.unionByName(_zero_length_keys(scan, bucket).withColumn("n_bytes", F.lit(0)))
@@ -88,7 +98,7 @@ def list_objects(spark: SparkSession, bucket: str) -> DataFrame:
 def read_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
     """``path`` and binary ``content`` of the matching objects, zero-length ones included."""
     scan = scan_files(spark, spark.read.format("binaryFile"), bucket, files)
-    filled = scan.select(object_key(spark, bucket, "_metadata.file_path").alias("path"), "content")
+    filled = scan.select(scanned_key(files), "content")
     # Left alone, Spark starts a task for every 32 objects, however small they are.
     n_tasks = max(
         spark.sparkContext.defaultParallelism,

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.functions.literals import timestamp
 from rooftree.functions.pricing import list_price_as
 from rooftree.models.price_model import rmse
 from rooftree.operators.enrich import with_ratings
@@ -58,8 +59,8 @@ class FeedEnrichment(StreamJob):
         earlier = self._enriched.numbers()
         if not earlier:
             return lines
-        span = batch.agg(F.min("uploaded_at").cast("string"), F.max("uploaded_at").cast("string")).first()
-        in_span = F.col("uploaded_at").between(*(F.lit(moment).cast("timestamp_ntz") for moment in span))
+        span = batch.agg(F.min("uploaded_at"), F.max("uploaded_at")).first()
+        in_span = F.col("uploaded_at").between(*map(timestamp, span))
         stored = self._enriched.read(earlier).drop(*RATINGS).unionByName(self._set_aside.read(earlier))
         return lines.join(stored.where(in_span), list(FEED_LINE), "left_anti")
 

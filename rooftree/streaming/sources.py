@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rooftree.functions.literals import timestamp
+
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 256 << 30
 
@@ -23,9 +27,11 @@ def replay(table: DataFrame, landing: str, n_portions: int = 3) -> Iterator[Data
     Lands the rows of one stretch of time after another, and yields the landing folder's stream
     after each, for a job to catch up on.
     """
-    arrival = F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit("1970-01-01")), "uploaded_at")
-    first, last = (second or 0 for second in table.agg(F.min(arrival), F.max(arrival)).first())
-    portion = F.floor((arrival - first) * n_portions / (last - first + 1))
-    for number in range(n_portions):
-        table.where(portion == number).write.mode("append").parquet(landing)
+    arrival = F.col("uploaded_at")
+    first, last = (moment or datetime.min for moment in table.agg(F.min(arrival), F.max(arrival)).first())
+    cuts = [timestamp(first + (last - first) * n / n_portions) for n in range(1, n_portions)]
+    for start, end in pairwise([None, *cuts, None]):
+        portion = table if start is None else table.where(arrival >= start)
+        portion = portion if end is None else portion.where(arrival < end)
+        portion.write.mode("append").parquet(landing)
         yield read_arrivals(table.sparkSession, landing, table.schema)
