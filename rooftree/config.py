@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from rooftree.errors import ConfigError
+from rooftree.sources.tables import table_path
 
 DEFAULT_SEED = 10
 
@@ -87,6 +88,10 @@ class JobConfig:
         """The folder of the typed tables: ``tables`` in the bucket, unless set."""
         return self.tables or self.path("tables")
 
+    def table(self, name: str) -> str:
+        """The path of a typed table."""
+        return table_path(self.data_dir, name)
+
     def path(self, key: str) -> str:
         """The full path of a key in the bucket."""
         return f"{self.bucket.rstrip('/')}/{key}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,13 +13,20 @@ from rooftree.schema import DOMAINS
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
     return reduce(and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
     return reduce(or_, conditions)
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold. None of them may be null."""
+    return reduce(add, (condition.cast("int") for condition in conditions))
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
     return all_of(F.isnotnull(column) for column in columns)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _DRESSED_INTEGER = r"\A *\+?0*([1-9][0-9]*|0)(\.0)? *\z"
+_GROUPED_INTEGER = r"\A[+-]?[0-9]{1,3}(,[0-9]{3}){1,6}\z"
+# At most 19 decimals and no negative exponent, so that a decimal(38,19) holds it without rounding.
+_EXACT_DECIMAL = r"\A[+-]?[0-9]{1,19}(\.[0-9]{0,19})?([eE]\+?[0-9]{1,2})?\z"
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
@@ -18,6 +21,19 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
+def repair_integer(text: Column, data_type: str = "bigint") -> Column:
+    """The value of a whole number as spreadsheets write it: `` 7``, ``7.0``, ``1,250``, ``1.25e+03``.
+
+    Nothing is guessed or rounded: fractions, units and numbers too large for the type give null.
+    """
+    trimmed = F.trim(text)
+    digits = F.when(trimmed.rlike(_EXACT_DECIMAL), trimmed).when(
+        trimmed.rlike(_GROUPED_INTEGER), F.translate(trimmed, ",", "")
+    )
+    value = digits.try_cast("decimal(38,19)")
+    return F.when(value == F.floor(value), value.try_cast(data_type))
+
+
 def parse_decimal(text: Column) -> Column:
     """The double for a finite decimal number, surrounding spaces allowed; else null.
 

@@ -5,36 +5,39 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import fmean
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.functions.numbers import range_number
 from rooftree.models.features import (
     account_for_dropped,
     condense,
+    count_rows,
     is_usable,
     label_sd,
     label_summary,
     mean_of_cells,
     plausible_rows,
+    pool_cells,
     rmse_of_cells,
     screen,
     usable_rows,
+    with_mean_label,
 )
-from rooftree.models.price_model import Forest, PriceModel, fit_forest, rmse, training_set
+from rooftree.models.linear import least_squares
+from rooftree.models.price_model import Forest, PriceModel, fit_forest, training_set
 from rooftree.operators.joins import join_per_key
-from rooftree.operators.merge import batch_numbers, distinct_keys
+from rooftree.operators.merge import batch_numbers, distinct_keys, kept_through, row_lifetimes
 from rooftree.operators.ordering import exact_quantile
-from rooftree.operators.sizing import spread
 from rooftree.operators.splits import TRAIN_TEST, fold_by_key, split_at_random, with_random_side
 from rooftree.schema import FEATURES, LABEL, LISTING
 from rooftree.sources.reports import report_frame
-from rooftree.sources.scratch import cached, materialize
+from rooftree.sources.scratch import checkpointed
 
 # A fit is a chain of short jobs, so several at a time keep the cores busy.
 PARALLEL_FITS = 4
@@ -83,7 +86,7 @@ def train_and_test(rows: DataFrame, forest: Forest = Forest(), strict: bool = Fa
         label_summary(F.when(F.col("side") == side, F.col(LABEL))).alias(side) for side in TRAIN_TEST
     )
     grouped = drawn.groupBy(*FEATURES).agg(F.count("*").alias("n_read"), *sides)
-    both = materialize(grouped, "cells").rows
+    both = checkpointed(grouped)
     train, test = (both.select(*FEATURES, f"{side}.*").where("n_rows > 0") for side in TRAIN_TEST)
 
     counts = (F.zeroifnull(F.sum(name)) for name in ("n_read", "train.n_rows", "test.n_rows"))
@@ -91,8 +94,7 @@ def train_and_test(rows: DataFrame, forest: Forest = Forest(), strict: bool = Fa
     n_dropped = n_read - n_train - n_test
     account_for_dropped(n_dropped, n_read, strict)
 
-    with training_set(spread(train)) as training:
-        model = training.fit(forest.estimator())
+    model = training_set(train, max_bins=forest.max_bins).fit(forest.estimator())
     scored = model.score(test)
     error = scored.agg(rmse_of_cells(F.col("prediction"))).first()[0]
     tested = scored.select(*FEATURES, "n_rows", F.col("label").alias(LABEL), "prediction")
@@ -101,7 +103,7 @@ def train_and_test(rows: DataFrame, forest: Forest = Forest(), strict: bool = Fa
 
 def holdout_predictions(rows: DataFrame, forest: Forest = Forest(), strict: bool = False) -> DataFrame:
     """Every usable row with its ``side``, and the ``prediction`` of a forest fitted on one side."""
-    split = screen(split_at_random(spread(rows), seed=forest.seed), strict=strict).rows
+    split = screen(split_at_random(rows, seed=forest.seed), strict=strict).rows
     return fit_forest(split.where(F.col("side") == "train"), forest).score(split)
 
 
@@ -111,7 +113,7 @@ def with_intervals(rows: DataFrame, forest: Forest = Forest(), percent: int = 90
     This is split conformal prediction: the margin is an exact quantile of the absolute errors on
     calibration rows, which the forest has not seen. Test rows influence neither.
     """
-    split = split_at_random(spread(usable_rows(rows)), INTERVAL_SIDES, forest.seed)
+    split = split_at_random(usable_rows(rows), INTERVAL_SIDES, forest.seed)
     scored = fit_forest(split.where(F.col("side") == "train"), forest).score(split)
     error = F.abs(F.col(LABEL) - F.col("prediction"))
     margin = exact_quantile(scored.where(F.col("side") == "calibrate"), error, percent, 100)
@@ -122,7 +124,7 @@ def errors_by(model: PriceModel, rows: DataFrame, group: str) -> DataFrame:
     """Per group of usable rows: their number, mean price, mean prediction and ``rmse``."""
     prediction = F.col("prediction")
     return model.score(condense(rows, model.features, by=[group])).groupBy(group).agg(
-        F.sum("n_rows").alias("n_rows"),
+        count_rows().alias("n_rows"),
         mean_of_cells(F.col("label")).alias("mean_price"),
         mean_of_cells(prediction).alias("mean_prediction"),
         rmse_of_cells(prediction).alias("rmse"),
@@ -143,32 +145,29 @@ def cross_validate(rows: DataFrame, grid: Sequence[Forest], n_folds: int = 3) ->
     The rows are read once, into cells per fold; every fit and every test works on those. Ties go
     to fewer trees, then to less depth. A fold without training or test rows is left out.
     """
-    spark = rows.sparkSession
-    with cached(condense(rows.withColumn("fold", fold_by_key("id", n_folds)), by=["fold"])) as cells:
-
-        def errors_on(fold: int) -> Sequence[float | None]:
-            with training_set(cells.where(F.col("fold") != fold)) as training:
-                models = _in_parallel(spark, training.fit, [forest.estimator() for forest in grid])
-            tested = cells.where(F.col("fold") == fold)
-            for number, model in enumerate(models):
-                tested = model.score(tested, f"model_{number}")
-            return tested.agg(*(rmse_of_cells(F.col(f"model_{number}")) for number in range(len(grid)))).first()
-
-        with training_set(cells) as whole:
-            price_sd = label_sd(cells)
-            errors = {}
-            for forest, by_fold in zip(grid, zip(*_in_parallel(spark, errors_on, range(n_folds)))):
-                measured = [error for error in by_fold if error is not None]
-                errors[forest] = fmean(measured) if measured else None
-            best = min(grid, key=lambda forest: (errors[forest] or 0, forest.n_trees, forest.max_depth))
-            model = whole.fit(best.estimator())
-
+    spark, max_bins = rows.sparkSession, max(forest.max_bins for forest in grid)
+    cells = checkpointed(condense(rows.withColumn("fold", fold_by_key("id", n_folds)), by=["fold"]))
+
+    def errors_on(fold: int) -> Sequence[float | None]:
+        training = training_set(cells.where(F.col("fold") != fold), max_bins=max_bins)
+        models = _in_parallel(spark, training.fit, [forest.estimator() for forest in grid])
+        tested = cells.where(F.col("fold") == fold)
+        for number, model in enumerate(models):
+            tested = model.score(tested, f"model_{number}")
+        return tested.agg(*(rmse_of_cells(F.col(f"model_{number}")) for number in range(len(grid)))).first()
+
+    errors = {}
+    for forest, by_fold in zip(grid, zip(*_in_parallel(spark, errors_on, range(n_folds)))):
+        measured = [error for error in by_fold if error is not None]
+        errors[forest] = fmean(measured) if measured else None
+    best = min(grid, key=lambda forest: (errors[forest] or 0, forest.n_trees, forest.max_depth))
+    whole, price_sd = training_set(cells, max_bins=max_bins), label_sd(cells)
     scores = [
         (forest.n_trees, forest.max_depth, whole.n_rows, price_sd, errors[forest], forest == best)
         for forest in grid
     ]
     schema = "n_trees int, max_depth int, n_rows bigint, price_sd double, rmse double, best boolean"
-    return CrossValidation(report_frame(spark, scores, schema), model)
+    return CrossValidation(report_frame(spark, scores, schema), whole.fit(best.estimator()))
 
 
 def compare_models(history: DataFrame, feed: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -178,23 +177,27 @@ def compare_models(history: DataFrame, feed: DataFrame, forest: Forest = Forest(
     rows whose id is nowhere in the history.
     """
     estimators = {
-        "linear": LinearRegression(solver="normal"),
         "forest": forest.estimator(),
         "boosted": GBTRegressor(
             maxIter=forest.n_trees, maxDepth=forest.max_depth, maxBins=forest.max_bins, seed=forest.seed
         ),
     }
-    with training_set(condense(plausible_rows(history))) as training:
-        models = _in_parallel(history.sparkSession, training.fit, estimators.values())
+    lessons = plausible_rows(history)
+    training = training_set(condense(lessons), max_bins=forest.max_bins)
+    models = _in_parallel(history.sparkSession, training.fit, estimators.values())
 
     candidates = plausible_rows(feed).where(F.isnotnull("id")).select("id", *FEATURES, LABEL)
     unseen = join_per_key(candidates, distinct_keys(history, "id"), ["id"], "left_anti")
-    tested = condense(unseen).withColumn("mean", F.lit(training.mean_label))
+    baselines = {
+        "mean": lessons.agg(F.avg(LABEL)).scalar(),
+        "linear": least_squares(lessons, FEATURES, unique_only=False).prediction(),
+    }
+    tested = condense(unseen).withColumns(baselines)
     for name, model in zip(estimators, models):
         tested = model.score(tested, name)
-    names = ["mean", *estimators]
+    names = [*baselines, *estimators]
     errors = tested.agg(
-        F.zeroifnull(F.sum("n_rows")).alias("n_test"),
+        count_rows().alias("n_test"),
         *(rmse_of_cells(F.col(name)).alias(name) for name in names),
     )
     return errors.unpivot("n_test", names, "model", "rmse").select(
@@ -202,32 +205,6 @@ def compare_models(history: DataFrame, feed: DataFrame, forest: Forest = Forest(
     )
 
 
-def _cells_by_lifetime(history: DataFrame, updates: DataFrame, batches: Sequence[int]) -> DataFrame:
-    """Cells for every state that the table passes through while the batches are merged in turn.
-
-    State 0 is the history and state k follows the k-th merge. A distinct row is ``born`` in one
-    state with all its copies, lives on as a single copy, and is ``gone`` from the next state that
-    updates its id. Without an id it stays, until a later equal row takes its place.
-    """
-    dated = updates.select(*LISTING, (range_number("batch_no", batches) + 1).alias("born"))
-    both = history.select(*LISTING, F.lit(0).alias("born")).unionByName(dated)
-    rows = usable_rows(both).groupBy(*LISTING, "born").agg(F.count("*").alias("n_copies"))
-
-    # These sets and windows hold at most one entry per batch.
-    updated = dated.where(F.isnotnull("id")).groupBy("id").agg(F.collect_set("born").alias("updated"))
-    next_update = F.array_min(F.filter("updated", lambda state: state > F.col("born")))
-    next_equal = F.lead("born").over(Window.partitionBy(*LISTING).orderBy("born"))
-    keyed = join_per_key(rows.where(F.isnotnull("id")), updated, ["id"], "left")
-    keyless = rows.where(F.isnull("id")).withColumn("gone", next_equal + 1)
-    lives = keyed.withColumn("gone", next_update).drop("updated").unionByName(keyless)
-
-    price = F.col(LABEL).cast("double")
-    return lives.fillna(len(batches), ["gone"]).groupBy(*FEATURES, "born", "gone").agg(
-        F.struct(F.sum("n_copies").alias("n_rows"), F.sum(price * F.col("n_copies")).alias("total")).alias("at_birth"),
-        F.struct(F.count("*").alias("n_rows"), F.sum(price).alias("total")).alias("later"),
-    )
-
-
 def backtest(history: DataFrame, updates: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Per batch, the error of a forest fitted on the table as it was before that batch's merge.
 
@@ -236,18 +213,24 @@ def backtest(history: DataFrame, updates: DataFrame, forest: Forest = Forest())
     """
     spark = history.sparkSession
     batches = batch_numbers(updates)
-    lifetimes = materialize(_cells_by_lifetime(history, updates, batches), "lifetimes").rows
-
-    def test(state: int) -> tuple[Any, ...]:
-        part = F.when(F.col("born") == state, F.col("at_birth")).otherwise(F.col("later"))
-        alive = lifetimes.where((F.col("born") <= state) & (F.col("gone") > state))
-        cells = alive.groupBy(*FEATURES).agg(
-            F.sum(part["n_rows"]).alias("n_rows"), (F.sum(part["total"]) / F.sum(part["n_rows"])).alias("label")
-        )
-        with training_set(cells) as training:
-            model = training.fit(forest.estimator())
-        batch = model.score(usable_rows(updates.where(F.col("batch_no") == batches[state])))
-        return batches[state], training.n_rows, *batch.agg(F.count("*"), F.stddev_pop(LABEL), rmse()).first()
+    lifetimes = row_lifetimes(history.select(*LISTING), updates)
+    kept = checkpointed(condense(lifetimes, by=["born", "gone"]))
+    added = checkpointed(condense(updates, by=["batch_no"]))
+
+    def cells_of(batch_no: int) -> DataFrame:
+        return added.where(F.col("batch_no") == batch_no)
+
+    def test(step: tuple[int | None, int]) -> tuple[Any, ...]:
+        merged, batch_no = step
+        if merged is None:
+            cells = condense(history)
+        else:
+            cells = pool_cells(kept.where(kept_through(merged)), cells_of(merged))
+        training = training_set(cells, max_bins=forest.max_bins)
+        model = training.fit(forest.estimator())
+        tested = with_mean_label(model.score(cells_of(batch_no)), "mean")
+        figures = tested.agg(count_rows(), rmse_of_cells(F.col("mean")), rmse_of_cells(F.col("prediction")))
+        return batch_no, training.n_rows, *figures.first()
 
     schema = "batch_no int, n_train bigint, n_test bigint, price_sd double, rmse double"
-    return report_frame(spark, _in_parallel(spark, test, range(len(batches))), schema)
+    return report_frame(spark, _in_parallel(spark, test, pairwise([None, *batches])), schema)

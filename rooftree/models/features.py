@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,10 +89,22 @@ def condense(
 
     A model predicts one value for all rows of a cell, so its squared error over the rows is the
     weighted squared error over the cells plus a constant. Fitting and testing can therefore work
-    on the cells, whose number stays near a million however many rows there are.
+    on the cells. The usual domains have about a million, however many rows there are.
     """
-    cells = usable_rows(rows, [*features, label]).groupBy(*by, *features)
-    return cells.agg(label_summary(F.col(label)).alias("cell")).select(*by, *features, "cell.*")
+    keys = list(dict.fromkeys([*by, *features]))
+    cells = usable_rows(rows, [*features, label]).groupBy(*keys)
+    return cells.agg(label_summary(F.col(label)).alias("cell")).select(*keys, "cell.*")
+
+
+def pool_cells(*parts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Join cells of equal features into one, with the ``n_rows`` and ``label`` that fitting needs."""
+    cells = reduce(DataFrame.unionByName, (part.select(*features, "n_rows", "label") for part in parts))
+    return cells.groupBy(*features).agg(count_rows().alias("n_rows"), mean_of_cells(F.col("label")).alias("label"))
+
+
+def count_rows() -> Column:
+    """An aggregate over cells: the number of their rows."""
+    return F.zeroifnull(F.sum("n_rows"))
 
 
 def mean_of_cells(value: Column) -> Column:
@@ -105,7 +118,11 @@ def rmse_of_cells(prediction: Column) -> Column:
     return F.sqrt(mean_of_cells(bias * bias + F.col("variance")))
 
 
+def with_mean_label(cells: DataFrame, name: str) -> DataFrame:
+    """Add the mean label of all the cells' rows. As a prediction, its error is their deviation."""
+    return cells.withColumn(name, cells.agg(mean_of_cells(F.col("label"))).scalar())
+
+
 def label_sd(cells: DataFrame) -> float | None:
     """The population standard deviation of the labels of all the cells' rows."""
-    centred = cells.withColumn("mean", cells.agg(mean_of_cells(F.col("label"))).scalar())
-    return centred.agg(rmse_of_cells(F.col("mean"))).first()[0]
+    return with_mean_label(cells, "mean").agg(rmse_of_cells(F.col("mean"))).first()[0]

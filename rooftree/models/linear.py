@@ -33,6 +33,11 @@ class LinearFit:
     n_iterations: int = 1
     mean_loss: float | None = None
 
+    def prediction(self) -> Column:
+        """The fitted price of a row that has the features."""
+        intercept, *slopes = ((name, F.lit(weight).cast("double")) for name, weight in self.weights.items())
+        return sum((F.col(name) * weight for name, weight in slopes), intercept[1])
+
 
 def _named(features: Sequence[str], weights: Sequence[float] | None) -> dict[str, float | None]:
     terms = ["intercept", *features]
@@ -62,16 +67,18 @@ def _solve(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(matrix / np.outer(scale, scale), right_side / scale, rcond=1e-14)[0] / scale
 
 
-def _solve_exactly(augmented: np.ndarray) -> np.ndarray | None:
-    """Gauss-Jordan elimination of normal equations in fractions; ``None`` if they are singular."""
+def _solve_exactly(augmented: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Gauss-Jordan elimination of normal equations in fractions: a solution, and whether it is unique."""
+    unique = True
     for i in range(len(augmented)):
-        # In a matrix of sums of products, a zero pivot means that no row could be swapped in.
+        # In sums of products a zero pivot means a row of zeros: the column adds nothing, and gets weight 0.
         if augmented[i, i] == 0:
-            return None
+            unique = False
+            continue
         pivot_row = augmented[i] / augmented[i, i]
         augmented = augmented - np.outer(augmented[:, i], pivot_row)
         augmented[i] = pivot_row
-    return augmented[:, -1]
+    return augmented[:, -1], unique
 
 
 def _exact_moments(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
@@ -98,16 +105,18 @@ def _exact_moments(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return _symmetric(size, [Fraction(total or 0) for total in [*sums, None]], object)[:-1]
 
 
-def least_squares(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> LinearFit:
+def least_squares(rows: DataFrame, features: Sequence[str], label: str = LABEL, unique_only: bool = True) -> LinearFit:
     """Ordinary least squares on integer columns, in one pass and in exact arithmetic.
 
     So row order cannot matter, and collinear columns are recognised for certain: the minimum is
-    then not unique, and all weights are null.
+    then not unique, and all weights are null. Without ``unique_only``, one of the minima is returned.
     """
     columns = [*features, label]
     moments = _exact_moments(usable_rows(rows, columns), columns)
-    weights = _solve_exactly(moments)
-    return LinearFit(_named(features, weights), int(moments[0, 0]), converged=weights is not None)
+    n_rows = int(moments[0, 0])
+    weights, unique = _solve_exactly(moments)
+    solved = unique if unique_only else n_rows > 0
+    return LinearFit(_named(features, weights if solved else None), n_rows, converged=solved)
 
 
 @dataclass(frozen=True)

@@ -3,29 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Predictor
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel, Predictor, Transformer
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED
-from rooftree.models.features import condense, is_usable, mean_of_cells
+from rooftree.models.features import condense, count_rows, is_usable, mean_of_cells, pool_cells
 from rooftree.schema import FEATURES, LABEL
-from rooftree.sources.scratch import cached
+from rooftree.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
 # A forest draws its bootstrap samples example by example. So that a heavy cell is never left out
-# of a tree whole, it is split into examples that each stand for one row, or for at most this share
-# of all rows.
+# of a tree whole, it is split into examples that each stand for one row, or in a large table for at
+# most this share of all rows.
 MAX_EXAMPLE_SHARE = 1e-4
 
-CELLS_PER_TASK = 10_000
+# With fewer examples a tree's sample may be empty, and such a tree predicts 0.
+MIN_EXAMPLES = 64
+
+CELLS_PER_TASK = 25_000
+
+# Trees only tell apart the quantile bins of each feature. With more cells than this, it pays to
+# bin the features beforehand and pool the cells that then fall together.
+MAX_UNBINNED_CELLS = 200_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,7 @@ class Forest:
     seed: int = DEFAULT_SEED
 
     def estimator(self) -> RandomForestRegressor:
+        """A new MLlib estimator with these settings."""
         return RandomForestRegressor(
             numTrees=self.n_trees, maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed
         )
@@ -54,6 +61,7 @@ class PriceModel:
 
     @classmethod
     def load(cls, path: str) -> PriceModel:
+        """Read a model that ``save`` stored."""
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
@@ -66,14 +74,15 @@ class PriceModel:
 
     @property
     def is_trained(self) -> bool:
-        return len(self.pipeline.stages) > 1
+        return not isinstance(self.pipeline.stages[-1], VectorAssembler)
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction to a table or stream; it is null where a feature is missing."""
         if not self.is_trained:
             return rows.withColumn(output, F.lit(None).cast("double"))
         prediction = F.when(is_usable(rows, self.features), F.col("_prediction"))
-        return self.pipeline.transform(rows).withColumn(output, prediction).drop("_features", "_prediction")
+        scored = self.pipeline.transform(rows).withColumn(output, prediction)
+        return scored.drop("_features", "_prediction", *_bin_columns(self.features))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that a tree model's splits remove.
@@ -88,46 +97,75 @@ class PriceModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached, weighted examples that stand for ``n_rows`` rows. Several models can share them."""
+    """Stored, weighted examples that stand for ``n_rows`` rows. Several models can share them.
+
+    ``encoding`` is the stages that turn a row's features into a vector like the examples'.
+    """
 
     examples: DataFrame
-    features: Sequence[str]
+    encoding: Sequence[Transformer]
     n_rows: int
-    mean_label: float | None
 
     def fit(self, estimator: Predictor) -> PriceModel:
-        """Fit any MLlib regressor that takes weights."""
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="_features", handleInvalid="keep")
+        """Fit any of MLlib's tree regressors."""
         if not self.n_rows:
             log.warning("there are no training rows, so the model predicts nothing")
-            return PriceModel(PipelineModel([assembler]))
-        estimator.setParams(
-            featuresCol="_features", labelCol="label", weightCol="weight", predictionCol="_prediction"
-        )
-        return PriceModel(PipelineModel([assembler, estimator.fit(assembler.transform(self.examples))]))
+            return PriceModel(PipelineModel([*self.encoding]))
+        estimator.setParams(featuresCol="_features", labelCol="label", weightCol="weight", predictionCol="_prediction")
+        return PriceModel(PipelineModel([*self.encoding, estimator.fit(self.examples)]))
+
+
+def training_set(cells: DataFrame, features: Sequence[str] = FEATURES, max_bins: int = Forest.max_bins) -> TrainingSet:
+    """Prepare the output of ``condense`` for fitting trees with up to ``max_bins`` bins per feature.
+
+    The number of bins bounds the number of examples, so a fit costs the same for any number of rows.
+    """
+    cells = checkpointed(_in_order(cells, features))
+    n_cells, n_rows = cells.agg(F.count("*"), count_rows()).first()
+    encoding: list[Transformer] = []
+    if n_cells > MAX_UNBINNED_CELLS:
+        bins = _quantile_bins(cells, features, n_rows, max_bins)
+        encoding, features = [bins], _bin_columns(features)
+        cells = checkpointed(_in_order(pool_cells(bins.transform(cells), features=features), features))
+        n_cells = cells.count()
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    examples = _examples(cells.coalesce(n_cells // CELLS_PER_TASK + 1), n_rows)
+    return TrainingSet(assembler.transform(examples), [*encoding, assembler], n_rows)
+
+
+def _in_order(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Sorting makes the random draws independent of the order in which a shuffle delivers cells."""
+    return cells.select(*features, "label", "n_rows").sortWithinPartitions(*features, "label")
+
+
+def _heaviest_example(n_rows: int) -> float:
+    return 1 / MIN_EXAMPLES if n_rows < MIN_EXAMPLES else max(1, n_rows * MAX_EXAMPLE_SHARE)
+
+
+def _examples(cells: DataFrame, n_rows: int) -> DataFrame:
+    """The cells with a ``weight``, heavy ones split into several equal examples."""
+    n_examples = F.ceil(F.col("n_rows") / _heaviest_example(n_rows)).cast("int")
+    return cells.withColumn("weight", F.explode(F.array_repeat(F.col("n_rows") / n_examples, n_examples)))
+
+
+def _bin_columns(features: Sequence[str]) -> list[str]:
+    return [f"_{name}_bin" for name in features]
 
 
-@contextmanager
-def training_set(cells: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[TrainingSet]:
-    """Prepare the output of ``condense`` for fitting."""
-    # Sorting makes the bootstrap draws independent of the order in which a shuffle delivers cells.
-    in_order = cells.select(*features, "label", "n_rows").sortWithinPartitions(*features, "label")
-    with cached(in_order):
-        n_cells, n_rows, mean_label = in_order.agg(
-            F.count("*"), F.zeroifnull(F.sum("n_rows")), mean_of_cells(F.col("label"))
-        ).first()
-        n_examples = F.ceil(F.col("n_rows") / max(1, n_rows * MAX_EXAMPLE_SHARE)).cast("int")
-        weights = F.explode(F.array_repeat(F.col("n_rows") / n_examples, n_examples))
-        examples = in_order.coalesce(n_cells // CELLS_PER_TASK + 1).withColumn("weight", weights)
-        yield TrainingSet(examples, features, n_rows, mean_label)
+def _quantile_bins(cells: DataFrame, features: Sequence[str], n_rows: int, n_bins: int) -> Bucketizer:
+    """Bins of about equally many rows. As in MLlib's own trees, a random draw places the edges."""
+    drawn = _examples(cells, n_rows).where(F.rand(DEFAULT_SEED) * _heaviest_example(n_rows) < F.col("weight"))
+    discretizer = QuantileDiscretizer(
+        numBuckets=n_bins, inputCols=list(features), outputCols=_bin_columns(features), handleInvalid="keep"
+    )
+    return discretizer.fit(drawn)
 
 
 def fit_forest(
     rows: DataFrame, forest: Forest = Forest(), features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> PriceModel:
     """Fit a forest on all usable rows. They are read once."""
-    with training_set(condense(rows, features, label), features) as training:
-        return training.fit(forest.estimator())
+    return training_set(condense(rows, features, label), features, forest.max_bins).fit(forest.estimator())
 
 
 def rmse(prediction: Column | str = "prediction", label: str = LABEL) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 import subprocess
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.errors import UnreadableObject
@@ -65,6 +66,11 @@ class CommandRecogniser:
     command: Sequence[str] = ("tesseract", "stdin", "stdout")
     timeout_seconds: float = 300
 
+    def is_installed(self, spark: SparkSession) -> bool:
+        """Whether an executor finds the engine's program."""
+        locate = F.udf(lambda program: shutil.which(program), "string")
+        return spark.range(1, numPartitions=1).select(locate(F.lit(self.command[0]))).first()[0] is not None
+
     def __call__(self, content: bytes) -> str:
         result = subprocess.run(
             self.command, input=content, capture_output=True, timeout=self.timeout_seconds, check=False

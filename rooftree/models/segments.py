@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rooftree.config import DEFAULT_SEED
 from rooftree.functions.conditions import all_in_range
 from rooftree.schema import DOMAINS, FEATURES
-from rooftree.sources.scratch import cached
+from rooftree.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -69,17 +69,15 @@ def fit_segments(
     bound how many of those there can be, so the iterations don't grow with the table.
     """
     weighted = houses.where(all_in_range(FEATURES)).groupBy(*FEATURES).agg(F.count("*").alias("weight"))
-    with cached(weighted.sortWithinPartitions(*FEATURES)) as points:
-        if points.count() <= n_segments:
-            own_centres = sorted(row[0] for row in points.select(_point()).collect())
-            segments = Segments(np.array(own_centres), 0, settled=True)
-        else:
-            kmeans = KMeans(
-                k=n_segments, weightCol="weight", maxIter=max_iterations, tol=SETTLED_WITHIN, seed=seed
-            )
-            model = kmeans.fit(points.withColumn("features", array_to_vector(_point())))
-            start = Segments(np.array(model.clusterCenters()), model.summary.numIter, settled=False)
-            segments = _settle(points, start, n_segments, max_iterations)
+    points = checkpointed(weighted.sortWithinPartitions(*FEATURES))
+    if points.count() <= n_segments:
+        own_centres = sorted(row[0] for row in points.select(_point()).collect())
+        segments = Segments(np.array(own_centres), 0, settled=True)
+    else:
+        kmeans = KMeans(k=n_segments, weightCol="weight", maxIter=max_iterations, tol=SETTLED_WITHIN, seed=seed)
+        model = kmeans.fit(points.withColumn("features", array_to_vector(_point())))
+        start = Segments(np.array(model.clusterCenters()), model.summary.numIter, settled=False)
+        segments = _settle(points, start, n_segments, max_iterations)
     log.info("segments: %d iterations, settled: %s", segments.n_iterations, segments.settled)
     return segments
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.errors import RejectedRows
-from rooftree.functions.conditions import all_in_range, any_of
+from rooftree.functions.conditions import all_in_range, any_of, count_true
 from rooftree.functions.csv_text import (
     field_at,
     filled_lines,
@@ -17,9 +17,10 @@ from rooftree.functions.csv_text import (
     split_fields,
     split_lines,
 )
-from rooftree.functions.numbers import parse_decimal, parse_integer, plain_integer_text
+from rooftree.functions.numbers import parse_decimal, parse_integer, plain_integer_text, repair_integer
 from rooftree.operators.joins import join_per_key
-from rooftree.schema import FEATURES, FEED_LAYOUT, FileSet
+from rooftree.operators.sizing import spread
+from rooftree.schema import COLUMN_TYPES, FEATURES, FEED_LAYOUT, FileSet
 
 
 def split_records(objects: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def split_records(objects: DataFrame) -> DataFrame:
 
 def packed_records(objects: DataFrame, files: FileSet) -> DataFrame:
     """The records of one file set, straight from a table of packed objects."""
-    return split_records(objects.where(files.matches(F.col("path"))))
+    return split_records(spread(objects.where(files.matches(F.col("path")))))
 
 
 def fields_by_position(records: DataFrame, layout: Sequence[str]) -> DataFrame:
@@ -62,11 +63,39 @@ def fields_by_header(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     Names match ignoring case and surrounding spaces, and of a repeated name the first counts. A
     column that the header lacks is null.
     """
-    positions = {name: F.array_position("names", name.lower()).cast("int") - 1 for name in columns}
-    picked = [field_at(F.col("fields"), at).alias(name) for name, at in positions.items()]
+    picked = [_field_named(name).alias(name) for name in columns]
     return records.withColumn("fields", split_fields(F.col("line"))).select("path", *picked)
 
 
+def _field_named(name: str) -> Column:
+    return field_at(F.col("fields"), F.array_position("names", name.lower()).cast("int") - 1)
+
+
+def repair_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Typed rows that keep what a strict read by position would lose or misread.
+
+    Fields are aligned by each file's header, repeats of the header are skipped, and whole numbers
+    are accepted in any spelling that ``repair_integer`` knows. ``n_repaired`` counts a record's
+    fields that needed that, and ``n_unreadable`` those that are null in spite of it.
+    """
+    fields = records.withColumn("fields", split_fields(F.col("line")))
+    # Looking for the first name settles nearly every line without splitting it again.
+    like_header = F.lower(F.col("line")).contains(F.get("names", 0))
+    texts = fields.where(~(like_header & (header_names(F.col("line")) == F.col("names")))).select(
+        "path", "line_no", *(_field_named(name).alias(f"{name}_text") for name in columns)
+    )
+    text = {name: F.col(f"{name}_text") for name in columns}
+    plain = {name: F.col(f"{name}_plain") for name in columns}
+    typed = texts.withColumns(
+        {f"{name}_plain": parse_integer(text[name], COLUMN_TYPES[name]) for name in columns}
+    ).withColumns(
+        {name: F.coalesce(plain[name], repair_integer(text[name], COLUMN_TYPES[name])) for name in columns}
+    )
+    n_repaired = count_true(plain[name].isNull() & F.isnotnull(name) for name in columns)
+    n_unreadable = count_true(text[name].isNotNull() & F.isnull(name) for name in columns)
+    return typed.select("path", "line_no", *columns, n_repaired.alias("n_repaired"), n_unreadable.alias("n_unreadable"))
+
+
 def audit_headers(objects: DataFrame, file_sets: Sequence[FileSet]) -> DataFrame:
     """For each file of the sets: its header's ``names``, a ``status`` and its ``n_records``.
 

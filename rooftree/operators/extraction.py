@@ -1,4 +1,4 @@
-"""Running a decoder or recogniser over stored objects, in Arrow batches and without a shuffle."""
+"""Running a decoder or recogniser over stored objects, in Arrow batches."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from rooftree.errors import UnreadableObject
 from rooftree.functions.bitmaps import count_ink, decode_bitmap, text_cells
+from rooftree.operators.deliveries import surplus_copies
+from rooftree.operators.joins import join_per_key
+from rooftree.operators.sizing import spread
+from rooftree.sources.scratch import materialize
 
 # Takes an object's bytes and returns its text. It raises UnreadableObject for a foreign format.
 Recogniser = Callable[[bytes], str]
@@ -53,14 +57,27 @@ def extract_text(objects: DataFrame, recogniser: Recogniser) -> DataFrame:
         try:
             # Encoding here makes a result that is no valid text this object's failure alone.
             return "ok", recogniser(content).encode(), None
-        except UnreadableObject as error:
-            return "unreadable", None, str(error)
         except Exception as error:
+            # By name, because a task's copy of the class is not the one that a plug-in imports.
+            if type(error).__name__ == UnreadableObject.__name__:
+                return "unreadable", None, str(error)
             return "failed", None, repr(error)
 
     return map_content(objects, read, "status string, text string, error string")
 
 
+def extract_text_per_content(objects: DataFrame, recogniser: Recogniser) -> DataFrame:
+    """``extract_text`` for a slow recogniser: of objects with equal bytes it reads only one.
+
+    Takes unique ``path`` and ``content``. Finding the copies costs a further pass over the objects.
+    """
+    copies = materialize(surplus_copies(objects).select("path", "original"), "copies").rows
+    originals = join_per_key(objects.select("path", "content"), copies.select("path"), ["path"], "left_anti")
+    texts = materialize(extract_text(spread(originals), recogniser), "texts").rows
+    copied = join_per_key(copies, texts.withColumnRenamed("path", "original"), ["original"])
+    return texts.unionByName(copied.drop("original"))
+
+
 def inspect_bitmaps(objects: DataFrame) -> DataFrame:
     """Replace ``content`` with its size, whether it is a readable bitmap, and its measures."""
 

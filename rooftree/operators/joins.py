@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from rooftree.functions.conditions import all_present
 from rooftree.operators.sizing import full_parallelism, planner_broadcasts
+from rooftree.sources.reports import report_frame
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import Written
 
@@ -42,10 +43,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     frequent = sightings.where(F.col("count") >= HOT_KEY_ROWS * fraction)
     hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on)
     keys = hottest.collect()
-    return rows.sparkSession.createDataFrame(keys, hottest.schema) if keys else None
+    return report_frame(rows.sparkSession, keys, hottest.schema.toDDL()) if keys else None
 
 
 def _fits_broadcast(table: Written) -> bool:
+    """Whether the rows are small in memory. Their files may be small merely by compression."""
     fields = table.rows.schema.fields
     n_bytes = table.n_rows * 8 * (len(fields) + 2)
     varying = [f.name for f in fields if not isinstance(f.dataType, (NumericType, BooleanType))]

@@ -9,15 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import join_in_parts, join_per_key
 from rooftree.operators.ordering import nulls_last, top_per_group
 from rooftree.schema import require_columns
 
+# Lower than any 32-bit batch number.
+_BEFORE_ALL_BATCHES = -(2**32)
+
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each non-null key once."""
     return rows.select(key).where(F.isnotnull(key)).distinct()
 
 
@@ -44,6 +48,29 @@ def upsert(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
     return untouched_rows(table, updates, key).unionByName(updates.select(*table.columns))
 
 
+def row_lifetimes(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
+    """What an ``upsert`` of each batch in turn would keep, worked out with one shuffle of the table.
+
+    Returns the distinct rows of the table and of every batch. A row is ``born`` with its
+    ``batch_no``, and ``gone`` with the next batch that updates its key, if there is one. The table
+    after a batch is the rows that are ``kept_through`` it, plus all rows of that batch.
+    """
+    require_columns(updates, [*table.columns, "batch_no"], "the update")
+    dated = updates.select(*table.columns, F.col("batch_no").cast("bigint").alias("born"))
+    both = table.withColumn("born", F.lit(_BEFORE_ALL_BATCHES)).unionByName(dated)
+    # However hot a key is, its set has at most one entry per batch.
+    updated = dated.where(F.isnotnull(key)).groupBy(key).agg(F.collect_set("born").alias("_batches"))
+    gone = F.array_min(F.filter("_batches", lambda number: number > F.col("born"))).alias("gone")
+    parts = join_in_parts(both, updated, [key], "left")
+    lives = (part.groupBy(*table.columns, gone).agg(F.min("born").alias("born")) for part in parts)
+    return reduce(DataFrame.unionByName, lives)
+
+
+def kept_through(batch_no: int) -> Column:
+    """For ``row_lifetimes``: whether a row is in the table before a batch's merge, and stays."""
+    return (F.col("born") < batch_no) & (F.isnull("gone") | (F.col("gone") > batch_no))
+
+
 def upsert_newest_batch(
     table: DataFrame, updates: DataFrame, key: str = "id", batch: str = "batch_no"
 ) -> DataFrame:

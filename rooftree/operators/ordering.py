@@ -27,25 +27,33 @@ def _total_before_range(totals: Mapping[int, int]) -> Column:
     return F.get(bigint_array(accumulate(in_order, initial=0)), "_range")
 
 
+def _ranged(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Partition rows into ascending ranges of the order, and add each range's number as ``_range``.
+
+    Their partition of origin breaks ties, so that even a flood of equal rows is cut into several.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*nulls_last(order), "_origin")
+    return ranged.select(*rows.columns, F.spark_partition_id().alias("_range"))
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, stored with the number of their ``_range``. Each range is small enough for a task."""
+    return materialize(_ranged(rows, order), "ranges").rows
+
+
+def place_in_partition() -> Column:
+    """Counts the rows of each partition from 0, as the lower 33 bits of Spark's row ids do."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a column that numbers all rows from 0 in ascending order, nulls last.
 
-    Equal rows take consecutive numbers. Their partition of origin breaks the tie, so that even a
-    flood of equal rows is cut into several ranges.
+    Equal rows take consecutive numbers.
     """
-    keys = nulls_last(order)
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, "_origin")
-        .sortWithinPartitions(*keys)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            # The lower 33 bits of this id count the rows of a partition.
-            (F.monotonically_increasing_id() % (1 << 33)).alias(name),
-        )
-    )
-    stored = materialize(ranged, "ranges").rows
+    in_order = _ranged(rows, order).sortWithinPartitions(*nulls_last(order))
+    stored = materialize(in_order.withColumn(name, place_in_partition()), "ranges").rows
     sizes = dict(stored.groupBy("_range").count().collect())
     return stored.withColumn(name, F.col(name) + _total_before_range(sizes)).drop("_range")
 
@@ -56,12 +64,10 @@ def running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, s
     ``totals`` maps each new column to the column that it sums. Rows must be distinct in ``order``,
     as they are after grouping by it.
     """
-    keys = nulls_last(order)
-    ranged = rows.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
-    stored = materialize(ranged, "ranges").rows
+    stored = in_ranges(rows, order)
     sums = [F.sum(column).alias(name) for name, column in totals.items()]
     per_range = stored.groupBy("_range").agg(*sums).collect()
-    so_far = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_range").orderBy(*nulls_last(order)).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         name: F.sum(column).over(so_far)
         + _total_before_range({row["_range"]: row[name] for row in per_range})
@@ -70,13 +76,7 @@ def running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, s
     return stored.withColumns(running).drop("_range")
 
 
-def with_neighbour(numbered: DataFrame, number: str, step: int, value: Column, name: str) -> DataFrame:
-    """Add ``value`` of the row whose number is ``step`` higher: lag and lead without a window."""
-    shifted = numbered.select((F.col(number) - step).alias(number), value.alias(name))
-    return numbered.join(shifted, number, "left")
-
-
-def exact_quantile(rows: DataFrame, value: Column, numerator: int, denominator: int):
+def exact_quantile(rows: DataFrame, value: Column, numerator: int, denominator: int) -> float | None:
     """The smallest value that at least the given share of the non-null values doesn't exceed.
 
     ``None`` if there are no values.

@@ -24,19 +24,23 @@ def transcribed_paths(transcripts: DataFrame) -> DataFrame:
     return distinct_keys(transcripts.where(F.isnotnull("transcript")), "path")
 
 
+def _side_by_side(readings: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """``distinct_transcripts``, each with the lines that were ``read`` off its scan."""
+    read = readings.select("path", F.split("text", "\n").alias("read"))
+    return join_per_key(distinct_transcripts(transcripts), read, ["path"])
+
+
 def error_rates(readings: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Per transcribed scan, the edits between its ``text`` and its transcripts per typed character.
 
     Lines are compared one by one, a missing line being empty. ``readings`` has one row per path.
     """
-    read = readings.select("path", F.split("text", "\n").alias("read"))
-    pairs = join_per_key(distinct_transcripts(transcripts), read, ["path"])
     nothing = F.lit("")
     line_edits = F.zip_with(
         "typed", "read", lambda typed, read: F.levenshtein(F.nvl(typed, nothing), F.nvl(read, nothing))
     )
     edits = F.aggregate(line_edits, F.lit(0).cast("bigint"), lambda total, more: total + more)
-    totals = pairs.groupBy("path").agg(
+    totals = _side_by_side(readings, transcripts).groupBy("path").agg(
         F.sum("n_copies").alias("n_transcripts"),
         F.sum(F.length(F.array_join("typed", "")) * F.col("n_copies")).alias("n_chars"),
         F.sum(edits * F.col("n_copies")).alias("n_edits"),
@@ -44,6 +48,20 @@ def error_rates(readings: DataFrame, transcripts: DataFrame) -> DataFrame:
     return totals.withColumn("error_rate", F.try_divide("n_edits", "n_chars"))
 
 
+def confusions(readings: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """In how many cells each ``typed_symbol`` of the transcripts was read as each ``read_symbol``.
+
+    Lines are compared position by position, the shorter one being filled with spaces. Frequent
+    unequal pairs show which glyphs need improving.
+    """
+    lines = _side_by_side(readings, transcripts).select("n_copies", F.inline(F.arrays_zip("typed", "read")))
+    lines = lines.fillna("", ["typed", "read"])
+    symbols = {side: F.regexp_extract_all(side, F.lit("(?s)."), 0) for side in ("typed", "read")}
+    cells = lines.withColumns(symbols).select("n_copies", F.inline(F.arrays_zip("typed", "read")))
+    pair = [F.nvl(side, F.lit(" ")).alias(f"{side}_symbol") for side in symbols]
+    return cells.groupBy(*pair).agg(F.sum("n_copies").alias("n_cells"))
+
+
 def _number_after(word: str, line: Column) -> Column:
     digits = F.regexp_extract(line, rf"\A{word} ([0-9]{{1,18}})\z", 1)
     return F.nullif(digits, F.lit("")).cast("bigint")

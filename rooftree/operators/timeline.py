@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import hot_keys
-from rooftree.operators.ordering import number_rows, with_neighbour
+from rooftree.operators.joins import hot_keys, join_per_key
+from rooftree.operators.ordering import in_ranges
 
 
 def versions(rows: DataFrame, key: str, values: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,24 +23,20 @@ def versions(rows: DataFrame, key: str, values: Sequence[str], order: Sequence[s
     rows = rows.where(F.isnotnull(key)).select(key, *values, *order)
     hot = hot_keys(rows, [key])
     if hot is None:
-        return _versions_by_window(rows, key, values, order)
+        return _runs(rows, [key], values, order)
     ordinary = rows.join(F.broadcast(hot), key, "left_anti")
-    crowded = rows.join(F.broadcast(hot), key, "left_semi")
-    return _versions_by_window(ordinary, key, values, order).unionByName(
-        _versions_by_ranges(crowded, key, values, order)
-    )
+    crowded = in_ranges(rows.join(F.broadcast(hot), key, "left_semi"), [key, *order])
+    stitched = _stitch(_runs(crowded, [key, "_range"], values, order), key, values)
+    return _runs(ordinary, [key], values, order).unionByName(stitched)
 
 
-def _versions_by_window(
-    rows: DataFrame, key: str, values: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    timeline = Window.partitionBy(key).orderBy(*order)
+def _runs(rows: DataFrame, group: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The versions within each group, which must be small enough for one task."""
+    timeline = Window.partitionBy(*group).orderBy(*order)
     state, time = F.struct(*values), order[0]
-    starts = rows.withColumn("_before", F.lag(state).over(timeline)).where(
-        ~state.eqNullSafe(F.col("_before"))
-    )
+    starts = rows.withColumn("_before", F.lag(state).over(timeline)).where(~state.eqNullSafe(F.col("_before")))
     return starts.select(
-        key,
+        *group,
         F.row_number().over(timeline).alias("version_no"),
         *values,
         F.col(time).alias("valid_from"),
@@ -48,22 +44,37 @@ def _versions_by_window(
     )
 
 
-def _versions_by_ranges(
-    rows: DataFrame, key: str, values: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    state, time = F.struct(key, *values), order[0]
-    lines = number_rows(rows, [key, *order], "_line")
-    changes = with_neighbour(lines, "_line", -1, state, "_before").where(
-        ~state.eqNullSafe(F.col("_before"))
+def _stitch(runs: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Join the runs found in each ``_range`` of a key into the key's versions.
+
+    A range's first run ``continues`` the last run of the range before if their values are equal.
+    The windows here see one row for each range of a key, not its runs.
+    """
+    state = F.struct(*values)
+    edges = runs.groupBy(key, "_range").agg(
+        F.count("*").alias("n_runs"),
+        F.min_by(state, "version_no").alias("opening"),
+        F.max_by(state, "version_no").alias("closing"),
+        F.min("valid_from").alias("first_start"),
+        F.min("valid_to").alias("second_start"),
     )
-    starts = number_rows(changes.select("_line", key, *values, time), ["_line"], "_start")
-    # One row for each hot key, of which there are at most MAX_HOT_KEYS.
-    firsts = F.broadcast(starts.groupBy(key).agg(F.min("_start").alias("_first")))
-    followed = with_neighbour(starts, "_start", 1, F.struct(key, time), "_next").join(firsts, key)
-    return followed.select(
+    so_far = Window.partitionBy(key).orderBy("_range")
+    later = Window.partitionBy(key).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("continues")
+    n_versions = F.col("n_runs") - continues.cast("int")
+    first_change = F.when(continues, F.col("second_start")).otherwise(F.col("first_start"))
+    seams = edges.withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(so_far))).select(
         key,
-        (F.col("_start") - F.col("_first") + 1).cast("int").alias("version_no"),
+        "_range",
+        "continues",
+        (F.sum(n_versions).over(so_far) - F.col("n_runs")).alias("shift"),
+        F.min(first_change).over(later).alias("next_change"),
+    )
+    starts = join_per_key(runs, seams, [key, "_range"]).where(~continues | (F.col("version_no") > 1))
+    return starts.select(
+        key,
+        (F.col("version_no") + F.col("shift")).cast("int").alias("version_no"),
         *values,
-        F.col(time).alias("valid_from"),
-        F.when(F.col("_next")[key] == F.col(key), F.col("_next")[time]).alias("valid_to"),
+        "valid_from",
+        F.coalesce("valid_to", "next_change").alias("valid_to"),
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.errors import RejectedRows
-from rooftree.operators.merge import batch_numbers, upsert
+from rooftree.operators.merge import batch_numbers, kept_through, row_lifetimes, upsert
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import LISTING
 from rooftree.sources.filesystem import ensure_apart
+from rooftree.sources.scratch import materialize
 from rooftree.sources.versions import Versions
 
 
@@ -34,7 +37,19 @@ def apply_batches(
 
     table = versions.read_latest() if applied else spark.read.parquet(history).select(*LISTING)
     due = waiting[:max_batches]
-    for number in due:
-        table = versions.stage(number, upsert(table, offered.where(F.col("batch_no") == number))).rows
+    for number, merged in _merges_in_turn(table, offered, due):
+        table = versions.stage(number, merged).rows
         versions.commit(number)
     return report("catch up", table, applied_before=applied, applied_now=due, waiting=waiting[len(due) :])
+
+
+def _merges_in_turn(table: DataFrame, updates: DataFrame, numbers: list[int]) -> Iterator[tuple[int, DataFrame]]:
+    """The table after each of the batches. However many there are, it is shuffled only once."""
+    batch_no = F.col("batch_no")
+    if len(numbers) == 1:
+        yield numbers[0], upsert(table, updates.where(batch_no == numbers[0]))
+    elif numbers:
+        lifetimes = materialize(row_lifetimes(table, updates.where(batch_no.isin(numbers))), "lifetimes").rows
+        for number in numbers:
+            kept, added = lifetimes.where(kept_through(number)), updates.where(batch_no == number)
+            yield number, kept.select(*table.columns).unionByName(added.select(*table.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.config import JobConfig
-from rooftree.operators.csv_records import judge_feed_records
+from rooftree.operators.csv_records import judge_feed_records, repair_records
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import COLUMN_TYPES, FEED_FILES, FEED_LAYOUT, LISTING
 from rooftree.sources.csv_files import read_records, read_typed_csv
@@ -24,6 +24,15 @@ def load_feed(spark: SparkSession, config: JobConfig, output: str | None = None)
     return report("load", loaded.rows, n_records=loaded.n_rows)
 
 
+def load_repaired_feed(spark: SparkSession, config: JobConfig, output: str | None = None) -> Outcome:
+    """Like ``load_feed``, but by each file's own header, and repairing the spelling of numbers."""
+    output = output or config.path("repaired-feed")
+    ensure_outside(spark, output, config.bucket, FEED_FILES)
+    loaded = write_table(repair_records(read_records(spark, config.bucket, FEED_FILES), LISTING), output)
+    totals = loaded.rows.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_repaired", "n_unreadable")))
+    return report("repairing load", loaded.rows, n_records=loaded.n_rows, **totals.first().asDict())
+
+
 def validate_feed(spark: SparkSession, config: JobConfig, output: str | None = None) -> Outcome:
     """Sort the bucket's feed records into ``typed`` and ``quarantine`` tables under ``output``."""
     root = (output or config.path("validated-feed")).rstrip("/")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED, JobConfig
 from rooftree.models.recognisers import learn_glyphs
-from rooftree.operators.extraction import Recogniser, extract_text
+from rooftree.operators.extraction import Recogniser, extract_text, extract_text_per_content
 from rooftree.operators.joins import join_per_key
 from rooftree.operators.readings import transcribed_paths
 from rooftree.operators.splits import side_by_key
@@ -23,15 +23,18 @@ def run_ocr(
     recogniser: Recogniser,
     pattern: str = IMAGE_FILES.pattern,
     output: str | None = None,
+    per_content: bool = False,
 ) -> Outcome:
     """Recognise each matching object once, and write ``path``, ``status``, ``text`` and ``error``.
 
     Reports the number of objects per status. Bad objects are recorded and never stop the job.
+    With ``per_content``, objects of equal bytes share one reading, which pays with a slow engine.
     """
     images = FileSet.from_pattern(pattern)
     output = output or config.path("texts")
     ensure_outside(spark, output, config.bucket, images)
-    texts = write_table(extract_text(read_objects(spark, config.bucket, images), recogniser), output)
+    extract = extract_text_per_content if per_content else extract_text
+    texts = write_table(extract(read_objects(spark, config.bucket, images), recogniser), output)
     statuses = {f"n_{status}": n for status, n in sorted(texts.rows.groupBy("status").count().collect())}
     return report("ocr", texts.rows, n_objects=texts.n_rows, **statuses)
 

@@ -10,13 +10,8 @@ from rooftree.operators.enrich import at_known_locations, audit_enrichment, with
 from rooftree.plans.etl import run_etl
 from rooftree.plans.history import build_history, build_location_list
 from rooftree.plans.incremental import IncrementalEtl
-from rooftree.queries.shared import (
-    CURRENT_RATINGS_SQL,
-    LIST_PRICE_SQL,
-    LISTING_SQL,
-    records_sql,
-    unpacked_bucket,
-)
+from rooftree.queries.buckets import unpacked_bucket
+from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LIST_PRICE_SQL, LISTING_SQL, records_sql
 from rooftree.schema import FEED_FILES, LISTING, LOCATION_FILES
 from rooftree.sources.scratch import scratch_folder, scratch_path
 from rooftree.sources.tables import read_table, table_path

@@ -13,17 +13,15 @@ from rooftree.operators.csv_records import (
     fields_by_header,
     fields_by_position,
     packed_records,
+    repair_records,
     unmatched_keys,
 )
+from rooftree.operators.deliveries import surplus_copies
+from rooftree.operators.merge import stack
 from rooftree.plans.history import export_id_ranges, export_listings
 from rooftree.plans.ingest import load_feed, quarantine_records
-from rooftree.queries.shared import (
-    LISTING_SQL,
-    lines_sql,
-    matches_sql,
-    records_sql,
-    unpacked_bucket,
-)
+from rooftree.queries.buckets import unpacked_bucket
+from rooftree.queries.sql_parts import LISTING_SQL, lines_sql, matches_sql, records_sql
 from rooftree.schema import (
     COLUMN_TYPES,
     ENRICHED_FILES,
@@ -36,6 +34,7 @@ from rooftree.schema import (
     RATINGS,
 )
 from rooftree.sources.csv_files import read_csv, read_records
+from rooftree.sources.packed import with_original_keys
 from rooftree.sources.scratch import scratch_folder, scratch_path
 from rooftree.sources.tables import read_table, table_path
 
@@ -54,7 +53,7 @@ def _integer_sql(text: str, data_type: str) -> str:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files' records as the ETL sees them: untrimmed text, by position, without index."""
     bucket = unpacked_bucket(spark, data_dir, house_files=[FEED_FILES]).bucket
-    return read_csv(spark, bucket, FEED_FILES).drop("index")
+    return with_original_keys(read_csv(spark, bucket, FEED_FILES).drop("index"))
 
 
 CSV_SCAN_SQL = f"""
@@ -65,7 +64,7 @@ CSV_SCAN_SQL = f"""
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files loaded into one typed table. A field that is no plain integer is null."""
-    return load_feed(spark, unpacked_bucket(spark, data_dir, house_files=[FEED_FILES])).rows
+    return with_original_keys(load_feed(spark, unpacked_bucket(spark, data_dir, house_files=[FEED_FILES])).rows)
 
 
 CSV_TYPED_LOAD_SQL = f"""
@@ -74,6 +73,11 @@ CSV_TYPED_LOAD_SQL = f"""
 """
 
 
+def csv_repaired_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's records as typed rows, saving those with reordered columns or oddly spelled numbers."""
+    return repair_records(packed_records(read_table(spark, data_dir, "house_files"), FEED_FILES), LISTING)
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad feed records, with their place and reason. The good ones go to a typed table."""
     records = packed_records(read_table(spark, data_dir, "house_files"), FEED_FILES)
@@ -133,7 +137,7 @@ def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both history folders as one text table, each file aligned by its own header."""
     bucket = unpacked_bucket(spark, data_dir, house_files=_HISTORY_FOLDERS).bucket
     records = reduce(DataFrame.unionByName, (read_records(spark, bucket, files) for files in _HISTORY_FOLDERS))
-    return fields_by_header(records, [*LISTING, *RATINGS])
+    return with_original_keys(fields_by_header(records, [*LISTING, *RATINGS]))
 
 
 CSV_READ_BY_HEADER_SQL = f"""
@@ -206,6 +210,22 @@ OBJECT_MANIFEST_SQL = f"""
 """
 
 
+def resent_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that repeat another's bytes, and so would be loaded or recognised twice."""
+    copies = {store: surplus_copies(read_table(spark, data_dir, store)) for store in READERS}
+    return stack(copies, ["path", "original", "n_bytes"]).withColumnRenamed("source", "store")
+
+
+RESENT_OBJECTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{store}' AS store, path, min(path) OVER (PARTITION BY content) AS original,
+        {length}(content) AS n_bytes
+    FROM {store} QUALIFY n_bytes > 0 AND path <> original
+    """
+    for store, length in {"house_files": "strlen", "location_files": "strlen", "scans": "octet_length"}.items()
+)
+
+
 def text_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw location keys that miss the location list, with a repair if only spelling differs."""
     feed, locations = (

@@ -16,13 +16,8 @@ from rooftree.plans.update import (
     upsert_rated_table,
     upsert_table,
 )
-from rooftree.queries.shared import (
-    CURRENT_RATINGS_SQL,
-    LISTING_SQL,
-    records_sql,
-    unpacked_bucket,
-    upsert_sql,
-)
+from rooftree.queries.buckets import unpacked_bucket
+from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LISTING_SQL, records_sql, upsert_sql
 from rooftree.schema import (
     ENRICHED_FILES,
     FEED_ORDER,

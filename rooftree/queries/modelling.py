@@ -23,7 +23,8 @@ from rooftree.operators.merge import stack
 from rooftree.operators.splits import side_by_key, split_at_random
 from rooftree.plans.refresh import run_refresh
 from rooftree.plans.training import run_training, score_table
-from rooftree.queries.shared import USABLE_SQL, unpacked_bucket
+from rooftree.queries.buckets import unpacked_bucket
+from rooftree.queries.sql_parts import USABLE_SQL
 from rooftree.schema import FEATURES, LABEL, LISTING, MERGED_FILES, RATINGS
 from rooftree.sources.reports import figures_frame, report_frame
 from rooftree.sources.scratch import scratch_folder, scratch_path
@@ -100,8 +101,8 @@ def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each attribute drives price, the location's current ratings included."""
     rated = with_ratings(read_table(spark, data_dir, "house_history"), read_table(spark, data_dir, "locations"), "drop")
-    with training_set(condense(rated, RATED_FEATURES), RATED_FEATURES) as training:
-        importances = training.fit(Forest().estimator()).importances()
+    training = training_set(condense(rated, RATED_FEATURES), RATED_FEATURES)
+    importances = training.fit(Forest().estimator()).importances()
     rows = [(feature, share, training.n_rows) for feature, share in importances.items()]
     return report_frame(spark, rows, "feature string, importance double, n_rows bigint")
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.operators.deliveries import audit_feed_files
 from rooftree.operators.profiling import (
     drift,
     first_rows,
@@ -17,7 +18,7 @@ from rooftree.operators.profiling import (
     repeated_ids,
 )
 from rooftree.operators.sketches import equal_weight_cuts, key_overlap, location_profile
-from rooftree.queries.shared import LISTING_SQL
+from rooftree.queries.sql_parts import LISTING_SQL
 from rooftree.schema import DOMAINS, FEATURES, FEED_LINE, LABEL, LISTING, LISTING_VALUES
 from rooftree.sources.tables import read_table, read_tables
 
@@ -82,6 +83,19 @@ DUPLICATE_ID_REPORT_SQL = f"""
 """
 
 
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feed files were loaded twice, came with lines missing, or came late."""
+    return audit_feed_files(read_table(spark, data_dir, "houses"))
+
+
+FEED_FILE_AUDIT_SQL = """
+    SELECT file_name, count(DISTINCT index) AS n_lines, count(*) - n_lines AS n_reloaded,
+        greatest(max(index), -1) - count(DISTINCT index) FILTER (index >= 0) + 1 AS n_missing,
+        max(date_sub('hour', exported_at, uploaded_at)) AS hours_late
+    FROM houses GROUP BY file_name
+"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's columns in feed and history, checked against their domains."""
     domains = {name: DOMAINS[name] for name in MODEL_COLUMNS}

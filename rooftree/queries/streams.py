@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.models.price_model import fit_forest
 from rooftree.models.recognisers import GlyphRecogniser
-from rooftree.queries.shared import CURRENT_RATINGS_SQL, LIST_PRICE_SQL, LISTING_SQL, matches_sql
-from rooftree.queries.texts import READINGS_SQL
-from rooftree.schema import IMAGE_FILES, LISTING
+from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LIST_PRICE_SQL, LISTING_SQL, READINGS_SQL, matches_sql
+from rooftree.schema import IMAGE_FILES, LISTING, STREAM_COLUMNS
 from rooftree.sources.scratch import scratch_folder, scratch_path
 from rooftree.sources.tables import read_table
 from rooftree.streaming.base import StreamJob
@@ -22,7 +21,7 @@ from rooftree.streaming.updates import HistoryUpkeep, Valuation
 
 
 def _backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    for stream in replay(read_table(job.spark, data_dir, table), f"{job.root}/landing"):
+    for stream in replay(read_table(job.spark, data_dir, table), f"{job.root}/landing", STREAM_COLUMNS[table]):
         job.catch_up(stream)
     return job.result()
 

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.functions.html import html_text
-from rooftree.models.recognisers import GlyphRecogniser
-from rooftree.operators.extraction import extract_text, inspect_bitmaps
+from rooftree.functions.html import html_text, parse_page
+from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser
+from rooftree.operators.extraction import extract_text, extract_text_per_content, inspect_bitmaps
 from rooftree.operators.joins import join_per_key
-from rooftree.operators.readings import check_cards, error_rates, listing_cards, transcribed_paths
+from rooftree.operators.readings import check_cards, confusions, error_rates, listing_cards, transcribed_paths
 from rooftree.operators.sizing import spread
 from rooftree.plans.ocr import run_ocr, train_recogniser
-from rooftree.queries.shared import matches_sql, unpacked_bucket
+from rooftree.queries.buckets import unpacked_bucket
+from rooftree.queries.sql_parts import BITMAPS_SQL, READINGS_SQL, matches_sql
 from rooftree.schema import IMAGE_FILES
 from rooftree.sources.objects import read_objects
+from rooftree.sources.packed import with_original_keys
 from rooftree.sources.scratch import materialize, scratch_path
 from rooftree.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _readings(scans: DataFrame, glyphs: DataFrame) -> DataFrame:
     """``path`` and ``text`` of the scans that are readable."""
@@ -29,66 +35,17 @@ def _images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scans").where(IMAGE_FILES.matches(F.col("path")))
 
 
-# The readable scans, and each byte of their pixels with its place, by way of hexadecimal text.
-BITMAPS_SQL = """
-    headed AS (
-        SELECT path, hex(content) AS digits, regexp_extract(
-            hex(content), '^(50340A((?:3[0-9])+)20((?:3[0-9])+)0A)', ['whole', 'width', 'height']
-        ) AS header
-        FROM scans
-    ),
-    bitmaps AS (
-        SELECT * FROM (
-            SELECT path, substr(digits, length(header.whole) + 1) AS pixels,
-                try_cast(decode(unhex(header.width)) AS INT) AS width,
-                try_cast(decode(unhex(header.height)) AS INT) AS height,
-                (width::BIGINT + 7) // 8 AS stride
-            FROM headed
-        )
-        WHERE width > 0 AND height > 0 AND length(pixels) = 2 * stride * height
-    ),
-    bytes AS (
-        SELECT path, width, height, place // stride AS y, place % stride AS x,
-            ('0x' || digits)::UBIGINT AS byte
-        FROM (
-            SELECT * EXCLUDE (pixels), unnest(regexp_extract_all(pixels, '..')) AS digits,
-                unnest(range(stride * height)) AS place
-            FROM bitmaps
-        )
-    )
-"""
-
-# The ``lines`` of every readable scan, by the nearest glyph for each cell.
-READINGS_SQL = f"""
-    WITH {BITMAPS_SQL},
-    cells AS (
-        SELECT path, y // 8 AS line_no, x, sum(byte::HUGEINT << (56 - 8 * (y % 8))) AS shape
-        FROM bytes WHERE x < width // 8 AND y // 8 < height // 8 GROUP BY ALL
-    ),
-    nearest AS (
-        SELECT shape, arg_min(
-            symbol, (bit_count(xor(shape, bitmap::HUGEINT & 18446744073709551615)), glyph_id)
-        ) AS symbol
-        FROM (
-            SELECT shape, unnest((SELECT list(glyphs) FROM glyphs), recursive := true)
-            FROM (SELECT DISTINCT shape FROM cells)
-        )
-        GROUP BY shape
-    ),
-    spelled AS (
-        SELECT path, line_no, rtrim(string_agg(symbol, '' ORDER BY x), ' ') AS line
-        FROM cells JOIN nearest USING (shape) GROUP BY ALL
-    )
-    SELECT path, coalesce(lines, ['' FOR n IN range(height // 8)]) AS lines
-    FROM bitmaps
-    LEFT JOIN (SELECT path, list(line ORDER BY line_no) AS lines FROM spelled GROUP BY path) USING (path)
-"""
+def _readings_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The transcripts, and the readings of only those scans that have one."""
+    transcripts = read_table(spark, data_dir, "scan_transcripts")
+    scans = join_per_key(read_table(spark, data_dir, "scans"), transcribed_paths(transcripts), ["path"], "left_semi")
+    return _readings(scans, read_table(spark, data_dir, "glyphs")), transcripts
 
 
 def image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image object decoded ahead of recognition, to find damaged, blank and oversized ones."""
     bucket = unpacked_bucket(spark, data_dir, scans=[IMAGE_FILES]).bucket
-    return inspect_bitmaps(read_objects(spark, bucket, IMAGE_FILES))
+    return with_original_keys(inspect_bitmaps(read_objects(spark, bucket, IMAGE_FILES)))
 
 
 IMAGE_SCAN_SQL = f"""
@@ -106,7 +63,8 @@ IMAGE_SCAN_SQL = f"""
 def ocr_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole text job: a status for every image object, and the text of the readable ones."""
     recogniser = GlyphRecogniser.from_table(read_table(spark, data_dir, "glyphs"))
-    return run_ocr(spark, unpacked_bucket(spark, data_dir, scans=[IMAGE_FILES]), recogniser).rows.drop("error")
+    texts = run_ocr(spark, unpacked_bucket(spark, data_dir, scans=[IMAGE_FILES]), recogniser).rows
+    return with_original_keys(texts).drop("error")
 
 
 OCR_EXTRACT_JOB_SQL = f"""
@@ -119,11 +77,29 @@ OCR_EXTRACT_JOB_SQL = f"""
 """
 
 
+def ocr_free_layout(spark: SparkSession, data_dir: str, engine: CommandRecogniser = CommandRecogniser()) -> DataFrame:
+    """Every scan, of any name, format and layout, read by an outside engine.
+
+    Where the engine is not installed, the glyph recogniser stands in, and only bitmaps with text on
+    the grid can be read. The ``engine`` column tells which of the two it was.
+    """
+    if engine.is_installed(spark):
+        name, recogniser = engine.command[0], engine
+    else:
+        log.warning("%s is not installed on the executors, so only gridded bitmaps are read", engine.command[0])
+        name, recogniser = "glyphs", GlyphRecogniser.from_table(read_table(spark, data_dir, "glyphs"))
+    texts = extract_text_per_content(read_table(spark, data_dir, "scans"), recogniser)
+    return texts.select("path", F.lit(name).alias("engine"), "status", "text", "error")
+
+
 def ocr_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recogniser's edits against the hand-typed transcripts. Only transcribed scans are read."""
-    transcripts = read_table(spark, data_dir, "scan_transcripts")
-    scans = join_per_key(read_table(spark, data_dir, "scans"), transcribed_paths(transcripts), ["path"], "left_semi")
-    return error_rates(_readings(scans, read_table(spark, data_dir, "glyphs")), transcripts)
+    """The recogniser's edits against the hand-typed transcripts, scan by scan."""
+    return error_rates(*_readings_and_transcripts(spark, data_dir))
+
+
+def ocr_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each typed symbol was read as each other, to show which glyphs need improving."""
+    return confusions(*_readings_and_transcripts(spark, data_dir))
 
 
 def ocr_cards_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +147,9 @@ EXTRACT_TEXT_HTML_SQL = r"""
         .trim(' ') AS text
     FROM pages
 """
+
+
+def extract_text_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored web pages, read by an HTML parser that is plugged in as the recogniser."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", F.col("html").cast("binary").alias("content"))
+    return extract_text(spread(pages), parse_page)

@@ -7,9 +7,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from rooftree.errors import MissingColumns
+from rooftree.errors import ConfigError, MissingColumns
 
 # Column order of the four kinds of CSV file.
 LISTING = ("id", "loc", "size", "rooms", "bathrooms", "year", "price")
@@ -40,6 +39,19 @@ COLUMN_TYPES = {
     "price": "bigint",
     "crime": "int",
     "salary": "int",
+    "file_name": "string",
+    "exported_at": "timestamp_ntz",
+    "uploaded_at": "timestamp_ntz",
+    "batch_no": "int",
+    "path": "string",
+    "content": "binary",
+}
+
+# The columns of the tables whose rows also arrive as streams.
+STREAM_COLUMNS = {
+    "houses": (*LISTING, *FEED_ORDER, "uploaded_at"),
+    "house_updates": (*LISTING, "batch_no", "uploaded_at"),
+    "scans": ("path", "uploaded_at", "content"),
 }
 
 
@@ -96,7 +108,7 @@ class FileSet:
         """The set for a bucket-relative pattern such as ``scans/img*``."""
         folder, _, names = pattern.rpartition("/")
         if "*" in folder:
-            raise ValueError(f"only the file name may hold a wildcard: {pattern}")
+            raise ConfigError(f"only the file name may hold a wildcard: {pattern}")
         return cls(folder, names, tuple(columns))
 
     @property

@@ -11,9 +11,10 @@ from rooftree.functions.csv_text import header_names, is_blank
 from rooftree.functions.numbers import parse_integer
 from rooftree.operators.csv_records import split_records
 from rooftree.operators.joins import join_per_key
+from rooftree.operators.ordering import place_in_partition
 from rooftree.schema import COLUMN_TYPES, FileSet
 from rooftree.sources import filesystem
-from rooftree.sources.objects import scan_files, scanned_key
+from rooftree.sources.objects import n_read_tasks, scan_files, scanned_key
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import Written, counted
 
@@ -32,7 +33,8 @@ def read_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
     """
     schema = ", ".join(f"`{column}` string" for column in files.columns)
     reader = spark.read.format("csv").schema(schema).options(**CSV_OPTIONS)
-    return scan_files(spark, reader, bucket, files).select(scanned_key(files), *files.columns)
+    scan = scan_files(spark, reader, bucket, files)
+    return scan.select(scanned_key(files), *files.columns).coalesce(n_read_tasks(scan))
 
 
 def read_typed_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
@@ -52,9 +54,9 @@ def read_records(
     path = scanned_key(files)
     small = F.col("_metadata.file_size") <= whole_file_bytes
     whole = scan_files(spark, spark.read.format("text").option("wholetext", True), bucket, files)
-    records = split_records(whole.where(small).select(path, F.col("value").alias("content")))
-    if whole.where(~small).select(path).rdd.getNumPartitions() == 0:
-        return records
+    texts = whole.where(small).select(path, F.col("value").alias("content"))
+    records = split_records(texts.coalesce(n_read_tasks(whole)))
+
     lines = scan_files(spark, spark.read.format("text").option("lineSep", "\n"), bucket, files)
     pieces = lines.where(~small).select(
         path,
@@ -62,6 +64,8 @@ def read_records(
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    if pieces.isEmpty():
+        return records
     return records.unionByName(_number_pieces(materialize(pieces, "lines").rows))
 
 
@@ -98,8 +102,7 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
 
 def with_file_index(rows: DataFrame) -> DataFrame:
     """Put an ``index`` first that counts each task's rows, and so each written file's, from 0."""
-    task_start = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return rows.select((F.monotonically_increasing_id() - task_start).alias("index"), "*")
+    return rows.select(place_in_partition().alias("index"), "*")
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Written:

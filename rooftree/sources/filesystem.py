@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,13 @@ def escape_glob(text: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     store, location = _locate(spark, path)
     return store.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     store, location = _locate(spark, path)
     store.mkdirs(location)
 
@@ -56,7 +59,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return store.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that lasts until the block ends."""
+    own_folder = make_temporary_folder(spark, parent, label)
+    try:
+        yield own_folder
+    finally:
+        store, location = _locate(spark, own_folder)
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file within its store."""
     store, location = _locate(spark, path)
     if not store.rename(location, _hadoop_path(spark, new_path)):
         raise OSError(f"cannot rename {path} to {new_path}")
@@ -71,12 +87,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def count_matches(spark: SparkSession, glob: str) -> int:
+    """How many files and folders match a Hadoop glob."""
     store, location = _locate(spark, glob)
     matches = store.globStatus(location)
     return 0 if matches is None else len(matches)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     store, location = _locate(spark, path)
     return store.getContentSummary(location).getLength()
 
@@ -104,6 +122,7 @@ def listed_files(scan: DataFrame) -> DataFrame:
 
 
 def count_listed_files(scan: DataFrame) -> int:
+    """``len(scan.inputFiles())``, without bringing the names to Python."""
     return len(scan._jdf.inputFiles())
 
 

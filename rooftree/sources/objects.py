@@ -1,21 +1,15 @@
-"""Objects in a bucket: list them, read them as bytes, and unpack them from a table."""
+"""Objects in a bucket: find them by pattern, list them, and read them as bytes."""
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-from collections.abc import Iterator
-from functools import reduce
-from operator import or_
 from urllib.parse import urlsplit
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.errors import OverlappingPaths
-from rooftree.operators.sizing import estimated_bytes, spread
+from rooftree.functions.keys import percent_decoded
+from rooftree.operators.sizing import estimated_bytes
 from rooftree.schema import FileSet
 from rooftree.sources import filesystem
 
@@ -36,17 +30,37 @@ def scan_files(
     A missing folder is an error, and a folder without matching files has no rows. As everywhere
     in Spark, names that begin with ``_`` or ``.`` are hidden.
     """
-    folder = filesystem.escape_glob(files.under(bucket).rstrip("/"))
-    names = "*".join(map(filesystem.escape_glob, files.names.split("*")))
-    few = 0 < filesystem.count_matches(spark, f"{folder}/{names}") <= FEW_MATCHES
-    # Recursive lookup keeps Spark from taking unrelated subfolders for partitions. Their files
-    # are then pruned from the listing by the length of their folder's name.
-    scan = reader.options(pathGlobFilter=names, recursiveFileLookup=True).load(
-        f"{folder}/{names}" if few else f"{folder}/"
-    )
+    folder, names = folder_glob(bucket, files), name_glob(files)
+    few = 0 < filesystem.count_matches(spark, folder + names) <= FEW_MATCHES
+    # Recursive lookup keeps Spark from taking unrelated subfolders for partitions.
+    reader = reader.options(pathGlobFilter=names, recursiveFileLookup=True)
+    return reader.load(folder + names if few else folder).where(in_own_folder(spark, bucket, files))
+
+
+def folder_glob(bucket: str, files: FileSet) -> str:
+    """A Hadoop glob that matches the set's folder, with a trailing slash."""
+    return filesystem.escape_glob(files.under(bucket).rstrip("/")) + "/"
+
+
+def name_glob(files: FileSet) -> str:
+    """A Hadoop glob that matches the set's file names."""
+    return "*".join(map(filesystem.escape_glob, files.names.split("*")))
+
+
+def in_own_folder(spark: SparkSession, bucket: str, files: FileSet) -> Column:
+    """Whether a scanned file lies directly in the set's folder. Spark prunes the listing by this."""
     folder_length = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
     own_folder = filesystem.encoded_uri(spark, files.under(bucket)) + "/"
-    return scan.where(folder_length == len(own_folder.encode()))
+    return folder_length == len(own_folder.encode())
+
+
+def n_read_tasks(scan: DataFrame) -> int:
+    """How many tasks a scan is worth. Left alone, Spark starts one per 32 files, however small."""
+    return max(
+        scan.sparkSession.sparkContext.defaultParallelism,
+        filesystem.count_listed_files(scan) // OBJECTS_PER_TASK,
+        estimated_bytes(scan) // BYTES_PER_TASK,
+    )
 
 
 def ensure_outside(spark: SparkSession, output: str, bucket: str, *inputs: FileSet) -> None:
@@ -59,28 +73,23 @@ def ensure_outside(spark: SparkSession, output: str, bucket: str, *inputs: FileS
             raise OverlappingPaths(f"the output {output} overlaps the input {files.pattern}")
 
 
-def _percent_decoded(text: Column) -> Column:
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
-
-
 def scanned_key(files: FileSet) -> Column:
     """For the rows of ``scan_files``: the bucket-relative key of their file, as ``path``."""
     folder = F.lit(files.pattern.removesuffix(files.names))
-    return F.concat(folder, _percent_decoded(F.col("_metadata.file_name"))).alias("path")
+    return F.concat(folder, percent_decoded(F.col("_metadata.file_name"))).alias("path")
 
 
 def _key_of_uri(spark: SparkSession, bucket: str, uri: str) -> Column:
     depth = urlsplit(filesystem.encoded_uri(spark, f"{bucket}/")).path.count("/")
     relative = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
-    return _percent_decoded(relative).alias("path")
+    return percent_decoded(relative).alias("path")
 
 
 def _zero_length_keys(scan: DataFrame, bucket: str) -> DataFrame:
     """Keys that Spark lists for a scan but then skips, which it does with zero-length files."""
     spark = scan.sparkSession
     listed = filesystem.listed_files(scan).select(_key_of_uri(spark, bucket, "uri"))
-    read = scan.select(_key_of_uri(spark, bucket, "_metadata.file_path"))
+    read = scan.select(_key_of_uri(spark, bucket, "_metadata.file_path")).coalesce(n_read_tasks(scan))
     return listed.join(read, "path", "left_anti")
 
 
@@ -98,59 +107,6 @@ def list_objects(spark: SparkSession, bucket: str) -> DataFrame:
 def read_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
     """``path`` and binary ``content`` of the matching objects, zero-length ones included."""
     scan = scan_files(spark, spark.read.format("binaryFile"), bucket, files)
-    filled = scan.select(scanned_key(files), "content")
-    # Left alone, Spark starts a task for every 32 objects, however small they are.
-    n_tasks = max(
-        spark.sparkContext.defaultParallelism,
-        filesystem.count_listed_files(scan) // OBJECTS_PER_TASK,
-        estimated_bytes(scan) // BYTES_PER_TASK,
-    )
+    filled = scan.select(scanned_key(files), "content").coalesce(n_read_tasks(scan))
     empty = _zero_length_keys(scan, bucket).where(files.matches(F.col("path")))
-    return filled.coalesce(n_tasks).unionByName(empty.withColumn("content", F.lit(b"")))
-
-
-def _task_side_store(spark: SparkSession, bucket: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """A handle on the bucket that Python tasks can use, and the bucket's path within it."""
-    root = filesystem.qualified(spark, f"{bucket}/")
-    if root.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), root.removeprefix("file:")
-    if root.startswith("s3a://"):
-        store = pyarrow.fs.S3FileSystem(
-            access_key=spark.conf.get("spark.hadoop.fs.s3a.access.key", None),
-            secret_key=spark.conf.get("spark.hadoop.fs.s3a.secret.key", None),
-            session_token=spark.conf.get("spark.hadoop.fs.s3a.session.token", None),
-            region=spark.conf.get("spark.hadoop.fs.s3a.endpoint.region", None),
-            endpoint_override=spark.conf.get("spark.hadoop.fs.s3a.endpoint", None),
-        )
-        return store, root.removeprefix("s3a://")
-    return pyarrow.fs.FileSystem.from_uri(filesystem.encoded_uri(spark, f"{bucket}/"))
-
-
-def unpack_objects(objects: DataFrame, bucket: str, *file_sets: FileSet) -> int:
-    """Write the rows of a table of ``path`` and ``content`` as files of a bucket; count them.
-
-    Only keys of the given sets are unpacked, so no key can lead out of the bucket. Tasks write the
-    files, each under a hidden name first, so a lost or repeated task leaves no partial object.
-    """
-    spark = objects.sparkSession
-    for files in file_sets:
-        filesystem.make_folder(spark, files.under(bucket))
-    store, root = _task_side_store(spark, bucket)
-    puts_are_atomic = store.type_name in ("s3", "gcs")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hidden = f".unpacking-{uuid.uuid4().hex}"
-        for batch in batches:
-            for key, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = f"{root}/{key}"
-                first = target if puts_are_atomic else f"{posixpath.dirname(target)}/{hidden}"
-                with store.open_output_stream(first, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if first != target:
-                    store.move(first, target)
-            yield pa.record_batch({"n_objects": [batch.num_rows]})
-
-    wanted = reduce(or_, (files.matches(F.col("path")) for files in file_sets))
-    chosen = objects.where(wanted).select("path", F.col("content").cast("binary"))
-    counts = spread(chosen).mapInArrow(write, "n_objects bigint")
-    return counts.agg(F.sum("n_objects")).first()[0] or 0
+    return filled.unionByName(empty.withColumn("content", F.lit(b"")))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.errors import ConfigError
-from rooftree.sources.filesystem import make_temporary_folder
+from rooftree.sources import filesystem
 from rooftree.sources.tables import Written, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
@@ -27,8 +31,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder. It is removed when the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark), f"rooftree-{label}")
+    """A new, empty folder in the shared folder.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
+    """
+    scope = _scope_folder.get()
+    if scope is None:
+        return filesystem.make_temporary_folder(spark, shared_folder(spark), f"rooftree-{label}")
+    folder = f"{scope}/{label}-{uuid.uuid4().hex}"
+    filesystem.make_folder(spark, folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes, so that a long-lived application doesn't pile it up.
+
+    DataFrames that were built inside the block must not be used after it.
+    """
+    with filesystem.temporary_folder(spark, shared_folder(spark), "rooftree-scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -45,6 +71,19 @@ def materialize(rows: DataFrame, label: str) -> Written:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a Spark checkpoint in the shared folder.
+
+    Unlike a table it keeps partitions and order, and it is cheaper to read again and again. That
+    suits the small input of an iterative fit.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = shared_folder(rows.sparkSession)
+        context.setCheckpointDir(filesystem.make_temporary_folder(rows.sparkSession, folder, "rooftree-checkpoints"))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a block of several actions. Lost partitions are recomputed from lineage."""

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rooftree.sources.filesystem import total_bytes
+from rooftree.sources.scratch import scratch_scope
 from rooftree.sources.versions import Versions
 
-# Changes are folded into a new snapshot once they reach this share of the last one's size.
-FOLD_SHARE = 0.1
+# Changes are folded into a new snapshot once they reach this share of the last one's size, or
+# once there are this many of them.
+FOLD_SHARE = 1.0
+MAX_PENDING_CHANGES = 200
 
 _INITIAL_SNAPSHOT = -1
 
@@ -50,7 +53,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .start()
         )
 
@@ -58,13 +61,17 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, number)
+
 
 class MergedTable:
     """A stored table into which micro-batches are merged.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch is
     first published as a change, which ``read`` merges in, and the table is rewritten only when the
-    changes have reached ``FOLD_SHARE`` of it. Readers see whole batches either way.
+    changes have piled up. Readers see whole batches either way.
 
     ``merge(table, changes)`` must give the same for batches together as for one after another.
     """
@@ -89,15 +96,21 @@ class MergedTable:
             self._snapshots.publish(number, self._merge(changes.limit(0), changes))
         elif number > snapshot:
             self._changes.publish(number, changes)
-            pending = (total_bytes(self._spark, self._changes.path(n)) for n in self._pending(snapshot))
-            if sum(pending) >= FOLD_SHARE * total_bytes(self._spark, self._snapshots.path(snapshot)):
+            if self._is_worth_folding(snapshot):
                 self._snapshots.publish(number, self.read())
 
     def read(self) -> DataFrame:
+        """The table with all published batches merged in."""
         latest = self._snapshots.numbers()[-1:]
         table = self._snapshots.read(latest)
         pending = self._pending(*latest)
         return self._merge(table, self._changes.read(pending)) if pending else table
 
+    def _is_worth_folding(self, snapshot: int) -> bool:
+        pending = self._pending(snapshot)
+        n_changed = sum(total_bytes(self._spark, self._changes.path(number)) for number in pending)
+        n_stored = total_bytes(self._spark, self._snapshots.path(snapshot))
+        return len(pending) >= MAX_PENDING_CHANGES or n_changed >= FOLD_SHARE * n_stored
+
     def _pending(self, snapshot: int) -> list[int]:
         return [number for number in self._changes.numbers() if number > snapshot]

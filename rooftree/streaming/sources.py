@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rooftree.functions.literals import timestamp
+from rooftree.schema import COLUMN_TYPES, FileSet
+from rooftree.sources.objects import folder_glob, in_own_folder, name_glob, scanned_key
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 256 << 30
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_arrivals(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream of the declared schema."""
+
+def read_arrivals(spark: SparkSession, landing: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, as a stream with the declared types."""
+    schema = ", ".join(f"`{name}` {COLUMN_TYPES[name]}" for name in columns)
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(landing)
 
 
-def replay(table: DataFrame, landing: str, n_portions: int = 3) -> Iterator[DataFrame]:
+def read_arriving_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
+    """``path``, ``uploaded_at`` and ``content`` of a file set's objects, as they land in a bucket.
+
+    Spark's file streams pass over zero-length objects. ``read_objects`` finds those too.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    objects = reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, recursiveFileLookup=True).load(
+        folder_glob(bucket, files) + name_glob(files)
+    )
+    uploaded_at = F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at")
+    return objects.where(in_own_folder(spark, bucket, files)).select(scanned_key(files), uploaded_at, "content")
+
+
+def replay(table: DataFrame, landing: str, columns: Sequence[str], n_portions: int = 3) -> Iterator[DataFrame]:
     """Backfill a stream from a stored table, in order of ``uploaded_at``.
 
     Lands the rows of one stretch of time after another, and yields the landing folder's stream
@@ -33,5 +50,5 @@ def replay(table: DataFrame, landing: str, n_portions: int = 3) -> Iterator[Data
     for start, end in pairwise([None, *cuts, None]):
         portion = table if start is None else table.where(arrival >= start)
         portion = portion if end is None else portion.where(arrival < end)
-        portion.write.mode("append").parquet(landing)
-        yield read_arrivals(table.sparkSession, landing, table.schema)
+        portion.select(*columns).write.mode("append").parquet(landing)
+        yield read_arrivals(table.sparkSession, landing, columns)
