@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.joins import join_in_parts, join_per_key
 from rooftree.operators.ordering import nulls_last, top_per_group
+from rooftree.operators.sizing import estimated_bytes
 from rooftree.schema import require_columns
 
+# Updates of this many times the table's size have mostly keys that the table lacks.
+_FAR_LARGER = 8
+
 # Lower than any 32-bit batch number.
 _BEFORE_ALL_BATCHES = -(2**32)
 
@@ -33,9 +37,13 @@ def batch_numbers(updates: DataFrame) -> list[int]:
 def untouched_rows(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
     """The distinct rows of ``table`` whose key is in no update.
 
-    The table is shuffled once; of the updates only the keys are.
+    The table is shuffled once. Of the updates only the keys are, and of far larger updates only
+    the keys that the table has.
     """
-    parts = join_in_parts(table, distinct_keys(updates, key), [key], "left_anti")
+    keys = updates.select(key)
+    if estimated_bytes(updates) > _FAR_LARGER * estimated_bytes(table):
+        keys = join_per_key(keys, distinct_keys(table, key), [key], "left_semi")
+    parts = join_in_parts(table, distinct_keys(keys, key), [key], "left_anti")
     return reduce(DataFrame.unionByName, (part.select(*table.columns).distinct() for part in parts))
 
 

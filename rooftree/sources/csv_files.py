@@ -128,9 +128,10 @@ def deliver_csv(rows: DataFrame, bucket: str, files: FileSet) -> Written:
     if any(map(files.matches_name, filesystem.child_names(spark, f"{folder}/"))):
         raise FileExistsError(f"{bucket} already holds {files.pattern}")
     indexed = with_file_index(rows).select(*files.columns)
-    parts = write_csv(indexed, filesystem.make_temporary_folder(spark, folder, "_delivery"))
-    names = sorted(name for name in filesystem.child_names(spark, parts.path) if name.endswith(".csv"))
-    for number, name in enumerate(names):
-        final_name = files.names.replace("*", f"{number:05d}")
-        filesystem.rename(spark, f"{parts.path}/{name}", f"{folder}/{final_name}")
+    with filesystem.temporary_folder(spark, folder, "_delivery") as staging:
+        parts = write_csv(indexed, f"{staging}/parts")
+        names = sorted(name for name in filesystem.child_names(spark, parts.path) if name.endswith(".csv"))
+        for number, name in enumerate(names):
+            final_name = files.names.replace("*", f"{number:05d}")
+            filesystem.rename(spark, f"{parts.path}/{name}", f"{folder}/{final_name}")
     return Written(folder, read_typed_csv(spark, bucket, files).drop("path"), parts.n_rows)

@@ -86,11 +86,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in store.listStatus(location)]
 
 
-def count_matches(spark: SparkSession, glob: str) -> int:
-    """How many files and folders match a Hadoop glob."""
+def few_matches(spark: SparkSession, glob: str, at_most: int) -> list[str]:
+    """The paths that match a Hadoop glob; none if there are more than ``at_most``."""
     store, location = _locate(spark, glob)
-    matches = store.globStatus(location)
-    return 0 if matches is None else len(matches)
+    matches = store.globStatus(location) or []
+    return [status.getPath().toString() for status in matches] if len(matches) <= at_most else []
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -13,8 +13,8 @@ from rooftree.operators.sizing import estimated_bytes
 from rooftree.schema import FileSet
 from rooftree.sources import filesystem
 
-# Given a glob, Spark spends one task on each match once there are more than this. Listing the
-# whole folder is then far quicker.
+# Naming the matching files saves listing the rest of their folder. But beyond this many, Spark
+# spends one task on each name, and listing the whole folder is far quicker.
 FEW_MATCHES = 32
 
 # How much one task reads of a bucket of small objects.
@@ -31,10 +31,11 @@ def scan_files(
     in Spark, names that begin with ``_`` or ``.`` are hidden.
     """
     folder, names = folder_glob(bucket, files), name_glob(files)
-    few = 0 < filesystem.count_matches(spark, folder + names) <= FEW_MATCHES
+    matches = filesystem.few_matches(spark, folder + names, FEW_MATCHES)
+    paths = [filesystem.escape_glob(match) for match in matches] or [folder]
     # Recursive lookup keeps Spark from taking unrelated subfolders for partitions.
-    reader = reader.options(pathGlobFilter=names, recursiveFileLookup=True)
-    return reader.load(folder + names if few else folder).where(in_own_folder(spark, bucket, files))
+    scan = reader.options(pathGlobFilter=names, recursiveFileLookup=True).load(paths)
+    return scan.where(in_own_folder(spark, bucket, files))
 
 
 def folder_glob(bucket: str, files: FileSet) -> str:

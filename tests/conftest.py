@@ -22,6 +22,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },

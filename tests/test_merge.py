@@ -39,6 +39,12 @@ def test_upsert_equals_subtracting_the_matches_and_adding_the_updates(frame, at_
     assert bag(upsert(table, updates.select("value", "id"))) == bag(long_way)
 
 
+def test_a_far_larger_update_gives_the_same(frame, at_either_size):
+    table = random_rows(Random(0), 40)
+    updates = [(None, "a"), *[(0, "hot")] * 500, *((key, "new") for key in range(1, 3000, 2))]
+    assert bag(upsert(frame(TABLE, table), frame(TABLE, updates))) == Counter(merge_by_hand(table, updates))
+
+
 def test_lifetimes_give_the_table_after_every_batch(frame, at_either_size):
     random = Random(0)
     table, batches = random_rows(random, 100), {number: random_rows(random, 25) for number in (-(2**31), 0, 4, 5)}
