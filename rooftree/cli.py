@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, all set up by one JSON config.
 
-A job prints its figures as one line of JSON. One that refuses its settings or its input says why on
-standard error, and exits with status 1.
+A job prints the first rows of its output, and then its figures as one line of JSON. One that refuses
+its settings or its input says why on standard error, and exits with status 1.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser
 from rooftree.operators.extraction import Recogniser
 from rooftree.plans import catch_up, etl, history, ingest, ocr, refresh, samples, training, update
 from rooftree.plans.incremental import IncrementalEtl
+from rooftree.plans.outcome import Outcome, report
 from rooftree.queries.catalogue import all_queries
 from rooftree.schema import IMAGE_FILES, STREAM_COLUMNS, FileSet
 from rooftree.sources.filesystem import ensure_apart
 from rooftree.sources.objects import list_objects
+from rooftree.sources.scratch import scratch_path
 from rooftree.sources.tables import write_table
 from rooftree.streaming.base import StreamJob
 from rooftree.streaming.feed import DailyMonitor, FeedEnrichment, PriceTracker
@@ -36,8 +38,7 @@ from rooftree.streaming.scans import ScanReading
 from rooftree.streaming.sources import read_arrivals, read_arriving_objects
 from rooftree.streaming.updates import HistoryUpkeep, Valuation
 
-Figures = dict[str, Any]
-Handler = Callable[[SparkSession, JobConfig, Namespace], Figures]
+Handler = Callable[[SparkSession, JobConfig, Namespace], Outcome]
 
 # Every option that some command takes, with its settings for argparse.
 OPTIONS: dict[str, dict[str, Any]] = {
@@ -46,7 +47,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--output": {"help": "where to write, if not to the job's usual place"},
     "--save-model": {"metavar": "PATH", "help": "where to save the fitted model"},
     "--model": {"required": True, "metavar": "PATH", "help": "a saved price model"},
-    "--show": {"type": int, "default": 20, "metavar": "N", "help": "rows to print (default: %(default)s)"},
+    "--config": {"default": "config.json", "help": "the JSON config (default: %(default)s)"},
+    "--show": {"type": int, "default": 5, "metavar": "N", "help": "rows to print (default: %(default)s)"},
     "--rows": {"type": int, "default": 100_000, "help": "houses to make up (default: %(default)s)"},
     "--first-id": {"type": int, "default": 0, "help": "the first house's id (default: %(default)s)"},
     "--files": {"type": int, "default": 256, "help": "files to write (default: %(default)s)"},
@@ -69,11 +71,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rooftree").setLevel(logging.INFO)
     try:
         config = JobConfig.load(args.config)
-        figures = args.handler(build_session(f"rooftree {args.command}", config.session_settings), config, args)
+        outcome = args.handler(build_session(f"rooftree {args.command}", config.session_settings), config, args)
     except (RooftreeError, FileExistsError, AnalysisException) as error:
         print(f"rooftree {args.command}: {error}", file=sys.stderr)
         return 1
-    print(json.dumps(figures))
+    if args.show:
+        outcome.rows.show(args.show, truncate=60)
+    print(json.dumps(outcome.figures))
     return 0
 
 
@@ -84,8 +88,7 @@ def build_parser() -> ArgumentParser:
     for name, (handler, options) in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
-        subparser.add_argument("--config", default="config.json", help="the JSON config (default: %(default)s)")
-        for option in options:
+        for option in (*options, "--config", "--show"):
             subparser.add_argument(option, **OPTIONS[option])
     return parser
 
@@ -99,70 +102,70 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 
 @_command("sample-history", "--rows", "--first-id", "--files")
-def _sample_history(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _sample_history(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Fill the bucket with a made-up location list and history."""
-    return samples.write_sample_history(_sample_ids(spark, args), config).figures
+    return samples.write_sample_history(_sample_ids(spark, args), config)
 
 
 @_command("sample-feed", "--rows", "--first-id", "--files")
-def _sample_feed(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _sample_feed(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Fill the bucket with a made-up feed."""
-    return samples.write_sample_feed(_sample_ids(spark, args), config).figures
+    return samples.write_sample_feed(_sample_ids(spark, args), config)
 
 
 def _sample_ids(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.range(args.first_id, args.first_id + args.rows, numPartitions=args.files)
 
 
-@_command("list", "--show")
-def _list(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+@_command("list")
+def _list(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """List the bucket's objects."""
     objects = list_objects(spark, config.bucket)
-    objects.orderBy("path").show(args.show, truncate=False)
-    return objects.selectExpr("count(*) as n_objects", "zeroifnull(sum(n_bytes)) as n_bytes").first().asDict()
+    totals = objects.selectExpr("count(*) as n_objects", "zeroifnull(sum(n_bytes)) as n_bytes").first()
+    return report("list", objects.orderBy("path"), **totals.asDict())
 
 
 @_command("validate", "--output")
-def _validate(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _validate(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Sort the feed files' records into a typed table and a quarantine."""
-    return ingest.validate_feed(spark, config, args.output).figures
+    return ingest.validate_feed(spark, config, args.output)
 
 
 @_command("load", "--output")
-def _load(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _load(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Load the feed files into a typed table, by position."""
-    return ingest.load_feed(spark, config, args.output).figures
+    return ingest.load_feed(spark, config, args.output)
 
 
 @_command("load-repaired", "--output")
-def _load_repaired(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _load_repaired(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Load the feed files by their headers, repairing oddly spelled numbers."""
-    return ingest.load_repaired_feed(spark, config, args.output).figures
+    return ingest.load_repaired_feed(spark, config, args.output)
 
 
 @_command("etl", "--output")
-def _etl(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _etl(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Keep the feed files' houses at known locations, as the enriched CSV folder."""
-    return etl.run_etl(spark, config, args.output).figures
+    return etl.run_etl(spark, config, args.output)
 
 
 @_command("update", "--output")
-def _update(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _update(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Merge the enriched CSV folder into the historical one, as the merged CSV folder."""
-    return update.run_update(spark, config, args.output).figures
+    return update.run_update(spark, config, args.output)
 
 
 @_command("train", "--save-model")
-def _train(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _train(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Train the price forest on the merged CSV folder, and report its test error."""
-    return training.run_training(spark, config, args.save_model).figures
+    return training.run_training(spark, config, args.save_model)
 
 
 @_command("ocr", "--pattern", "--engine", "--recogniser", "--output")
-def _ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Recognise the text of the bucket's images."""
     recogniser = _recogniser(spark, config, args)
-    return ocr.run_ocr(spark, config, recogniser, args.pattern, args.output, per_content=bool(args.engine)).figures
+    return ocr.run_ocr(spark, config, recogniser, args.pattern, args.output, per_content=bool(args.engine))
 
 
 def _recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Recogniser:
@@ -182,122 +185,120 @@ def _recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Reco
 
 
 @_command("train-recogniser", "output")
-def _train_recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _train_recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Learn a glyph table from the transcribed scans."""
     inputs = [config.table("scans"), config.table("scan_transcripts")]
     ensure_apart(spark, args.output, inputs)
-    return ocr.train_recogniser(*map(spark.read.parquet, inputs), args.output, config.seed).figures
+    return ocr.train_recogniser(*map(spark.read.parquet, inputs), args.output, config.seed)
 
 
 @_command("refresh", "--output")
-def _refresh(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _refresh(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Enrich, merge and train on the typed tables, resuming a stopped run."""
-    return refresh.run_refresh(spark, config, args.output).figures
+    return refresh.run_refresh(spark, config, args.output)
 
 
 @_command("incremental-etl", "output", "--until")
-def _incremental_etl(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _incremental_etl(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Enrich the feed table's files that no earlier run has processed."""
     inputs = [config.table("houses"), config.table("locations")]
     ensure_apart(spark, args.output, inputs)
-    return IncrementalEtl(spark, args.output).run(*map(spark.read.parquet, inputs), args.until).figures
+    return IncrementalEtl(spark, args.output).run(*map(spark.read.parquet, inputs), args.until)
 
 
 @_command("merge", "output")
-def _merge(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _merge(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Merge all waiting updates into the history, and publish the result if it balances."""
     inputs = config.table("house_history"), config.table("house_updates")
-    return update.publish_balanced_merge(spark, *inputs, args.output).figures
+    return update.publish_balanced_merge(spark, *inputs, args.output)
 
 
 @_command("catch-up", "output", "--max-batches")
-def _catch_up(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _catch_up(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Merge the waiting update batches one by one, publishing a table after each."""
     inputs = config.table("house_history"), config.table("house_updates")
-    return catch_up.apply_batches(spark, *inputs, args.output, args.max_batches).figures
+    return catch_up.apply_batches(spark, *inputs, args.output, args.max_batches)
 
 
 @_command("build-history", "output")
-def _build_history(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _build_history(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Write the feed table as history CSV files, priced by the list formula."""
     inputs = config.table("houses"), config.table("locations")
     outputs = f"{args.output}/data.csv", f"{args.output}/set-aside"
-    return history.build_history(spark, *inputs, *outputs, config.strict).figures
+    return history.build_history(spark, *inputs, *outputs, config.strict)
 
 
 @_command("build-locations", "output")
-def _build_locations(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _build_locations(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Rebuild the location list from the ratings stored in the history."""
-    return history.build_location_list(spark, config.table("house_history"), args.output).figures
+    return history.build_location_list(spark, config.table("house_history"), args.output)
 
 
 @_command("export", "output", "--files")
-def _export(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _export(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Export the history as CSV files of contiguous id ranges."""
-    return history.export_id_ranges(spark, config.table("house_history"), args.output, args.files).figures
+    return history.export_id_ranges(spark, config.table("house_history"), args.output, args.files)
 
 
 @_command("score", "output", "--model")
-def _score(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _score(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Value the feed table with a saved model."""
-    return training.score_table(spark, args.model, config.table("houses"), args.output).figures
+    return training.score_table(spark, args.model, config.table("houses"), args.output)
 
 
 @_command("stream-enrich", "output", "--landing", "--interval")
-def _stream_enrich(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _stream_enrich(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Enrich arriving feed rows, dropping redelivered lines."""
     job = FeedEnrichment(spark, args.output, spark.read.parquet(config.table("locations")))
     return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["houses"]), args)
 
 
 @_command("stream-monitor", "output", "--landing", "--interval")
-def _stream_monitor(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _stream_monitor(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Keep daily figures on the arriving feed."""
     job = DailyMonitor(spark, args.output, spark.read.parquet(config.table("locations")))
     return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["houses"]), args)
 
 
 @_command("stream-prices", "output", "--landing", "--interval")
-def _stream_prices(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _stream_prices(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Track each house's asking prices in the arriving feed."""
     job = PriceTracker(spark, args.output)
     return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["houses"]), args)
 
 
 @_command("stream-upsert", "output", "--landing", "--interval")
-def _stream_upsert(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _stream_upsert(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Merge arriving updates into a copy of the history."""
     job = HistoryUpkeep(spark, args.output, spark.read.parquet(config.table("house_history")))
     return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["house_updates"]), args)
 
 
 @_command("stream-score", "output", "--landing", "--model", "--interval")
-def _stream_score(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _stream_score(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Value arriving updates with a saved model."""
     job = Valuation(spark, args.output, args.model)
     return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["house_updates"]), args)
 
 
 @_command("stream-ocr", "output", "--pattern", "--engine", "--recogniser", "--interval")
-def _stream_ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
+def _stream_ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Recognise images as they land in the bucket."""
     images = FileSet.from_pattern(args.pattern)
     job = ScanReading(spark, args.output, _recogniser(spark, config, args), images)
     return _follow(job, read_arriving_objects(spark, config.bucket, images), args)
 
 
-def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> Figures:
+def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> Outcome:
     job.start(stream, args.interval).awaitTermination()
-    return {"n_rows": job.result().count()}
-
-
-@_command("query", "name", "--output", "--show")
-def _query(spark: SparkSession, config: JobConfig, args: Namespace) -> Figures:
-    """Run a ready-made query on the typed tables, and print its first rows or write them all."""
-    if args.output:
-        ensure_apart(spark, args.output, [config.data_dir])
-    rows = all_queries()[args.name](spark, config.data_dir)
-    if args.output:
-        return {"n_rows": write_table(rows, args.output).n_rows}
-    rows.show(args.show)
-    return {"n_rows": rows.count()}
+    rows = job.result()
+    return report(args.command, rows, n_rows=rows.count())
+
+
+@_command("query", "name", "--output")
+def _query(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
+    """Run a ready-made query on the typed tables. With --output, its result is kept as a table."""
+    output = args.output or scratch_path(spark, "result")
+    ensure_apart(spark, output, [config.data_dir])
+    result = write_table(all_queries()[args.name](spark, config.data_dir), output)
+    return report(args.name, result.rows, n_rows=result.n_rows)

@@ -16,6 +16,7 @@ def split_lines(content: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is empty or all spaces."""
     return F.trim(line) == ""
 
 

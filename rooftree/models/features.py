@@ -39,6 +39,7 @@ def is_usable(rows: DataFrame, columns: Sequence[str] = (*FEATURES, LABEL)) -> C
 
 
 def usable_rows(rows: DataFrame, columns: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
+    """The rows that have a finite number in each of the columns."""
     return rows.where(is_usable(rows, columns))
 
 

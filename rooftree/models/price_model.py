@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED
-from rooftree.models.features import condense, count_rows, is_usable, mean_of_cells, pool_cells
+from rooftree.models.features import condense, count_rows, is_usable, pool_cells
 from rooftree.schema import FEATURES, LABEL
 from rooftree.sources.scratch import checkpointed
 

@@ -16,7 +16,8 @@ from rooftree.functions.bitmaps import decode_bitmap, text_cells
 from rooftree.operators.extraction import cell_lines
 from rooftree.operators.joins import join_per_key
 from rooftree.operators.ordering import top_per_group
-from rooftree.operators.readings import distinct_transcripts
+from rooftree.operators.readings import characters, distinct_transcripts
+from rooftree.operators.sizing import full_parallelism
 
 # A recogniser travels with every task, so its size is limited.
 MAX_GLYPHS = 16_384
@@ -84,22 +85,32 @@ class CommandRecogniser:
 def learn_glyphs(scans: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Learn a glyph table from the scans that have transcripts.
 
-    Each typed character votes for itself as the name of its cell's exact shape; cells beyond the
-    transcript count as spaces. A shape takes the name with most votes, which outvotes typos. Clean
-    shapes recur and speckled ones hardly do, so each symbol's most frequent shapes are its glyphs.
+    Each typed character votes for itself as the name of its cell's exact shape, and a shape takes
+    the name with most votes, which outvotes typos. Clean shapes recur and speckled ones hardly do,
+    so each symbol's most frequent shapes are its glyphs.
     """
-    sheets = join_per_key(distinct_transcripts(transcripts), scans.select("path", "content"), ["path"])
-    lines = cell_lines(sheets).withColumn("symbols", F.split(F.get("typed", "line_no"), ""))
-    cells = lines.select("n_copies", F.inline(F.arrays_zip("cells", F.nvl("symbols", F.array()).alias("symbols"))))
-    symbol = F.nvl(F.nullif("symbols", F.lit("")), F.lit(" "))
-    votes = (
-        cells.where(F.isnotnull("cells"))
-        .groupBy(F.col("cells").alias("bitmap"), symbol.alias("symbol"))
-        .agg(F.sum("n_copies").alias("n_votes"))
-    )
+    votes = _labelled_cells(scans, transcripts).groupBy("bitmap", "symbol").agg(F.sum("vote").alias("n_votes"))
     named = top_per_group(votes, ["bitmap"], [F.desc("n_votes"), "symbol"], 1, "place")
     shapes = top_per_group(named, ["symbol"], [F.desc("n_votes"), "bitmap"], SHAPES_PER_SYMBOL, "place")
     # A lower id wins ties, so every symbol's best shape comes before any second best.
     glyph_id = F.shiftleft(F.col("place").cast("bigint"), 32) + F.ascii("symbol")
     glyphs = shapes.select(glyph_id.alias("glyph_id"), "symbol", "bitmap", "n_votes")
     return glyphs.orderBy("glyph_id").limit(MAX_GLYPHS)
+
+
+def _labelled_cells(scans: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Each cell's ``bitmap`` with the ``symbol`` typed for it; cells beyond the transcript are spaces.
+
+    A scan's transcripts share one ``vote``, so that no scan outvotes others by being typed often.
+    """
+    counts = transcripts.where(F.isnotnull("transcript")).groupBy("path").agg(F.count("*").alias("n_transcripts"))
+    sheets = join_per_key(scans.select("path", "content"), counts, ["path"])
+    # Decimals add up the same in any order, so ties between shapes stay ties.
+    vote = (F.col("n_copies") / F.col("n_transcripts")).cast("decimal(8,7)").alias("vote")
+    lessons = join_per_key(distinct_transcripts(transcripts), sheets, ["path"]).select("typed", vote, "content")
+
+    lines = cell_lines(lessons.repartition(full_parallelism(scans.sparkSession))).select(
+        "vote", F.col("cells").alias("bitmap"), characters(F.get("typed", "line_no")).alias("symbol")
+    )
+    cells = lines.select("vote", F.inline(F.arrays_zip("bitmap", "symbol")))
+    return cells.where(F.isnotnull("bitmap")).fillna(" ", ["symbol"])

@@ -19,6 +19,11 @@ def distinct_transcripts(transcripts: DataFrame) -> DataFrame:
     )
 
 
+def characters(line: Column) -> Column:
+    """The code points of a line, one for each cell; none for a missing line."""
+    return F.regexp_extract_all(F.nvl(line, F.lit("")), F.lit("(?s)."), 0)
+
+
 def transcribed_paths(transcripts: DataFrame) -> DataFrame:
     """The distinct paths that have a non-null transcript."""
     return distinct_keys(transcripts.where(F.isnotnull("transcript")), "path")
@@ -55,8 +60,7 @@ def confusions(readings: DataFrame, transcripts: DataFrame) -> DataFrame:
     unequal pairs show which glyphs need improving.
     """
     lines = _side_by_side(readings, transcripts).select("n_copies", F.inline(F.arrays_zip("typed", "read")))
-    lines = lines.fillna("", ["typed", "read"])
-    symbols = {side: F.regexp_extract_all(side, F.lit("(?s)."), 0) for side in ("typed", "read")}
+    symbols = {side: characters(F.col(side)) for side in ("typed", "read")}
     cells = lines.withColumns(symbols).select("n_copies", F.inline(F.arrays_zip("typed", "read")))
     pair = [F.nvl(side, F.lit(" ")).alias(f"{side}_symbol") for side in symbols]
     return cells.groupBy(*pair).agg(F.sum("n_copies").alias("n_cells"))

@@ -91,7 +91,7 @@ def export_id_ranges(
 
     oversized = {row.file_no: row.n_rows for row in ranges if row.n_rows > max_rows_per_file}
     is_oversized = F.col("file_no").isin(list(oversized))
-    indexed = _index_in_one_task(filed.where(~is_oversized))
+    indexed = _index_in_one_task(filed.where(~is_oversized), n_files)
     if oversized:
         sizes = [oversized.get(row.file_no, 0) for row in ranges]
         indexed = indexed.unionByName(_index_across_tasks(filed.where(is_oversized), sizes, max_rows_per_file))
@@ -101,9 +101,9 @@ def export_id_ranges(
     return report("export id ranges", written.rows, n_ranges=len(ranges), n_written=written.n_rows)
 
 
-def _index_in_one_task(filed: DataFrame) -> DataFrame:
+def _index_in_one_task(filed: DataFrame, n_files: int) -> DataFrame:
     in_file = Window.partitionBy("file_no").orderBy(*nulls_last(RATED_LISTING))
-    dealt = filed.repartition(full_parallelism(filed.sparkSession), "file_no")
+    dealt = filed.repartitionById(min(n_files, full_parallelism(filed.sparkSession)), "file_no")
     return dealt.withColumn("index", F.row_number().over(in_file).cast("bigint") - 1)
 
 

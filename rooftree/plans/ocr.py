@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED, JobConfig
 from rooftree.models.recognisers import learn_glyphs
 from rooftree.operators.extraction import Recogniser, extract_text, extract_text_per_content
-from rooftree.operators.joins import join_per_key
 from rooftree.operators.readings import transcribed_paths
 from rooftree.operators.splits import side_by_key
 from rooftree.plans.outcome import Outcome, report
@@ -48,7 +46,5 @@ def train_recogniser(
     ``side``; the test side's transcripts are never read for learning.
     """
     side = side_by_key("path", seed=seed)
-    lessons = transcripts.where(side == "train")
-    sheets = join_per_key(scans, transcribed_paths(lessons), ["path"], "left_semi")
-    glyphs = write_table(learn_glyphs(sheets, lessons), output)
+    glyphs = write_table(learn_glyphs(scans, transcripts.where(side == "train")), output)
     return report("train recogniser", transcribed_paths(transcripts).withColumn("side", side), n_glyphs=glyphs.n_rows)

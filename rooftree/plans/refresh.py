@@ -12,8 +12,8 @@ from rooftree.plans.etl import enrich_table
 from rooftree.plans.outcome import Outcome, report
 from rooftree.plans.training import train_table
 from rooftree.plans.update import upsert_table
-from rooftree.sources.filesystem import fingerprint, read_record, write_record
-from rooftree.sources.tables import table_path
+from rooftree.sources.filesystem import read_record, write_record
+from rooftree.sources.objects import fingerprint
 
 
 def run_refresh(spark: SparkSession, config: JobConfig, output: str | None = None) -> Outcome:
@@ -26,34 +26,33 @@ def run_refresh(spark: SparkSession, config: JobConfig, output: str | None = Non
     Returns the merged table, and the figures of all stages.
     """
     root = (output or config.path("refresh")).rstrip("/")
-    feed, locations, history = (
-        table_path(config.data_dir, name) for name in ("houses", "locations", "house_history")
-    )
-    enriched, merged, model = f"{root}/enriched", f"{root}/merged", f"{root}/model"
-    figures: dict[str, Any] = {}
-    skipped: list[str] = []
-
-    def stage(name: str, paths: Sequence[str], work: Callable[[], Outcome], **settings: Any) -> None:
-        def state() -> dict[str, Any]:
-            return {**settings, **{path: fingerprint(spark, path) for path in paths}}
-
-        record_path = f"{root}/_stages/{name}.json"
+    feed, locations, history = map(config.table, ("houses", "locations", "house_history"))
+    stages = _Stages(spark, f"{root}/_stages")
+    enriched = stages.run("enrich", enrich_table, [feed, locations], f"{root}/enriched")
+    merged = stages.run("merge", upsert_table, [history, enriched], f"{root}/merged")
+    stages.run("train", train_table, [merged], f"{root}/model", seed=config.seed, strict=config.strict)
+    return report("refresh", spark.read.parquet(merged), **stages.figures, skipped=stages.skipped)
+
+
+class _Stages:
+    """Runs jobs that are not done yet, and keeps a record of each in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self.figures: dict[str, Any] = {}
+        self.skipped: list[str] = []
+
+    def run(self, name: str, job: Callable[..., Outcome], inputs: Sequence[str], output: str, **settings: Any) -> str:
+        """Make sure that ``output`` is what the job makes of the inputs as they are now; return it."""
+        spark, record_path = self._spark, f"{self._folder}/{name}.json"
+        given = {"inputs": fingerprint(spark, inputs), **settings}
         record = read_record(spark, record_path)
-        if record and record["state"] == state():
-            skipped.append(name)
+        if record and record["given"] == given and record["output"] == fingerprint(spark, [output]):
+            self.skipped.append(name)
         else:
-            write_record(spark, record_path, {})
-            record = {"figures": work().figures, "state": state()}
+            figures = job(spark, *inputs, output, **settings).figures
+            record = {"given": given, "output": fingerprint(spark, [output]), "figures": figures}
             write_record(spark, record_path, record)
-        figures.update(record["figures"])
-
-    stage("enrich", [feed, locations, enriched], lambda: enrich_table(spark, feed, locations, enriched))
-    stage("merge", [history, enriched, merged], lambda: upsert_table(spark, history, enriched, merged))
-    stage(
-        "train",
-        [merged, model],
-        lambda: train_table(spark, merged, config, model),
-        seed=config.seed,
-        strict=config.strict,
-    )
-    return report("refresh", spark.read.parquet(merged), **figures, skipped=skipped)
+        self.figures.update(record["figures"])
+        return output

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.config import JobConfig
+from rooftree.config import DEFAULT_SEED, JobConfig
 from rooftree.functions.numbers import parse_decimal
 from rooftree.models.evaluation import train_and_test
 from rooftree.models.price_model import Forest, PriceModel
@@ -29,18 +29,20 @@ def run_training(spark: SparkSession, config: JobConfig, output: str | None = No
         ensure_apart(spark, output, [MERGED_FILES.under(config.bucket)])
     records = read_csv(spark, config.bucket, MERGED_FILES)
     numbers = records.select(*(parse_decimal(F.col(name)).alias(name) for name in (*FEATURES, LABEL)))
-    return _train(numbers, config, output)
+    return _train(numbers, output, config.seed, config.strict)
 
 
-def train_table(spark: SparkSession, table: str, config: JobConfig, output: str | None = None) -> Outcome:
+def train_table(
+    spark: SparkSession, table: str, output: str | None = None, seed: int = DEFAULT_SEED, strict: bool = False
+) -> Outcome:
     """The same job on a typed table, given by its path."""
     if output:
         ensure_apart(spark, output, [table])
-    return _train(spark.read.parquet(table).select(*FEATURES, LABEL), config, output)
+    return _train(spark.read.parquet(table).select(*FEATURES, LABEL), output, seed, strict)
 
 
-def _train(rows: DataFrame, config: JobConfig, output: str | None) -> Outcome:
-    trial = train_and_test(rows, Forest(seed=config.seed), config.strict)
+def _train(rows: DataFrame, output: str | None, seed: int, strict: bool) -> Outcome:
+    trial = train_and_test(rows, Forest(seed=seed), strict)
     if output:
         trial.model.save(output)
     return report(

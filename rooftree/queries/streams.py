@@ -1,6 +1,7 @@
 """Queries that backfill a streaming job from a stored table.
 
-The table is replayed in portions. The job stops after each, and resumes from its saved progress.
+The table is replayed in portions. The job stops whenever it has caught up, and resumes from its
+saved progress.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from rooftree.models.recognisers import GlyphRecogniser
 from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LIST_PRICE_SQL, LISTING_SQL, READINGS_SQL, matches_sql
 from rooftree.schema import IMAGE_FILES, LISTING, STREAM_COLUMNS
 from rooftree.sources.scratch import scratch_folder, scratch_path
-from rooftree.sources.tables import read_table
+from rooftree.sources.tables import read_table, table_path
 from rooftree.streaming.base import StreamJob
 from rooftree.streaming.feed import DailyMonitor, FeedEnrichment, PriceTracker
 from rooftree.streaming.scans import ScanReading
@@ -21,7 +22,7 @@ from rooftree.streaming.updates import HistoryUpkeep, Valuation
 
 
 def _backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    for stream in replay(read_table(job.spark, data_dir, table), f"{job.root}/landing", STREAM_COLUMNS[table]):
+    for stream in replay(job.spark, table_path(data_dir, table), f"{job.root}/landing", STREAM_COLUMNS[table]):
         job.catch_up(stream)
     return job.result()
 

@@ -126,7 +126,7 @@ def ocr_train_recognizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable image, read by a recogniser that was learned from transcripts and saved."""
     images, saved = _images(spark, data_dir), scratch_path(spark, "glyphs")
     sides = train_recogniser(images, read_table(spark, data_dir, "scan_transcripts"), saved).rows
-    readings = join_per_key(_readings(images, spark.read.parquet(saved)), sides, ["path"], "left")
+    readings = _readings(images, spark.read.parquet(saved)).join(sides, "path", "left")
     return readings.select("path", F.isnotnull("side").alias("labelled"), "side", "text")
 
 

@@ -14,7 +14,7 @@ from rooftree.operators.joins import join_per_key
 from rooftree.operators.ordering import place_in_partition
 from rooftree.schema import COLUMN_TYPES, FileSet
 from rooftree.sources import filesystem
-from rooftree.sources.objects import n_read_tasks, scan_files, scanned_key
+from rooftree.sources.objects import scan_files, scanned_key, select_from_files
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import Written, counted
 
@@ -33,8 +33,7 @@ def read_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
     """
     schema = ", ".join(f"`{column}` string" for column in files.columns)
     reader = spark.read.format("csv").schema(schema).options(**CSV_OPTIONS)
-    scan = scan_files(spark, reader, bucket, files)
-    return scan.select(scanned_key(files), *files.columns).coalesce(n_read_tasks(scan))
+    return select_from_files(scan_files(spark, reader, bucket, files), scanned_key(files), *files.columns)
 
 
 def read_typed_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
@@ -54,8 +53,7 @@ def read_records(
     path = scanned_key(files)
     small = F.col("_metadata.file_size") <= whole_file_bytes
     whole = scan_files(spark, spark.read.format("text").option("wholetext", True), bucket, files)
-    texts = whole.where(small).select(path, F.col("value").alias("content"))
-    records = split_records(texts.coalesce(n_read_tasks(whole)))
+    records = split_records(select_from_files(whole.where(small), path, F.col("value").alias("content")))
 
     lines = scan_files(spark, spark.read.format("text").option("lineSep", "\n"), bucket, files)
     pieces = lines.where(~small).select(
@@ -110,9 +108,10 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> W
 
     Every file has a header, null is an empty field, and text loses its surrounding spaces.
     """
-    observed, observation = counted(rows)
+    trimmed = {name: F.nullif(F.trim(name), F.lit("")) for name, data_type in rows.dtypes if data_type == "string"}
+    observed, observation = counted(rows.withColumns(trimmed))
     writer = observed.write.mode("overwrite").partitionBy(list(partition_by))
-    writer.csv(path, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True, **CSV_OPTIONS)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_OPTIONS)
     stored = rows.sparkSession.read.schema(rows.schema).csv(path, **CSV_OPTIONS)
     return Written(path, stored.select(*rows.columns), observation.get["n_rows"])
 

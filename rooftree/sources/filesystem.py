@@ -99,16 +99,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
-    """File count, size and modification time of a file or folder; ``None`` if it is missing."""
-    store, location = _locate(spark, path)
-    if not store.exists(location):
-        return None
-    summary = store.getContentSummary(location)
-    modified = store.getFileStatus(location).getModificationTime()
-    return [summary.getFileCount(), summary.getLength(), modified]
-
-
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark listed for a scan, zero-length ones included.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rooftree.errors import OverlappingPaths
 from rooftree.functions.keys import percent_decoded
-from rooftree.operators.sizing import estimated_bytes
 from rooftree.schema import FileSet
 from rooftree.sources import filesystem
 
@@ -17,9 +17,10 @@ from rooftree.sources import filesystem
 # spends one task on each name, and listing the whole folder is far quicker.
 FEW_MATCHES = 32
 
-# How much one task reads of a bucket of small objects.
-OBJECTS_PER_TASK = 2000
-BYTES_PER_TASK = 64 << 20
+# Spark starts a task for every 32 files, however small they are. Tiny files are packed closer.
+_FILES_PER_SPARK_TASK = 32
+TINY_FILE_BYTES = 128 << 10
+TINY_FILES_PER_TASK = 2000
 
 
 def scan_files(
@@ -55,13 +56,17 @@ def in_own_folder(spark: SparkSession, bucket: str, files: FileSet) -> Column:
     return folder_length == len(own_folder.encode())
 
 
-def n_read_tasks(scan: DataFrame) -> int:
-    """How many tasks a scan is worth. Left alone, Spark starts one per 32 files, however small."""
-    return max(
-        scan.sparkSession.sparkContext.defaultParallelism,
-        filesystem.count_listed_files(scan) // OBJECTS_PER_TASK,
-        estimated_bytes(scan) // BYTES_PER_TASK,
-    )
+def select_from_files(scan: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select from a scan, reading its tiny files in few tasks.
+
+    Other files keep their splits: coalescing those would give one task many splits of a large file.
+    """
+    n_cores, n_files = scan.sparkSession.sparkContext.defaultParallelism, filesystem.count_listed_files(scan)
+    if n_files <= n_cores * _FILES_PER_SPARK_TASK:
+        return scan.select(*columns)
+    tiny = F.col("_metadata.file_size") <= TINY_FILE_BYTES
+    packed = scan.where(tiny).select(*columns).coalesce(max(n_cores, n_files // TINY_FILES_PER_TASK))
+    return scan.where(~tiny).select(*columns).unionByName(packed)
 
 
 def ensure_outside(spark: SparkSession, output: str, bucket: str, *inputs: FileSet) -> None:
@@ -90,24 +95,37 @@ def _zero_length_keys(scan: DataFrame, bucket: str) -> DataFrame:
     """Keys that Spark lists for a scan but then skips, which it does with zero-length files."""
     spark = scan.sparkSession
     listed = filesystem.listed_files(scan).select(_key_of_uri(spark, bucket, "uri"))
-    read = scan.select(_key_of_uri(spark, bucket, "_metadata.file_path")).coalesce(n_read_tasks(scan))
+    read = select_from_files(scan, _key_of_uri(spark, bucket, "_metadata.file_path"))
     return listed.join(read, "path", "left_anti")
 
 
+def _scan_all(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([filesystem.escape_glob(path) for path in paths])
+
+
 def list_objects(spark: SparkSession, bucket: str) -> DataFrame:
     """``path`` and ``n_bytes`` of every object in a bucket. No object is opened."""
-    root = filesystem.escape_glob(bucket.rstrip("/")) + "/"
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    filled = scan.select(
-        _key_of_uri(spark, bucket, "_metadata.file_path"),
-        F.col("length").alias("n_bytes"),
-    )
+    scan = _scan_all(spark, [bucket.rstrip("/") + "/"])
+    key = _key_of_uri(spark, bucket, "_metadata.file_path")
+    filled = select_from_files(scan, key, F.col("length").alias("n_bytes"))
     return filled.unionByName(_zero_length_keys(scan, bucket).withColumn("n_bytes", F.lit(0)))
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the names, sizes and times of all files under the paths; ``None`` if one is missing.
+
+    The folders' own times would not do, because object stores don't keep any.
+    """
+    if not all(filesystem.exists(spark, path) for path in paths):
+        return None
+    files = select_from_files(_scan_all(spark, paths), F.xxhash64("path", "length", "modificationTime").alias("hash"))
+    return files.agg(F.bit_xor("hash")).first()[0]
+
+
 def read_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
     """``path`` and binary ``content`` of the matching objects, zero-length ones included."""
     scan = scan_files(spark, spark.read.format("binaryFile"), bucket, files)
-    filled = scan.select(scanned_key(files), "content").coalesce(n_read_tasks(scan))
+    filled = select_from_files(scan, scanned_key(files), "content")
     empty = _zero_length_keys(scan, bucket).where(files.matches(F.col("path")))
     return filled.unionByName(empty.withColumn("content", F.lit(b"")))

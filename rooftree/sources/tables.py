@@ -19,14 +19,17 @@ class Written:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a named table lies in a folder of tables. It may be one file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named table of a folder of tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several tables by name, in the order given."""
     return {name: read_table(spark, data_dir, name) for name in names}
 
 

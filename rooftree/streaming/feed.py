@@ -5,6 +5,9 @@ None uses a watermark: files come days late, and every row must still count.
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,11 @@ from rooftree.functions.pricing import list_price_as
 from rooftree.models.price_model import rmse
 from rooftree.operators.enrich import with_ratings
 from rooftree.schema import FEED_LINE, FEED_ORDER, LISTING, RATINGS
+from rooftree.sources.filesystem import read_record, write_record
 from rooftree.sources.scratch import cached
 from rooftree.sources.versions import Versions
 from rooftree.streaming.base import MergedTable, StreamJob
+from rooftree.streaming.sources import upload_span
 
 # A row is late if it was uploaded more than this many hours after its export.
 LATE_AFTER_HOURS = 24
@@ -25,8 +30,8 @@ class FeedEnrichment(StreamJob):
     """Adds each feed line once, with its location's ratings; lines without any are set aside.
 
     Redelivered lines are looked up in the job's own output, so no state grows on the executors. A
-    redelivered line is an exact copy, timestamps included. Parquet statistics therefore confine
-    the lookup to the output of the batch's own stretch of time.
+    redelivered line is an exact copy, timestamps included. So the lookup goes back only to the
+    batch's oldest upload, and for a batch that is wholly new there is none.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame) -> None:
@@ -42,7 +47,7 @@ class FeedEnrichment(StreamJob):
         if number in self._enriched:
             return
         # Publishing the enriched lines is the one step that commits both tables.
-        with cached(with_ratings(self._new_lines(batch), self._locations)) as rated:
+        with cached(with_ratings(self._new_lines(batch, number), self._locations)) as rated:
             self._set_aside.stage(number, rated.where(~F.col("found")).drop("found", *RATINGS))
             self._enriched.publish(number, rated.where("found").drop("found"))
 
@@ -53,17 +58,26 @@ class FeedEnrichment(StreamJob):
         """The distinct lines whose location is null or unknown."""
         return self._set_aside.read(self._enriched.numbers())
 
-    def _new_lines(self, batch: DataFrame) -> DataFrame:
+    def _new_lines(self, batch: DataFrame, number: int) -> DataFrame:
         others = [F.first(name).alias(name) for name in batch.columns if name not in FEED_LINE]
         lines = batch.groupBy(*FEED_LINE).agg(*others)
-        earlier = self._enriched.numbers()
+        first, last = upload_span(batch)
+        self._note_newest_upload(number, last)
+        earlier = list(takewhile(lambda n: self._newest_upload_until(n) >= first, reversed(range(number))))
         if not earlier:
             return lines
-        span = batch.agg(F.min("uploaded_at"), F.max("uploaded_at")).first()
-        in_span = F.col("uploaded_at").between(*map(timestamp, span))
         stored = self._enriched.read(earlier).drop(*RATINGS).unionByName(self._set_aside.read(earlier))
+        in_span = F.col("uploaded_at").between(timestamp(first), timestamp(last))
         return lines.join(stored.where(in_span), list(FEED_LINE), "left_anti")
 
+    def _note_newest_upload(self, number: int, newest_in_batch: datetime) -> None:
+        newest = max(newest_in_batch, self._newest_upload_until(number - 1)) if number else newest_in_batch
+        write_record(self.spark, f"{self.root}/newest-upload/{number}", {"at": newest.isoformat()})
+
+    def _newest_upload_until(self, number: int) -> datetime:
+        """The greatest ``uploaded_at`` in all batches up to this one."""
+        return datetime.fromisoformat(read_record(self.spark, f"{self.root}/newest-upload/{number}")["at"])
+
 
 class PriceTracker(StreamJob):
     """Keeps each house's first, latest, lowest and highest asking price, in order of export.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.literals import timestamp
 from rooftree.schema import COLUMN_TYPES, FileSet
+from rooftree.sources import filesystem
 from rooftree.sources.objects import folder_glob, in_own_folder, name_glob, scanned_key
 
 # A backlog is worked off in micro-batches of about this size.
@@ -19,10 +20,12 @@ MAX_BATCH_BYTES = 256 << 30
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_arrivals(spark: SparkSession, landing: str, columns: Sequence[str]) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, landing: str, columns: Sequence[str], batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder, as a stream with the declared types."""
     schema = ", ".join(f"`{name}` {COLUMN_TYPES[name]}" for name in columns)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(landing)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
 
 
 def read_arriving_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
@@ -38,17 +41,29 @@ def read_arriving_objects(spark: SparkSession, bucket: str, files: FileSet) -> D
     return objects.where(in_own_folder(spark, bucket, files)).select(scanned_key(files), uploaded_at, "content")
 
 
-def replay(table: DataFrame, landing: str, columns: Sequence[str], n_portions: int = 3) -> Iterator[DataFrame]:
-    """Backfill a stream from a stored table, in order of ``uploaded_at``.
+def upload_span(rows: DataFrame) -> tuple[datetime, datetime]:
+    """The first and the last ``uploaded_at``. Without rows, both are the earliest possible time."""
+    first, last = rows.agg(F.min("uploaded_at"), F.max("uploaded_at")).first()
+    return first or datetime.min, last or datetime.min
 
-    Lands the rows of one stretch of time after another, and yields the landing folder's stream
-    after each, for a job to catch up on.
+
+def replay(
+    spark: SparkSession, table: str, landing: str, columns: Sequence[str], n_portions: int = 3
+) -> Iterator[DataFrame]:
+    """Backfill a job from a stored table: yields a stream whenever there is more to catch up on.
+
+    A table of many files is streamed where it lies. One with too few files for several portions
+    is copied to ``landing``, one stretch of ``uploaded_at`` after another.
     """
-    arrival = F.col("uploaded_at")
-    first, last = (moment or datetime.min for moment in table.agg(F.min(arrival), F.max(arrival)).first())
+    rows = spark.read.parquet(table)
+    if filesystem.count_listed_files(rows) >= n_portions:
+        portion_bytes = filesystem.total_bytes(spark, table) // n_portions
+        yield read_arrivals(spark, table, columns, min(portion_bytes, MAX_BATCH_BYTES))
+        return
+    arrival, (first, last) = F.col("uploaded_at"), upload_span(rows)
     cuts = [timestamp(first + (last - first) * n / n_portions) for n in range(1, n_portions)]
     for start, end in pairwise([None, *cuts, None]):
-        portion = table if start is None else table.where(arrival >= start)
+        portion = rows if start is None else rows.where(arrival >= start)
         portion = portion if end is None else portion.where(arrival < end)
         portion.select(*columns).write.mode("append").parquet(landing)
-        yield read_arrivals(table.sparkSession, landing, columns)
+        yield read_arrivals(spark, landing, columns)

@@ -37,7 +37,7 @@ _VALUES = {
 # Deliberately misspelled CSV fields.
 _ODD_FIELDS = [
     *("", '""', " ", " 7", "7 ", "07", "+7", "7.0", "-0", '"7"', '" 7"', "N/A", "NaN", "null", "Infinity", "7d"),
-    *('"1,250,000"', "1.2500e+06", "1e999", ".5", "85 m²", "٣", "a\\", "#7", str(2**31), str(2**63)),
+    *('"1,250,000"', "1.2500e+06", "1e999", ".5", "85 m²", "٣", "a\\", "#7", "\t7", str(2**31), str(2**63)),
 ]
 
 

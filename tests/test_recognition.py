@@ -9,7 +9,7 @@ import pytest
 from rooftree.config import JobConfig
 from rooftree.errors import UnreadableObject
 from rooftree.functions.html import parse_page
-from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser
+from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser, learn_glyphs
 from rooftree.operators.extraction import extract_text
 from rooftree.plans.ocr import run_ocr, train_recogniser
 from rooftree.queries import texts
@@ -140,6 +140,13 @@ def test_typos_are_outvoted_and_test_transcripts_ignored(spark, frame, tmp_path)
     assert GlyphRecogniser.from_table(glyphs)(sheet("1 SHOE", "", "ÄH")) == "1 SHOE\n\nÄH"
 
 
+def test_one_scan_typed_very_often_has_only_one_vote(frame, at_either_size):
+    scans = frame("path string, content binary", [(path, sheet("AB")) for path in ("a", "b", "hot")])
+    mistyped = [("hot", f"XY{number % 30}") for number in range(100)]
+    glyphs = learn_glyphs(scans, frame("path string, transcript string", [("a", "AB"), ("b", "AB"), *mistyped]))
+    assert GlyphRecogniser.from_table(glyphs)(sheet("BA")) == "BA"
+
+
 def test_pages_are_read_by_a_plugged_in_parser(spark, data_dir):
     pages = stored(data_dir, "pages")
     expected = {key: parse_page(html.encode()) if html else None for key, html in zip(pages.page_id, pages.html)}

@@ -39,6 +39,14 @@ def test_many_small_files_share_few_tasks(spark, tmp_path):
     assert records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
 
+def test_a_large_file_among_small_ones_stays_split(spark, tmp_path, configure):
+    contents = {f"in/part{number}.csv": "id,loc\n1,1" for number in range(200)}
+    bucket = write_files(tmp_path, contents | {"in/part-large.csv": "id,loc\n" + "1234567,1\n" * 100_000})
+    configure({"spark.sql.files.maxPartitionBytes": "100000"})
+    per_task = bag(read_csv(spark, bucket, PAIRS).selectExpr("spark_partition_id()"))
+    assert per_task.total() == 100_200 and max(per_task.values()) <= 10_001
+
+
 def test_a_folder_without_matching_files_has_no_records(spark, tmp_path):
     assert read_csv(spark, write_files(tmp_path, {"in/notes.txt": "a\nb"}), PAIRS).count() == 0
 

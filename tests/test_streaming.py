@@ -15,7 +15,7 @@ from rooftree.sources.versions import Versions
 from rooftree.streaming import base
 from rooftree.streaming.feed import DailyMonitor, FeedEnrichment, PriceTracker
 from rooftree.streaming.scans import ScanReading
-from rooftree.streaming.sources import read_arrivals, read_arriving_objects
+from rooftree.streaming.sources import read_arrivals, read_arriving_objects, replay
 from rooftree.streaming.updates import HistoryUpkeep, Valuation
 from tests.helpers import bag, write_files
 from tests.statements import assert_stated, open_tables
@@ -112,3 +112,22 @@ def test_small_changes_are_read_at_once_but_folded_in_later(spark, tmp_path, mon
     for number, n_added, n_snapshots in [(0, 1, 1), (0, 1, 1), (1, 2, 1), (2, 3, 2), (2, 3, 2), (3, 4, 2)]:
         merged.apply(number, spark.range(1))
         assert (merged.read().count(), len(snapshots.numbers())) == (100_000 + n_added, n_snapshots)
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, table, tmp_path):
+    feed, landing = str(tmp_path / "feed"), tmp_path / "landing"
+    table("houses").repartition(5).write.parquet(feed)
+    job = FeedEnrichment(spark, str(tmp_path / "job"), table("locations"))
+    for stream in replay(spark, feed, str(landing), STREAM_COLUMNS["houses"]):
+        job.catch_up(stream)
+    assert_stated(job.result().drop("uploaded_at"), open_tables(awkward_dir), streams.STREAM_ENRICH_SQL)
+    assert not landing.exists() and len(Versions(spark, f"{job.root}/enriched").numbers()) >= 3
+
+
+def test_a_line_is_known_again_after_many_newer_batches(spark, table, tmp_path):
+    job, landing = FeedEnrichment(spark, str(tmp_path / "job"), table("locations")), str(tmp_path / "landing")
+    day = F.dayofmonth("uploaded_at")
+    for days in ([19], [20], [], [18], [19, 21]):
+        table("houses").where(day.isin(days)).write.mode("append").parquet(landing)
+        job.catch_up(read_arrivals(spark, landing, STREAM_COLUMNS["houses"]))
+    assert job.result().count() + job.set_aside().count() == table("houses").where(day <= 21).distinct().count()
