@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.config import JobConfig, build_session
-from rooftree.errors import ConfigError, RooftreeError
+from rooftree.errors import ConfigError, NothingPublished, RooftreeError
 from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser
 from rooftree.operators.extraction import Recogniser
 from rooftree.plans import catch_up, etl, history, ingest, ocr, refresh, samples, training, update
@@ -29,7 +29,7 @@ from rooftree.plans.outcome import Outcome, report
 from rooftree.queries.catalogue import all_queries
 from rooftree.schema import IMAGE_FILES, STREAM_COLUMNS, FileSet
 from rooftree.sources.filesystem import ensure_apart
-from rooftree.sources.objects import list_objects
+from rooftree.sources.objects import ensure_outside, list_objects
 from rooftree.sources.scratch import scratch_path
 from rooftree.sources.tables import write_table
 from rooftree.streaming.base import StreamJob
@@ -55,6 +55,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--until": {"type": datetime.fromisoformat, "help": "take only files that arrived before this UTC time"},
     "--max-batches": {"type": int, "metavar": "N", "help": "stop after this many batches"},
     "--pattern": {"default": IMAGE_FILES.pattern, "help": "the objects to read (default: %(default)s)"},
+    "--glyphs": {"metavar": "PATH", "help": "recognise with this glyph table instead of the usual one"},
     "--engine": {"metavar": "COMMAND", "help": "recognise with a program, such as 'tesseract stdin stdout'"},
     "--recogniser": {"metavar": "MODULE:FUNCTION", "help": "recognise with a function from bytes to text"},
     "--landing": {"required": True, "metavar": "PATH", "help": "the folder in which Parquet files arrive"},
@@ -161,7 +162,7 @@ def _train(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     return training.run_training(spark, config, args.save_model)
 
 
-@_command("ocr", "--pattern", "--engine", "--recogniser", "--output")
+@_command("ocr", "--pattern", "--glyphs", "--engine", "--recogniser", "--output")
 def _ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Recognise the text of the bucket's images."""
     recogniser = _recogniser(spark, config, args)
@@ -169,8 +170,8 @@ def _ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
 
 
 def _recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Recogniser:
-    if args.engine and args.recogniser:
-        raise ConfigError("give --engine or --recogniser, not both")
+    if sum(map(bool, (args.glyphs, args.engine, args.recogniser))) > 1:
+        raise ConfigError("give only one of --glyphs, --engine and --recogniser")
     if args.recogniser:
         try:
             return pkgutil.resolve_name(args.recogniser)
@@ -181,7 +182,7 @@ def _recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Reco
         if not engine.is_installed(spark):
             raise ConfigError(f"{engine.command[0]} is not installed on the executors")
         return engine
-    return GlyphRecogniser.from_table(spark.read.parquet(config.table("glyphs")))
+    return GlyphRecogniser.from_table(spark.read.parquet(args.glyphs or config.table("glyphs")))
 
 
 @_command("train-recogniser", "output")
@@ -249,56 +250,65 @@ def _score(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
 @_command("stream-enrich", "output", "--landing", "--interval")
 def _stream_enrich(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Enrich arriving feed rows, dropping redelivered lines."""
-    job = FeedEnrichment(spark, args.output, spark.read.parquet(config.table("locations")))
-    return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["houses"]), args)
+    feed, locations = _arrivals(spark, args, "houses"), spark.read.parquet(config.table("locations"))
+    return _follow(FeedEnrichment(spark, args.output, locations), feed, args)
 
 
 @_command("stream-monitor", "output", "--landing", "--interval")
 def _stream_monitor(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Keep daily figures on the arriving feed."""
-    job = DailyMonitor(spark, args.output, spark.read.parquet(config.table("locations")))
-    return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["houses"]), args)
+    feed, locations = _arrivals(spark, args, "houses"), spark.read.parquet(config.table("locations"))
+    return _follow(DailyMonitor(spark, args.output, locations), feed, args)
 
 
 @_command("stream-prices", "output", "--landing", "--interval")
 def _stream_prices(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Track each house's asking prices in the arriving feed."""
-    job = PriceTracker(spark, args.output)
-    return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["houses"]), args)
+    return _follow(PriceTracker(spark, args.output), _arrivals(spark, args, "houses"), args)
 
 
 @_command("stream-upsert", "output", "--landing", "--interval")
 def _stream_upsert(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Merge arriving updates into a copy of the history."""
-    job = HistoryUpkeep(spark, args.output, spark.read.parquet(config.table("house_history")))
-    return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["house_updates"]), args)
+    updates, stored = _arrivals(spark, args, "house_updates"), spark.read.parquet(config.table("house_history"))
+    return _follow(HistoryUpkeep(spark, args.output, stored), updates, args)
 
 
 @_command("stream-score", "output", "--landing", "--model", "--interval")
 def _stream_score(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Value arriving updates with a saved model."""
-    job = Valuation(spark, args.output, args.model)
-    return _follow(job, read_arrivals(spark, args.landing, STREAM_COLUMNS["house_updates"]), args)
+    updates = _arrivals(spark, args, "house_updates")
+    return _follow(Valuation(spark, args.output, args.model), updates, args)
 
 
-@_command("stream-ocr", "output", "--pattern", "--engine", "--recogniser", "--interval")
+@_command("stream-ocr", "output", "--pattern", "--glyphs", "--engine", "--recogniser", "--interval")
 def _stream_ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Recognise images as they land in the bucket."""
     images = FileSet.from_pattern(args.pattern)
+    ensure_outside(spark, args.output, config.bucket, images)
     job = ScanReading(spark, args.output, _recogniser(spark, config, args), images)
     return _follow(job, read_arriving_objects(spark, config.bucket, images), args)
 
 
+def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    ensure_apart(spark, args.output, [args.landing])
+    return read_arrivals(spark, args.landing, STREAM_COLUMNS[table])
+
+
 def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> Outcome:
     job.start(stream, args.interval).awaitTermination()
-    rows = job.result()
+    try:
+        rows = job.result()
+    except NothingPublished:
+        rows = job.spark.range(0).select()
     return report(args.command, rows, n_rows=rows.count())
 
 
 @_command("query", "name", "--output")
 def _query(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Run a ready-made query on the typed tables. With --output, its result is kept as a table."""
-    output = args.output or scratch_path(spark, "result")
-    ensure_apart(spark, output, [config.data_dir])
-    result = write_table(all_queries()[args.name](spark, config.data_dir), output)
+    if args.output:
+        ensure_apart(spark, args.output, [config.data_dir])
+    rows = all_queries()[args.name](spark, config.data_dir)
+    result = write_table(rows, args.output or scratch_path(spark, "result"))
     return report(args.name, result.rows, n_rows=result.n_rows)

@@ -21,6 +21,10 @@ class RejectedRows(RooftreeError):
     """A strict run met rows that a lenient run would drop or set aside."""
 
 
+class NothingPublished(RooftreeError):
+    """A versioned table is read before its first version is complete."""
+
+
 class UnbalancedMerge(RooftreeError):
     """A merged table does not hold the rows that its inputs account for."""
 

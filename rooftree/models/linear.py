@@ -1,26 +1,18 @@
-"""Linear price models that MLlib does not offer in this form.
-
-Each reduces the table to sums of products of its columns, by ordinary aggregation. Only those few
-dozen numbers are collected and solved.
-"""
+"""Linear price models, and their fit by least squares."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.models.features import usable_rows
+from rooftree.models.moments import as_terms, index_pairs, symmetric
 from rooftree.schema import LABEL
-from rooftree.sources.scratch import cached, materialize
-
-log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -39,32 +31,24 @@ class LinearFit:
         return sum((F.col(name) * weight for name, weight in slopes), intercept[1])
 
 
-def _named(features: Sequence[str], weights: Sequence[float] | None) -> dict[str, float | None]:
+def named_weights(features: Sequence[str], weights: Sequence[float] | None) -> dict[str, float | None]:
+    """The intercept and the features' weights by name; all null without weights."""
     terms = ["intercept", *features]
     return dict.fromkeys(terms) if weights is None else dict(zip(terms, map(float, weights)))
 
 
-def _pairs(size: int) -> list[tuple[int, int]]:
-    return list(combinations_with_replacement(range(size), 2))
-
-
-def _symmetric(size: int, upper_triangle: Sequence, dtype: type = float) -> np.ndarray:
-    matrix = np.zeros((size, size), dtype)
-    for (i, j), value in zip(_pairs(size), upper_triangle, strict=True):
-        matrix[i, j] = matrix[j, i] = value
-    return matrix
-
-
-def _terms(rows: DataFrame, columns: Sequence[Column], data_type: str, *keep: str) -> DataFrame:
-    """The constant 1 as ``x0``, and the columns as ``x1``, ``x2`` and so on."""
-    terms = (column.cast(data_type).alias(f"x{i}") for i, column in enumerate([F.lit(1), *columns]))
-    return rows.select(*keep, *terms)
-
+def least_squares(rows: DataFrame, features: Sequence[str], label: str = LABEL, unique_only: bool = True) -> LinearFit:
+    """Ordinary least squares on integer columns, in one pass and in exact arithmetic.
 
-def _solve(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
-    """A solution of a symmetric system that may be singular, and whose columns differ in scale."""
-    scale = np.sqrt(np.where(np.diag(matrix) > 0, np.diag(matrix), 1))
-    return np.linalg.lstsq(matrix / np.outer(scale, scale), right_side / scale, rcond=1e-14)[0] / scale
+    So row order cannot matter, and unlike in MLlib, collinear columns are recognised for certain.
+    The minimum is then not unique: all weights are null, or without ``unique_only`` one minimum's.
+    """
+    columns = [*features, label]
+    moments = _exact_moments(usable_rows(rows, columns), columns)
+    n_rows = int(moments[0, 0])
+    weights, unique = _solve_exactly(moments)
+    solved = unique if unique_only else n_rows > 0
+    return LinearFit(named_weights(features, weights if solved else None), n_rows, converged=solved)
 
 
 def _solve_exactly(augmented: np.ndarray) -> tuple[np.ndarray, bool]:
@@ -88,10 +72,10 @@ def _exact_moments(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     are first summed in blocks of doubles, and only if that is not enough is all redone in decimals.
     """
     size = len(columns) + 1
-    pairs = _pairs(size)[:-1]
+    pairs = index_pairs(size)[:-1]
     blocked = rows.withColumn("block", F.shiftright(F.monotonically_increasing_id(), 16))
     for data_type in ("double", "decimal(19,0)"):
-        terms = _terms(blocked, [F.col(name) for name in columns], data_type, "block")
+        terms = as_terms(blocked, [F.col(name) for name in columns], data_type, "block")
         blocks = terms.groupBy("block").agg(
             *(F.expr(f"sum(x{i} * x{j}) as s{i}_{j}") for i, j in pairs),
             *(F.expr(f"double(max(abs(x{i}))) as top{i}") for i in range(size)),
@@ -102,148 +86,4 @@ def _exact_moments(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
         largest, *sums = blocks.selectExpr(reach, *totals).first()
         if (largest or 0) < 2**53:
             break
-    return _symmetric(size, [Fraction(total or 0) for total in [*sums, None]], object)[:-1]
-
-
-def least_squares(rows: DataFrame, features: Sequence[str], label: str = LABEL, unique_only: bool = True) -> LinearFit:
-    """Ordinary least squares on integer columns, in one pass and in exact arithmetic.
-
-    So row order cannot matter, and collinear columns are recognised for certain: the minimum is
-    then not unique, and all weights are null. Without ``unique_only``, one of the minima is returned.
-    """
-    columns = [*features, label]
-    moments = _exact_moments(usable_rows(rows, columns), columns)
-    n_rows = int(moments[0, 0])
-    weights, unique = _solve_exactly(moments)
-    solved = unique if unique_only else n_rows > 0
-    return LinearFit(_named(features, weights if solved else None), n_rows, converged=solved)
-
-
-@dataclass(frozen=True)
-class _HuberPoint:
-    """The Huber loss at some weights, with its slope and its curvature.
-
-    ``near`` is the true curvature, which comes from the rows within the threshold. Adding ``far``,
-    for the other rows, gives that of reweighted least squares, whose steps are short but safe.
-    """
-
-    weights: np.ndarray
-    loss: float
-    descent: np.ndarray
-    near: np.ndarray
-    far: np.ndarray
-
-    def step(self, damping: float) -> np.ndarray:
-        return _solve(self.near + damping * self.far, self.descent)
-
-    def expected_gain(self) -> float:
-        """How much lower the loss would be after a full Newton step."""
-        return float(self.descent @ self.step(1e-6)) / 2
-
-
-def _huber_point(terms: DataFrame, weights: np.ndarray, threshold: float) -> _HuberPoint:
-    size = len(weights)
-    prediction = " + ".join(f"{weight:.17e} * x{i}" for i, weight in enumerate(weights))
-    residuals = terms.selectExpr("*", f"x{size} - ({prediction}) as r").selectExpr(
-        "*", f"{threshold:.17e} / greatest(abs(r), {threshold:.17e}) as trust"
-    )
-    descent = ", ".join(f"sum(trust * r * x{i})" for i in range(size))
-    curvature = ", ".join(f"sum(trust * x{i} * x{j})" for i, j in _pairs(size))
-    parts = (
-        residuals.groupBy((F.col("trust") < 1).alias("is_far"))
-        .agg(
-            F.expr("sum(trust * r * r * (1 - trust / 2)) as loss"),
-            F.expr(f"array({descent}) as descent"),
-            F.expr(f"array({curvature}) as curvature"),
-        )
-        .collect()
-    )
-    curvatures = {part.is_far: _symmetric(size, part.curvature) for part in parts}
-    flat = np.zeros((size, size))
-    return _HuberPoint(
-        weights,
-        loss=sum(part.loss for part in parts),
-        descent=np.sum([part.descent for part in parts], axis=0),
-        near=curvatures.get(False, flat),
-        far=curvatures.get(True, flat),
-    )
-
-
-def huber_regression(
-    rows: DataFrame,
-    features: Sequence[str],
-    threshold: float,
-    label: str = LABEL,
-    tolerance: float = 1e-7,
-    max_iterations: int = 200,
-) -> LinearFit:
-    """Minimise the mean Huber loss, which is quadratic up to ``threshold`` and linear beyond.
-
-    MLlib's Huber regression fits the threshold's scale too, so it solves another problem. This one
-    takes damped Newton steps, each costing one aggregation, until no more than ``tolerance`` of
-    the loss is left to gain.
-    """
-    columns = [*features, label]
-    with cached(usable_rows(rows, columns).select(*columns)) as usable:
-        medians = (F.percentile_approx(F.col(name).cast("double"), 0.5, 100) for name in columns)
-        n_rows, *origin = usable.agg(F.count("*"), *medians).first()
-        if not n_rows:
-            return LinearFit(_named(features, None), 0, converged=False, n_iterations=0)
-        # Measuring from the medians keeps the sums well conditioned, even with wild outliers.
-        terms = _terms(usable, [F.col(name) - at for name, at in zip(columns, origin)], "double")
-
-        def is_settled(point: _HuberPoint) -> bool:
-            return point.expected_gain() <= tolerance * max(point.loss, tolerance * n_rows)
-
-        best = _huber_point(terms, np.zeros(len(columns)), threshold)
-        damping, n_iterations = 1.0, 1
-        while not is_settled(best) and n_iterations < max_iterations:
-            trial = _huber_point(terms, best.weights + best.step(damping), threshold)
-            n_iterations += 1
-            if trial.loss < best.loss:
-                best, damping = trial, damping / 2
-            elif damping < 1:
-                damping = min(1.0, damping * 4)
-            else:
-                break
-
-    slopes = best.weights[1:]
-    intercept = best.weights[0] + origin[-1] - slopes @ origin[:-1]
-    fit = LinearFit(
-        _named(features, [intercept, *slopes]), n_rows, is_settled(best), n_iterations, best.loss / n_rows
-    )
-    log.info("robust fit: %d iterations, converged: %s", fit.n_iterations, fit.converged)
-    return fit
-
-
-def group_premiums(
-    rows: DataFrame, group: str, features: Sequence[str], penalty: float, label: str = LABEL
-) -> tuple[LinearFit, DataFrame]:
-    """Least squares with one additive premium per group, of which only the premiums are penalised.
-
-    Given the shared weights, a group's premium is its summed residual over ``n_rows + penalty``.
-    Substituting that leaves a small system for the shared weights alone. So one pass solves the
-    problem directly for any number of groups, and the premiums are never collected.
-
-    Returns the shared fit, and ``n_rows`` and ``premium`` for each group.
-    """
-    columns = [*features, label]
-    size = len(columns) + 1
-    usable = usable_rows(rows, columns).where(F.isnotnull(group))
-    terms = _terms(usable, [F.col(name) for name in columns], "double", group)
-    products = (F.expr(f"sum(x{i} * x{j}) as s{i}_{j}") for i, j in _pairs(size))
-    sums = materialize(terms.groupBy(group).agg(F.count("*").alias("n_rows"), *products), "sums").rows
-    sums = sums.withColumn("shrink", 1 / (F.col("n_rows") + float(penalty)))
-
-    reduced = (f"sum(s{i}_{j} - s0_{i} * s0_{j} * shrink)" for i, j in _pairs(size))
-    n_rows, *totals = sums.selectExpr("sum(n_rows)", *reduced).first()
-    moments = _symmetric(size, [total or 0 for total in totals])
-    matrix, right_side = moments[:-1, :-1], moments[:-1, -1]
-    weights = _solve(matrix, right_side)
-    converged = bool(n_rows) and bool(np.allclose(matrix @ weights, right_side, rtol=1e-6))
-    fit = LinearFit(_named(features, weights if n_rows else None), n_rows or 0, converged)
-    log.info("premiums by %s: shared weights %s, converged: %s", group, fit.weights, converged)
-
-    explained = " + ".join(f"{weight:.17e} * s0_{i}" for i, weight in enumerate(weights))
-    premium = F.expr(f"(s0_{size - 1} - ({explained})) * shrink")
-    return fit, sums.select(group, "n_rows", premium.alias("premium"))
+    return symmetric(size, [Fraction(total or 0) for total in [*sums, None]], object)[:-1]

@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.ml import PipelineModel, Predictor, Transformer
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, VectorAssembler
+from pyspark.ml import PipelineModel, Predictor
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED
 from rooftree.models.features import condense, count_rows, is_usable, pool_cells
 from rooftree.schema import FEATURES, LABEL
+from rooftree.sources.filesystem import child_names
 from rooftree.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -65,7 +67,9 @@ class PriceModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model with its feature list, replacing an earlier one."""
+        """Store the model with its feature list. It replaces an earlier model, but nothing else."""
+        if set(child_names(SparkSession.active(), path)) - {"metadata", "stages"}:
+            raise FileExistsError(f"{path} holds something other than a saved model")
         self.pipeline.write().overwrite().save(path)
 
     @property
@@ -74,15 +78,14 @@ class PriceModel:
 
     @property
     def is_trained(self) -> bool:
-        return not isinstance(self.pipeline.stages[-1], VectorAssembler)
+        return len(self.pipeline.stages) > 1
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction to a table or stream; it is null where a feature is missing."""
         if not self.is_trained:
             return rows.withColumn(output, F.lit(None).cast("double"))
         prediction = F.when(is_usable(rows, self.features), F.col("_prediction"))
-        scored = self.pipeline.transform(rows).withColumn(output, prediction)
-        return scored.drop("_features", "_prediction", *_bin_columns(self.features))
+        return self.pipeline.transform(rows).withColumn(output, prediction).drop("_features", "_prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that a tree model's splits remove.
@@ -97,22 +100,20 @@ class PriceModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored, weighted examples that stand for ``n_rows`` rows. Several models can share them.
-
-    ``encoding`` is the stages that turn a row's features into a vector like the examples'.
-    """
+    """Stored, weighted examples that stand for ``n_rows`` rows. Several models can share them."""
 
     examples: DataFrame
-    encoding: Sequence[Transformer]
+    features: Sequence[str]
     n_rows: int
 
     def fit(self, estimator: Predictor) -> PriceModel:
         """Fit any of MLlib's tree regressors."""
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="_features", handleInvalid="keep")
         if not self.n_rows:
             log.warning("there are no training rows, so the model predicts nothing")
-            return PriceModel(PipelineModel([*self.encoding]))
+            return PriceModel(PipelineModel([assembler]))
         estimator.setParams(featuresCol="_features", labelCol="label", weightCol="weight", predictionCol="_prediction")
-        return PriceModel(PipelineModel([*self.encoding, estimator.fit(self.examples)]))
+        return PriceModel(PipelineModel([assembler, estimator.fit(assembler.transform(self.examples))]))
 
 
 def training_set(cells: DataFrame, features: Sequence[str] = FEATURES, max_bins: int = Forest.max_bins) -> TrainingSet:
@@ -122,15 +123,11 @@ def training_set(cells: DataFrame, features: Sequence[str] = FEATURES, max_bins:
     """
     cells = checkpointed(_in_order(cells, features))
     n_cells, n_rows = cells.agg(F.count("*"), count_rows()).first()
-    encoding: list[Transformer] = []
     if n_cells > MAX_UNBINNED_CELLS:
-        bins = _quantile_bins(cells, features, n_rows, max_bins)
-        encoding, features = [bins], _bin_columns(features)
-        cells = checkpointed(_in_order(pool_cells(bins.transform(cells), features=features), features))
+        binned = _snap_to_quantiles(cells, features, n_rows, max_bins)
+        cells = checkpointed(_in_order(pool_cells(binned, features=features), features))
         n_cells = cells.count()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-    examples = _examples(cells.coalesce(n_cells // CELLS_PER_TASK + 1), n_rows)
-    return TrainingSet(assembler.transform(examples), [*encoding, assembler], n_rows)
+    return TrainingSet(_examples(cells.coalesce(n_cells // CELLS_PER_TASK + 1), n_rows), features, n_rows)
 
 
 def _in_order(cells: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -148,17 +145,21 @@ def _examples(cells: DataFrame, n_rows: int) -> DataFrame:
     return cells.withColumn("weight", F.explode(F.array_repeat(F.col("n_rows") / n_examples, n_examples)))
 
 
-def _bin_columns(features: Sequence[str]) -> list[str]:
-    return [f"_{name}_bin" for name in features]
-
+def _snap_to_quantiles(cells: DataFrame, features: Sequence[str], n_rows: int, n_bins: int) -> DataFrame:
+    """Move each feature to the nearest of ``n_bins`` evenly spaced quantiles of its rows.
 
-def _quantile_bins(cells: DataFrame, features: Sequence[str], n_rows: int, n_bins: int) -> Bucketizer:
-    """Bins of about equally many rows. As in MLlib's own trees, a random draw places the edges."""
+    Trees split halfway between neighbouring values, which is just where the nearest one changes. So
+    the fitted model takes unmoved values. As in MLlib's own binning, a random draw finds the quantiles.
+    """
     drawn = _examples(cells, n_rows).where(F.rand(DEFAULT_SEED) * _heaviest_example(n_rows) < F.col("weight"))
-    discretizer = QuantileDiscretizer(
-        numBuckets=n_bins, inputCols=list(features), outputCols=_bin_columns(features), handleInvalid="keep"
-    )
-    return discretizer.fit(drawn)
+    quantiles = drawn.approxQuantile(list(features), [(number + 0.5) / n_bins for number in range(n_bins)], 0.001)
+    return cells.withColumns({name: _nearest(name, sorted(set(values))) for name, values in zip(features, quantiles)})
+
+
+def _nearest(column: str, values: Sequence[float]) -> Column:
+    """The one of the ascending values that is nearest to the column's, the lower of two."""
+    cases = (f"when `{column}` <= {low / 2 + high / 2:.17e} then {low:.17e}" for low, high in pairwise(values))
+    return F.expr(f"case {' '.join(cases)} when true then {values[-1]:.17e} end")
 
 
 def fit_forest(

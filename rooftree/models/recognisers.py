@@ -17,7 +17,6 @@ from rooftree.operators.extraction import cell_lines
 from rooftree.operators.joins import join_per_key
 from rooftree.operators.ordering import top_per_group
 from rooftree.operators.readings import characters, distinct_transcripts
-from rooftree.operators.sizing import full_parallelism
 
 # A recogniser travels with every task, so its size is limited.
 MAX_GLYPHS = 16_384
@@ -109,7 +108,7 @@ def _labelled_cells(scans: DataFrame, transcripts: DataFrame) -> DataFrame:
     vote = (F.col("n_copies") / F.col("n_transcripts")).cast("decimal(8,7)").alias("vote")
     lessons = join_per_key(distinct_transcripts(transcripts), sheets, ["path"]).select("typed", vote, "content")
 
-    lines = cell_lines(lessons.repartition(full_parallelism(scans.sparkSession))).select(
+    lines = cell_lines(lessons.hint("rebalance")).select(
         "vote", F.col("cells").alias("bitmap"), characters(F.get("typed", "line_no")).alias("symbol")
     )
     cells = lines.select("vote", F.inline(F.arrays_zip("bitmap", "symbol")))

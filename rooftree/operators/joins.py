@@ -28,6 +28,9 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 _SIGHTINGS_PER_HOT_KEY = 50
 
+# A stream cannot be searched for hot keys, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 32
+
 # A row that is repeated more often than this is repeated by many tasks.
 COPIES_IN_PLACE = 1024
 
@@ -56,6 +59,13 @@ def _fits_broadcast(table: Written) -> bool:
     return n_bytes <= BROADCAST_BYTES
 
 
+def _join_salted(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    keys = [*on, "_salt"]
+    salted = rows.withColumn("_salt", (F.rand(seed=0) * STREAM_SALTS).cast("int"))
+    partners = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.repartition(full_parallelism(rows.sparkSession), *keys).join(partners, keys, how).drop("_salt")
+
+
 def join_in_parts(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> list[DataFrame]:
@@ -70,7 +80,7 @@ def join_in_parts(
     if _fits_broadcast(stored):
         return [rows.join(F.broadcast(stored.rows), on, how)]
     if rows.isStreaming:
-        return [rows.join(stored.rows, on, how)]
+        return [_join_salted(rows, stored.rows, on, how)]
 
     parts = []
     if how in ("left", "left_anti"):

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.conditions import all_of, all_present, any_of
 from rooftree.functions.pricing import list_price, list_price_as, rerated_price
-from rooftree.operators.enrich import current_ratings, with_ratings
+from rooftree.operators.enrich import current_ratings, look_up, with_ratings
 from rooftree.operators.joins import join_in_parts, join_per_key
 from rooftree.operators.ordering import top_per_group
 from rooftree.schema import FEED_LINE, RATINGS
+from rooftree.sources.scratch import materialize
 
 _SMALLEST_BIGINT, _LARGEST_BIGINT = -(2**63), 2**63 - 1
 
@@ -64,11 +65,10 @@ def baseline_errors(feed: DataFrame, history: DataFrame, locations: DataFrame) -
     They are the history's ``overall_mean`` price, its ``location_mean`` where there is one, and
     the list ``formula``. All three are measured in one pass over the feed.
     """
-    means = history.where(F.isnotnull("loc")).groupBy("loc").agg(F.avg("price").alias("local"))
-    priced = with_ratings(feed.where(F.isnotnull("price")), locations)
-    priced = join_per_key(priced, means, ["loc"], "left").withColumn(
-        "overall", history.agg(F.avg("price")).scalar()
-    )
+    sales = history.groupBy("loc").agg(F.avg("price").alias("local"), F.count("price").alias("n_prices"))
+    per_location = materialize(sales.join(current_ratings(locations), "loc", "full"), "location-means").rows
+    overall = per_location.agg(F.try_divide(F.sum(F.col("local") * F.col("n_prices")), F.sum("n_prices")))
+    priced = look_up(feed.where(F.isnotnull("price")), per_location, ["loc"]).withColumn("overall", overall.scalar())
     predictors = {
         "overall_mean": F.col("overall"),
         "location_mean": F.coalesce("local", "overall"),

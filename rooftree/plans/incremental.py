@@ -12,8 +12,12 @@ from rooftree.operators.joins import join_per_key, matching_rows
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import LISTING
 from rooftree.sources.scratch import materialize
+from rooftree.sources.tables import Written
 from rooftree.sources.versions import Versions
 
+# Up to this many new files are named in a filter, by which Parquet skips the feed's other data.
+MAX_NAMED_FILES = 256
+
 
 class IncrementalEtl:
     """An enriched table that grows run by run, with a ledger of the files in it.
@@ -38,22 +42,14 @@ class IncrementalEtl:
         """Process the new files; with ``until``, only those whose last row arrived before it."""
         last_run = self._ledger.latest()
         run_no = (last_run or 0) + 1
-        files = feed.groupBy("file_name").agg(
-            F.count("*").alias("n_read"),
-            F.min("uploaded_at").alias("begun_at"),
-            F.max("uploaded_at").alias("arrived_at"),
-        )
+        files = feed.groupBy("file_name").agg(F.count("*").alias("n_read"), F.max("uploaded_at").alias("arrived_at"))
         if until is not None:
             files = files.where(F.col("arrived_at") < timestamp(until))
         if last_run is not None:
             files = files.join(self.ledger(), "file_name", "left_anti")
         new_files = materialize(files, "new-files")
 
-        # Knowing when the new files began lets the scan skip the feed's older data.
-        begun_at = new_files.rows.agg(F.min("begun_at")).first()[0]
-        recent = feed.where(F.col("uploaded_at") >= timestamp(begun_at))
-        names = new_files.rows.select("file_name")
-        new_rows = join_per_key(recent.select("file_name", *LISTING), names, ["file_name"], "left_semi")
+        new_rows = rows_of_files(feed.select("file_name", *LISTING), new_files)
         enriched = self._enriched.stage(run_no, matching_rows(new_rows, locations, ["loc"]))
 
         written = enriched.rows.groupBy("file_name").agg(F.count("*").alias("n_written"))
@@ -64,3 +60,11 @@ class IncrementalEtl:
         return report(
             "incremental etl", enriched.rows, run_no=run_no, n_files=new_files.n_rows, n_written=enriched.n_rows
         )
+
+
+def rows_of_files(feed: DataFrame, files: Written) -> DataFrame:
+    """The feed's rows whose ``file_name`` is in a table of files."""
+    names = files.rows.select("file_name")
+    if files.n_rows > MAX_NAMED_FILES:
+        return join_per_key(feed, names, ["file_name"], "left_semi")
+    return feed.where(F.col("file_name").isin([row.file_name for row in names.collect()]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.config import JobConfig
+from rooftree.functions.conditions import all_in_range
 from rooftree.models.evaluation import (
     backtest,
     compare_models,
@@ -15,8 +16,10 @@ from rooftree.models.evaluation import (
     with_intervals,
 )
 from rooftree.models.features import condense, plausible_rows, screen, with_feature_vector
-from rooftree.models.linear import LinearFit, group_premiums, huber_regression, least_squares
+from rooftree.models.linear import LinearFit, least_squares
+from rooftree.models.premiums import group_premiums, with_premium_prediction
 from rooftree.models.price_model import Forest, fit_forest, training_set
+from rooftree.models.robust import huber_regression
 from rooftree.models.segments import fit_segments
 from rooftree.operators.enrich import with_ratings
 from rooftree.operators.merge import stack
@@ -153,13 +156,27 @@ def robust_price_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weights_frame(spark, huber_regression(history, RATED_FEATURES, OUTLIER_THRESHOLD))
 
 
+def _premium_model(spark: SparkSession, data_dir: str) -> tuple[LinearFit, DataFrame]:
+    history = plausible_rows(read_table(spark, data_dir, "house_history"))
+    return group_premiums(history, "loc", FEATURES, PREMIUM_PENALTY)
+
+
 def location_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each location adds to a price once size, rooms, bathrooms and age are accounted for."""
-    history = plausible_rows(read_table(spark, data_dir, "house_history"))
-    _, premiums = group_premiums(history, "loc", FEATURES, PREMIUM_PENALTY)
+    _, premiums = _premium_model(spark, data_dir)
     return premiums
 
 
+def location_aware_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row, valued with its location's premium, which the price forest cannot see.
+
+    A line is no guide far outside its data, so features beyond their usual ranges give no prediction.
+    """
+    feed = read_table(spark, data_dir, "houses").select(*LISTING)
+    valued = with_premium_prediction(feed, *_premium_model(spark, data_dir), "loc")
+    return valued.withColumn("prediction", F.when(all_in_range(FEATURES), F.col("prediction")))
+
+
 def house_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's houses in eight market segments of similar size, rooms and age."""
     houses = read_table(spark, data_dir, "house_history").select("id", *FEATURES)

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def _readings(scans: DataFrame, glyphs: DataFrame) -> DataFrame:
     """``path`` and ``text`` of the scans that are readable."""
-    texts = extract_text(scans.select("path", "content"), GlyphRecogniser.from_table(glyphs))
+    texts = extract_text(spread(scans.select("path", "content")), GlyphRecogniser.from_table(glyphs))
     return texts.where(F.col("status") == "ok").select("path", "text")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.errors import NothingPublished
 from rooftree.sources import filesystem
 from rooftree.sources.tables import Written, write_table
 
@@ -23,6 +24,7 @@ class Versions:
         self._root = root.rstrip("/")
 
     def path(self, number: int) -> str:
+        """The folder of a version, published or not."""
         return f"{self._root}/v{number}"
 
     def numbers(self) -> list[int]:
@@ -30,6 +32,7 @@ class Versions:
         return sorted(map(int, filesystem.child_names(self._spark, f"{self._root}/_published")))
 
     def latest(self) -> int | None:
+        """The highest published number, if there is any."""
         return max(self.numbers(), default=None)
 
     def __contains__(self, number: int) -> bool:
@@ -39,13 +42,15 @@ class Versions:
         """The rows of the given versions, together."""
         paths = [self.path(number) for number in numbers]
         if not paths:
-            raise FileNotFoundError(f"nothing is published in {self._root}")
+            raise NothingPublished(f"nothing is published in {self._root}")
         return self._spark.read.parquet(*paths)
 
     def read_all(self) -> DataFrame:
+        """The table of which each version is a portion."""
         return self.read(self.numbers())
 
     def read_latest(self) -> DataFrame:
+        """The table of which each version is a snapshot."""
         return self.read(self.numbers()[-1:])
 
     def stage(self, number: int, rows: DataFrame) -> Written:

@@ -18,6 +18,7 @@ FOLD_SHARE = 1.0
 MAX_PENDING_CHANGES = 200
 
 _INITIAL_SNAPSHOT = -1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -29,6 +30,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Spark keeps one state store per shuffle partition, and writes each of them for every batch. A
+    # job with little state names a small number here.
+    n_state_stores: int | None = None
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -48,14 +53,20 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at every ``interval``, or else until the input runs out."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.n_state_stores or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""

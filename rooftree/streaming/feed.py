@@ -17,7 +17,6 @@ from rooftree.models.price_model import rmse
 from rooftree.operators.enrich import with_ratings
 from rooftree.schema import FEED_LINE, FEED_ORDER, LISTING, RATINGS
 from rooftree.sources.filesystem import read_record, write_record
-from rooftree.sources.scratch import cached
 from rooftree.sources.versions import Versions
 from rooftree.streaming.base import MergedTable, StreamJob
 from rooftree.streaming.sources import upload_span
@@ -46,10 +45,19 @@ class FeedEnrichment(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if number in self._enriched:
             return
+        first, last = upload_span(batch)
+        self._note_newest_upload(number, last)
+        earlier = list(takewhile(lambda n: self._newest_upload_until(n) >= first, reversed(range(number))))
+        in_span = F.col("uploaded_at").between(timestamp(first), timestamp(last))
+
+        def new_to(table: Versions, rows: DataFrame) -> DataFrame:
+            lines = rows.dropDuplicates(list(FEED_LINE))
+            return lines.join(table.read(earlier).where(in_span), list(FEED_LINE), "left_anti") if earlier else lines
+
+        rated = with_ratings(batch, self._locations)
         # Publishing the enriched lines is the one step that commits both tables.
-        with cached(with_ratings(self._new_lines(batch, number), self._locations)) as rated:
-            self._set_aside.stage(number, rated.where(~F.col("found")).drop("found", *RATINGS))
-            self._enriched.publish(number, rated.where("found").drop("found"))
+        self._set_aside.stage(number, new_to(self._set_aside, rated.where("not found").drop("found", *RATINGS)))
+        self._enriched.publish(number, new_to(self._enriched, rated.where("found").drop("found")))
 
     def result(self) -> DataFrame:
         return self._enriched.read_all()
@@ -58,18 +66,6 @@ class FeedEnrichment(StreamJob):
         """The distinct lines whose location is null or unknown."""
         return self._set_aside.read(self._enriched.numbers())
 
-    def _new_lines(self, batch: DataFrame, number: int) -> DataFrame:
-        others = [F.first(name).alias(name) for name in batch.columns if name not in FEED_LINE]
-        lines = batch.groupBy(*FEED_LINE).agg(*others)
-        first, last = upload_span(batch)
-        self._note_newest_upload(number, last)
-        earlier = list(takewhile(lambda n: self._newest_upload_until(n) >= first, reversed(range(number))))
-        if not earlier:
-            return lines
-        stored = self._enriched.read(earlier).drop(*RATINGS).unionByName(self._set_aside.read(earlier))
-        in_span = F.col("uploaded_at").between(timestamp(first), timestamp(last))
-        return lines.join(stored.where(in_span), list(FEED_LINE), "left_anti")
-
     def _note_newest_upload(self, number: int, newest_in_batch: datetime) -> None:
         newest = max(newest_in_batch, self._newest_upload_until(number - 1)) if number else newest_in_batch
         write_record(self.spark, f"{self.root}/newest-upload/{number}", {"at": newest.isoformat()})
@@ -134,6 +130,7 @@ class DailyMonitor(StreamJob):
     """
 
     output_mode = "complete"
+    n_state_stores = 4
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame) -> None:
         super().__init__(spark, root)

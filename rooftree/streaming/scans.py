@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.bitmaps import line_count
 from rooftree.operators.extraction import Recogniser, extract_text
+from rooftree.operators.sizing import spread
 from rooftree.schema import IMAGE_FILES, FileSet
 from rooftree.sources.scratch import cached
 from rooftree.sources.versions import Versions
@@ -27,17 +28,16 @@ class ScanReading(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         images = stream.where(self._images.matches(F.col("path")))
-        measured = images.select("path", "uploaded_at", line_count(F.col("content")).alias("n_lines"), "content")
-        return extract_text(measured, self._recogniser)
+        return images.select("path", "uploaded_at", line_count(F.col("content")).alias("n_lines"), "content")
 
     def store(self, batch: DataFrame, number: int) -> None:
         if number in self._texts:
             return
         succeeded = F.col("status") == "ok"
         # Publishing the texts is the one step that commits both tables.
-        with cached(batch):
-            self._failures.stage(number, batch.where(~succeeded).drop("n_lines", "text"))
-            self._texts.publish(number, batch.where(succeeded).drop("status", "error"))
+        with cached(extract_text(spread(batch), self._recogniser)) as readings:
+            self._failures.stage(number, readings.where(~succeeded).drop("n_lines", "text"))
+            self._texts.publish(number, readings.where(succeeded).drop("status", "error"))
 
     def result(self) -> DataFrame:
         return self._texts.read_all()

@@ -9,6 +9,7 @@ import pytest
 
 from rooftree.config import build_session
 from rooftree.operators import joins
+from rooftree.plans import incremental
 from rooftree.sources.reports import report_frame
 from tests.awkward_tables import write_awkward_tables
 
@@ -20,7 +21,8 @@ def spark():
     session = build_session(
         "rooftree tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and two attempts for each task.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.ui.explainMode": "simple",
@@ -73,6 +75,7 @@ def as_if_large(configure, monkeypatch):
     )
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(incremental, "MAX_NAMED_FILES", 0)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -25,6 +25,7 @@ def bag(rows: DataFrame) -> Counter:
 
 
 def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    """The rows in pandas, where integer columns with nulls become floats."""
     return rows.toArrow().to_pandas()
 
 
@@ -34,6 +35,7 @@ def stored(data_dir: str, name: str) -> pd.DataFrame:
 
 
 def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
     with redirect_stdout(StringIO()) as output:
         rows.explain("formatted")
     return output.getvalue()

@@ -62,6 +62,24 @@ def test_a_stream_command_resumes(spark, run, awkward_dir, tmp_path):
     assert run(*command) == run(*command) == {"n_rows": 4}
 
 
+def test_a_stream_command_may_find_nothing(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert run("stream-prices", tmp_path / "prices", "--landing", tmp_path / "landing") == {"n_rows": 0}
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "figure", "expected"),
+    [
+        ("incremental-etl", ["--until", "2030-01-01"], "n_files", 6),
+        ("merge", [], "version", 1),
+        ("catch-up", ["--max-batches", 2], "waiting", [3, 9]),
+        ("export", ["--files", 2], "n_ranges", 2),
+    ],
+)
+def test_commands_on_the_typed_tables(run, tmp_path, command, options, figure, expected):
+    assert run(command, tmp_path / "output", *options)[figure] == expected
+
+
 def test_a_query_is_shown_or_written(spark, run, tmp_path):
     assert run("query", "head_rows") == run("query", "head_rows", "--output", tmp_path / "heads") == {"n_rows": 15}
     assert spark.read.parquet(str(tmp_path / "heads")).count() == 15

@@ -16,7 +16,7 @@ from rooftree.operators.samples import sample_houses
 from rooftree.queries import modelling, streams
 from rooftree.schema import FEATURES, LISTING
 from rooftree.sources.tables import read_table
-from tests.helpers import as_pandas, bag, merge_by_hand, root_mean_square, stored
+from tests.helpers import as_pandas, bag, merge_by_hand, root_mean_square, stored, write_files
 
 INPUTS = list(FEATURES)
 PLAUSIBLE = "50 <= size <= 990 and 1 <= rooms <= 11 and 1 <= bathrooms <= 11 and 0 <= year <= 99 and price > 0"
@@ -66,7 +66,7 @@ def test_scoring_with_a_saved_forest(spark, sample_dir, history, query, table):
     assert_sound_predictions(as_pandas(scored), history.price, 0.65)
 
 
-def test_binning_beforehand_costs_no_accuracy_and_is_saved_with_the_model(spark, monkeypatch, tmp_path):
+def test_binning_beforehand_costs_no_accuracy_and_models_load_as_saved(spark, monkeypatch, tmp_path):
     train, test = sample_houses(spark.range(20_000)), sample_houses(spark.range(20_000, 25_000))
     forest = Forest(n_trees=60)
     plain = fit_forest(train, forest)
@@ -190,3 +190,9 @@ def test_a_forest_of_very_few_rows_stays_within_their_prices(spark, n_rows):
 def test_a_forest_of_no_rows_predicts_nothing(spark):
     houses = sample_houses(spark.range(3))
     assert bag(fit_forest(houses.limit(0)).score(houses).select("prediction")) == Counter({(None,): 3})
+
+
+def test_a_model_is_never_saved_over_other_files(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        fit_forest(sample_houses(spark.range(0))).save(write_files(tmp_path, {"notes.txt": "keep"}))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.models.linear import group_premiums, huber_regression, least_squares
+from rooftree.models.linear import least_squares
+from rooftree.models.premiums import group_premiums
+from rooftree.models.robust import huber_regression
 from rooftree.models.segments import fit_segments
 from rooftree.operators.samples import sample_houses
 from rooftree.queries import modelling
 from rooftree.schema import FEATURES
-from tests.helpers import as_pandas, stored
+from tests.helpers import as_pandas, root_mean_square, stored
 
 RATED = list(modelling.RATED_FEATURES)
 IN_RANGE = "50 <= size <= 990 and 1 <= rooms <= 11 and 1 <= bathrooms <= 11 and 0 <= year <= 99"
@@ -60,8 +62,9 @@ def test_robust_weights_reach_the_smallest_loss(spark, sample_dir):
     assert fit.mean_loss[0] == pytest.approx(huber_loss(prices - terms @ best), rel=1e-6)
 
 
-def test_wild_prices_hardly_move_the_robust_fit(spark):
-    houses = sample_houses(spark.range(3000)).withColumn("price", F.expr("if(id % 50 = 0, price * 20, price)"))
+@pytest.mark.parametrize("mistyped", ["if(id % 50 = 0, price * 20, price)", f"if(id = 0, {2**63 - 1}, price)"])
+def test_wild_prices_hardly_move_the_robust_fit(spark, mistyped):
+    houses = sample_houses(spark.range(3000)).withColumn("price", F.expr(mistyped))
     fit = huber_regression(houses, RATED, 50_000)
     assert fit.converged and fit.n_iterations < 30
     assert (fit.weights["size"], fit.weights["year"]) == pytest.approx((1000, -10_000), rel=0.01)
@@ -96,6 +99,17 @@ def test_location_premiums_leave_no_slope_in_the_loss(spark, sample_dir):
     assert np.allclose(residuals.sum(), 10 * premiums.premium, atol=0.1)
 
 
+def test_premiums_improve_the_valuation_of_unseen_houses(spark, sample_dir):
+    valued = as_pandas(modelling.location_aware_valuation(spark, sample_dir))
+    assert len(valued) == len(stored(sample_dir, "houses"))
+    assert (valued.prediction.notna() == valued.eval(IN_RANGE)).all()
+    assert set(valued.premium[valued["loc"].isna()]) == {0}
+
+    unseen = valued[~valued.id.isin(stored(sample_dir, "house_history").id)].query(f"{IN_RANGE} and price > 0")
+    errors = unseen.price - unseen.prediction
+    assert root_mean_square(errors) < min(root_mean_square(errors + unseen.premium), 0.4 * unseen.price.std())
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_segments_are_tight_and_settled(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

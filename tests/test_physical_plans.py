@@ -5,8 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from rooftree.operators.merge import upsert, upsert_latest
+from rooftree.plans.incremental import rows_of_files
 from rooftree.queries import enrichment, files, merging, prices, profiles
 from rooftree.schema import FEED_ORDER, LISTING
+from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import read_table
 from tests.helpers import plan_of
 
@@ -46,3 +48,8 @@ def test_previews_sort_no_table(spark, sample_dir):
 
 def test_path_patterns_reach_the_scan(spark, sample_dir):
     assert "StringStartsWith(path,all-data/data.csv/)" in plan_of(files.label_cast(spark, sample_dir))
+
+
+def test_a_few_new_files_reach_the_scan(spark, frame, sample_dir):
+    new_files = materialize(frame("file_name string", [("a.csv",), ("b.csv",)]), "new-files")
+    assert "In(file_name, [a.csv,b.csv])" in plan_of(rows_of_files(read_table(spark, sample_dir, "houses"), new_files))

@@ -70,6 +70,15 @@ def test_daily_monitor(spark, awkward_dir, table, run_roughly, tmp_path):
     assert_stated(days, open_tables(awkward_dir), streams.STREAM_DAILY_MONITOR_SQL)
 
 
+def test_the_monitor_keeps_few_state_stores_in_a_wide_session(spark, table, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    table("houses").write.parquet(str(tmp_path / "landing"))
+    job = DailyMonitor(spark, str(tmp_path), table("locations"))
+    job.catch_up(read_arrivals(spark, str(tmp_path / "landing"), STREAM_COLUMNS["houses"]))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == job.n_state_stores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_history_upkeep(spark, awkward_dir, table, run_roughly, tmp_path):
     history = run_roughly(HistoryUpkeep(spark, str(tmp_path / "job"), table("house_history")), "house_updates")
     assert_stated(history, open_tables(awkward_dir), streams.STREAM_UPSERT_SQL)
