@@ -7,8 +7,12 @@ from html.parser import HTMLParser
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Markup that becomes one space, in the order of removal: code blocks, comments, tags.
-MARKUP = (r"(?is)<script.*?</script>|<style.*?</style>", r"(?s)<!--.*?-->", r"<[^>]*+>")
+# How each kind of markup opens and closes.
+SCRIPT, STYLE, COMMENT, TAG = ("<script", "</script>"), ("<style", "</style>"), ("<!--", "-->"), ("<", ">")
+
+# The order of removal. Scripts and styles go together, from left to right. That pass ends at the
+# first block that is never closed, so the next two finish what it left of the other kind.
+PASSES = ([SCRIPT, STYLE], [SCRIPT], [STYLE], [COMMENT], [TAG])
 
 # Entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
@@ -16,12 +20,13 @@ ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"
 
 def html_text(html: Column) -> Column:
     """A page's text on one line. Markup that is opened but never closed stays as it is."""
-    # No markup ends behind the last ">". Searching there would rescan the rest for every "<".
-    tail = F.substring_index(html, ">", -1)
-    text = F.left(html, F.length(html) - F.length(tail))
-    for pattern in MARKUP:
-        text = F.regexp_replace(text, pattern, " ")
-    text = F.concat(text, tail)
+    text = html
+    for kinds in PASSES:
+        closed = "|".join(f"{opener}.*?{closer}" for opener, closer in kinds)
+        # An unclosed opener takes the rest of the page along, which is put back unchanged. Otherwise
+        # every later opener would search the rest again, and broken pages would take quadratic time.
+        unclosed = "|".join(f"{opener}.*" for opener, _ in kinds)
+        text = F.regexp_replace(text, f"(?is)(?=<)(?:{closed}|({unclosed}))", "$1 ")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     # Single spaces, by far the most common runs, need no replacing.

@@ -22,6 +22,10 @@ from rooftree.operators.joins import join_per_key
 from rooftree.operators.sizing import spread
 from rooftree.schema import COLUMN_TYPES, FEATURES, FEED_LAYOUT, FileSet
 
+# Below this many bytes for every core, one large file could hold up all the others, so the lines are
+# dealt out before they are parsed. Beyond it, any file that fits in a row is a small part of the work.
+BALANCED_BYTES_PER_CORE = 64 << 20
+
 
 def split_records(objects: DataFrame) -> DataFrame:
     """The records of whole files, given as ``path`` and ``content``.
@@ -36,19 +40,21 @@ def split_records(objects: DataFrame) -> DataFrame:
         "path",
         "lines",
         header_names(F.col("header")).alias("names"),
-        F.array_position("lines", F.col("header")).alias("header_no"),
+        # Were this nullable, Spark would test it ahead of the rest, and split every file again for that.
+        F.coalesce(F.array_position("lines", F.col("header")), F.lit(0)).alias("header_no"),
     )
-    return (
+    records = (
         files.select("path", "names", "header_no", F.posexplode("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("offset").cast("bigint") + 1)
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
         .select("path", "names", "line_no", "line")
     )
+    return spread(records, BALANCED_BYTES_PER_CORE)
 
 
 def packed_records(objects: DataFrame, files: FileSet) -> DataFrame:
     """The records of one file set, straight from a table of packed objects."""
-    return split_records(spread(objects.where(files.matches(F.col("path")))))
+    return split_records(objects.where(files.matches(F.col("path"))))
 
 
 def fields_by_position(records: DataFrame, layout: Sequence[str]) -> DataFrame:
@@ -158,7 +164,8 @@ def unmatched_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     ``repaired`` is the plain spelling of the same number, if the dimension has that.
     """
     known = dimension.select(key).distinct()
-    used = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_records"))
+    # Dropping the null key by its count keeps Spark from parsing each record again for a filter.
+    used = rows.groupBy(key).agg(F.count(key).alias("n_records")).where(F.col("n_records") > 0)
     missed = used.join(known, key, "left_anti").withColumn("plain", plain_integer_text(F.col(key)))
     repairs = known.select(F.col(key).alias("plain"), F.col(key).alias("repaired"))
     return join_per_key(missed, repairs, ["plain"], "left").select(key, "n_records", "repaired")

@@ -136,65 +136,3 @@ def stack(
         extra = [column if column in rows.columns else F.lit(None).alias(column) for column in optional]
         parts.append(rows.select(F.lit(name).alias("source"), *required, *extra))
     return reduce(DataFrame.unionByName, parts)
-
-
-def change_log(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
-    """What ``upsert`` does to each updated key: ``insert``, ``update`` or ``unchanged``.
-
-    ``changed`` names the columns whose set of values differs between the sides. No set is ever
-    gathered: each value is checked by itself for whether both sides have it.
-    """
-    values = [column for column in table.columns if column != key]
-    touched = join_per_key(table, distinct_keys(updates, key), [key], "left_semi")
-    both = touched.withColumn("is_new", F.lit(False)).unionByName(
-        updates.where(F.isnotnull(key)).select(*table.columns, F.lit(True).alias("is_new"))
-    )
-    views = [[key, *values], *([key, column] for column in values if len(values) > 1)]
-    sightings = both.groupingSets(views, key, *values).agg(
-        F.grouping_id().alias("view"),
-        F.count_if(~F.col("is_new")).alias("n_old"),
-        F.count_if("is_new").alias("n_new"),
-    )
-
-    def differs(view: int):
-        return F.bool_or((F.col("view") == view) & (F.least("n_old", "n_new") == 0))
-
-    # A grouping id has a bit set for every column left out, the last column's being the lowest.
-    whole_row, no_values = 0, (1 << len(values)) - 1
-    alone = {column: no_values - (1 << bit) for bit, column in enumerate(reversed(values))}
-    changed = F.array_compact(F.array(*(F.when(differs(alone[column]), column) for column in values)))
-    per_key = sightings.groupBy(key).agg(
-        F.sum(F.when(F.col("view") == whole_row, F.col("n_old"))).alias("n_old"),
-        F.sum(F.when(F.col("view") == whole_row, F.col("n_new"))).alias("n_new"),
-        differs(whole_row).alias("differs"),
-        changed.alias("changed"),
-    )
-    is_insert = F.col("n_old") == 0
-    action = F.when(is_insert, "insert").when(F.col("differs"), "update").otherwise("unchanged")
-    changed = F.when(is_insert, F.array()).otherwise(F.col("changed"))
-    return per_key.select(key, action.alias("action"), "n_old", "n_new", changed.alias("changed"))
-
-
-def reconcile(
-    table: DataFrame, updates: DataFrame, merged: DataFrame, by: str, key: str = "id"
-) -> DataFrame:
-    """Count, for each value of ``by``, what goes into an ``upsert`` and what ``merged`` holds.
-
-    A right merge has ``n_after = n_before - n_replaced - n_collapsed + n_added`` on every row.
-    """
-    replaced = distinct_keys(updates, key).withColumn("replaced", F.lit(True))
-    parts = join_in_parts(table, replaced, [key], "left")
-    copies = reduce(DataFrame.unionByName, (part.groupBy(*part.columns).count() for part in parts))
-    entries = [
-        copies.select(
-            by,
-            F.col("count").alias("n_before"),
-            F.when(F.col("replaced"), F.col("count")).alias("n_replaced"),
-            F.when(F.isnull("replaced"), F.col("count") - 1).alias("n_collapsed"),
-        ),
-        updates.select(by, F.lit(1).alias("n_added")),
-        merged.select(by, F.lit(1).alias("n_after")),
-    ]
-    ledger = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ledger.columns[1:]]
-    return ledger.groupBy(by).agg(*totals)

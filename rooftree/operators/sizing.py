@@ -32,12 +32,12 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 
-    A large input already has enough splits, and is not shuffled.
+    An input with ``bytes_per_core`` for every core already has enough splits, and is not shuffled.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= n_cores * SMALLEST_SPLIT_BYTES:
+    if estimated_bytes(rows) >= n_cores * bytes_per_core:
         return rows
     return rows.repartition(n_cores)

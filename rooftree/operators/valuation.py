@@ -1,22 +1,18 @@
-"""Valuing houses without a trained model: by the list formula, by means, and by comparables."""
+"""Valuing houses without a trained model: by the list formula and by means."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.conditions import all_of, all_present, any_of
+from rooftree.functions.conditions import all_present, any_of
 from rooftree.functions.pricing import list_price, list_price_as, rerated_price
 from rooftree.operators.enrich import current_ratings, look_up, with_ratings
-from rooftree.operators.joins import join_in_parts, join_per_key
+from rooftree.operators.joins import join_per_key
 from rooftree.operators.ordering import top_per_group
 from rooftree.schema import FEED_LINE, RATINGS
 from rooftree.sources.scratch import materialize
 
-_SMALLEST_BIGINT, _LARGEST_BIGINT = -(2**63), 2**63 - 1
-
 
 def repriced(history: DataFrame, locations: DataFrame) -> DataFrame:
     """The history rows whose stored ratings are outdated, with the new ratings and ``new_price``.
@@ -85,55 +81,3 @@ def baseline_errors(feed: DataFrame, history: DataFrame, locations: DataFrame) -
         for name in predictors
     ]
     return errors.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
-
-
-def _reach(column: str, distance: int) -> tuple[Column, Column]:
-    """The lowest and highest 64-bit integer within a distance of the column's value."""
-    value = F.col(column).cast("bigint")
-    return (
-        F.greatest(value, F.lit(_SMALLEST_BIGINT + distance)) - distance,
-        F.least(value, F.lit(_LARGEST_BIGINT - distance)) + distance,
-    )
-
-
-def with_comparables(
-    listings: DataFrame, history: DataFrame, size_within: int = 100, year_within: int = 10
-) -> DataFrame:
-    """Each distinct listing with the number of its comparables, and their mean price as ``estimate``.
-
-    Comparables are the history rows at the same location, of similar size and age, with a positive
-    price. Rows are never paired. Both sides are reduced to distinct points of location, size and
-    age, and the plane is cut into tiles. A point meets only the history points that reach into
-    its tile; sizes and ages being integers, their number has a bound that no data can raise. A
-    hot location is spread over its tiles.
-    """
-    point = ["loc", "size", "year"]
-    distances = {"size": size_within, "year": year_within}
-    tile_bits = {name: max(distance.bit_length() - 1, 0) for name, distance in distances.items()}
-
-    sales = (
-        history.where(all_present(point) & (F.col("price") > 0))
-        .groupBy(*point)
-        .agg(F.count("*").alias("n_sales"), F.sum(F.col("price").cast("double")).alias("proceeds"))
-    )
-    asked = listings.select(*point).where(all_present(point)).distinct()
-    for name, distance in distances.items():
-        low, high = _reach(name, distance)
-        tiles = F.sequence(F.shiftright(low, tile_bits[name]), F.shiftright(high, tile_bits[name]))
-        sales = sales.select(
-            "*", low.alias(f"{name}_low"), high.alias(f"{name}_high"), F.explode(tiles).alias(f"{name}_tile")
-        ).drop(name)
-        asked = asked.withColumn(f"{name}_tile", F.shiftright(F.col(name).cast("bigint"), tile_bits[name]))
-
-    tile = ["loc", "size_tile", "year_tile"]
-    similar = all_of(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")) for name in distances)
-    estimates = (
-        asked.join(sales.hint("merge"), tile)
-        .where(similar)
-        .groupBy(*tile, "size", "year")
-        .agg(F.sum("n_sales").alias("n_comparables"), (F.sum("proceeds") / F.sum("n_sales")).alias("estimate"))
-        .select(*point, "n_comparables", "estimate")
-    )
-    parts = join_in_parts(listings, estimates, point, "left")
-    valued = reduce(DataFrame.unionByName, (part.distinct() for part in parts))
-    return valued.select(*listings.columns, "n_comparables", "estimate").fillna(0, ["n_comparables"])

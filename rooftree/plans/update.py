@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rooftree.config import JobConfig
 from rooftree.errors import UnbalancedMerge
 from rooftree.operators.enrich import with_ratings
-from rooftree.operators.merge import reconcile, stack, untouched_rows, upsert, upsert_latest
+from rooftree.operators.merge import stack, untouched_rows, upsert, upsert_latest
+from rooftree.operators.merge_audit import reconcile
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import (
     ENRICHED_FILES,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.joins import matching_rows
-from rooftree.operators.merge import change_log, stack, subtract
+from rooftree.operators.merge import stack, subtract
+from rooftree.operators.merge_audit import change_log
 from rooftree.operators.timeline import versions
 from rooftree.plans.catch_up import apply_batches
 from rooftree.plans.etl import enrich_table

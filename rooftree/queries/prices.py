@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.operators.valuation import baseline_errors, most_mispriced, repriced, with_comparables
+from rooftree.operators.comparables import with_comparables
+from rooftree.operators.valuation import baseline_errors, most_mispriced, repriced
 from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LIST_PRICE_SQL
 from rooftree.schema import FEED_LINE, RATINGS
 from rooftree.sources.tables import read_table, read_tables

@@ -1,5 +1,9 @@
 """Column expressions and per-object helpers, on hand-picked values."""
 
+import re
+import time
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +78,24 @@ def test_markup_is_removed_from_whole_pages(assert_maps):
     assert_maps(html_text, expected)
 
 
+def test_tangled_markup_is_removed_pass_by_pass(assert_maps):
+    def by_hand(page):
+        for markup in ("<script.*?</script>|<style.*?</style>", "<!--.*?-->", "<.*?>"):
+            page = re.sub(f"(?ais){markup}", " ", page)
+        return " ".join(page.split())
+
+    random = Random(0)
+    pieces = ["<script", "</SCRIPT>", "<Style", "</style>", "<!--", "-->", "<", ">", "a", "$1", "\\", "\n", "<ſtyle"]
+    pages = ("".join(random.choices(pieces, k=random.randrange(14))) for _ in range(3000))
+    assert_maps(html_text, {page: by_hand(page) for page in pages})
+
+
+def test_many_unclosed_blocks_take_no_quadratic_time(assert_maps):
+    start = time.monotonic()
+    assert_maps(html_text, {"<script>x <style></style><!-- y <b>" * 30_000: " ".join("x" * 30_000)})
+    assert time.monotonic() - start < 30
+
+
 def test_page_parser_decodes_entities_and_skips_code():
     page = '<a title="1 > 0">caf&eacute; &#8364;5</a><script>var p = "<p>";</script><style>p {}</style> end'
     assert parse_page(page.encode()) == "café €5 end"

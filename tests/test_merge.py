@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from rooftree.errors import MissingColumns
-from rooftree.operators.merge import change_log, kept_through, row_lifetimes, stack, upsert, upsert_newest_batch
+from rooftree.operators.merge import kept_through, row_lifetimes, stack, upsert, upsert_newest_batch
+from rooftree.operators.merge_audit import change_log
 from tests.helpers import bag, merge_by_hand
 
 TABLE = "id bigint, value string"

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from rooftree.errors import ConfigError, OverlappingPaths
+from rooftree.operators.csv_records import split_records
 from rooftree.schema import IMAGE_FILES, LOCATION_FILES, FileSet
 from rooftree.sources import filesystem
 from rooftree.sources.csv_files import deliver_csv, read_csv, read_records, write_csv
@@ -60,6 +61,13 @@ def test_large_files_are_numbered_like_small_ones(spark, tmp_path, configure):
     assert tuple(whole[0]) == ("in/part1.csv", ["id", "loc"], 154, "1,1")
 
 
+def test_a_large_packed_file_is_parsed_by_many_tasks(frame):
+    content = "id\n" + "\n".join(str(line_no) for line_no in range(2, 50_002))
+    records = split_records(frame("path string, content string", [("large.csv", content)]))
+    per_task = bag(records.where("line_no = line").selectExpr("spark_partition_id()"))
+    assert per_task.total() == 50_000 and max(per_task.values()) < 15_000
+
+
 def test_writing_csv_again_replaces_the_folder(frame, tmp_path):
     rows = [(1, 2), (1, 2), (None, None), (-(2**63), None)]
     write_csv(frame("id bigint, loc bigint", [(9, 9)]), str(tmp_path))
