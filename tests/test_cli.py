@@ -5,7 +5,11 @@ import json
 import pytest
 
 from rooftree.cli import main
+from rooftree.models.price_model import Forest, fit_forest
+from rooftree.queries.catalogue import all_queries, statement_of
+from rooftree.sources.tables import read_table
 from tests.helpers import sheet, write_files
+from tests.statements import open_tables
 
 
 @pytest.fixture
@@ -26,12 +30,19 @@ def run(spark, config_path, capsys):
     return run_command
 
 
+@pytest.fixture
+def n_stated(awkward_dir):
+    """How many rows a query's SQL gives on the config's tables."""
+    return lambda name: len(open_tables(awkward_dir).sql(statement_of(all_queries()[name])).fetchall())
+
+
 def test_from_an_empty_bucket_to_a_scored_feed(run, tmp_path):
     assert run("sample-history", "--rows", 2000, "--files", 2) == {"n_locations": 10_000, "n_history": 2000}
     assert run("sample-feed", "--rows", 4000, "--first-id", 1000, "--files", 3) == {"n_feed": 4000}
     assert run("list")["n_objects"] == 6
     assert run("validate") == {"n_accepted": 4000, "n_quarantined": 0}
     assert run("load") == {"n_records": 4000}
+    assert run("load-repaired") == {"n_records": 4000, "n_repaired": 0, "n_unreadable": 0}
     assert run("etl") == {"n_feed": 4000, "n_locations": 10_000, "n_enriched": 4000}
     assert run("update") == {"n_history": 2000, "n_updates": 4000, "n_merged": 5000}
 
@@ -80,6 +91,30 @@ def test_commands_on_the_typed_tables(run, tmp_path, command, options, figure, e
     assert run(command, tmp_path / "output", *options)[figure] == expected
 
 
+def test_build_and_refresh_commands(run, n_stated, tmp_path):
+    assert run("build-history", tmp_path / "history")["n_written"] == n_stated("history_build_job")
+    assert run("build-locations", tmp_path / "locations")["n_locations"] == n_stated("location_dimension_build")
+    assert run("refresh")["n_merged"] == n_stated("enrich_then_upsert")
+
+
+def test_stream_commands_on_listings(spark, run, n_stated, awkward_dir, tmp_path):
+    feed, updates, model = (str(tmp_path / name) for name in ("feed", "updates", "model"))
+    read_table(spark, awkward_dir, "houses").write.parquet(feed)
+    read_table(spark, awkward_dir, "house_updates").write.parquet(updates)
+    fit_forest(read_table(spark, awkward_dir, "house_history"), Forest(n_trees=2, max_depth=2)).save(model)
+
+    assert run("stream-enrich", tmp_path / "enriched", "--landing", feed) == {"n_rows": n_stated("stream_enrich")}
+    assert run("stream-upsert", tmp_path / "merged", "--landing", updates) == {"n_rows": n_stated("stream_upsert")}
+    scored = run("stream-score", tmp_path / "scored", "--landing", updates, "--model", model)
+    assert scored == {"n_rows": spark.read.parquet(updates).count()}
+
+
+def test_learned_glyphs_read_arriving_images(run, tmp_path):
+    write_files(tmp_path / "bucket", {"img_1": sheet("HOUSE"), "img_2": b"no picture"})
+    assert run("train-recogniser", tmp_path / "glyphs")["n_glyphs"] > 0
+    assert run("stream-ocr", tmp_path / "texts", "--glyphs", tmp_path / "glyphs") == {"n_rows": 1}
+
+
 def test_a_query_is_shown_or_written(spark, run, tmp_path):
     assert run("query", "head_rows") == run("query", "head_rows", "--output", tmp_path / "heads") == {"n_rows": 15}
     assert spark.read.parquet(str(tmp_path / "heads")).count() == 15
