@@ -1,20 +1,18 @@
 """Valuing houses by the prices of similar ones at the same location.
 
-Rows are never paired. Both sides are reduced to distinct points of location, size and age, and each
-location's plane is cut into tiles. A point meets only the history points that reach into its tile.
-Sizes and ages being integers, the number of those has a bound that no data can raise.
+Rows are never paired. Both sides are reduced to distinct points of location, size and age. For each
+location and age, running sums over size tell how many sales are within reach of any size, and their total
+price. A point looks that up once for each nearby age that has sales: at most 21 times by default.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.conditions import all_of, all_present
-from rooftree.operators.joins import join_in_parts
+from rooftree.functions.conditions import all_present
+from rooftree.operators.joins import SALT, join_for_grouping
+from rooftree.sources.scratch import materialize
 
 _POINT = ["loc", "size", "year"]
 _SMALLEST_BIGINT, _LARGEST_BIGINT = -(2**63), 2**63 - 1
@@ -27,37 +25,54 @@ def with_comparables(
 
     Comparables are the history rows at the same location, of similar size and age, with a positive price.
     """
-    sales = (
-        history.where(all_present(_POINT) & (F.col("price") > 0))
-        .groupBy(*_POINT)
-        .agg(F.count("*").alias("n_sales"), F.sum(F.col("price").cast("double")).alias("proceeds"))
-    )
+    # Running sums take prices away again, which only exact numbers survive.
+    proceeds = F.sum(F.col("price").cast("decimal(28,0)")).alias("proceeds")
+    sold = history.where(all_present(_POINT) & (F.col("price") > 0))
+    sales = _in_reached_tiles(sold.groupBy(*_POINT).agg(F.count("*").alias("n_sales"), proceeds), "size", size_within)
+    sales = materialize(sales, "sales").rows
+
     points = listings.select(*_POINT).where(all_present(_POINT)).distinct()
-    estimates = _estimates(points, sales, {"size": size_within, "year": year_within})
-    parts = join_in_parts(listings, estimates, _POINT, "left")
-    valued = reduce(DataFrame.unionByName, (part.distinct() for part in parts))
+    lookups = _lookups(points.withColumn("size_tile", _tile(F.col("size"), size_within)), sales, year_within)
+    estimates = _within_reach(lookups, sales, size_within).groupBy(*_POINT).agg(
+        F.sum("n_sales").alias("n_comparables"), (F.sum("proceeds").cast("double") / F.sum("n_sales")).alias("estimate")
+    )
+    valued = join_for_grouping(listings, estimates, _POINT, "left", listings.columns).distinct().drop(SALT)
     return valued.select(*listings.columns, "n_comparables", "estimate").fillna(0, ["n_comparables"])
 
 
-def _estimates(points: DataFrame, sales: DataFrame, distances: Mapping[str, int]) -> DataFrame:
-    """``n_comparables`` and ``estimate`` for each point that has sales within the distances."""
-    for name, distance in distances.items():
-        low, high = _reach(name, distance)
-        reached = F.explode(F.sequence(_tile(low, distance), _tile(high, distance)))
-        sales = sales.withColumns({f"{name}_low": low, f"{name}_high": high})
-        sales = sales.withColumn(f"{name}_tile", reached).drop(name)
-        points = points.withColumn(f"{name}_tile", _tile(F.col(name), distance))
-
-    tile = ["loc", *(f"{name}_tile" for name in distances)]
-    similar = all_of(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")) for name in distances)
+def _lookups(points: DataFrame, sales: DataFrame, year_within: int) -> DataFrame:
+    """Each point once for every nearby ``sale_year`` with sales that reach into its tile of sizes."""
+    tile = ["loc", "size_tile", "year_tile"]
+    years = _in_reached_tiles(sales, "year", year_within).groupBy(*tile).agg(F.collect_set("year").alias("years"))
     return (
-        points.join(sales.hint("merge"), tile)
-        .where(similar)
-        # With the tile among its keys, the grouping reuses the join's partitions.
-        .groupBy(*tile, *distances)
-        .agg(F.sum("n_sales").alias("n_comparables"), (F.sum("proceeds") / F.sum("n_sales")).alias("estimate"))
-        .select(*_POINT, "n_comparables", "estimate")
+        points.withColumn("year_tile", _tile(F.col("year"), year_within))
+        .join(years.hint("merge"), tile)
+        .select(*_POINT, "size_tile", F.explode("years").alias("sale_year"))
+        .where(F.col("sale_year").between(*_reach("year", year_within)))
+    )
+
+
+def _within_reach(lookups: DataFrame, sales: DataFrame, size_within: int) -> DataFrame:
+    """The lookups that find sales, with ``n_sales`` and ``proceeds``. A tile bounds the rows of a window."""
+    low, high = _reach("size", size_within)
+
+    def change(size: Column, sign: int) -> Column:
+        amounts = ((F.col(name) if sign > 0 else -F.col(name)).alias(name) for name in ("n_sales", "proceeds"))
+        return F.struct(size.alias("size"), F.lit(sign).alias("sign"), *amounts)
+
+    changes = sales.select(
+        "loc", "size_tile", F.col("year").alias("sale_year"), F.inline(F.array(change(low, 1), change(high, -1)))
     )
+    sweep = changes.unionByName(lookups.withColumn("sign", F.lit(0)), allowMissingColumns=True)
+    by_size = Window.partitionBy("loc", "size_tile", "sale_year").orderBy("size", F.desc("sign"))
+    so_far = by_size.rowsBetween(Window.unboundedPreceding, 0)
+    totals = sweep.withColumns({name: F.sum(name).over(so_far) for name in ("n_sales", "proceeds")})
+    return totals.where((F.col("sign") == 0) & (F.col("n_sales") > 0))
+
+
+def _in_reached_tiles(sales: DataFrame, column: str, distance: int) -> DataFrame:
+    low, high = _reach(column, distance)
+    return sales.withColumn(f"{column}_tile", F.explode(F.sequence(_tile(low, distance), _tile(high, distance))))
 
 
 def _tile(value: Column, distance: int) -> Column:

@@ -7,9 +7,8 @@ usual case here: callers first reduce one side to a single row per key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -27,6 +26,7 @@ BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 _SIGHTINGS_PER_HOT_KEY = 50
+_MAX_SALTS_PER_PARTITION = 8
 
 # A stream cannot be searched for hot keys, so each of its keys is spread over this many tasks.
 STREAM_SALTS = 32
@@ -34,106 +34,143 @@ STREAM_SALTS = 32
 # A row that is repeated more often than this is repeated by many tasks.
 COPIES_IN_PLACE = 1024
 
+SALT = "_salt"
+
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The non-null keys that would overload a task; ``None`` if there are none.
+    """The non-null keys that would overload a task; ``None`` if there are none."""
+    hot = _sample_hot_keys(rows.where(all_present(on)), on, on)
+    return None if hot is None else hot.select("_key.*")
+
+
+def _sample_hot_keys(rows: DataFrame, on: Sequence[str], group: Sequence[str]) -> DataFrame | None:
+    """Each hot ``_key``, null or not, its ``_n_salts``, and whether it has a ``_hot_group`` too.
 
     Frequencies are estimated from a sample. That only decides which way a key's rows take, and
     every way gives the same result.
     """
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sightings = rows.select(*on).where(all_present(on)).sample(fraction, seed=0).groupBy(*on).count()
-    frequent = sightings.where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on)
-    keys = hottest.collect()
-    return report_frame(rows.sparkSession, keys, hottest.schema.toDDL()) if keys else None
-
-
-def _fits_broadcast(table: Written) -> bool:
-    """Whether the rows are small in memory. Their files may be small merely by compression."""
-    fields = table.rows.schema.fields
-    n_bytes = table.n_rows * 8 * (len(fields) + 2)
+    heat = F.col("count") / (HOT_KEY_ROWS * fraction)
+    sightings = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
+    keys = sightings.groupBy(*on).agg(F.sum(heat).alias("_heat"), (F.max(heat) >= 1).alias("_hot_group"))
+    n_salts = F.least(F.ceil("_heat"), F.lit(_MAX_SALTS_PER_PARTITION * full_parallelism(rows.sparkSession)))
+    hottest = keys.where(F.col("_heat") >= 1).orderBy(F.desc("_heat")).limit(MAX_HOT_KEYS)
+    hottest = hottest.select(F.struct(*on).alias("_key"), n_salts.alias("_n_salts"), "_hot_group")
+    found = hottest.collect()
+    return report_frame(rows.sparkSession, found, hottest.schema.toNullable().toDDL()) if found else None
+
+
+def _row_bytes(rows: DataFrame) -> tuple[int, Column | None]:
+    """What a row takes in a broadcast: a fixed part, and that of its columns of varying size, if it has any."""
+    fields = rows.schema.fields
     varying = [f.name for f in fields if not isinstance(f.dataType, (NumericType, BooleanType))]
-    if varying and n_bytes <= BROADCAST_BYTES:
-        n_bytes += table.rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0] or 0
-    return n_bytes <= BROADCAST_BYTES
+    return 8 * (len(fields) + 2), F.octet_length(F.to_json(F.struct(*varying))) if varying else None
 
 
-def _join_salted(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    keys = [*on, "_salt"]
-    salted = rows.withColumn("_salt", (F.rand(seed=0) * STREAM_SALTS).cast("int"))
-    partners = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return salted.repartition(full_parallelism(rows.sparkSession), *keys).join(partners, keys, how).drop("_salt")
+def _fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
+    """Whether the rows are small in memory. Their files may be small merely by compression."""
+    fixed, varying = _row_bytes(rows)
+    if n_rows is not None and (varying is None or n_rows * fixed > BROADCAST_BYTES):
+        return n_rows * fixed <= BROADCAST_BYTES
+    n_bytes = F.lit(fixed) if varying is None else varying + fixed
+    return rows.agg(F.zeroifnull(F.sum(n_bytes))).first()[0] <= BROADCAST_BYTES
 
 
-def join_in_parts(
+def join_per_key(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
-) -> list[DataFrame]:
-    """``join_per_key`` as parts that share no key.
+) -> DataFrame:
+    """Join large, skewed ``rows`` with a table of any size that has one row per key.
 
-    A caller that goes on to group by the key can do so on each part, and save a shuffle.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is measured, and broadcast
+    if it is within ``BROADCAST_BYTES``. Beyond that the join shuffles, and the rows of hot keys, null
+    ones included, are spread over as many tasks as they need. Either way the join scans ``rows`` once.
     """
-    on = list(on)
-    if planner_broadcasts(per_key):
-        return [rows.join(per_key, on, how)]
-    stored = materialize(per_key, "join-side")
-    if _fits_broadcast(stored):
-        return [rows.join(F.broadcast(stored.rows), on, how)]
-    if rows.isStreaming:
-        return [_join_salted(rows, stored.rows, on, how)]
-
-    parts = []
-    if how in ("left", "left_anti"):
-        # Null keys match nothing, but a shuffle would still send them all to one task.
-        parts.append(rows.where(~all_present(on)).join(stored.rows.limit(0), on, how))
-    rest = rows.where(all_present(on))
-    hot = hot_keys(rows, on)
-    if hot is not None:
-        hot = F.broadcast(hot)
-        partners = F.broadcast(stored.rows.join(hot, on, "left_semi"))
-        parts.append(rest.join(hot, on, "left_semi").join(partners, on, how))
-        rest = rest.join(hot, on, "left_anti")
-    return [*parts, rest.join(stored.rows.hint("merge"), on, how)]
+    # Working columns start with an underscore, so the rows' own such columns go by other names meanwhile.
+    aliases = {name: f"own{name}" for name in rows.columns if name.startswith("_") and name not in on}
+    joined = join_for_grouping(rows.withColumnsRenamed(aliases), per_key, on, how, on).drop(SALT)
+    return joined.withColumnsRenamed({alias: name for name, alias in aliases.items()})
 
 
-def join_per_key(
-    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+def join_for_grouping(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str, group: Sequence[str]
 ) -> DataFrame:
-    """Join large, skewed ``rows`` with a table of any size that has one row per key.
+    """``join_per_key`` with a ``SALT`` column that is the same for all rows of a ``group``, which includes the key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table whose files are small is
-    left to the planner to broadcast. Any other is computed once and measured, and broadcast if it
-    is within ``BROADCAST_BYTES``. Beyond that the join shuffles, except for rows with a hot or
-    null key: they stay where they are, and their few partners are broadcast to them.
+    Grouping the result by those columns and the salt saves a second shuffle, unless a group is hot itself.
     """
-    return reduce(DataFrame.unionByName, join_in_parts(rows, per_key, on, how))
+    if planner_broadcasts(per_key) and _fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(on), how).withColumn(SALT, F.lit(0))
+    return _join_stored(rows, materialize(per_key, "join-side"), list(on), how, group)
+
+
+def _join_stored(rows: DataFrame, per_key: Written, on: list[str], how: str, group: Sequence[str]) -> DataFrame:
+    if _fits_broadcast(per_key.rows, per_key.n_rows):
+        return rows.join(F.broadcast(per_key.rows), on, how).withColumn(SALT, F.lit(0))
+    if rows.isStreaming:
+        return _join_stream(rows, per_key.rows, on, how).withColumn(SALT, F.lit(0))
+    hot = _sample_hot_keys(rows, on, group)
+    if hot is None:
+        return rows.join(per_key.rows.hint("merge"), on, how).withColumn(SALT, F.lit(0))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.struct(*on) == F.col("_key"), "left")
+        return marked.withColumn(SALT, salt).drop(*hot.columns)
+
+    # Rows of one group can only be parted by where they come from.
+    splits_groups = not hot.where("_hot_group").isEmpty()
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.spark_partition_id() if splits_groups else F.xxhash64(*group), n_salts))
+    partners = with_salt(per_key.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    joined = salted.join(partners.hint("merge"), [*on, SALT], how)
+    return joined.withColumn(SALT, F.lit(0)) if splits_groups else joined
+
+
+def _join_stream(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    keys = [*on, SALT]
+    salted = rows.withColumn(SALT, (F.rand(seed=0) * STREAM_SALTS).cast("int"))
+    partners = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.repartition(full_parallelism(rows.sparkSession), *keys).join(partners.hint("merge"), keys, how)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Each row as often as its positive ``count`` column says, without that column."""
+    """Each stored row as often as its positive ``count`` column says, without that column."""
+    many = F.col(count) > COPIES_IN_PLACE
+    return _repeat_in_place(rows.where(~many).unionByName(_dealt_in_blocks(rows.where(many), count)), count)
+
+
+def _dealt_in_blocks(rows: DataFrame, count: str) -> DataFrame:
     total = F.col(count)
     # Blocks of about the square root keep the list of blocks as short as each block.
     block = F.greatest(F.lit(COPIES_IN_PLACE), F.ceil(F.sqrt(total)))
-    blocks = (
-        rows.where(total > COPIES_IN_PLACE)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), total - 1, block)))
+    return (
+        rows.withColumn("_start", F.explode(F.sequence(F.lit(0), total - 1, block)))
         .withColumn(count, F.least(block, total - F.col("_start")))
         .drop("_start")
         .repartition(full_parallelism(rows.sparkSession))
     )
-    short = rows.where(total <= COPIES_IN_PLACE).unionByName(blocks)
-    copies = F.explode(F.array_repeat(F.lit(True), total.cast("int")))
-    return short.withColumn("_copy", copies).drop("_copy", count)
+
+
+def _repeat_in_place(rows: DataFrame, count: str) -> DataFrame:
+    copies = F.explode(F.array_repeat(F.lit(True), F.col(count).cast("int")))
+    return rows.withColumn("_copy", copies).drop("_copy", count)
 
 
 def matching_rows(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each row once for every row of ``other`` with an equal key; null matches nothing.
 
-    This is an inner join that returns only its left columns. Unless it is small, ``other`` takes
-    part as one count per key, so a key that is hot on both sides never meets itself in one task.
+    This is an inner join that returns only its left columns, and scans them once. Unless it is counted to
+    be small, ``other`` takes part as one count per key, so a key that is hot on both sides never meets
+    itself in one task.
     """
-    keys = other.select(*on)
+    keys = other.select(*on).where(all_present(on))
+    counts = keys.groupBy(*on).agg(F.count("*").alias("_matches"))
+    totals = F.zeroifnull(F.sum("_matches")), F.zeroifnull(F.max("_matches"))
     if planner_broadcasts(keys):
-        return rows.join(keys, list(on)).select(*rows.columns)
-    counts = keys.where(all_present(on)).groupBy(*on).agg(F.count("*").alias("_matches"))
-    return repeat_rows(join_per_key(rows, counts, on), "_matches").select(*rows.columns)
+        n_keys, most_matches = counts.agg(*totals).first()
+        if most_matches <= COPIES_IN_PLACE and _fits_broadcast(keys, n_keys):
+            return rows.join(F.broadcast(keys), list(on)).select(*rows.columns)
+    stored = materialize(counts, "join-side")
+    matched = _join_stored(rows, stored, list(on), "inner", on).select(*rows.columns, "_matches")
+    if stored.rows.agg(*totals).first()[1] > COPIES_IN_PLACE:
+        matched = _dealt_in_blocks(matched, "_matches")
+    return _repeat_in_place(matched, "_matches")

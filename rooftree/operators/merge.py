@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import join_in_parts, join_per_key
+from rooftree.operators.joins import SALT, join_for_grouping, join_per_key
 from rooftree.operators.ordering import nulls_last, top_per_group
 from rooftree.operators.sizing import estimated_bytes
 from rooftree.schema import require_columns
@@ -41,10 +41,9 @@ def untouched_rows(table: DataFrame, updates: DataFrame, key: str = "id") -> Dat
     the keys that the table has.
     """
     keys = updates.select(key)
-    if estimated_bytes(updates) > _FAR_LARGER * estimated_bytes(table):
+    if estimated_bytes(keys) > _FAR_LARGER * estimated_bytes(table.select(key)):
         keys = join_per_key(keys, distinct_keys(table, key), [key], "left_semi")
-    parts = join_in_parts(table, distinct_keys(keys, key), [key], "left_anti")
-    return reduce(DataFrame.unionByName, (part.select(*table.columns).distinct() for part in parts))
+    return join_for_grouping(table, distinct_keys(keys, key), [key], "left_anti", table.columns).distinct().drop(SALT)
 
 
 def upsert(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
@@ -69,9 +68,8 @@ def row_lifetimes(table: DataFrame, updates: DataFrame, key: str = "id") -> Data
     # However hot a key is, its set has at most one entry per batch.
     updated = dated.where(F.isnotnull(key)).groupBy(key).agg(F.collect_set("born").alias("_batches"))
     gone = F.array_min(F.filter("_batches", lambda number: number > F.col("born"))).alias("gone")
-    parts = join_in_parts(both, updated, [key], "left")
-    lives = (part.groupBy(*table.columns, gone).agg(F.min("born").alias("born")) for part in parts)
-    return reduce(DataFrame.unionByName, lives)
+    joined = join_for_grouping(both, updated, [key], "left", table.columns)
+    return joined.groupBy(*table.columns, SALT, gone).agg(F.min("born").alias("born")).drop(SALT)
 
 
 def kept_through(batch_no: int) -> Column:
@@ -90,9 +88,8 @@ def upsert_newest_batch(
     batched = both.where(F.isnotnull(key) & F.isnotnull(batch))
     newest = batched.groupBy(key).agg(F.max(batch).alias("_newest"))
     current = F.isnull("_newest") | (F.col(batch) == F.col("_newest"))
-    parts = join_in_parts(both, newest, [key], "left")
-    kept = (part.where(current).select(*table.columns).distinct() for part in parts)
-    return reduce(DataFrame.unionByName, kept)
+    joined = join_for_grouping(both, newest, [key], "left", table.columns)
+    return joined.where(current).select(*table.columns, SALT).distinct().drop(SALT)
 
 
 def upsert_latest(

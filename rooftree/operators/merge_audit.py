@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.conditions import all_of
-from rooftree.operators.joins import join_in_parts, join_per_key
+from rooftree.operators.joins import join_for_grouping, join_per_key
 from rooftree.operators.merge import distinct_keys
 
 
@@ -63,8 +63,8 @@ def reconcile(
     A right merge has ``n_after = n_before - n_replaced - n_collapsed + n_added`` on every row.
     """
     replaced = distinct_keys(updates, key).withColumn("replaced", F.lit(True))
-    parts = join_in_parts(table, replaced, [key], "left")
-    copies = reduce(DataFrame.unionByName, (part.groupBy(*part.columns).count() for part in parts))
+    marked = join_for_grouping(table, replaced, [key], "left", table.columns)
+    copies = marked.groupBy(*marked.columns).count()
     entries = [
         copies.select(
             by,

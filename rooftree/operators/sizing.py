@@ -17,15 +17,19 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def planner_broadcasts(rows: DataFrame) -> bool:
-    """Whether the rows are so far under the session's broadcast limit that Spark will send them.
+    """Whether the rows' files are so far under the session's broadcast limit that reading them is cheap.
 
-    The margin matters: Spark checks again once it has seen the decompressed rows, and then falls
-    back to a plain shuffle.
+    This is no proof that the rows are small: they must still be measured before they are broadcast.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) * COMPRESSION_MARGIN <= limit
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that the session lets one task read of a file."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def full_parallelism(spark: SparkSession) -> int:
     """A number of partitions that keeps the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,3 +45,12 @@ def spread(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataF
     if estimated_bytes(rows) >= n_cores * bytes_per_core:
         return rows
     return rows.repartition(n_cores)
+
+
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """The rows in the same partitions every time that they are read, without storing them.
+
+    Spark otherwise splits files anew for each job, by the number of cores that it has just then.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)

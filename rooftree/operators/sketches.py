@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches: one pass over a table, and no shuffle of its rows."""
+"""Estimates from fixed-size sketches, for which no table's rows are shuffled."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import join_per_key
-from rooftree.operators.merge import distinct_keys, stack
+from rooftree.operators.merge import stack
 from rooftree.sources.reports import report_frame
+from rooftree.sources.scratch import materialize
 
 # Sketch sizes. KLL sketches keep 64-bit values as they are, where percentile_approx would turn
 # them into doubles. Their rank error is below 0.1% at 4096 and 0.3% at 1024.
@@ -19,9 +20,9 @@ GROUP_QUANTILE_SIZE = 1024
 GROUP_DISTINCT_BITS = 14
 TABLE_DISTINCT_BITS = 16
 
-# An overlap estimated from this many of a source's keys has a standard error of at most 1% of the
+# An overlap estimated from this many of a source's keys has a standard error of at most 0.4% of the
 # source's size.
-MIN_OVERLAP_EVIDENCE = 10_000
+OVERLAP_SKETCH_KEYS = 16_384
 
 # Sketches of a whole table are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
@@ -74,36 +75,28 @@ def location_profile(feed: DataFrame) -> DataFrame:
 def key_overlap(table: DataFrame, sources: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
     """Per source: ``n_rows``, about how many keys it has, and how many of them ``table`` knows.
 
-    The estimates come from intersecting theta sketches. Against a much larger table too few of a
-    source's keys would take part, so the overlap of so small a source is counted exactly.
+    A source's sketch is its keys with the lowest hashes, about ``OVERLAP_SKETCH_KEYS`` of them. One pass
+    over the table finds the share of those that it has, so the error does not depend on the table's size.
     """
-    keys = stack(sources, [key]).unionByName(table.select(key), allowMissingColumns=True)
+    keys = stack(sources, [key])
     partial = _in_merge_groups(keys, "source").agg(
         F.count("*").alias("n_rows"), F.theta_sketch_agg(key, TABLE_DISTINCT_BITS).alias("sketch")
     )
+    n_distinct = F.theta_sketch_estimate(F.theta_union_agg("sketch", TABLE_DISTINCT_BITS))
+    sizes = dict.fromkeys(sources, (0, 0))
+    sizes |= {name: size for name, *size in partial.groupBy("source").agg(F.sum("n_rows"), n_distinct).collect()}
+
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+    n_keys = F.coalesce(*(F.when(F.col("source") == name, n_keys) for name, (_, n_keys) in sizes.items()))
+    lowest = keys.where(F.isnotnull(key) & (draw * n_keys < OVERLAP_SKETCH_KEYS))
+    sketches = materialize(lowest.distinct(), "sketches").rows
+    found = join_per_key(table.select(key), sketches.select(key).distinct(), [key], "left_semi").distinct()
+    probed = sketches.join(found.withColumn("known", F.lit(1)), key, "left")
+    shares = dict(probed.groupBy("source").agg(F.avg(F.zeroifnull("known"))).collect())
 
-    def sketch_of(chosen: Column) -> Column:
-        return F.theta_union_agg(F.when(chosen, F.col("sketch")), TABLE_DISTINCT_BITS)
-
-    def figures_of(chosen: Column) -> Column:
-        return F.struct(
-            F.coalesce(F.sum(F.when(chosen, F.col("n_rows"))), F.lit(0)),
-            F.theta_sketch_estimate(sketch_of(chosen)),
-            F.theta_sketch_estimate(F.theta_intersection(sketch_of(chosen), known)),
-        )
-
-    known = sketch_of(F.isnull("source"))
-    n_in_table, *estimates = partial.agg(
-        F.theta_sketch_estimate(known), *(figures_of(F.col("source") == name) for name in sources)
-    ).first()
-
-    sketch_size = 1 << TABLE_DISTINCT_BITS
     report = []
-    for (name, source), (n_rows, n_keys, n_known) in zip(sources.items(), estimates):
-        if n_in_table > sketch_size and n_keys * sketch_size / n_in_table < MIN_OVERLAP_EVIDENCE:
-            shared = join_per_key(table.select(key), distinct_keys(source, key), [key], "left_semi")
-            n_known = shared.distinct().count()
-        n_known = min(n_known, n_keys)
-        report.append((name, n_rows, n_keys, n_known, n_keys - n_known))
+    for name, (n_rows, n_ids) in sizes.items():
+        n_known = round(n_ids * shares.get(name, 0))
+        report.append((name, n_rows, n_ids, n_known, n_ids - n_known))
     schema = "source string, n_rows bigint, n_ids bigint, n_known bigint, n_new bigint"
     return report_frame(table.sparkSession, report, schema)

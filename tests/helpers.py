@@ -41,6 +41,22 @@ def plan_of(rows: DataFrame) -> str:
     return output.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that all shuffles of their plan have written."""
+
+    def written(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(step.children().apply(number)) for number in range(step.children().size()))
+
+    rows.toArrow()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def root_mean_square(values) -> float:
     return float(np.sqrt(np.mean(np.square(values))))
 

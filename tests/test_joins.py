@@ -9,6 +9,7 @@ from rooftree.errors import RejectedRows
 from rooftree.operators import joins
 from rooftree.operators.enrich import with_ratings
 from rooftree.operators.joins import hot_keys, join_per_key, matching_rows, repeat_rows
+from rooftree.operators.sizing import planner_broadcasts
 from tests.helpers import bag, plan_of
 
 
@@ -31,7 +32,8 @@ def test_join_per_key_equals_a_plain_join(spark, skewed, at_either_size, how, fi
     assert bag(join_per_key(skewed, per_key, ["key"], how)) == bag(skewed.join(per_key, "key", how))
 
 
-def test_hot_and_null_keys_are_not_gathered(spark, skewed, as_if_large):
+def test_hot_and_null_keys_are_not_gathered(spark, skewed, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
     per_key = spark.range(3000).selectExpr("id as key", "-id as value")
     assert bag(hot_keys(skewed, ["key"])) == Counter([(6,)])
     assert largest_partition(skewed.join(per_key, "key", "left")) >= 1000
@@ -53,6 +55,20 @@ def test_a_key_that_is_hot_on_both_sides_is_multiplied_by_many_tasks(spark, as_i
     assert largest_partition(matched) < 30_000
 
 
+def test_many_copies_in_a_tiny_file_reach_the_join_as_one_row(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("1 as key").write.parquet(str(tmp_path / "copies"))
+    other = spark.read.parquet(str(tmp_path / "copies"))
+    matched = matching_rows(spark.range(1).selectExpr("1 as key"), other, ["key"])
+    assert planner_broadcasts(other) and not set(other.inputFiles()) & set(matched.inputFiles())
+    assert matched.count() == 5_000_000 and largest_partition(matched) < 1_500_000
+
+
+def test_own_columns_may_have_the_names_of_working_columns(spark, skewed, as_if_large):
+    rows = skewed.withColumns({"_salt": F.lit(5), "_key": F.lit(6)})
+    per_key = spark.range(3000).selectExpr("id as key", "-id as value")
+    assert bag(join_per_key(rows, per_key, ["key"])) == bag(rows.join(per_key, "key"))
+
+
 def test_rows_are_repeated_exactly_around_the_block_size(frame):
     counts = [1, 1023, 1024, 1025, 2048, 2049]
     repeated = repeat_rows(frame("key int, n bigint", [(n, n) for n in counts]), "n")

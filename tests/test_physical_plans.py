@@ -4,13 +4,15 @@ import re
 
 from pyspark.sql import functions as F
 
+from rooftree.operators import comparables
+from rooftree.operators.joins import matching_rows
 from rooftree.operators.merge import upsert, upsert_latest
 from rooftree.plans.incremental import rows_of_files
 from rooftree.queries import enrichment, files, merging, prices, profiles
 from rooftree.schema import FEED_ORDER, LISTING
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import read_table
-from tests.helpers import plan_of
+from tests.helpers import plan_of, shuffled_rows
 
 
 def count_steps(plan, name):
@@ -29,6 +31,23 @@ def test_a_large_upsert_shuffles_the_table_once(spark, as_if_large):
     assert (count_steps(plan, "SortMergeJoin"), count_steps(plan, "Exchange")) == (1, 2)
 
 
+def test_large_joins_with_hot_and_null_keys_scan_and_shuffle_the_table_once(spark, as_if_large):
+    skewed = spark.range(9000).selectExpr("case id % 3 when 0 then -6 when 1 then id end as id", "id as price")
+    table, updates = materialize(skewed, "skewed-table").rows, spark.range(100).withColumn("price", F.lit(0))
+    for result in (upsert(table, updates), matching_rows(table, updates, ["id"])):
+        assert len(re.findall("ReadSchema: .*price", plan_of(result))) == 1
+        assert shuffled_rows(result) < 10_000
+
+
+def test_the_work_for_comparables_grows_with_the_points(spark):
+    def work(n_sizes):
+        points = spark.range(n_sizes * 30).selectExpr("1 as loc", "id div 30 as size", "id % 30 as year", "9 as price")
+        sales = comparables._in_reached_tiles(points, "size", 100)
+        return comparables._lookups(points.withColumn("size_tile", F.lit(0)), sales, 10).count()
+
+    assert work(100) == 10 * work(10) <= 21 * 3000
+
+
 def test_subtraction_needs_no_join(spark, sample_dir):
     plan = plan_of(merging.subtract_rows(spark, sample_dir))
     assert "Join" not in plan and count_steps(plan, "Exchange") == 1
