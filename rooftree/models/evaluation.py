@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from statistics import fmean
 from typing import Any, TypeVar
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.models.features import (
+    Screened,
     account_for_dropped,
     condense,
     count_rows,
@@ -58,8 +59,8 @@ def _in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 class Trial:
     """A forest fitted on a random 60% of the usable rows, and how it did on the others.
 
-    ``tested`` has one row per combination of features on the test side, with its ``n_rows``, their
-    mean ``price`` and the ``prediction``.
+    ``tested`` has one real test record for each combination of features on the test side, with its
+    ``prediction``, and the ``n_rows`` and ``mean_price`` of all test records with those features.
     """
 
     model: PriceModel
@@ -85,26 +86,28 @@ def train_and_test(rows: DataFrame, forest: Forest = Forest(), strict: bool = Fa
     sides = (
         label_summary(F.when(F.col("side") == side, F.col(LABEL))).alias(side) for side in TRAIN_TEST
     )
-    grouped = drawn.groupBy(*FEATURES).agg(F.count("*").alias("n_read"), *sides)
+    test_price = F.max(F.when(F.col("side") == "test", F.col(LABEL))).alias(LABEL)
+    grouped = drawn.groupBy(*FEATURES).agg(F.count("*").alias("n_read"), test_price, *sides)
     both = checkpointed(grouped)
-    train, test = (both.select(*FEATURES, f"{side}.*").where("n_rows > 0") for side in TRAIN_TEST)
+    train, test = (both.select(*FEATURES, LABEL, f"{side}.*").where("n_rows > 0") for side in TRAIN_TEST)
 
     counts = (F.zeroifnull(F.sum(name)) for name in ("n_read", "train.n_rows", "test.n_rows"))
     n_read, n_train, n_test = both.agg(*counts).first()
     n_dropped = n_read - n_train - n_test
     account_for_dropped(n_dropped, n_read, strict)
 
-    model = training_set(train, max_bins=forest.max_bins).fit(forest.estimator())
+    model = training_set(train).fit(forest.estimator())
     scored = model.score(test)
     error = scored.agg(rmse_of_cells(F.col("prediction"))).first()[0]
-    tested = scored.select(*FEATURES, "n_rows", F.col("label").alias(LABEL), "prediction")
+    tested = scored.select(*FEATURES, LABEL, "prediction", "n_rows", F.col("label").alias("mean_price"))
     return Trial(model, tested, n_dropped, n_train, n_test, label_sd(train.union(test)), error)
 
 
-def holdout_predictions(rows: DataFrame, forest: Forest = Forest(), strict: bool = False) -> DataFrame:
+def holdout_predictions(rows: DataFrame, forest: Forest = Forest(), strict: bool = False) -> Screened:
     """Every usable row with its ``side``, and the ``prediction`` of a forest fitted on one side."""
-    split = screen(split_at_random(rows, seed=forest.seed), strict=strict).rows
-    return fit_forest(split.where(F.col("side") == "train"), forest).score(split)
+    split = screen(split_at_random(rows, seed=forest.seed), strict=strict)
+    model = fit_forest(split.rows.where(F.col("side") == "train"), forest)
+    return replace(split, rows=model.score(split.rows))
 
 
 def with_intervals(rows: DataFrame, forest: Forest = Forest(), percent: int = 90) -> DataFrame:
@@ -145,11 +148,11 @@ def cross_validate(rows: DataFrame, grid: Sequence[Forest], n_folds: int = 3) ->
     The rows are read once, into cells per fold; every fit and every test works on those. Ties go
     to fewer trees, then to less depth. A fold without training or test rows is left out.
     """
-    spark, max_bins = rows.sparkSession, max(forest.max_bins for forest in grid)
+    spark = rows.sparkSession
     cells = checkpointed(condense(rows.withColumn("fold", fold_by_key("id", n_folds)), by=["fold"]))
 
     def errors_on(fold: int) -> Sequence[float | None]:
-        training = training_set(cells.where(F.col("fold") != fold), max_bins=max_bins)
+        training = training_set(cells.where(F.col("fold") != fold))
         models = _in_parallel(spark, training.fit, [forest.estimator() for forest in grid])
         tested = cells.where(F.col("fold") == fold)
         for number, model in enumerate(models):
@@ -161,7 +164,7 @@ def cross_validate(rows: DataFrame, grid: Sequence[Forest], n_folds: int = 3) ->
         measured = [error for error in by_fold if error is not None]
         errors[forest] = fmean(measured) if measured else None
     best = min(grid, key=lambda forest: (errors[forest] or 0, forest.n_trees, forest.max_depth))
-    whole, price_sd = training_set(cells, max_bins=max_bins), label_sd(cells)
+    whole, price_sd = training_set(cells), label_sd(cells)
     scores = [
         (forest.n_trees, forest.max_depth, whole.n_rows, price_sd, errors[forest], forest == best)
         for forest in grid
@@ -183,7 +186,7 @@ def compare_models(history: DataFrame, feed: DataFrame, forest: Forest = Forest(
         ),
     }
     lessons = plausible_rows(history)
-    training = training_set(condense(lessons), max_bins=forest.max_bins)
+    training = training_set(condense(lessons))
     models = _in_parallel(history.sparkSession, training.fit, estimators.values())
 
     candidates = plausible_rows(feed).where(F.isnotnull("id")).select("id", *FEATURES, LABEL)
@@ -226,7 +229,7 @@ def backtest(history: DataFrame, updates: DataFrame, forest: Forest = Forest())
             cells = condense(history)
         else:
             cells = pool_cells(kept.where(kept_through(merged)), cells_of(merged))
-        training = training_set(cells, max_bins=forest.max_bins)
+        training = training_set(cells)
         model = training.fit(forest.estimator())
         tested = with_mean_label(model.score(cells_of(batch_no)), "mean")
         figures = tested.agg(count_rows(), rmse_of_cells(F.col("mean")), rmse_of_cells(F.col("prediction")))

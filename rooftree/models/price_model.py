@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.feature import VectorAssembler
@@ -14,26 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED
-from rooftree.models.features import condense, count_rows, is_usable, pool_cells
+from rooftree.models.features import condense, count_rows, is_usable
 from rooftree.schema import FEATURES, LABEL
 from rooftree.sources.filesystem import child_names
+from rooftree.sources.reports import report_frame
 from rooftree.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
-# A forest draws its bootstrap samples example by example. So that a heavy cell is never left out
-# of a tree whole, it is split into examples that each stand for one row, or in a large table for at
-# most this share of all rows.
-MAX_EXAMPLE_SHARE = 1e-4
+EXAMPLES_PER_TASK = 25_000
 
-# With fewer examples a tree's sample may be empty, and such a tree predicts 0.
-MIN_EXAMPLES = 64
-
-CELLS_PER_TASK = 25_000
-
-# Trees only tell apart the quantile bins of each feature. With more cells than this, it pays to
-# bin the features beforehand and pool the cells that then fall together.
-MAX_UNBINNED_CELLS = 200_000
+# A tree whose bootstrap sample is empty predicts 0. So every training set also gets this many copies of
+# one of its cells, with a weight that is too small to matter beside any real example.
+_N_ANCHORS = 32
+_ANCHOR_WEIGHT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -116,57 +109,29 @@ class TrainingSet:
         return PriceModel(PipelineModel([assembler, estimator.fit(assembler.transform(self.examples))]))
 
 
-def training_set(cells: DataFrame, features: Sequence[str] = FEATURES, max_bins: int = Forest.max_bins) -> TrainingSet:
-    """Prepare the output of ``condense`` for fitting trees with up to ``max_bins`` bins per feature.
-
-    The number of bins bounds the number of examples, so a fit costs the same for any number of rows.
-    """
-    cells = checkpointed(_in_order(cells, features))
-    n_cells, n_rows = cells.agg(F.count("*"), count_rows()).first()
-    if n_cells > MAX_UNBINNED_CELLS:
-        binned = _snap_to_quantiles(cells, features, n_rows, max_bins)
-        cells = checkpointed(_in_order(pool_cells(binned, features=features), features))
-        n_cells = cells.count()
-    return TrainingSet(_examples(cells.coalesce(n_cells // CELLS_PER_TASK + 1), n_rows), features, n_rows)
-
-
-def _in_order(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Sorting makes the random draws independent of the order in which a shuffle delivers cells."""
-    return cells.select(*features, "label", "n_rows").sortWithinPartitions(*features, "label")
-
+def training_set(cells: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
+    """Prepare the output of ``condense`` for fitting trees. Features stay as they are; MLlib bins them.
 
-def _heaviest_example(n_rows: int) -> float:
-    return 1 / MIN_EXAMPLES if n_rows < MIN_EXAMPLES else max(1, n_rows * MAX_EXAMPLE_SHARE)
-
-
-def _examples(cells: DataFrame, n_rows: int) -> DataFrame:
-    """The cells with a ``weight``, heavy ones split into several equal examples."""
-    n_examples = F.ceil(F.col("n_rows") / _heaviest_example(n_rows)).cast("int")
-    return cells.withColumn("weight", F.explode(F.array_repeat(F.col("n_rows") / n_examples, n_examples)))
-
-
-def _snap_to_quantiles(cells: DataFrame, features: Sequence[str], n_rows: int, n_bins: int) -> DataFrame:
-    """Move each feature to the nearest of ``n_bins`` evenly spaced quantiles of its rows.
-
-    Trees split halfway between neighbouring values, which is just where the nearest one changes. So
-    the fitted model takes unmoved values. As in MLlib's own binning, a random draw finds the quantiles.
+    A forest draws its bootstrap samples example by example, and a cell of ``n`` rows becomes ``sqrt(n)``
+    examples that share its weight. So the more rows a cell has, the less its weight varies between trees.
     """
-    drawn = _examples(cells, n_rows).where(F.rand(DEFAULT_SEED) * _heaviest_example(n_rows) < F.col("weight"))
-    quantiles = drawn.approxQuantile(list(features), [(number + 0.5) / n_bins for number in range(n_bins)], 0.001)
-    return cells.withColumns({name: _nearest(name, sorted(set(values))) for name, values in zip(features, quantiles)})
-
-
-def _nearest(column: str, values: Sequence[float]) -> Column:
-    """The one of the ascending values that is nearest to the column's, the lower of two."""
-    cases = (f"when `{column}` <= {low / 2 + high / 2:.17e} then {low:.17e}" for low, high in pairwise(values))
-    return F.expr(f"case {' '.join(cases)} when true then {values[-1]:.17e} end")
+    # Sorting makes the random draws independent of the order in which a shuffle delivers cells.
+    cells = checkpointed(cells.select(*features, "label", "n_rows").sortWithinPartitions(*features, "label"))
+    n_examples = F.floor(F.sqrt("n_rows")).cast("int")
+    n_rows, n_all_examples, anchor = cells.agg(count_rows(), F.sum(n_examples), F.min(F.struct("*"))).first()
+    examples = cells.withColumn("weight", F.explode(F.array_repeat(F.col("n_rows") / n_examples, n_examples)))
+    if not n_rows:
+        return TrainingSet(examples, features, 0)
+    anchors = report_frame(cells.sparkSession, [(*anchor, _ANCHOR_WEIGHT)] * _N_ANCHORS, examples.schema.toDDL())
+    n_tasks = n_all_examples // EXAMPLES_PER_TASK + 1
+    return TrainingSet(examples.union(anchors.coalesce(1)).coalesce(n_tasks), features, n_rows)
 
 
 def fit_forest(
     rows: DataFrame, forest: Forest = Forest(), features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> PriceModel:
     """Fit a forest on all usable rows. They are read once."""
-    return training_set(condense(rows, features, label), features, forest.max_bins).fit(forest.estimator())
+    return training_set(condense(rows, features, label), features).fit(forest.estimator())
 
 
 def rmse(prediction: Column | str = "prediction", label: str = LABEL) -> Column:

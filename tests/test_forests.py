@@ -5,10 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from rooftree.errors import RejectedRows
-from rooftree.models import price_model
 from rooftree.models.evaluation import backtest, errors_by, holdout_predictions, train_and_test
 from rooftree.models.features import screen
 from rooftree.models.price_model import Forest, PriceModel, fit_forest, rmse
@@ -50,10 +51,10 @@ def test_holdout_predictions(spark, sample_dir, history):
 
 def test_test_prices_never_reach_the_model(spark):
     houses = sample_houses(spark.range(400))
-    first = holdout_predictions(houses, SMALL_FOREST)
+    first = holdout_predictions(houses, SMALL_FOREST).rows
     tested = [row.id for row in first.where("side = 'test'").collect()]
     spoiled = houses.withColumn("price", F.when(F.col("id").isin(tested), -1).otherwise(F.col("price")))
-    second = holdout_predictions(spoiled, SMALL_FOREST)
+    second = holdout_predictions(spoiled, SMALL_FOREST).rows
     assert bag(second.select("id", "side", "prediction")) == bag(first.select("id", "side", "prediction"))
 
 
@@ -66,22 +67,35 @@ def test_scoring_with_a_saved_forest(spark, sample_dir, history, query, table):
     assert_sound_predictions(as_pandas(scored), history.price, 0.65)
 
 
-def test_binning_beforehand_costs_no_accuracy_and_models_load_as_saved(spark, monkeypatch, tmp_path):
-    train, test = sample_houses(spark.range(20_000)), sample_houses(spark.range(20_000, 25_000))
-    forest = Forest(n_trees=60)
-    plain = fit_forest(train, forest)
-    monkeypatch.setattr(price_model, "MAX_UNBINNED_CELLS", 0)
-    binned = fit_forest(train, forest)
-    assert binned.score(test).agg(rmse()).first()[0] < 1.15 * plain.score(test).agg(rmse()).first()[0]
+@pytest.mark.parametrize("n_rows", [20_000, 300_000])
+def test_a_rare_expensive_segment_is_learned_as_well_as_by_mllib_on_the_rows(spark, n_rows):
+    rare = F.col("id") % 100 == 0
+    houses = sample_houses(spark.range(-50_000, n_rows)).withColumns(
+        {name: F.col(name) + F.when(rare, more).otherwise(0) for name, more in (("rooms", 20), ("price", 4_000_000))}
+    )
+    train, test = houses.where("id >= 0"), houses.where("id < 0")
+    stages = [VectorAssembler(inputCols=INPUTS, outputCol="features"), Forest().estimator().setLabelCol("price")]
+    on_rows = Pipeline(stages=stages).fit(train).transform(test).agg(rmse()).first()[0]
+    assert fit_forest(train).score(test).agg(rmse()).first()[0] < 1.05 * on_rows
+
 
-    odd = test.withColumn("size", F.expr("case id % 4 when 0 then size when 1 then -size when 2 then 1e15 end"))
-    for model in (plain, binned):
+def test_models_load_as_saved(spark, tmp_path):
+    houses = sample_houses(spark.range(2000))
+    odd = houses.withColumn("size", F.expr("case id % 4 when 0 then size when 1 then -size when 2 then 1e15 end"))
+    for model in (fit_forest(houses, SMALL_FOREST), fit_forest(houses)):
         model.save(str(tmp_path))
         loaded = PriceModel.load(str(tmp_path))
         assert (loaded.features, loaded.score(odd).columns) == (INPUTS, [*odd.columns, "prediction"])
         assert bag(loaded.score(odd)) == bag(model.score(odd))
 
 
+def test_tested_rows_are_real_records(spark):
+    few_kinds = sample_houses(spark.range(600).select((F.col("id") % 20).alias("id")))
+    houses = few_kinds.withColumn("price", F.col("price") + F.monotonically_increasing_id() % 1000 * 301)
+    tested = bag(train_and_test(houses, SMALL_FOREST).tested.select(*INPUTS, "price"))
+    assert len(tested) == 20 and tested <= bag(houses.select(*INPUTS, "price"))
+
+
 def test_errors_on_cells_equal_errors_on_rows(spark):
     few_kinds = sample_houses(spark.range(3000).select((F.col("id") % 50).alias("id")))
     houses = few_kinds.withColumn("price", F.col("price") + F.monotonically_increasing_id() % 1000 * 300)
