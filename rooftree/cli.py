@@ -23,6 +23,7 @@ from rooftree.config import JobConfig, build_session
 from rooftree.errors import ConfigError, NothingPublished, RooftreeError
 from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser
 from rooftree.operators.extraction import Recogniser
+from rooftree.operators.word_index import find_scans
 from rooftree.plans import catch_up, etl, history, ingest, ocr, refresh, samples, training, update
 from rooftree.plans.incremental import IncrementalEtl
 from rooftree.plans.outcome import Outcome, report
@@ -34,8 +35,8 @@ from rooftree.sources.scratch import scratch_path
 from rooftree.sources.tables import write_table
 from rooftree.streaming.base import StreamJob
 from rooftree.streaming.feed import DailyMonitor, FeedEnrichment, PriceTracker
-from rooftree.streaming.scans import ScanReading
-from rooftree.streaming.sources import read_arrivals, read_arriving_objects
+from rooftree.streaming.scans import BucketReading
+from rooftree.streaming.sources import read_arrivals
 from rooftree.streaming.updates import HistoryUpkeep, Valuation
 
 Handler = Callable[[SparkSession, JobConfig, Namespace], Outcome]
@@ -45,6 +46,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "output": {"help": "where to write"},
     "--output": {"help": "where to write, if not to the job's usual place"},
+    "table": {"help": "the table to read"},
+    "words": {"nargs": "+", "metavar": "WORD", "help": "the words that a scan must all hold"},
+    "--feed": {"metavar": "KEY", "help": "read the feed from this object or folder of the bucket"},
+    "--locations": {"metavar": "KEY", "help": "read the locations from this object or folder of the bucket"},
+    "--history": {"metavar": "KEY", "help": "read the history from this object or folder of the bucket"},
+    "--updates": {"metavar": "KEY", "help": "read the updates from this object or folder of the bucket"},
+    "--listings": {"metavar": "KEY", "help": "read the listings from this object or folder of the bucket"},
+    "--by-header": {"action": "store_true", "help": "take the columns from each file's header, not by position"},
+    "--max-rows-per-file": {"type": int, "metavar": "N", "help": "write a range of more rows as several files"},
     "--save-model": {"metavar": "PATH", "help": "where to save the fitted model"},
     "--model": {"required": True, "metavar": "PATH", "help": "a saved price model"},
     "--config": {"default": "config.json", "help": "the JSON config (default: %(default)s)"},
@@ -144,22 +154,28 @@ def _load_repaired(spark: SparkSession, config: JobConfig, args: Namespace) -> O
     return ingest.load_repaired_feed(spark, config, args.output)
 
 
-@_command("etl", "--output")
+@_command("etl", "--output", "--feed", "--locations", "--by-header")
 def _etl(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Keep the feed files' houses at known locations, as the enriched CSV folder."""
-    return etl.run_etl(spark, config, args.output)
+    return etl.run_etl(spark, config, args.output, args.feed, args.locations, args.by_header)
 
 
-@_command("update", "--output")
+@_command("update", "--output", "--history", "--updates", "--by-header")
 def _update(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Merge the enriched CSV folder into the historical one, as the merged CSV folder."""
-    return update.run_update(spark, config, args.output)
+    return update.run_update(spark, config, args.output, args.history, args.updates, args.by_header)
 
 
-@_command("train", "--save-model")
+@_command("merge-delivery", "--feed", "--locations", "--history", "--by-header")
+def _merge_delivery(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
+    """Run etl and then update, after checking the inputs of both."""
+    return update.merge_delivery(spark, config, args.feed, args.locations, args.history, args.by_header)
+
+
+@_command("train", "--save-model", "--listings", "--by-header")
 def _train(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Train the price forest on the merged CSV folder, and report its test error."""
-    return training.run_training(spark, config, args.save_model)
+    return training.run_training(spark, config, args.save_model, args.listings, args.by_header)
 
 
 @_command("ocr", "--pattern", "--glyphs", "--engine", "--recogniser", "--output")
@@ -185,6 +201,20 @@ def _recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Reco
     return GlyphRecogniser.from_table(spark.read.parquet(args.glyphs or config.table("glyphs")))
 
 
+@_command("index", "table", "output")
+def _index(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
+    """Index the words of the texts that ocr has written."""
+    ensure_apart(spark, args.output, [args.table])
+    return ocr.build_word_index(spark.read.parquet(args.table), args.output)
+
+
+@_command("search", "table", "words")
+def _search(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
+    """Find, in a stored index, the scans that hold all of some words."""
+    found = find_scans(spark.read.parquet(args.table), args.words)
+    return report("search", found.orderBy(found["n_times"].desc(), "path"), n_scans=found.count())
+
+
 @_command("train-recogniser", "output")
 def _train_recogniser(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Learn a glyph table from the transcribed scans."""
@@ -207,6 +237,12 @@ def _incremental_etl(spark: SparkSession, config: JobConfig, args: Namespace) ->
     return IncrementalEtl(spark, args.output).run(*map(spark.read.parquet, inputs), args.until)
 
 
+@_command("recover-ids", "output")
+def _recover_ids(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
+    """Write the feed table with the missing ids filled in that only one known house fits."""
+    return update.recover_ids(spark, config.table("houses"), config.table("house_history"), args.output)
+
+
 @_command("merge", "output")
 def _merge(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Merge all waiting updates into the history, and publish the result if it balances."""
@@ -235,10 +271,31 @@ def _build_locations(spark: SparkSession, config: JobConfig, args: Namespace) ->
     return history.build_location_list(spark, config.table("house_history"), args.output)
 
 
-@_command("export", "output", "--files")
+@_command("export", "output", "--files", "--max-rows-per-file")
 def _export(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
     """Export the history as CSV files of contiguous id ranges."""
-    return history.export_id_ranges(spark, config.table("house_history"), args.output, args.files)
+    table = config.table("house_history")
+    return history.export_id_ranges(spark, table, args.output, args.files, args.max_rows_per_file)
+
+
+@_command("features", "output")
+def _features(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
+    """Write the history's usable rows as feature vectors and labels, and count the others."""
+    table = config.table("house_history")
+    ensure_apart(spark, args.output, [table])
+    return _written(training.build_features(spark, table, config.strict), args.output)
+
+
+@_command("holdout", "output")
+def _holdout(spark: SparkSession, config: JobConfig, args: Namespace) -> Outcome:
+    """Write the history's usable rows with the predictions of a forest fitted on 60% of them."""
+    table = config.table("house_history")
+    ensure_apart(spark, args.output, [table])
+    return _written(training.predict_holdout(spark, table, config.seed, config.strict), args.output)
+
+
+def _written(outcome: Outcome, output: str) -> Outcome:
+    return Outcome(write_table(outcome.rows, output).rows, outcome.figures)
 
 
 @_command("score", "output", "--model")
@@ -286,8 +343,8 @@ def _stream_ocr(spark: SparkSession, config: JobConfig, args: Namespace) -> Outc
     """Recognise images as they land in the bucket."""
     images = FileSet.from_pattern(args.pattern)
     ensure_outside(spark, args.output, config.bucket, images)
-    job = ScanReading(spark, args.output, _recogniser(spark, config, args), images)
-    return _follow(job, read_arriving_objects(spark, config.bucket, images), args)
+    job = BucketReading(spark, args.output, _recogniser(spark, config, args), config.bucket, images)
+    return _follow(job, job.arrivals(), args)
 
 
 def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:

@@ -13,6 +13,10 @@ class OverlappingPaths(RooftreeError):
     """Writing the output would destroy or pollute one of the job's inputs."""
 
 
+class MissingInput(RooftreeError):
+    """An input's key or folder names nothing."""
+
+
 class MissingColumns(RooftreeError):
     """An input lacks columns that the operation needs."""
 

@@ -1,7 +1,7 @@
-"""Lines and fields of CSV text, for checks that need what Spark's CSV reader hides.
+"""Lines and fields of CSV text. Every reader and every check of the listing files goes by these.
 
-The dialect is that of the listing files: lines end with LF or CRLF, double quotes protect commas,
-and no field holds a quote or a line end.
+Lines end with LF or CRLF, a line is blank only if it is empty or all spaces, double quotes protect commas,
+and no field holds a quote or a line end. Spark's own CSV reader differs in the first two.
 """
 
 from __future__ import annotations

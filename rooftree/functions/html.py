@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,25 +29,3 @@ def html_text(html: Column) -> Column:
         text = F.replace(text, F.lit(entity), F.lit(character))
     # Single spaces, by far the most common runs, need no replacing.
     return F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
-
-
-class _TextCollector(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.words: list[str] = []
-
-    def handle_data(self, data: str) -> None:
-        if self.cdata_elem not in ("script", "style"):
-            self.words += data.split()
-
-
-def parse_page(content: bytes) -> str:
-    """A recogniser for UTF-8 web pages.
-
-    It is slower than ``html_text``, but decodes every entity and is not misled by a ``>`` in an
-    attribute.
-    """
-    collector = _TextCollector()
-    collector.feed(content.decode())
-    collector.close()
-    return " ".join(collector.words)

@@ -1,25 +1,24 @@
-"""Object keys, and the file names that can stand for them."""
+"""File names that Spark cannot read, and names that can stand for them."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What cannot stand in a file name, and its escape: the escape sign itself, the colon that Hadoop
-# takes for a scheme's, and the beginnings and the ending that make Spark skip a file.
-_ESCAPES = {
-    "%": "%25",
-    ":": "%3A",
-    r"(?<![^/])_|(?<=\._COPYING)_\z": "%5F",
-    r"(?<![^/])\.": "%2E",
-}
-
-
-def escaped_key(key: Column) -> Column:
-    """A key under which Spark will find the file. ``percent_decoded`` gives the original back."""
-    for pattern, escape in _ESCAPES.items():
-        key = F.regexp_replace(key, pattern, escape)
-    return key
+# The colon that Hadoop takes for a scheme's, and the beginnings and the ending that make Spark skip a file.
+AWKWARD_CHARACTER = r":|\A[_.]|(?<=\._COPYING)_$"
+
+
+def is_awkward(name: str) -> bool:
+    """Whether Spark would skip a file of this name, or fail to open it."""
+    return re.search(AWKWARD_CHARACTER, name) is not None
+
+
+def escaped_name(name: str) -> str:
+    """A name under which Spark will read the file. ``percent_decoded`` gives the original back."""
+    return re.sub(f"%|{AWKWARD_CHARACTER}", lambda match: f"%{ord(match[0]):02X}", name)
 
 
 def percent_decoded(text: Column) -> Column:

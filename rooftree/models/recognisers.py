@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.errors import UnreadableObject
@@ -17,12 +17,13 @@ from rooftree.operators.extraction import cell_lines
 from rooftree.operators.joins import join_per_key
 from rooftree.operators.ordering import top_per_group
 from rooftree.operators.readings import characters, distinct_transcripts
+from rooftree.sources.scratch import materialize
 
 # A recogniser travels with every task, so its size is limited.
 MAX_GLYPHS = 16_384
 
-# How many shapes a learned recogniser keeps for each symbol: room for several typefaces.
-SHAPES_PER_SYMBOL = 16
+# How many glyphs are learned for each symbol: room for several typefaces.
+GLYPHS_PER_SYMBOL = 16
 
 # Bounds the memory that one large sheet needs.
 _COMPARISONS_AT_ONCE = 1 << 20
@@ -81,20 +82,33 @@ class CommandRecogniser:
         return result.stdout.decode()
 
 
-def learn_glyphs(scans: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Learn a glyph table from the scans that have transcripts.
+def learn_glyphs(scans: DataFrame, transcripts: DataFrame, glyphs_per_symbol: int = GLYPHS_PER_SYMBOL) -> DataFrame:
+    """Learn a glyph table from every cell of the scans that have transcripts.
 
     Each typed character votes for itself as the name of its cell's exact shape, and a shape takes
-    the name with most votes, which outvotes typos. Clean shapes recur and speckled ones hardly do,
-    so each symbol's most frequent shapes are its glyphs.
+    the name with most votes, which outvotes typos. All shapes of a symbol are then clustered around
+    its most frequent ones, and each cluster's glyph has the pixels that most of its cells ink.
     """
     votes = _labelled_cells(scans, transcripts).groupBy("bitmap", "symbol").agg(F.sum("vote").alias("n_votes"))
-    named = top_per_group(votes, ["bitmap"], [F.desc("n_votes"), "symbol"], 1, "place")
-    shapes = top_per_group(named, ["symbol"], [F.desc("n_votes"), "bitmap"], SHAPES_PER_SYMBOL, "place")
-    # A lower id wins ties, so every symbol's best shape comes before any second best.
+    named = top_per_group(votes, ["bitmap"], [F.desc("n_votes"), "symbol"], 1, "place").drop("place")
+    shapes = materialize(named, "shapes").rows
+    frequent = top_per_group(shapes, ["symbol"], [F.desc("n_votes"), "bitmap"], glyphs_per_symbol, "place")
+    centres = frequent.groupBy("symbol").agg(F.collect_list(F.struct("place", "bitmap")).alias("centres"))
+
+    def distance_and_place(centre: Column) -> Column:
+        return F.struct(F.bit_count(centre["bitmap"].bitwiseXOR(F.col("bitmap"))), centre["place"].alias("place"))
+
+    nearest = F.array_min(F.transform("centres", distance_and_place))["place"]
+    clustered = join_per_key(shapes, centres, ["symbol"]).withColumn("place", nearest)
+    pixels = clustered.withColumn("pixel", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    tallies = pixels.groupBy("symbol", "place", "pixel").agg(
+        F.sum("n_votes").alias("n_votes"), F.sum(F.col("n_votes") * F.getbit("bitmap", "pixel")).alias("n_inked")
+    )
+    bitmap = F.bit_or(F.expr("shiftleft(cast(2 * n_inked > n_votes as bigint), pixel)"))
+    glyphs = tallies.groupBy("symbol", "place").agg(bitmap.alias("bitmap"), F.max("n_votes").alias("n_votes"))
+    # A lower id wins ties, so every symbol's best glyph comes before any second best.
     glyph_id = F.shiftleft(F.col("place").cast("bigint"), 32) + F.ascii("symbol")
-    glyphs = shapes.select(glyph_id.alias("glyph_id"), "symbol", "bitmap", "n_votes")
-    return glyphs.orderBy("glyph_id").limit(MAX_GLYPHS)
+    return glyphs.select(glyph_id.alias("glyph_id"), "symbol", "bitmap", "n_votes")
 
 
 def _labelled_cells(scans: DataFrame, transcripts: DataFrame) -> DataFrame:

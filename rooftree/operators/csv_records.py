@@ -27,7 +27,7 @@ from rooftree.schema import COLUMN_TYPES, FEATURES, FEED_LAYOUT, FileSet
 BALANCED_BYTES_PER_CORE = 64 << 20
 
 
-def split_records(objects: DataFrame) -> DataFrame:
+def file_records(objects: DataFrame) -> DataFrame:
     """The records of whole files, given as ``path`` and ``content``.
 
     A file's first non-blank line is its header and gives the column ``names``; every later
@@ -43,13 +43,17 @@ def split_records(objects: DataFrame) -> DataFrame:
         # Were this nullable, Spark would test it ahead of the rest, and split every file again for that.
         F.coalesce(F.array_position("lines", F.col("header")), F.lit(0)).alias("header_no"),
     )
-    records = (
+    return (
         files.select("path", "names", "header_no", F.posexplode("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("offset").cast("bigint") + 1)
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
         .select("path", "names", "line_no", "line")
     )
-    return spread(records, BALANCED_BYTES_PER_CORE)
+
+
+def split_records(objects: DataFrame) -> DataFrame:
+    """``file_records`` for files of any size that fits in a row."""
+    return spread(file_records(objects), BALANCED_BYTES_PER_CORE)
 
 
 def packed_records(objects: DataFrame, files: FileSet) -> DataFrame:

@@ -6,7 +6,7 @@ is partitioned, and a recomputed task gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED
@@ -21,6 +21,11 @@ def draw(column: str, key: str, seed: int) -> Column:
     return (F.pmod(number, domain.n_values) * domain.step + domain.low).cast(COLUMN_TYPES[column])
 
 
+def drawable_locations(spark: SparkSession) -> DataFrame:
+    """Every ``loc`` that a made-up house can have, in one partition."""
+    return spark.range(DOMAINS["loc"].low, DOMAINS["loc"].high + 1, numPartitions=1).toDF("loc")
+
+
 def sample_locations(keys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add made-up ratings for each ``loc``."""
     return keys.withColumns({rating: draw(rating, "loc", seed) for rating in RATINGS})

@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from rooftree.config import JobConfig
 from rooftree.operators.enrich import at_known_locations
-from rooftree.operators.sizing import planner_broadcasts
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import ENRICHED_FILES, FEED_FILES, LISTING, LOCATION_FILES
 from rooftree.sources.csv_files import read_csv, write_csv
@@ -15,24 +14,29 @@ from rooftree.sources.objects import ensure_outside
 from rooftree.sources.tables import counted, observed_count, write_table
 
 
-def run_etl(spark: SparkSession, config: JobConfig, output: str | None = None) -> Outcome:
+def run_etl(
+    spark: SparkSession,
+    config: JobConfig,
+    output: str | None = None,
+    feed: str | None = None,
+    locations: str | None = None,
+    by_header: bool = False,
+) -> Outcome:
     """Join the bucket's raw feed files with its location files, and write the enriched CSV folder.
 
-    All values stay text, so ``7`` and ``07`` are different locations.
+    ``feed`` and ``locations`` may name other objects or folders of the bucket. All values stay text, so
+    ``7`` and ``07`` are different locations.
     """
     output = output or ENRICHED_FILES.under(config.bucket)
-    ensure_outside(spark, output, config.bucket, FEED_FILES, LOCATION_FILES)
-    feed = read_csv(spark, config.bucket, FEED_FILES).select(*LISTING)
-    locations = read_csv(spark, config.bucket, LOCATION_FILES).select("loc")
-
-    # When the feed streams past broadcast locations in one pass, it can be counted on the way.
-    in_one_pass = planner_broadcasts(locations)
-    watched_feed, observation = counted(feed)
-    enriched = write_csv(at_known_locations(watched_feed if in_one_pass else feed, locations), output)
-    n_feed = (in_one_pass and observed_count(observation)) or feed.count()
-    return report(
-        "etl", enriched.rows, n_feed=n_feed, n_locations=locations.count(), n_enriched=enriched.n_rows
-    )
+    inputs = FEED_FILES.at(feed), LOCATION_FILES.at(locations)
+    ensure_outside(spark, output, config.bucket, *inputs)
+    houses, places = (read_csv(spark, config.bucket, files, by_header) for files in inputs)
+
+    # The feed is counted on its way through the join, unless Spark finds no location to join it with.
+    watched, observation = counted(houses.select(*LISTING))
+    enriched = write_csv(at_known_locations(watched, places), output)
+    n_feed = observed_count(observation) or houses.count()
+    return report("etl", enriched.rows, n_feed=n_feed, n_locations=places.count(), n_enriched=enriched.n_rows)
 
 
 def enrich_table(spark: SparkSession, feed: str, locations: str, output: str) -> Outcome:

@@ -20,8 +20,8 @@ from rooftree.sources.csv_files import with_file_index, write_csv
 from rooftree.sources.filesystem import ensure_apart
 from rooftree.sources.tables import write_table
 
-# One task writes each file, so no file is allowed to grow much beyond a gigabyte.
-MAX_ROWS_PER_FILE = 25_000_000
+# A range of more rows is numbered by many tasks. That changes neither its files nor their contents.
+ROWS_PER_SORT = 5_000_000
 
 
 def build_history(
@@ -67,13 +67,13 @@ def export_id_ranges(
     history: str,
     output: str,
     n_files: int = 256,
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    max_rows_per_file: int | None = None,
 ) -> Outcome:
     """Export the history as up to ``n_files`` ranges with equally many ids, null being the last id.
 
     Each range is one CSV file in its folder ``file_no=N``, sorted by all columns and with an
-    ``index`` from 0. A range of more than ``max_rows_per_file`` rows is too much for one task: it
-    is sorted across tasks and written as several files, through which its index runs on.
+    ``index`` from 0. One task writes each file, so choose ``n_files`` for the table's size. Only if
+    ``max_rows_per_file`` is given are larger ranges written as several files, through which the index runs on.
     """
     ensure_apart(spark, output, [history])
     rows = spark.read.parquet(history).select(*RATED_LISTING)
@@ -89,7 +89,7 @@ def export_id_ranges(
     file_no = F.when(F.isnull("id"), len(ranges) - 1).otherwise(range_number("id", first_ids))
     filed = rows.withColumn("file_no", file_no)
 
-    oversized = {row.file_no: row.n_rows for row in ranges if row.n_rows > max_rows_per_file}
+    oversized = {row.file_no: row.n_rows for row in ranges if row.n_rows > (max_rows_per_file or ROWS_PER_SORT)}
     is_oversized = F.col("file_no").isin(list(oversized))
     indexed = _index_in_one_task(filed.where(~is_oversized), n_files)
     if oversized:
@@ -107,10 +107,13 @@ def _index_in_one_task(filed: DataFrame, n_files: int) -> DataFrame:
     return dealt.withColumn("index", F.row_number().over(in_file).cast("bigint") - 1)
 
 
-def _index_across_tasks(filed: DataFrame, sizes: list[int], rows_per_task: int) -> DataFrame:
+def _index_across_tasks(filed: DataFrame, sizes: list[int], rows_per_file: int | None) -> DataFrame:
     """``sizes`` gives the number of rows in ``filed`` for every ``file_no``."""
     numbered = number_rows(filed, RATED_LISTING, "serial")
     rows_before = F.get(bigint_array(accumulate(sizes, initial=0)), "file_no")
-    task = F.expr(f"serial div {rows_per_task}").cast("int")
-    dealt = numbered.repartitionById(-(-sum(sizes) // rows_per_task), task)
+    if rows_per_file:
+        n_tasks, task = -(-sum(sizes) // rows_per_file), F.expr(f"serial div {rows_per_file}")
+    else:
+        n_tasks, task = len(sizes), F.col("file_no")
+    dealt = numbered.repartitionById(n_tasks, task.cast("int"))
     return dealt.withColumn("index", F.col("serial") - rows_before).drop("serial")

@@ -1,4 +1,4 @@
-"""The text jobs: recognise a bucket's images, and train a recogniser for them."""
+"""The text jobs: recognise a bucket's images, index their words, and train a recogniser for them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from rooftree.models.recognisers import learn_glyphs
 from rooftree.operators.extraction import Recogniser, extract_text, extract_text_per_content
 from rooftree.operators.readings import transcribed_paths
 from rooftree.operators.splits import side_by_key
+from rooftree.operators.word_index import index_words
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import IMAGE_FILES, FileSet
 from rooftree.sources.objects import ensure_outside, read_objects
@@ -37,6 +38,13 @@ def run_ocr(
     return report("ocr", texts.rows, n_objects=texts.n_rows, **statuses)
 
 
+def build_word_index(readings: DataFrame, output: str) -> Outcome:
+    """Write the word index of each ``path`` and ``text``, in word order, so that a search reads little of it."""
+    in_order = index_words(readings).repartitionByRange("word", "path").sortWithinPartitions("word", "path")
+    index = write_table(in_order, output)
+    return report("index", index.rows, n_postings=index.n_rows)
+
+
 def train_recogniser(
     scans: DataFrame, transcripts: DataFrame, output: str, seed: int = DEFAULT_SEED
 ) -> Outcome:

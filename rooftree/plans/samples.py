@@ -5,21 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rooftree.config import JobConfig
-from rooftree.operators.samples import sample_houses, sample_locations
+from rooftree.operators.samples import drawable_locations, sample_houses, sample_locations
 from rooftree.plans.outcome import Outcome, report
-from rooftree.schema import (
-    DOMAINS,
-    FEED_FILES,
-    HISTORY_FILES,
-    LOCATION_FILES,
-)
+from rooftree.schema import FEED_FILES, HISTORY_FILES, LOCATION_FILES
 from rooftree.sources.csv_files import deliver_csv
 
 
 def write_sample_history(ids: DataFrame, config: JobConfig) -> Outcome:
     """Write the location list, and a historical house for each ``id``: one file per partition."""
-    domain = DOMAINS["loc"]
-    every_loc = ids.sparkSession.range(domain.low, domain.high + 1, numPartitions=1).toDF("loc")
+    every_loc = drawable_locations(ids.sparkSession)
     locations = deliver_csv(sample_locations(every_loc, config.seed), config.bucket, LOCATION_FILES)
     history = deliver_csv(sample_houses(ids, config.seed, config.seed), config.bucket, HISTORY_FILES)
     return report("sample history", history.rows, n_locations=locations.n_rows, n_history=history.n_rows)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED, JobConfig
 from rooftree.functions.numbers import parse_decimal
-from rooftree.models.evaluation import train_and_test
+from rooftree.models.evaluation import holdout_predictions, train_and_test
+from rooftree.models.features import screen, with_feature_vector
 from rooftree.models.price_model import Forest, PriceModel
 from rooftree.operators.sizing import spread
 from rooftree.plans.outcome import Outcome, report
@@ -19,15 +20,22 @@ from rooftree.sources.tables import write_table
 N_EXAMPLES = 5
 
 
-def run_training(spark: SparkSession, config: JobConfig, output: str | None = None) -> Outcome:
-    """Train on 60% of the bucket's merged CSV folder, and report the error on the rest.
+def run_training(
+    spark: SparkSession,
+    config: JobConfig,
+    output: str | None = None,
+    listings: str | None = None,
+    by_header: bool = False,
+) -> Outcome:
+    """Train on 60% of the bucket's merged CSV folder, or of the key ``listings``, and test on the rest.
 
     Records whose features or price are no decimal numbers are dropped and counted, or fail a strict
     run. Returns the predictions for the test side. The model is saved if ``output`` is given.
     """
+    files = MERGED_FILES.at(listings)
     if output:
-        ensure_apart(spark, output, [MERGED_FILES.under(config.bucket)])
-    records = read_csv(spark, config.bucket, MERGED_FILES)
+        ensure_apart(spark, output, [files.under(config.bucket)])
+    records = read_csv(spark, config.bucket, files, by_header)
     numbers = records.select(*(parse_decimal(F.col(name)).alias(name) for name in (*FEATURES, LABEL)))
     return _train(numbers, output, config.seed, config.strict)
 
@@ -54,10 +62,23 @@ def _train(rows: DataFrame, output: str | None, seed: int, strict: bool) -> Outc
         n_test=trial.n_test,
         price_sd=trial.price_sd,
         rmse=trial.rmse,
-        examples=[row.asDict() for row in trial.tested.take(N_EXAMPLES)],
+        examples=[row.asDict() for row in trial.tested.select(*FEATURES, LABEL, "prediction").take(N_EXAMPLES)],
     )
 
 
+def build_features(spark: SparkSession, table: str, strict: bool = False) -> Outcome:
+    """A table's usable rows as ``id``, ``features`` and ``label``, and how many rows were dropped."""
+    usable = screen(spark.read.parquet(table).select("id", *FEATURES, LABEL), strict=strict)
+    vectors = with_feature_vector(usable.rows).select("id", "features", "label")
+    return report("features", vectors, n_rows=usable.n_rows, n_dropped=usable.n_dropped)
+
+
+def predict_holdout(spark: SparkSession, table: str, seed: int = DEFAULT_SEED, strict: bool = False) -> Outcome:
+    """A table's usable rows with their ``side`` and ``prediction``, and how many rows were dropped."""
+    scored = holdout_predictions(spark.read.parquet(table).select("id", *FEATURES, LABEL), Forest(seed=seed), strict)
+    return report("holdout", scored.rows, n_rows=scored.n_rows, n_dropped=scored.n_dropped)
+
+
 def score_table(spark: SparkSession, model: str, table: str, output: str) -> Outcome:
     """Write a table's rows with the ``prediction`` of a saved model."""
     ensure_apart(spark, output, [model, table])

@@ -14,39 +14,70 @@ from rooftree.errors import UnbalancedMerge
 from rooftree.operators.enrich import with_ratings
 from rooftree.operators.merge import stack, untouched_rows, upsert, upsert_latest
 from rooftree.operators.merge_audit import reconcile
+from rooftree.operators.recovery import identify, with_recovered_ids
+from rooftree.plans.etl import run_etl
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import (
     ENRICHED_FILES,
+    FEED_FILES,
     FEED_ORDER,
     HISTORY_FILES,
     LISTING,
+    LOCATION_FILES,
     MERGED_FILES,
     RATED_LISTING,
 )
 from rooftree.sources.csv_files import read_csv, write_csv
 from rooftree.sources.filesystem import ensure_apart
+from rooftree.sources.objects import ensure_outside, list_files
 from rooftree.sources.scratch import materialize
-from rooftree.sources.tables import counted, write_table
+from rooftree.sources.tables import write_table
 from rooftree.sources.versions import Versions
 
 
-def run_update(spark: SparkSession, config: JobConfig, output: str | None = None) -> Outcome:
+def run_update(
+    spark: SparkSession,
+    config: JobConfig,
+    output: str | None = None,
+    history: str | None = None,
+    updates: str | None = None,
+    by_header: bool = False,
+) -> Outcome:
     """Merge the bucket's enriched CSV folder into its historical one, and write the merged folder.
 
-    All values stay text, so ``1`` and ``01`` are different ids.
+    ``history`` and ``updates`` may name other objects or folders of the bucket. All values stay text, so
+    ``1`` and ``01`` are different ids.
     """
     output = output or MERGED_FILES.under(config.bucket)
-    inputs = (HISTORY_FILES, ENRICHED_FILES)
+    inputs = HISTORY_FILES.at(history), ENRICHED_FILES.at(updates)
     ensure_apart(spark, output, [files.under(config.bucket) for files in inputs])
-    old, new = (read_csv(spark, config.bucket, files).select(*LISTING) for files in inputs)
-    # The merge may read the history several times, so it is parsed, and counted, only here.
-    history = materialize(old, "history")
-    added, observation = counted(new)
-    merged = write_csv(untouched_rows(history.rows, new).unionByName(added), output)
-    n_updates = observation.get["n_rows"]
-    return report(
-        "update", merged.rows, n_history=history.n_rows, n_updates=n_updates, n_merged=merged.n_rows
-    )
+    old, new = (read_csv(spark, config.bucket, files, by_header).select(*LISTING) for files in inputs)
+    # What the merge reads several times is parsed, and counted, only here.
+    stored, new_ids = materialize(old, "history"), materialize(new.select("id"), "updated-ids")
+    merged = write_csv(untouched_rows(stored.rows, new_ids.rows).unionByName(new), output)
+    return report("update", merged.rows, n_history=stored.n_rows, n_updates=new_ids.n_rows, n_merged=merged.n_rows)
+
+
+def merge_delivery(
+    spark: SparkSession,
+    config: JobConfig,
+    feed: str | None = None,
+    locations: str | None = None,
+    history: str | None = None,
+    by_header: bool = False,
+) -> Outcome:
+    """Run the ETL on a delivery, and merge the enriched folder that it writes into the history.
+
+    Each input may be any object or folder of the bucket. One that names nothing is refused before either
+    folder is written.
+    """
+    inputs = FEED_FILES.at(feed), LOCATION_FILES.at(locations), HISTORY_FILES.at(history)
+    for output in (ENRICHED_FILES, MERGED_FILES):
+        ensure_outside(spark, output.under(config.bucket), config.bucket, *inputs)
+    list_files(spark, config.bucket, HISTORY_FILES.at(history))
+    enriched = run_etl(spark, config, feed=feed, locations=locations, by_header=by_header)
+    merged = run_update(spark, config, history=history, by_header=by_header)
+    return report("merge delivery", merged.rows, **enriched.figures, **merged.figures)
 
 
 def upsert_table(spark: SparkSession, history: str, updates: str, output: str) -> Outcome:
@@ -81,6 +112,19 @@ def upsert_latest_table(
     return report("upsert latest", merged.rows, n_merged=merged.n_rows, n_set_aside=n_set_aside)
 
 
+def recover_ids(spark: SparkSession, feed: str, history: str, output: str) -> Outcome:
+    """Write the whole feed with the ids that could be recovered filled in and marked, ready for a merge.
+
+    Returns what was found for each distinct line without an id.
+    """
+    ensure_apart(spark, output, [feed, history])
+    houses = spark.read.parquet(feed)
+    findings = materialize(identify(houses, spark.read.parquet(history)), "findings").rows
+    completed = write_table(with_recovered_ids(houses, findings), output)
+    statuses = {f"n_{status}": n for status, n in sorted(findings.groupBy("status").count().collect())}
+    return report("recover ids", findings, n_written=completed.n_rows, **statuses)
+
+
 def publish_balanced_merge(spark: SparkSession, history: str, updates: str, output: str) -> Outcome:
     """Merge into the next version at ``output``, and publish it only if every location balances.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.config import JobConfig
 from rooftree.schema import FileSet
@@ -15,5 +15,13 @@ def unpacked_bucket(spark: SparkSession, data_dir: str, **file_sets: list[FileSe
     """A config for a scratch bucket that holds the given file sets of each table of objects."""
     bucket = scratch_folder(spark, "bucket")
     for table, wanted in file_sets.items():
-        unpack_objects(read_table(spark, data_dir, table), bucket, *wanted)
+        objects = read_table(spark, data_dir, table)
+        unpack_objects(objects, bucket, *(_as_stored(objects, files) for files in wanted))
     return JobConfig(bucket, tables=data_dir)
+
+
+def _as_stored(objects: DataFrame, files: FileSet) -> FileSet:
+    """A set that was given by its key is that very object, if there is one."""
+    if files.by_key and not objects.where(objects["path"] == files.folder).isEmpty():
+        return FileSet.from_pattern(files.folder)
+    return files

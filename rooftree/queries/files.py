@@ -21,7 +21,7 @@ from rooftree.operators.merge import stack
 from rooftree.plans.history import export_id_ranges, export_listings
 from rooftree.plans.ingest import load_feed, quarantine_records
 from rooftree.queries.buckets import unpacked_bucket
-from rooftree.queries.sql_parts import LISTING_SQL, lines_sql, matches_sql, records_sql
+from rooftree.queries.sql_parts import LISTING_SQL, lines_sql, matches_sql, records_by_header_sql, records_sql
 from rooftree.schema import (
     COLUMN_TYPES,
     ENRICHED_FILES,
@@ -34,7 +34,6 @@ from rooftree.schema import (
     RATINGS,
 )
 from rooftree.sources.csv_files import read_csv, read_records
-from rooftree.sources.packed import with_original_keys
 from rooftree.sources.scratch import scratch_folder, scratch_path
 from rooftree.sources.tables import read_table, table_path
 
@@ -53,7 +52,7 @@ def _integer_sql(text: str, data_type: str) -> str:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files' records as the ETL sees them: untrimmed text, by position, without index."""
     bucket = unpacked_bucket(spark, data_dir, house_files=[FEED_FILES]).bucket
-    return with_original_keys(read_csv(spark, bucket, FEED_FILES).drop("index"))
+    return read_csv(spark, bucket, FEED_FILES).drop("index")
 
 
 CSV_SCAN_SQL = f"""
@@ -64,7 +63,7 @@ CSV_SCAN_SQL = f"""
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files loaded into one typed table. A field that is no plain integer is null."""
-    return with_original_keys(load_feed(spark, unpacked_bucket(spark, data_dir, house_files=[FEED_FILES])).rows)
+    return load_feed(spark, unpacked_bucket(spark, data_dir, house_files=[FEED_FILES])).rows
 
 
 CSV_TYPED_LOAD_SQL = f"""
@@ -137,17 +136,12 @@ def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both history folders as one text table, each file aligned by its own header."""
     bucket = unpacked_bucket(spark, data_dir, house_files=_HISTORY_FOLDERS).bucket
     records = reduce(DataFrame.unionByName, (read_records(spark, bucket, files) for files in _HISTORY_FOLDERS))
-    return with_original_keys(fields_by_header(records, [*LISTING, *RATINGS]))
+    return fields_by_header(records, [*LISTING, *RATINGS])
 
 
-CSV_READ_BY_HEADER_SQL = f"""
-    WITH lines AS ({" UNION ALL ".join(lines_sql("house_files", f) for f in _HISTORY_FOLDERS)}),
-    headers AS (
-        SELECT path, [lower(trim(f, ' ')) FOR f IN fields] AS names FROM lines WHERE place = 1
-    )
-    SELECT path, {", ".join(f"nullif(fields[list_position(names, '{c}')], '') AS {c}" for c in LISTING + RATINGS)}
-    FROM lines JOIN headers USING (path) WHERE place > 1
-"""
+CSV_READ_BY_HEADER_SQL = " UNION ALL ".join(
+    f"({records_by_header_sql('house_files', files, LISTING + RATINGS)})" for files in _HISTORY_FOLDERS
+)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

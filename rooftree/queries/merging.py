@@ -11,20 +11,24 @@ from rooftree.operators.timeline import versions
 from rooftree.plans.catch_up import apply_batches
 from rooftree.plans.etl import enrich_table
 from rooftree.plans.update import (
+    merge_delivery,
     publish_balanced_merge,
+    recover_ids,
     run_update,
     upsert_latest_table,
     upsert_rated_table,
     upsert_table,
 )
 from rooftree.queries.buckets import unpacked_bucket
-from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LISTING_SQL, records_sql, upsert_sql
+from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LISTING_SQL, records_by_header_sql, records_sql, upsert_sql
 from rooftree.schema import (
     ENRICHED_FILES,
+    FEED_FILES,
     FEED_ORDER,
     HISTORY_FILES,
     LISTING,
     LISTING_VALUES,
+    LOCATION_FILES,
     RATED_LISTING,
     RATINGS,
 )
@@ -52,6 +56,50 @@ UPDATE_HISTORY_JOB_SQL = f"""
 """
 
 
+_FEED = FEED_FILES.at("current-data")
+_LOCATIONS = LOCATION_FILES.at("loc_data.csv")
+_HISTORY = HISTORY_FILES.at("base-data/data.csv")
+
+
+def delivery_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A raw delivery, enriched and merged into the history: whatever lies at each key, read by its header."""
+    config = unpacked_bucket(spark, data_dir, house_files=[_FEED, _HISTORY], location_files=[_LOCATIONS])
+    return merge_delivery(spark, config, _FEED.folder, _LOCATIONS.folder, _HISTORY.folder, by_header=True).rows
+
+
+DELIVERY_MERGE_JOB_SQL = f"""
+    WITH history AS ({records_by_header_sql("house_files", _HISTORY, LISTING)}),
+    enriched AS (
+        SELECT nullif(trim(COLUMNS(*), ' '), '') FROM (
+            SELECT {LISTING_SQL} FROM ({records_by_header_sql("house_files", _FEED, LISTING)})
+            JOIN ({records_by_header_sql("location_files", _LOCATIONS, ["loc"])}) USING (loc)
+        )
+    )
+    SELECT nullif(trim(COLUMNS(*), ' '), '') FROM ({upsert_sql("history", "enriched")})
+"""
+
+
+def recover_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed line without an id, whether exactly one known house fits its description, and which."""
+    return recover_ids(spark, *_paths(data_dir, "houses", "house_history"), scratch_path(spark, "feed")).rows
+
+
+RECOVER_MISSING_IDS_SQL = """
+    SELECT file_name, index, count(DISTINCT id) AS n_candidates,
+        CASE WHEN n_candidates = 1 THEN min(id) END AS recovered_id,
+        CASE WHEN NOT bool_and(complete) THEN 'incomplete' WHEN n_candidates = 0 THEN 'unknown'
+            WHEN n_candidates = 1 THEN 'recovered' ELSE 'ambiguous' END AS status
+    FROM (
+        SELECT * EXCLUDE (id), list_count([loc, size, rooms, bathrooms, year]) = 5 AS complete
+        FROM houses WHERE id IS NULL
+    ) LEFT JOIN (
+        SELECT id, loc, size, rooms, bathrooms, year FROM houses
+        UNION SELECT id, loc, size, rooms, bathrooms, year FROM house_history
+    ) USING (loc, size, rooms, bathrooms, year)
+    GROUP BY file_name, index
+"""
+
+
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after all waiting updates are merged into it as one batch."""
     inputs = _paths(data_dir, "house_history", "house_updates")

@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 
 from rooftree.config import JobConfig
 from rooftree.functions.conditions import all_in_range
-from rooftree.models.evaluation import (
-    backtest,
-    compare_models,
-    cross_validate,
-    errors_by,
-    holdout_predictions,
-    with_intervals,
-)
-from rooftree.models.features import condense, plausible_rows, screen, with_feature_vector
+from rooftree.models.evaluation import backtest, compare_models, cross_validate, errors_by, with_intervals
+from rooftree.models.features import condense, plausible_rows
 from rooftree.models.linear import LinearFit, least_squares
 from rooftree.models.premiums import group_premiums, with_premium_prediction
 from rooftree.models.price_model import Forest, fit_forest, training_set
@@ -25,7 +18,7 @@ from rooftree.operators.enrich import with_ratings
 from rooftree.operators.merge import stack
 from rooftree.operators.splits import side_by_key, split_at_random
 from rooftree.plans.refresh import run_refresh
-from rooftree.plans.training import run_training, score_table
+from rooftree.plans.training import build_features, predict_holdout, run_training, score_table
 from rooftree.queries.buckets import unpacked_bucket
 from rooftree.queries.sql_parts import USABLE_SQL
 from rooftree.schema import FEATURES, LABEL, LISTING, MERGED_FILES, RATINGS
@@ -50,8 +43,7 @@ def _training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's usable rows as feature vectors and labels."""
-    usable = screen(_training_columns(spark, data_dir)).rows
-    return with_feature_vector(usable).select("id", "features", "label")
+    return build_features(spark, table_path(data_dir, "house_history")).rows
 
 
 FEATURE_ROWS_SQL = f"""
@@ -90,7 +82,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable history row with its side, and the prediction of a forest fitted on one side."""
-    return holdout_predictions(_training_columns(spark, data_dir))
+    return predict_holdout(spark, table_path(data_dir, "house_history")).rows
 
 
 def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Queries that value houses by the list formula, by means and by comparables."""
+"""Queries that value houses by the list formula, by means and by comparables, and that follow the market."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.models.price_index import repeat_listing_index
 from rooftree.operators.comparables import with_comparables
 from rooftree.operators.valuation import baseline_errors, most_mispriced, repriced
 from rooftree.queries.sql_parts import CURRENT_RATINGS_SQL, LIST_PRICE_SQL
@@ -88,3 +89,8 @@ COMPARABLES_ESTIMATE_SQL = """
         GROUP BY ALL
     ) USING (loc, size, year)
 """
+
+
+def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's price level day by day, from houses that were listed again unchanged."""
+    return repeat_listing_index(read_table(spark, data_dir, "houses"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.merge import distinct_keys
-from rooftree.operators.samples import sample_houses, sample_locations
+from rooftree.operators.samples import drawable_locations, sample_houses, sample_locations
 from rooftree.sources.tables import read_table
 
 
 def synth_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Made-up ratings for every location that the feed names."""
-    return sample_locations(distinct_keys(read_table(spark, data_dir, "houses"), "loc"))
+    """Made-up ratings for every location that the feed names or that a made-up house can have."""
+    named = read_table(spark, data_dir, "houses").select("loc")
+    return sample_locations(distinct_keys(named.union(drawable_locations(spark)), "loc"))
 
 
 def synth_houses(spark: SparkSession, data_dir: str) -> DataFrame:

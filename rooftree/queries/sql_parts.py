@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from rooftree.schema import FEATURES, LABEL, LISTING, FileSet
 
 LISTING_SQL = ", ".join(LISTING)
@@ -89,8 +91,18 @@ def matches_sql(files: FileSet) -> str:
     return f"regexp_full_match(path, '{regex}')"
 
 
+def _at_key_sql(table: str, key: str) -> str:
+    name = f"substr(path, {len(key) + 2})"
+    return f"""
+        CASE WHEN '{key}' IN (SELECT path FROM {table}) THEN path = '{key}'
+        ELSE starts_with(path, '{key}/') AND NOT contains({name}, '/')
+            AND (left({name}, 1) NOT IN ('', '_', '.') OR ends_with(path, '.csv')) END
+    """
+
+
 def lines_sql(table: str, files: FileSet) -> str:
     """The non-blank lines of a file set with their ``fields``; a header's ``place`` is 1."""
+    chosen = _at_key_sql(table, files.folder) if files.by_key else matches_sql(files)
     return rf"""
         SELECT *, row_number() OVER (PARTITION BY path ORDER BY line_no) AS place,
             [trim(f, '"') FOR f IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS fields
@@ -99,7 +111,7 @@ def lines_sql(table: str, files: FileSet) -> str:
             FROM (
                 SELECT path,
                     regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
-                FROM {table} WHERE {matches_sql(files)}
+                FROM {table} WHERE {chosen}
             )
         )
         WHERE trim(line, ' ') <> ''
@@ -110,3 +122,13 @@ def records_sql(table: str, files: FileSet) -> str:
     """The records of a file set, with one text column for each name of its layout."""
     columns = (f"nullif(fields[{at}], '') AS \"{name}\"" for at, name in enumerate(files.columns, 1))
     return f"SELECT *, {', '.join(columns)} FROM ({lines_sql(table, files)}) WHERE place > 1"
+
+
+def records_by_header_sql(table: str, files: FileSet, columns: Sequence[str]) -> str:
+    """``path`` and the given text columns of a file set's records, by each file's own header."""
+    picked = (f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in columns)
+    return f"""
+        WITH lines AS ({lines_sql(table, files)}),
+        headers AS (SELECT path, [lower(trim(f, ' ')) FOR f IN fields] AS names FROM lines WHERE place = 1)
+        SELECT path, {", ".join(picked)} FROM lines JOIN headers USING (path) WHERE place > 1
+    """

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.functions.html import html_text, parse_page
-from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser
-from rooftree.operators.extraction import extract_text, extract_text_per_content, inspect_bitmaps
+from rooftree.functions.html import html_text
+from rooftree.models.recognisers import GlyphRecogniser
+from rooftree.operators.extraction import extract_text, inspect_bitmaps
 from rooftree.operators.joins import join_per_key
 from rooftree.operators.readings import check_cards, confusions, error_rates, listing_cards, transcribed_paths
 from rooftree.operators.sizing import spread
-from rooftree.plans.ocr import run_ocr, train_recogniser
+from rooftree.plans.ocr import build_word_index, run_ocr, train_recogniser
 from rooftree.queries.buckets import unpacked_bucket
 from rooftree.queries.sql_parts import BITMAPS_SQL, READINGS_SQL, matches_sql
 from rooftree.schema import IMAGE_FILES
 from rooftree.sources.objects import read_objects
-from rooftree.sources.packed import with_original_keys
 from rooftree.sources.scratch import materialize, scratch_path
 from rooftree.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _readings(scans: DataFrame, glyphs: DataFrame) -> DataFrame:
     """``path`` and ``text`` of the scans that are readable."""
@@ -45,7 +40,7 @@ def _readings_and_transcripts(spark: SparkSession, data_dir: str) -> tuple[DataF
 def image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image object decoded ahead of recognition, to find damaged, blank and oversized ones."""
     bucket = unpacked_bucket(spark, data_dir, scans=[IMAGE_FILES]).bucket
-    return with_original_keys(inspect_bitmaps(read_objects(spark, bucket, IMAGE_FILES)))
+    return inspect_bitmaps(read_objects(spark, bucket, IMAGE_FILES))
 
 
 IMAGE_SCAN_SQL = f"""
@@ -63,8 +58,7 @@ IMAGE_SCAN_SQL = f"""
 def ocr_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole text job: a status for every image object, and the text of the readable ones."""
     recogniser = GlyphRecogniser.from_table(read_table(spark, data_dir, "glyphs"))
-    texts = run_ocr(spark, unpacked_bucket(spark, data_dir, scans=[IMAGE_FILES]), recogniser).rows
-    return with_original_keys(texts).drop("error")
+    return run_ocr(spark, unpacked_bucket(spark, data_dir, scans=[IMAGE_FILES]), recogniser).rows.drop("error")
 
 
 OCR_EXTRACT_JOB_SQL = f"""
@@ -77,21 +71,6 @@ OCR_EXTRACT_JOB_SQL = f"""
 """
 
 
-def ocr_free_layout(spark: SparkSession, data_dir: str, engine: CommandRecogniser = CommandRecogniser()) -> DataFrame:
-    """Every scan, of any name, format and layout, read by an outside engine.
-
-    Where the engine is not installed, the glyph recogniser stands in, and only bitmaps with text on
-    the grid can be read. The ``engine`` column tells which of the two it was.
-    """
-    if engine.is_installed(spark):
-        name, recogniser = engine.command[0], engine
-    else:
-        log.warning("%s is not installed on the executors, so only gridded bitmaps are read", engine.command[0])
-        name, recogniser = "glyphs", GlyphRecogniser.from_table(read_table(spark, data_dir, "glyphs"))
-    texts = extract_text_per_content(read_table(spark, data_dir, "scans"), recogniser)
-    return texts.select("path", F.lit(name).alias("engine"), "status", "text", "error")
-
-
 def ocr_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recogniser's edits against the hand-typed transcripts, scan by scan."""
     return error_rates(*_readings_and_transcripts(spark, data_dir))
@@ -122,6 +101,26 @@ OCR_CARDS_TO_HISTORY_SQL = f"""
 """
 
 
+def ocr_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word on the readable images, the scans and the lines that hold it."""
+    readings = _readings(_images(spark, data_dir), read_table(spark, data_dir, "glyphs"))
+    return build_word_index(readings, scratch_path(spark, "index")).rows
+
+
+OCR_SEARCH_INDEX_SQL = rf"""
+    SELECT word, path, count(*) AS n_times, list_sort(list(DISTINCT line_no::INT)) AS lines,
+        count(*) OVER (PARTITION BY word) AS n_scans
+    FROM (
+        SELECT path, line_no, unnest(regexp_extract_all(line, '[\p{{L}}\p{{Nd}}]+')) AS word
+        FROM (
+            SELECT path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+            FROM ({READINGS_SQL}) WHERE {matches_sql(IMAGE_FILES)}
+        )
+    )
+    GROUP BY word, path
+"""
+
+
 def ocr_train_recognizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable image, read by a recogniser that was learned from transcripts and saved."""
     images, saved = _images(spark, data_dir), scratch_path(spark, "glyphs")
@@ -147,9 +146,3 @@ EXTRACT_TEXT_HTML_SQL = r"""
         .trim(' ') AS text
     FROM pages
 """
-
-
-def extract_text_python(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored web pages, read by an HTML parser that is plugged in as the recogniser."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", F.col("html").cast("binary").alias("content"))
-    return extract_text(spread(pages), parse_page)

@@ -24,6 +24,9 @@ RATINGS = ("crime", "salary")
 FEATURES = ("size", "rooms", "bathrooms", "year")
 LABEL = "price"
 
+# What a listing says about the house itself.
+DESCRIPTION = ("loc", *FEATURES)
+
 # A feed row is identified by its file and line; feed rows equal in these are copies.
 FEED_LINE = ("file_name", "index")
 FEED_ORDER = ("exported_at", *FEED_LINE)
@@ -96,12 +99,13 @@ class FileSet:
     """The files of one folder of a bucket whose names match a pattern.
 
     ``*`` is the only wildcard. It never spans a slash, and case counts. ``columns`` is the layout
-    of CSV files, and empty for other objects.
+    of CSV files, and empty for other objects. ``by_key`` marks the sets that ``at`` makes.
     """
 
     folder: str
     names: str
     columns: tuple[str, ...] = ()
+    by_key: bool = False
 
     @classmethod
     def from_pattern(cls, pattern: str, columns: Iterable[str] = ()) -> FileSet:
@@ -111,6 +115,14 @@ class FileSet:
             raise ConfigError(f"only the file name may hold a wildcard: {pattern}")
         return cls(folder, names, tuple(columns))
 
+    def at(self, key: str | None) -> FileSet:
+        """Files of the same layout at a bucket-relative key, if one is given.
+
+        A key names one object, or else every object directly in that folder. Names that begin with ``_``
+        or ``.`` are taken for markers, unless they end in ``.csv``.
+        """
+        return self if key is None else FileSet(key.strip("/"), "*", self.columns, by_key=True)
+
     @property
     def pattern(self) -> str:
         return f"{self.folder}/{self.names}" if self.folder else self.names
@@ -123,15 +135,16 @@ class FileSet:
         """Whether a bucket-relative key belongs to the set."""
         # The regex alone decides; the test of the key's start is what Parquet can skip data by.
         start = key.startswith(self.pattern.split("*")[0])
-        return start & key.rlike(rf"\A{_wildcard_regex(self.pattern)}\z")
+        folder = re.escape(self.pattern.removesuffix(self.names))
+        return start & key.rlike(rf"\A{folder}(?:{self._name_regex})\z")
 
     def matches_name(self, name: str) -> bool:
         """Whether a file of this name in the set's folder belongs to the set."""
-        return re.fullmatch(_wildcard_regex(self.names), name) is not None
+        return re.fullmatch(self._name_regex, name) is not None
 
-
-def _wildcard_regex(pattern: str) -> str:
-    return "[^/]*".join(map(re.escape, pattern.split("*")))
+    @property
+    def _name_regex(self) -> str:
+        return r"[^/_.][^/]*|[^/]*\.csv" if self.by_key else "[^/]*".join(map(re.escape, self.names.split("*")))
 
 
 # Where each kind of file lies in a bucket.

@@ -7,33 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rooftree.functions.conditions import any_of
 from rooftree.functions.csv_text import header_names, is_blank
 from rooftree.functions.numbers import parse_integer
-from rooftree.operators.csv_records import split_records
+from rooftree.operators.csv_records import fields_by_header, fields_by_position, file_records
 from rooftree.operators.joins import join_per_key
 from rooftree.operators.ordering import place_in_partition
+from rooftree.operators.sizing import split_bytes, with_fixed_partitions
 from rooftree.schema import COLUMN_TYPES, FileSet
 from rooftree.sources import filesystem
-from rooftree.sources.objects import scan_files, scanned_key, select_from_files
-from rooftree.sources.scratch import materialize
+from rooftree.sources.filesystem import Entry
+from rooftree.sources.objects import Listing, list_files
 from rooftree.sources.tables import Written, counted
 
-# A quote is escaped by doubling it, so a backslash is an ordinary character.
-CSV_OPTIONS = {"header": True, "sep": ",", "escape": '"'}
+# A quote is escaped by doubling it, so a backslash is an ordinary character. So is a lone CR.
+CSV_OPTIONS = {"header": True, "sep": ",", "escape": '"', "lineSep": "\n"}
 
-# Larger files are never held in memory whole.
+# Larger files, and compressed ones, are never held in memory whole.
 WHOLE_FILE_BYTES = 16 << 20
+COMPRESSED_ENDINGS = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
+_BYTE_ORDER_MARK_BYTES = 3
 
-def read_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
-    """The records of a file set as text, by position in its layout, with their file's ``path``.
 
-    Headers and blank lines are skipped. Empty and missing fields are null, extra ones are ignored,
-    and nothing is trimmed. Large files are split among tasks.
+def read_csv(spark: SparkSession, bucket: str, files: FileSet, by_header: bool = False) -> DataFrame:
+    """The records of a file set as text columns of its layout, with their file's ``path``.
+
+    Fields go by position, or else by the names in each file's own header. Headers and blank lines are
+    skipped. Empty and missing fields are null, extra ones are ignored, and nothing is trimmed.
     """
-    schema = ", ".join(f"`{column}` string" for column in files.columns)
-    reader = spark.read.format("csv").schema(schema).options(**CSV_OPTIONS)
-    return select_from_files(scan_files(spark, reader, bucket, files), scanned_key(files), *files.columns)
+    fields = fields_by_header if by_header else fields_by_position
+    return fields(read_records(spark, bucket, files), files.columns)
 
 
 def read_typed_csv(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
@@ -47,32 +51,51 @@ def read_records(
 ) -> DataFrame:
     """The unparsed records of a file set: ``path``, ``names``, ``line_no`` and ``line``.
 
-    Small files are numbered where they are read, without a shuffle. Larger ones are split among
-    tasks and numbered afterwards.
+    Small files are read whole, in one pass. Larger ones are split among tasks, after a first pass that
+    finds their headers. Both ways give the same records, and neither shuffles them.
     """
-    path = scanned_key(files)
-    small = F.col("_metadata.file_size") <= whole_file_bytes
-    whole = scan_files(spark, spark.read.format("text").option("wholetext", True), bucket, files)
-    records = split_records(select_from_files(whole.where(small), path, F.col("value").alias("content")))
-
-    lines = scan_files(spark, spark.read.format("text").option("lineSep", "\n"), bucket, files)
-    pieces = lines.where(~small).select(
-        path,
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    if pieces.isEmpty():
-        return records
-    return records.unionByName(_number_pieces(materialize(pieces, "lines").rows))
+    limit = min(whole_file_bytes, split_bytes(spark))
+
+    def is_small(file: Entry) -> bool:
+        return file.n_bytes <= limit and not file.name.endswith(COMPRESSED_ENDINGS)
+
+    listing = list_files(spark, bucket, files)
+    small, large = listing.where(is_small), listing.where(lambda file: not is_small(file))
+    records = file_records(small.scan(spark.read.format("binaryFile"), F.col("content").cast("string")))
+    return records.unionByName(_records_in_pieces(large)) if large.files else records
 
 
-def _number_pieces(lines: DataFrame) -> DataFrame:
+def _records_in_pieces(listing: Listing) -> DataFrame:
     """Records from lines that are numbered only within their piece of a file."""
+    lines = with_fixed_partitions(
+        listing.scan(
+            listing.spark.read.format("text").option("lineSep", "\n"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").cast("binary").alias("raw"),
+        )
+    )
+    raw, line_no = F.col("raw").cast("string"), F.col("line_no")
+    without_cr = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    return (
+        join_per_key(lines, _placed_pieces(lines.withColumn("line", without_cr)), ["path", "piece"])
+        .withColumn("line_no", F.col("serial") + F.col("shift"))
+        .withColumn("line", F.when(line_no == F.col("unended_no"), raw).otherwise(without_cr))
+        .where((line_no > F.col("header_no")) & ~is_blank(F.col("line")))
+        .select("path", "names", "line_no", "line")
+    )
+
+
+def _placed_pieces(lines: DataFrame) -> DataFrame:
+    """Per piece, the ``shift`` from serials to line numbers, its file's header, and the line that has no LF."""
     pieces = lines.groupBy("path", "piece").agg(
         F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("raw") + 1).alias("n_bytes"),
         F.min("serial").alias("first_serial"),
         F.min(F.when(~is_blank(F.col("line")), F.struct("serial", "line"))).alias("opening"),
+        # With a collecting function among them, Spark aggregates the lines without sorting them first.
+        F.collect_set("file_bytes")[0].alias("file_bytes"),
     )
     # These windows see one row for each piece of a file, not its lines.
     file = Window.partitionBy("path")
@@ -83,18 +106,15 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
     headed = pieces.withColumn("shift", lines_before - F.col("first_serial") + 1).withColumn(
         "header", F.min(F.when(F.isnotnull("opening"), opening)).over(file)
     )
-    placed = headed.select(
+    lacks_last_lf = (F.sum("n_bytes").over(file) - F.col("file_bytes")).isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
+    compressed = any_of(F.col("path").endswith(ending) for ending in COMPRESSED_ENDINGS)
+    return headed.select(
         "path",
         "piece",
         "shift",
         F.col("header.line_no").alias("header_no"),
         header_names(F.col("header.line")).alias("names"),
-    )
-    return (
-        join_per_key(lines, placed, ["path", "piece"])
-        .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
-        .select("path", "names", "line_no", "line")
+        F.when(lacks_last_lf & ~compressed, F.sum("n_lines").over(file)).alias("unended_no"),
     )
 
 

@@ -7,13 +7,22 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.errors import OverlappingPaths
 
 
+class Entry(NamedTuple):
+    """A file or subfolder, with its modification time in milliseconds since 1970."""
+
+    name: str
+    is_folder: bool
+    n_bytes: int
+    modified: int
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
@@ -45,6 +54,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    store, location = _locate(spark, path)
+    return store.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     store, location = _locate(spark, path)
@@ -78,19 +93,31 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly in a folder; none if it doesn't exist."""
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """All that lies directly in a folder, whatever its name; nothing if the folder doesn't exist."""
     store, location = _locate(spark, folder)
-    if not store.exists(location):
+    statuses = store.listStatus(location) if store.exists(location) else []
+    if not len(statuses):
         return []
-    return [status.getPath().getName() for status in store.listStatus(location)]
+    collections, strings = spark._jvm.org.apache.commons.collections4, spark._jvm.org.apache.hadoop.util.StringUtils
 
+    # A call to the JVM for every file would take far longer than the listing itself.
+    def of_all(getter: str) -> list[str]:
+        call = collections.TransformerUtils.invokerTransformer(getter)
+        values = collections.CollectionUtils.collect(collections.IteratorUtils.getIterator(statuses), call)
+        return strings.join("\0", values).split("\0")
 
-def few_matches(spark: SparkSession, glob: str, at_most: int) -> list[str]:
-    """The paths that match a Hadoop glob; none if there are more than ``at_most``."""
-    store, location = _locate(spark, glob)
-    matches = store.globStatus(location) or []
-    return [status.getPath().toString() for status in matches] if len(matches) <= at_most else []
+    return [
+        Entry(path.rpartition("/")[2], is_folder == "true", int(n_bytes), int(modified))
+        for path, is_folder, n_bytes, modified in zip(
+            *map(of_all, ("getPath", "isDirectory", "getLen", "getModificationTime")), strict=True
+        )
+    ]
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder; none if it doesn't exist."""
+    return [entry.name for entry in list_folder(spark, folder)]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -99,18 +126,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for a scan, zero-length ones included.
-
-    This is ``scan.inputFiles()`` as a DataFrame, without a round trip to Python for each name.
-    """
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    dealt = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(names))
-    listing = spark._jsparkSession.createDataset(dealt.rdd(), jvm.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
-
-
 def count_listed_files(scan: DataFrame) -> int:
     """``len(scan.inputFiles())``, without bringing the names to Python."""
     return len(scan._jdf.inputFiles())

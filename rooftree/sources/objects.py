@@ -1,59 +1,104 @@
-"""Objects in a bucket: find them by pattern, list them, and read them as bytes."""
+"""Objects in a bucket: find them by pattern, list them, and read them as bytes.
+
+Spark's readers silently pass over empty files and over some names, and Hadoop cannot open others. So a
+folder is listed first, and every file that belongs to a set is then accounted for.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import urlsplit
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.errors import OverlappingPaths
-from rooftree.functions.keys import percent_decoded
+from rooftree.errors import MissingInput, OverlappingPaths
+from rooftree.functions.keys import is_awkward, percent_decoded
 from rooftree.schema import FileSet
 from rooftree.sources import filesystem
-
-# Naming the matching files saves listing the rest of their folder. But beyond this many, Spark
-# spends one task on each name, and listing the whole folder is far quicker.
-FEW_MATCHES = 32
+from rooftree.sources.filesystem import Entry
+from rooftree.sources.packed import copy_with_escaped_names
+from rooftree.sources.reports import report_frame
+from rooftree.sources.scratch import scratch_folder
 
 # Spark starts a task for every 32 files, however small they are. Tiny files are packed closer.
 _FILES_PER_SPARK_TASK = 32
 TINY_FILE_BYTES = 128 << 10
 TINY_FILES_PER_TASK = 2000
 
+_PARALLEL_LISTINGS = 16
 
-def scan_files(
-    spark: SparkSession, reader: DataFrameReader, bucket: str, files: FileSet
-) -> DataFrame:
-    """Load a file set with a prepared reader.
 
-    A missing folder is an error, and a folder without matching files has no rows. As everywhere
-    in Spark, names that begin with ``_`` or ``.`` are hidden.
-    """
-    folder, names = folder_glob(bucket, files), name_glob(files)
-    matches = filesystem.few_matches(spark, folder + names, FEW_MATCHES)
-    paths = [filesystem.escape_glob(match) for match in matches] or [folder]
-    # Recursive lookup keeps Spark from taking unrelated subfolders for partitions.
-    scan = reader.options(pathGlobFilter=names, recursiveFileLookup=True).load(paths)
-    return scan.where(in_own_folder(spark, bucket, files))
+@dataclass(frozen=True)
+class Listing:
+    """Some ``files`` of one folder, among all its ``entries``. A file's key is ``prefix`` and its name."""
+
+    spark: SparkSession
+    folder: str
+    prefix: str
+    entries: Sequence[Entry]
+    files: Sequence[Entry]
+
+    def where(self, wanted: Callable[[Entry], bool]) -> Listing:
+        """The listing of only the wanted files."""
+        return replace(self, files=list(filter(wanted, self.files)))
+
+    def scan(self, reader: DataFrameReader, *columns: Column | str) -> DataFrame:
+        """The key, as ``path``, and the given columns of what a reader makes of the files that are not empty.
 
+        The rare files with awkward names are read from copies in the shared folder.
+        """
+        name = percent_decoded(F.col("_metadata.file_name"))
+        filled = {entry.name for entry in self.files if entry.n_bytes}
+        awkward = set(filter(is_awkward, filled))
+        rows = select_from_files(self._load(reader, filled - awkward, name), self._key(name), *columns)
+        if not awkward:
+            return rows
+        copies = scratch_folder(self.spark, "renamed")
+        copy_with_escaped_names(self.spark, self.folder, sorted(awkward), copies)
+        renamed = reader.load(filesystem.escape_glob(copies))
+        return rows.union(renamed.select(self._key(percent_decoded(name)), *columns))
 
-def folder_glob(bucket: str, files: FileSet) -> str:
-    """A Hadoop glob that matches the set's folder, with a trailing slash."""
-    return filesystem.escape_glob(files.under(bucket).rstrip("/")) + "/"
+    def read(self) -> DataFrame:
+        """``path`` and binary ``content`` of all the files, empty ones included."""
+        filled = self.scan(self.spark.read.format("binaryFile"), "content")
+        empty = [(self.prefix + entry.name, b"") for entry in self.files if not entry.n_bytes]
+        return filled.union(report_frame(self.spark, empty, "path string, content binary").coalesce(1))
 
+    def _key(self, name: Column) -> Column:
+        return F.concat(F.lit(self.prefix), name).alias("path")
 
-def name_glob(files: FileSet) -> str:
-    """A Hadoop glob that matches the set's file names."""
-    return "*".join(map(filesystem.escape_glob, files.names.split("*")))
+    def _load(self, reader: DataFrameReader, names: set[str], name: Column) -> DataFrame:
+        """Spark looks up named files one by one, so a folder that holds little else is loaded whole."""
+        others = [entry.name for entry in self.entries if entry.n_bytes and entry.name not in names]
+        if len(others) < len(names) and not any(entry.is_folder for entry in self.entries):
+            return reader.load(filesystem.escape_glob(f"{self.folder}/")).where(~name.isin(others))
+        return reader.load([filesystem.escape_glob(f"{self.folder}/{file}") for file in sorted(names)])
 
 
-def in_own_folder(spark: SparkSession, bucket: str, files: FileSet) -> Column:
-    """Whether a scanned file lies directly in the set's folder. Spark prunes the listing by this."""
-    folder_length = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
-    own_folder = filesystem.encoded_uri(spark, files.under(bucket)) + "/"
-    return folder_length == len(own_folder.encode())
+def list_files(spark: SparkSession, bucket: str, files: FileSet) -> Listing:
+    """List one level of a file set's folder. If that is a file itself, it is the set's only one.
+
+    Raises ``MissingInput`` if there is no such folder, or no file in a set that was given by its key.
+    """
+    folder = filesystem.qualified(spark, files.under(bucket))
+    if filesystem.is_file(spark, files.under(bucket)):
+        parent, _, name = folder.rpartition("/")
+        entries = filesystem.list_folder(spark, f"{parent}/")
+        return Listing(spark, parent, files.folder.removesuffix(name), entries, [e for e in entries if e.name == name])
+    if not filesystem.exists(spark, f"{folder}/"):
+        raise MissingInput(f"{folder} does not exist")
+    entries = filesystem.list_folder(spark, f"{folder}/")
+    matching = [entry for entry in entries if not entry.is_folder and files.matches_name(entry.name)]
+    if files.by_key and not matching:
+        raise MissingInput(f"{folder} holds no files")
+    return Listing(spark, folder, files.pattern.removesuffix(files.names), entries, matching)
+
+
+def read_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
+    """``path`` and binary ``content`` of the matching objects, whatever their names and sizes."""
+    return list_files(spark, bucket, files).read()
 
 
 def select_from_files(scan: DataFrame, *columns: Column | str) -> DataFrame:
@@ -79,53 +124,29 @@ def ensure_outside(spark: SparkSession, output: str, bucket: str, *inputs: FileS
             raise OverlappingPaths(f"the output {output} overlaps the input {files.pattern}")
 
 
-def scanned_key(files: FileSet) -> Column:
-    """For the rows of ``scan_files``: the bucket-relative key of their file, as ``path``."""
-    folder = F.lit(files.pattern.removesuffix(files.names))
-    return F.concat(folder, percent_decoded(F.col("_metadata.file_name"))).alias("path")
-
-
-def _key_of_uri(spark: SparkSession, bucket: str, uri: str) -> Column:
-    depth = urlsplit(filesystem.encoded_uri(spark, f"{bucket}/")).path.count("/")
-    relative = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
-    return percent_decoded(relative).alias("path")
-
-
-def _zero_length_keys(scan: DataFrame, bucket: str) -> DataFrame:
-    """Keys that Spark lists for a scan but then skips, which it does with zero-length files."""
-    spark = scan.sparkSession
-    listed = filesystem.listed_files(scan).select(_key_of_uri(spark, bucket, "uri"))
-    read = select_from_files(scan, _key_of_uri(spark, bucket, "_metadata.file_path"))
-    return listed.join(read, "path", "left_anti")
-
-
-def _scan_all(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([filesystem.escape_glob(path) for path in paths])
-
-
 def list_objects(spark: SparkSession, bucket: str) -> DataFrame:
     """``path`` and ``n_bytes`` of every object in a bucket. No object is opened."""
-    scan = _scan_all(spark, [bucket.rstrip("/") + "/"])
-    key = _key_of_uri(spark, bucket, "_metadata.file_path")
-    filled = select_from_files(scan, key, F.col("length").alias("n_bytes"))
-    return filled.unionByName(_zero_length_keys(scan, bucket).withColumn("n_bytes", F.lit(0)))
+    root = f"{bucket.rstrip('/')}/"
+    if not filesystem.exists(spark, root):
+        raise MissingInput(f"{bucket} does not exist")
+    objects, prefixes = [], [""]
+    with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
+        while prefixes:
+            listings = pool.map(lambda prefix: filesystem.list_folder(spark, root + prefix), prefixes)
+            level = [(prefix + entry.name, entry) for prefix, entries in zip(prefixes, listings) for entry in entries]
+            objects += [(key, entry.n_bytes) for key, entry in level if not entry.is_folder]
+            prefixes = [f"{key}/" for key, entry in level if entry.is_folder]
+    return report_frame(spark, objects, "path string, n_bytes bigint")
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
-    """A hash of the names, sizes and times of all files under the paths; ``None`` if one is missing.
+    """A hash of the names, sizes and times of the files of some tables; ``None`` if one is missing.
 
     The folders' own times would not do, because object stores don't keep any.
     """
     if not all(filesystem.exists(spark, path) for path in paths):
         return None
-    files = select_from_files(_scan_all(spark, paths), F.xxhash64("path", "length", "modificationTime").alias("hash"))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    scan = reader.load([filesystem.escape_glob(path) for path in paths])
+    files = select_from_files(scan, F.xxhash64("path", "length", "modificationTime").alias("hash"))
     return files.agg(F.bit_xor("hash")).first()[0]
-
-
-def read_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
-    """``path`` and binary ``content`` of the matching objects, zero-length ones included."""
-    scan = scan_files(spark, spark.read.format("binaryFile"), bucket, files)
-    filled = select_from_files(scan, scanned_key(files), "content")
-    empty = _zero_length_keys(scan, bucket).where(files.matches(F.col("path")))
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))

@@ -1,10 +1,11 @@
-"""Restoring a bucket from a table that holds one object per row."""
+"""Files that tasks write one by one: the objects of a packed table, and copies under other names."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.fs
@@ -12,48 +13,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions.conditions import any_of
-from rooftree.functions.keys import escaped_key, percent_decoded
+from rooftree.functions.keys import escaped_name
 from rooftree.operators.sizing import spread
 from rooftree.schema import FileSet
 from rooftree.sources import filesystem
+from rooftree.sources.reports import report_frame
+
+_CODEC_OF_EXTENSION = {".gz": "gzip", ".bz2": "bz2"}
+_COPY_BUFFER_BYTES = 8 << 20
 
 
 def unpack_objects(objects: DataFrame, bucket: str, *file_sets: FileSet) -> int:
     """Write the rows of a table of ``path`` and ``content`` as files of a bucket; count them.
 
-    Only keys of the given sets are unpacked, so no key can lead out of the bucket. The rare key
-    that Spark could not read back is escaped, which ``with_original_keys`` undoes. Tasks write the
-    files, each under a hidden name first, so a lost or repeated task leaves no partial object.
+    Only keys of the given sets are unpacked, so no key can lead out of the bucket. Binary content is
+    written as it is. Text is compressed if its name ends in ``.gz`` or ``.bz2``.
     """
     spark = objects.sparkSession
     for files in file_sets:
         filesystem.make_folder(spark, files.under(bucket))
     store, root = _task_side_store(spark, bucket)
-    puts_are_atomic = store.type_name in ("s3", "gcs")
+    codecs = _CODEC_OF_EXTENSION if dict(objects.dtypes)["content"] == "string" else {}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hidden = f".unpacking-{uuid.uuid4().hex}"
         for batch in batches:
             for key, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = f"{root}/{key}"
-                first = target if puts_are_atomic else f"{posixpath.dirname(target)}/{hidden}"
-                with store.open_output_stream(first, compression=None) as stream:
+                with _new_file(store, f"{root}/{key}", codecs.get(posixpath.splitext(key)[1])) as stream:
                     stream.write(content.as_buffer())
-                if first != target:
-                    store.move(first, target)
             yield pa.record_batch({"n_objects": [batch.num_rows]})
 
-    path = F.col("path")
-    chosen = objects.where(any_of(files.matches(path) for files in file_sets)).select(
-        escaped_key(path).alias("path"), F.col("content").cast("binary")
-    )
-    counts = spread(chosen).mapInArrow(write, "n_objects bigint")
+    chosen = objects.where(any_of(files.matches(F.col("path")) for files in file_sets))
+    counts = spread(chosen.select("path", F.col("content").cast("binary"))).mapInArrow(write, "n_objects bigint")
     return counts.agg(F.sum("n_objects")).first()[0] or 0
 
 
-def with_original_keys(rows: DataFrame) -> DataFrame:
-    """Give rows that were read from an unpacked bucket the ``path`` that their object had."""
-    return rows.withColumn("path", percent_decoded(F.col("path")))
+def copy_with_escaped_names(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
+    """Copy files of a folder into another, each under its ``escaped_name``."""
+    source_store, source_root = _task_side_store(spark, folder)
+    target_store, target_root = _task_side_store(spark, target)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                with (
+                    source_store.open_input_stream(f"{source_root}/{name}", compression=None) as original,
+                    _new_file(target_store, f"{target_root}/{escaped_name(name)}") as stream,
+                ):
+                    while chunk := original.read(_COPY_BUFFER_BYTES):
+                        stream.write(chunk)
+            yield batch
+
+    files = report_frame(spark, [(name,) for name in names], "name string")
+    files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _new_file(store: pyarrow.fs.FileSystem, path: str, codec: str | None = None) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name first, so that a lost or repeated task leaves no partial object."""
+    puts_are_atomic = store.type_name in ("s3", "gcs")
+    first = path if puts_are_atomic else f"{posixpath.dirname(path)}/.writing-{uuid.uuid4().hex}"
+    with store.open_output_stream(first, compression=codec) as stream:
+        yield stream
+    if first != path:
+        store.move(first, path)
 
 
 def _task_side_store(spark: SparkSession, bucket: str) -> tuple[pyarrow.fs.FileSystem, str]:

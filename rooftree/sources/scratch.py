@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,11 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    if context.master.startswith("local"):
+        return folder or tempfile.gettempdir()
+    if not folder:
         raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    if folder.startswith("file:"):
+        warnings.warn(f"{folder} must be the same mounted folder on every machine of the cluster", stacklevel=1)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

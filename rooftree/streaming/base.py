@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rooftree.operators.joins import join_per_key
+from rooftree.operators.merge import distinct_keys
 from rooftree.sources.filesystem import total_bytes
 from rooftree.sources.scratch import scratch_scope
 from rooftree.sources.versions import Versions
@@ -53,25 +57,34 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at every ``interval``, or else until the input runs out."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.transform(stream)
+        return (
+            self._with_own_settings(self.transform(stream))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
+            .start()
         )
-        # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.n_state_stores or usual)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
+    def _with_own_settings(self, stream: DataFrame) -> DataFrame:
+        """The stream in a session of its own, if it needs a setting that must not reach other jobs."""
+        if self.n_state_stores is None:
+            return stream
+        own, view = self.spark.newSession(), f"stream_{uuid.uuid4().hex}"
+        for key, value in self.spark.conf.getAll.items():
+            if own.conf.isModifiable(key):
+                own.conf.set(key, value)
+        own.conf.set(_SHUFFLE_PARTITIONS, self.n_state_stores)
+        stream.createGlobalTempView(view)
+        try:
+            return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            own.catalog.dropGlobalTempView(view)
+
     def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.store(batch, number)
@@ -84,7 +97,8 @@ class MergedTable:
     first published as a change, which ``read`` merges in, and the table is rewritten only when the
     changes have piled up. Readers see whole batches either way.
 
-    ``merge(table, changes)`` must give the same for batches together as for one after another.
+    ``merge(table, changes)`` must give the same for batches together as for one after another. It sees
+    only the stored rows whose ``id`` is null or among the changes; all others pass by it unchanged.
     """
 
     def __init__(
@@ -115,7 +129,13 @@ class MergedTable:
         latest = self._snapshots.numbers()[-1:]
         table = self._snapshots.read(latest)
         pending = self._pending(*latest)
-        return self._merge(table, self._changes.read(pending)) if pending else table
+        if not pending:
+            return table
+        changes = self._changes.read(pending)
+        marked = join_per_key(table, distinct_keys(changes, "id").withColumn("_changed", F.lit(True)), ["id"], "left")
+        affected = F.isnull("id") | F.isnotnull("_changed")
+        merged = self._merge(marked.where(affected).select(*table.columns), changes)
+        return marked.where(~affected).select(*table.columns).unionByName(merged)
 
     def _is_worth_folding(self, snapshot: int) -> bool:
         pending = self._pending(snapshot)

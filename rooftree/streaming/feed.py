@@ -5,21 +5,17 @@ None uses a watermark: files come days late, and every row must still count.
 
 from __future__ import annotations
 
-from datetime import datetime
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.functions.literals import timestamp
 from rooftree.functions.pricing import list_price_as
 from rooftree.models.price_model import rmse
 from rooftree.operators.enrich import with_ratings
 from rooftree.schema import FEED_LINE, FEED_ORDER, LISTING, RATINGS
-from rooftree.sources.filesystem import read_record, write_record
+from rooftree.sources.scratch import cached
 from rooftree.sources.versions import Versions
 from rooftree.streaming.base import MergedTable, StreamJob
-from rooftree.streaming.sources import upload_span
+from rooftree.streaming.ledger import LineLedger
 
 # A row is late if it was uploaded more than this many hours after its export.
 LATE_AFTER_HOURS = 24
@@ -28,9 +24,7 @@ LATE_AFTER_HOURS = 24
 class FeedEnrichment(StreamJob):
     """Adds each feed line once, with its location's ratings; lines without any are set aside.
 
-    Redelivered lines are looked up in the job's own output, so no state grows on the executors. A
-    redelivered line is an exact copy, timestamps included. So the lookup goes back only to the
-    batch's oldest upload, and for a batch that is wholly new there is none.
+    Redelivered lines are looked up in a stored ledger, so no state grows on the executors.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame) -> None:
@@ -38,6 +32,7 @@ class FeedEnrichment(StreamJob):
         self._locations = locations
         self._enriched = Versions(spark, f"{self.root}/enriched")
         self._set_aside = Versions(spark, f"{self.root}/set-aside")
+        self._ledger = LineLedger(spark, f"{self.root}/ledger")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*FEED_LINE, *LISTING, "uploaded_at")
@@ -45,19 +40,12 @@ class FeedEnrichment(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if number in self._enriched:
             return
-        first, last = upload_span(batch)
-        self._note_newest_upload(number, last)
-        earlier = list(takewhile(lambda n: self._newest_upload_until(n) >= first, reversed(range(number))))
-        in_span = F.col("uploaded_at").between(timestamp(first), timestamp(last))
-
-        def new_to(table: Versions, rows: DataFrame) -> DataFrame:
-            lines = rows.dropDuplicates(list(FEED_LINE))
-            return lines.join(table.read(earlier).where(in_span), list(FEED_LINE), "left_anti") if earlier else lines
-
-        rated = with_ratings(batch, self._locations)
-        # Publishing the enriched lines is the one step that commits both tables.
-        self._set_aside.stage(number, new_to(self._set_aside, rated.where("not found").drop("found", *RATINGS)))
-        self._enriched.publish(number, new_to(self._enriched, rated.where("found").drop("found")))
+        with cached(batch.dropDuplicates(list(FEED_LINE))) as lines:
+            rated = with_ratings(self._ledger.unseen(lines, number), self._locations)
+            # Publishing the enriched lines is the one step that commits all three tables.
+            self._ledger.record(lines, number)
+            self._set_aside.stage(number, rated.where("not found").drop("found", *RATINGS))
+            self._enriched.publish(number, rated.where("found").drop("found"))
 
     def result(self) -> DataFrame:
         return self._enriched.read_all()
@@ -66,14 +54,6 @@ class FeedEnrichment(StreamJob):
         """The distinct lines whose location is null or unknown."""
         return self._set_aside.read(self._enriched.numbers())
 
-    def _note_newest_upload(self, number: int, newest_in_batch: datetime) -> None:
-        newest = max(newest_in_batch, self._newest_upload_until(number - 1)) if number else newest_in_batch
-        write_record(self.spark, f"{self.root}/newest-upload/{number}", {"at": newest.isoformat()})
-
-    def _newest_upload_until(self, number: int) -> datetime:
-        """The greatest ``uploaded_at`` in all batches up to this one."""
-        return datetime.fromisoformat(read_record(self.spark, f"{self.root}/newest-upload/{number}")["at"])
-
 
 class PriceTracker(StreamJob):
     """Keeps each house's first, latest, lowest and highest asking price, in order of export.

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions.bitmaps import line_count
+from rooftree.functions.keys import is_awkward
 from rooftree.operators.extraction import Recogniser, extract_text
 from rooftree.operators.sizing import spread
 from rooftree.schema import IMAGE_FILES, FileSet
+from rooftree.sources.filesystem import read_record, write_record
+from rooftree.sources.objects import list_files
+from rooftree.sources.reports import report_frame
 from rooftree.sources.scratch import cached
 from rooftree.sources.versions import Versions
 from rooftree.streaming.base import StreamJob
+from rooftree.streaming.sources import read_arriving_objects
 
 
 class ScanReading(StreamJob):
@@ -45,3 +50,36 @@ class ScanReading(StreamJob):
     def failures(self) -> DataFrame:
         """The objects without a text, with their ``status`` and ``error``."""
         return self._failures.read(self._texts.numbers())
+
+
+class BucketReading(ScanReading):
+    """``ScanReading`` of the objects that land in a bucket.
+
+    Each micro-batch also lists the folder, and takes in the new objects that Spark's stream passes over.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, recogniser: Recogniser, bucket: str, images: FileSet = IMAGE_FILES
+    ) -> None:
+        super().__init__(spark, root, recogniser, images)
+        self._bucket = bucket
+
+    def arrivals(self) -> DataFrame:
+        """The stream to start this job with."""
+        return read_arriving_objects(self.spark, self._bucket, self._images)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        if number in self._texts:
+            return
+        taken = set(read_record(self.spark, f"{self.root}/passed-over/{number - 1}")["names"] if number else [])
+        missed = list_files(self.spark, self._bucket, self._images).where(
+            lambda file: (not file.n_bytes or is_awkward(file.name)) and file.name not in taken
+        )
+        names = [*taken, *(file.name for file in missed.files)]
+        write_record(self.spark, f"{self.root}/passed-over/{number}", {"names": names})
+        if missed.files:
+            times = [(missed.prefix + file.name, file.modified) for file in missed.files]
+            objects = missed.read().join(report_frame(self.spark, times, "path string, modified bigint"), "path")
+            uploaded_at = F.timestamp_millis("modified").cast("timestamp_ntz")
+            batch = batch.unionByName(self.transform(objects.withColumn("uploaded_at", uploaded_at)))
+        super().store(batch, number)

@@ -9,36 +9,50 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.functions.keys import AWKWARD_CHARACTER, percent_decoded
 from rooftree.functions.literals import timestamp
 from rooftree.schema import COLUMN_TYPES, FileSet
 from rooftree.sources import filesystem
-from rooftree.sources.objects import folder_glob, in_own_folder, name_glob, scanned_key
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 256 << 30
 
+# By default Spark ignores a file that is a week older than the newest, as a late or copied one may be.
+_ANY_AGE = "365000d"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_arrivals(
     spark: SparkSession, landing: str, columns: Sequence[str], batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream with the declared types."""
+    """The rows of the Parquet files that land in a folder, however old, as a stream with the declared types."""
     schema = ", ".join(f"`{name}` {COLUMN_TYPES[name]}" for name in columns)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(landing)
 
 
 def read_arriving_objects(spark: SparkSession, bucket: str, files: FileSet) -> DataFrame:
-    """``path``, ``uploaded_at`` and ``content`` of a file set's objects, as they land in a bucket.
+    """``path``, ``uploaded_at`` and ``content`` of a file set's objects, however old, as they land in a bucket.
 
-    Spark's file streams pass over zero-length objects. ``read_objects`` finds those too.
+    The stream passes over empty objects and those with awkward names. ``BucketReading`` adds them.
     """
+    folder = files.under(bucket).rstrip("/") + "/"
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    objects = reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, recursiveFileLookup=True).load(
-        folder_glob(bucket, files) + name_glob(files)
+    objects = reader.options(
+        maxBytesPerTrigger=MAX_BATCH_BYTES,
+        maxFileAge=_ANY_AGE,
+        pathGlobFilter="*".join(map(filesystem.escape_glob, files.names.split("*"))),
+        recursiveFileLookup=True,
+    ).load(filesystem.escape_glob(folder))
+
+    name = percent_decoded(F.col("_metadata.file_name"))
+    folder_length = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
+    in_own_folder = folder_length == len(f"{filesystem.encoded_uri(spark, folder)}/".encode())
+    return objects.where(in_own_folder & ~name.rlike(AWKWARD_CHARACTER)).select(
+        F.concat(F.lit(files.pattern.removesuffix(files.names)), name).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        "content",
     )
-    uploaded_at = F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at")
-    return objects.where(in_own_folder(spark, bucket, files)).select(scanned_key(files), uploaded_at, "content")
 
 
 def upload_span(rows: DataFrame) -> tuple[datetime, datetime]:
@@ -50,16 +64,11 @@ def upload_span(rows: DataFrame) -> tuple[datetime, datetime]:
 def replay(
     spark: SparkSession, table: str, landing: str, columns: Sequence[str], n_portions: int = 3
 ) -> Iterator[DataFrame]:
-    """Backfill a job from a stored table: yields a stream whenever there is more to catch up on.
+    """Rehearse a job on a stored table: land one stretch of ``uploaded_at`` after another, and yield the stream.
 
-    A table of many files is streamed where it lies. One with too few files for several portions
-    is copied to ``landing``, one stretch of ``uploaded_at`` after another.
+    This copies the table. To merely catch up on one, give its folder to ``read_arrivals``.
     """
     rows = spark.read.parquet(table)
-    if filesystem.count_listed_files(rows) >= n_portions:
-        portion_bytes = filesystem.total_bytes(spark, table) // n_portions
-        yield read_arrivals(spark, table, columns, min(portion_bytes, MAX_BATCH_BYTES))
-        return
     arrival, (first, last) = F.col("uploaded_at"), upload_span(rows)
     cuts = [timestamp(first + (last - first) * n / n_portions) for n in range(1, n_portions)]
     for start, end in pairwise([None, *cuts, None]):

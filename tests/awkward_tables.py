@@ -103,7 +103,8 @@ def _csv(random: Random, layout: tuple[str, ...]) -> str:
 
 def _file_tables(random: Random) -> dict[str, list[dict]]:
     def files(pattern: str, layout: tuple[str, ...]) -> list[dict]:
-        contents = {name: _csv(random, layout) for name in ("1", "a b+c", "%41", "_x", ".x", "12:30", "[é]", "x/y")}
+        names = "", "1", "a b+c", "%41", "_x", ".x", "12:30", "[é]", "x/y"
+        contents = {name: _csv(random, layout) for name in names}
         contents |= {"empty": "", "blank": "\n  \n", "header": ",".join(layout), "resent": contents["1"]}
         return [
             {"path": pattern.replace("*", name), "uploaded_at": _moment(random), "content": content}

@@ -57,7 +57,7 @@ def test_from_an_empty_bucket_to_a_scored_feed(run, tmp_path):
     [
         (sheet("HOUSE 12"), [], "HOUSE 12"),
         (b"quiet", ["--engine", "tr a-z A-Z"], "QUIET"),
-        (b"<p>page</p>", ["--recogniser", "rooftree.functions.html:parse_page"], "page"),
+        (b"a%20page", ["--recogniser", "urllib.parse:unquote"], "a page"),
     ],
     ids=["glyphs", "engine", "function"],
 )
@@ -67,6 +67,33 @@ def test_the_recogniser_is_replaceable(spark, run, tmp_path, content, options, t
     assert spark.read.parquet(str(tmp_path / "bucket/texts")).first().text == text
 
 
+def test_a_delivery_without_index_is_read_by_its_headers(spark, run, tmp_path):
+    contents = {
+        "drop/today": "price,id,loc,size,rooms,bathrooms,year\n900,1,7,50,2,1,30\n",
+        "places.txt": "salary,loc\n20,7\n",
+        "old": "id,loc,size,rooms,bathrooms,year,price\n1,7,50,2,1,29,800\n2,7,60,2,1,9,700\n",
+    }
+    bucket, inputs = write_files(tmp_path / "bucket", contents), ["--feed", "drop", "--locations", "places.txt"]
+    figures = run("etl", *inputs, "--by-header") | run("update", "--history", "old", "--by-header")
+    assert figures == {"n_feed": 1, "n_locations": 1, "n_enriched": 1, "n_history": 2, "n_updates": 1, "n_merged": 2}
+    assert run("merge-delivery", *inputs, "--history", "old", "--by-header") == figures
+    merged = spark.read.csv(f"{bucket}/all-data/data.csv", header=True)
+    assert sorted(",".join(row) for row in merged.collect()) == ["1,7,50,2,1,30,900", "2,7,60,2,1,9,700"]
+    assert run("train", "--listings", "drop/today", "--by-header")["n_dropped"] == 0
+
+
+def test_recognised_texts_can_be_searched(run, tmp_path):
+    write_files(tmp_path / "bucket", {"img_1": sheet("OLD HOUSE"), "img_2": sheet("HOUSE"), "img_3": b"no picture"})
+    run("ocr")
+    assert run("index", tmp_path / "bucket/texts", tmp_path / "index") == {"n_postings": 3}
+    assert run("search", tmp_path / "index", "HOUSE", "OLD") == {"n_scans": 1}
+
+
+@pytest.mark.parametrize("command", ["features", "holdout"])
+def test_model_commands_report_the_rows_that_they_drop(run, n_stated, tmp_path, command):
+    assert run(command, tmp_path / "output") == {"n_rows": 275, "n_dropped": 275 - n_stated("feature_rows")}
+
+
 def test_a_stream_command_resumes(spark, run, awkward_dir, tmp_path):
     spark.read.parquet(f"{awkward_dir}/houses.parquet").write.parquet(str(tmp_path / "landing"))
     command = "stream-monitor", tmp_path / "days", "--landing", tmp_path / "landing"
@@ -84,7 +111,8 @@ def test_a_stream_command_may_find_nothing(run, tmp_path):
         ("incremental-etl", ["--until", "2030-01-01"], "n_files", 6),
         ("merge", [], "version", 1),
         ("catch-up", ["--max-batches", 2], "waiting", [3, 9]),
-        ("export", ["--files", 2], "n_ranges", 2),
+        ("export", ["--files", 2, "--max-rows-per-file", 100], "n_ranges", 2),
+        ("recover-ids", [], "n_written", 400),
     ],
 )
 def test_commands_on_the_typed_tables(run, tmp_path, command, options, figure, expected):

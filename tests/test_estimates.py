@@ -80,6 +80,12 @@ def test_overlap_with_a_table_far_beyond_the_sketch_size(spark):
     assert (tiny.n_known, tiny.n_new) == (20, 10)
 
 
+def test_overlap_does_not_depend_on_the_rest_of_the_table(spark):
+    source = {"updates": spark.range(-60_000, 40_000)}
+    (small,), (large,) = (key_overlap(spark.range(size), source).collect() for size in (50_000, 2_000_000))
+    assert small == large and small.n_known == pytest.approx(40_000, abs=2000)
+
+
 def test_row_split_is_whole_fair_and_fixed(spark, data_dir):
     split = modelling.split_rows(spark, data_dir)
     assert bag(split.drop("side")) == bag(read_table(spark, data_dir, "house_history").select(*LISTING))
@@ -111,7 +117,7 @@ def test_made_up_houses_fill_their_domains_and_follow_the_formula(spark, sample_
     assert (houses.price == houses.eval(formula)).all()
 
     located = houses.merge(as_pandas(samples.synth_locations(spark, sample_dir)), on="loc")
-    assert len(located) > len(houses) / 2
+    assert len(located) == len(houses)
     assert ((located.crime_x == located.crime_y) & (located.salary_x == located.salary_y)).all()
 
 

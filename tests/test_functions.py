@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rooftree.errors import UnreadableObject
 from rooftree.functions.bitmaps import count_ink, decode_bitmap, text_cells
 from rooftree.functions.csv_text import split_fields
-from rooftree.functions.html import html_text, parse_page
-from rooftree.functions.keys import escaped_key, percent_decoded
+from rooftree.functions.html import html_text
+from rooftree.functions.keys import escaped_name, is_awkward, percent_decoded
 from rooftree.functions.numbers import parse_decimal, parse_integer, plain_integer_text, range_number, repair_integer
 from rooftree.functions.pricing import list_price
 from tests.helpers import TYPEFACE, sheet
@@ -60,8 +60,9 @@ def test_quotes_protect_commas(assert_maps):
 
 def test_escaped_keys_come_back(assert_maps):
     keys = ["a/_b.csv", ".c", "img 12:30", "100%", "%41", "a+b%", "é€", "img._COPYING_"]
-    assert_maps(lambda key: percent_decoded(escaped_key(key)), {key: key for key in keys})
-    assert_maps(escaped_key, {"data.csv/housing_1.csv": "data.csv/housing_1.csv", "a/_b:": "a/%5Fb%3A"})
+    assert_maps(percent_decoded, {escaped_name(key): key for key in keys})
+    assert not any(is_awkward(escaped_name(key)) for key in keys)
+    assert (escaped_name("housing_1.csv"), escaped_name("_b:")) == ("housing_1.csv", "%5Fb%3A")
 
 
 def test_list_price_spans_its_domain_and_never_overflows(frame):
@@ -96,11 +97,6 @@ def test_many_unclosed_blocks_take_no_quadratic_time(assert_maps):
     assert time.monotonic() - start < 30
 
 
-def test_page_parser_decodes_entities_and_skips_code():
-    page = '<a title="1 > 0">caf&eacute; &#8364;5</a><script>var p = "<p>";</script><style>p {}</style> end'
-    assert parse_page(page.encode()) == "café €5 end"
-
-
 def test_padding_bits_are_no_ink():
     assert count_ink(decode_bitmap(b"P4\n9 2\n\xff\xff\x01\x7f")) == 10
 

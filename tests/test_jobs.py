@@ -8,15 +8,16 @@ from decimal import Decimal
 import pytest
 
 from rooftree.config import JobConfig
-from rooftree.errors import OverlappingPaths, RejectedRows, UnbalancedMerge
+from rooftree.errors import MissingInput, OverlappingPaths, RejectedRows, UnbalancedMerge
 from rooftree.operators.csv_records import cast_labels
 from rooftree.operators.samples import sample_houses
+from rooftree.plans import history as history_jobs
 from rooftree.plans import refresh, update
 from rooftree.plans.catch_up import apply_batches
 from rooftree.plans.etl import run_etl
 from rooftree.plans.history import build_history, build_location_list, export_id_ranges, export_listings
 from rooftree.plans.incremental import IncrementalEtl
-from rooftree.plans.ingest import load_repaired_feed, validate_feed
+from rooftree.plans.ingest import load_feed, load_repaired_feed, validate_feed
 from rooftree.queries import enrichment, files, merging, modelling
 from rooftree.queries.sql_parts import USABLE_SQL, lines_sql, records_sql
 from rooftree.schema import COLUMN_TYPES, FEATURES, FEED_FILES, LISTING, MERGED_FILES
@@ -72,6 +73,47 @@ def test_etl_and_update_count_inputs_when_the_other_is_empty(spark, tmp_path):
     assert run_etl(spark, config).figures == {"n_feed": 1, "n_locations": 0, "n_enriched": 0}
 
 
+@pytest.mark.parametrize("keys", [["base-data/data.csv"], ["base-data/data.csv/a.csv", "base-data/data.csv/_b.csv"]])
+def test_no_history_is_lost_for_where_it_lies(spark, tmp_path, keys):
+    contents = {key: f"{HISTORY_HEADER}0,{key},60,8,2,2,9,5,1,20" for key in keys}
+    config = JobConfig(write_files(tmp_path, contents | {"enriched/enriched.csv/1.csv": MERGED_HEADER}))
+    merged = update.run_update(spark, config)
+    assert merged.figures["n_history"] == len(keys) and bag(merged.rows.select("id")) == Counter(zip(keys))
+
+
+def test_a_delivery_is_refused_before_any_write(spark, tmp_path):
+    config = JobConfig(write_files(tmp_path, {"feed": FEED_HEADER, "places": "loc\n7"}))
+    for history, error in (("nowhere", MissingInput), ("all-data/data.csv", OverlappingPaths)):
+        with pytest.raises(error):
+            update.merge_delivery(spark, config, "feed", "places", history)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["feed", "places"]
+
+
+def test_all_jobs_see_the_same_records(spark, tmp_path, at_either_size):
+    # Made-up records with control characters, and one with a flood of extra fields.
+    lines = ["0,1,5\r0,7,1,1,0,9,remark\rmore,5", "\t", "2,3,50,7,1,1,0,9" + ",x" * 21_000, "3,4,50,7,1,1,0,9"]
+    contents = {"current-data/housing_data_1.csv": FEED_HEADER + "\n".join(lines), "loc_data.csv": "index,loc\n0,7"}
+    config = JobConfig(write_files(tmp_path, contents))
+    enriched = run_etl(spark, config)
+    assert bag(enriched.rows.select("id", "size")) == Counter([("1", "5\r0"), ("3", "50"), ("4", "50")])
+    assert validate_feed(spark, config).figures == {"n_accepted": 1, "n_quarantined": 3}
+    assert load_feed(spark, config).figures["n_records"] == enriched.figures["n_feed"] == 4
+
+
+def test_recovered_ids_are_filled_in_and_marked(spark, frame, tmp_path):
+    schema = "id bigint, loc bigint, size bigint, rooms int, bathrooms int, year int, file_name string, index bigint"
+    listed = [(None, 1), (None, 1), (None, 2), (7, 2), (None, 3), (None, None)]
+    feed = frame(schema, [(*pair, 50, 1, 1, 0, "a.csv", listed.index(pair)) for pair in listed])
+    history = frame(schema, [(*pair, 50, 1, 1, 0, "", 0) for pair in [(5, 1), (5, 1), (8, 2), (9, None), (None, 3)]])
+    paths = [str(tmp_path / name) for name in ("feed", "history", "completed")]
+    feed.write.parquet(paths[0])
+    history.write.parquet(paths[1])
+    figures = update.recover_ids(spark, *paths).figures
+    assert figures == {"n_written": 6, "n_ambiguous": 1, "n_incomplete": 1, "n_recovered": 1, "n_unknown": 1}
+    completed = spark.read.parquet(paths[2]).select("id", "loc", "id_recovered")
+    assert bag(completed) == Counter([(5, 1, True), (5, 1, True), *((*pair, False) for pair in listed[2:])])
+
+
 def test_an_output_that_is_an_input_is_refused_before_any_write(spark, tmp_path):
     config = JobConfig(write_files(tmp_path, {"base-data/data.csv/1.csv": HISTORY_HEADER}))
     history = config.path("base-data/data.csv")
@@ -157,7 +199,9 @@ def test_a_table_without_index_and_ratings_can_be_exported(spark, merge_inputs,
     assert bag(exported) == bag(spark.read.parquet(merge_inputs[1]).select(*LISTING))
 
 
-def test_each_id_range_is_one_file_in_index_order(spark, merge_inputs, tmp_path):
+@pytest.mark.parametrize("rows_per_sort", [20, 1000])
+def test_each_id_range_is_one_file_in_index_order(spark, merge_inputs, tmp_path, monkeypatch, rows_per_sort):
+    monkeypatch.setattr(history_jobs, "ROWS_PER_SORT", rows_per_sort)
     export_id_ranges(spark, merge_inputs[0], str(tmp_path), n_files=9)
     export_id_ranges(spark, merge_inputs[0], str(tmp_path), n_files=3)
     exported = sorted(tmp_path.rglob("*.csv"))

@@ -8,13 +8,14 @@ import pytest
 
 from rooftree.config import JobConfig
 from rooftree.errors import UnreadableObject
-from rooftree.functions.html import parse_page
 from rooftree.models.recognisers import CommandRecogniser, GlyphRecogniser, learn_glyphs
-from rooftree.operators.extraction import extract_text
-from rooftree.plans.ocr import run_ocr, train_recogniser
+from rooftree.operators.extraction import extract_text, extract_text_per_content
+from rooftree.operators.word_index import find_scans
+from rooftree.plans.ocr import build_word_index, run_ocr, train_recogniser
 from rooftree.queries import texts
 from rooftree.queries.sql_parts import READINGS_SQL
-from tests.helpers import bag, sheet, stored, write_files
+from rooftree.sources.tables import read_table
+from tests.helpers import TYPEFACE, bag, sheet, stored, write_files
 from tests.statements import open_tables
 
 # A made-up engine: it shouts its input back, and refuses bitmaps.
@@ -90,17 +91,19 @@ def test_each_object_is_recognised_once(spark, tmp_path, per_content, expected_c
 
 
 def test_an_outside_engine_reads_every_scan(spark, awkward_dir, as_if_large):
-    rows = {row.path: row for row in texts.ocr_free_layout(spark, awkward_dir, SHOUTING_ENGINE).collect()}
+    readings = extract_text_per_content(read_table(spark, awkward_dir, "scans"), SHOUTING_ENGINE)
+    rows = {row.path: row for row in readings.collect()}
     assert sorted(rows) == sorted(stored(awkward_dir, "scans").path)
-    assert (rows["img_text"].engine, rows["img_text"].text) == (sys.executable, "NO PICTURE\n")
+    assert rows["img_text"].text == "NO PICTURE\n"
     assert rows["img_copy_9.pbm"].status == "unreadable" and "a bitmap" in rows["img_copy_9.pbm"].error
 
 
-def test_glyphs_stand_in_for_a_missing_engine(spark, data_dir):
-    rows = texts.ocr_free_layout(spark, data_dir, CommandRecogniser(["no-such-engine"]))
-    readings = open_tables(data_dir).sql(READINGS_SQL).fetchall()
-    expected = Counter((path, "glyphs", "\n".join(lines)) for path, lines in readings)
-    assert bag(rows.where("status = 'ok'").select("path", "engine", "text")) == expected
+def test_a_colon_in_a_name_does_not_stop_the_job(spark, tmp_path):
+    config = JobConfig(write_files(tmp_path, {"img 12:30": "a", "img_1": "b"}))
+    assert dict(run_ocr(spark, config, bytes.decode).rows.select("path", "text").collect()) == {
+        "img 12:30": "a",
+        "img_1": "b",
+    }
 
 
 def test_an_engine_that_hangs_is_given_up_on(frame):
@@ -147,7 +150,18 @@ def test_one_scan_typed_very_often_has_only_one_vote(frame, at_either_size):
     assert GlyphRecogniser.from_table(glyphs)(sheet("BA")) == "BA"
 
 
-def test_pages_are_read_by_a_plugged_in_parser(spark, data_dir):
-    pages = stored(data_dir, "pages")
-    expected = {key: parse_page(html.encode()) if html else None for key, html in zip(pages.page_id, pages.html)}
-    assert dict(texts.extract_text_python(spark, data_dir).select("page_id", "text").collect()) == expected
+def test_every_labelled_cell_shapes_its_glyph(frame):
+    clean = sheet("A")
+    speckled = [clean[:at] + bytes([clean[at] ^ 1 << bit]) + clean[at + 1 :] for at in range(7, 15) for bit in range(5)]
+    scans = frame("path string, content binary", [(str(number), content) for number, content in enumerate(speckled)])
+    transcripts = scans.selectExpr("path", "'a' as transcript")
+    assert bag(learn_glyphs(scans, transcripts, 1).drop("glyph_id")) == {("A", TYPEFACE["A"], 40): 1}
+    assert sum(row.n_votes for row in learn_glyphs(scans, transcripts).collect()) == 40
+
+
+def test_a_stored_index_finds_the_scans_with_all_words(spark, frame, tmp_path):
+    readings = frame("path string, text string", [("a", "OAK TREE\n\nOAK-7 Ä"), ("b", "OAK"), ("c", ""), ("d", None)])
+    index = build_word_index(readings, str(tmp_path)).rows
+    assert tuple(index.where("word = 'OAK' AND path = 'a'").first()) == ("OAK", "a", 2, [1, 3], 2)
+    searches = {("OAK", "OAK"): {("a", 2), ("b", 1)}, ("OAK", "Ä"): {("a", 3)}, ("OAK", "ELM"): set(), (): set()}
+    assert {words: set(bag(find_scans(spark.read.parquet(str(tmp_path)), words))) for words in searches} == searches

@@ -1,18 +1,19 @@
 """Reading and writing files, objects, versions and scratch space."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from rooftree.errors import ConfigError, OverlappingPaths
-from rooftree.operators.csv_records import split_records
+from rooftree.errors import ConfigError, MissingInput, OverlappingPaths
+from rooftree.operators.csv_records import fields_by_position, split_records
 from rooftree.schema import IMAGE_FILES, LOCATION_FILES, FileSet
 from rooftree.sources import filesystem
 from rooftree.sources.csv_files import deliver_csv, read_csv, read_records, write_csv
 from rooftree.sources.objects import ensure_outside, list_objects, read_objects
-from rooftree.sources.packed import unpack_objects, with_original_keys
+from rooftree.sources.packed import unpack_objects
 from rooftree.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from rooftree.sources.versions import Versions
 from tests.helpers import bag, write_files
@@ -33,6 +34,52 @@ def test_csv_fields_go_by_position_and_stay_text(spark, tmp_path):
     assert {row.path for row in records.collect()} == {"in/part1.csv"}
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["in pieces", "whole"])
+def test_only_lf_ends_a_line_and_only_spaces_are_blank(spark, tmp_path, configure, whole_file_bytes):
+    contents = {
+        "in/part1.csv": "id,loc\n1,2,remark\rmore,5\n\t\n3,4" + ",x" * 21_000 + "\n6,7\r",
+        "in/part2.csv": "\N{BYTE ORDER MARK}\t\r\nid,loc\r\n8,9\r",
+        "in/part3.csv": "id,loc\r\n10,11\r\n",
+    }
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    records = read_records(spark, write_files(tmp_path, contents), PAIRS, whole_file_bytes)
+    expected = [("1", "2"), ("\t", None), ("3", "4"), ("6", "7\r"), ("id", "loc"), ("8", "9\r"), ("10", "11")]
+    assert bag(fields_by_position(records, PAIRS.columns).drop("path")) == Counter(expected)
+    assert bag(read_csv(spark, str(tmp_path), PAIRS).drop("path")) == Counter(expected)
+
+
+def test_files_with_names_that_spark_skips_are_read_and_listed(spark, tmp_path):
+    keys = [f"in/{name}.csv" for name in ("a", "b", "c", "d", "e", "%5Fb", "_b", ".b", "12:30", "_%41")]
+    bucket = write_files(tmp_path, {key: f"id,loc\n{key},1" for key in keys})
+    records = read_csv(spark, bucket, FileSet("in", "*.csv", PAIRS.columns))
+    assert bag(records) == Counter((key, key, "1") for key in keys)
+    assert bag(list_objects(spark, bucket).select("path")) == Counter(zip(keys))
+
+
+def test_a_key_names_an_object_or_all_in_a_folder(spark, tmp_path):
+    contents = {
+        "in/part-0": "loc,id\n1,2",
+        "in/more.csv.gz": gzip.compress(b" ID ,loc\r\n3,4\r\n"),
+        "in/_late.csv": "id\n5",
+        "in/_SUCCESS": "id\n6",
+        "in/deeper/other.csv": "id\n7",
+        "markers/_SUCCESS": "",
+    }
+    bucket = write_files(tmp_path, contents)
+    expected = [("in/part-0", "2", "1"), ("in/more.csv.gz", "3", "4"), ("in/_late.csv", "5", None)]
+    assert bag(read_csv(spark, bucket, PAIRS.at("in"), by_header=True)) == Counter(expected)
+    assert bag(read_csv(spark, bucket, PAIRS.at("in/part-0"), by_header=True)) == Counter(expected[:1])
+    for key in ("nowhere", "markers"):
+        with pytest.raises(MissingInput):
+            read_csv(spark, bucket, PAIRS.at(key))
+
+
+def test_reading_many_objects_lists_no_subfolder(spark, tmp_path):
+    bucket = write_files(tmp_path, {f"img{number}": "x" for number in range(40)} | {"archive/img": "old"})
+    objects = read_objects(spark, bucket, IMAGE_FILES)
+    assert objects.count() == len(objects.inputFiles()) == 40
+
+
 def test_many_small_files_share_few_tasks(spark, tmp_path):
     contents = {f"in/part{number}.csv": f"id,loc\n{number},1" for number in range(300)}
     records = read_csv(spark, write_files(tmp_path, contents | {"in/old/part0.csv": "id,loc\n0,0"}), PAIRS)
@@ -98,7 +145,7 @@ def test_unpacked_objects_come_back_and_stay_in_the_bucket(spark, frame, tmp_pat
     bucket = str(tmp_path / "bucket")
     packed = frame("path string, content binary", [*images, ("../img", b"x"), ("img/../../img", b"x")])
     assert unpack_objects(packed, bucket, IMAGE_FILES) == 3
-    assert bag(with_original_keys(read_objects(spark, bucket, IMAGE_FILES))) == Counter(images)
+    assert bag(read_objects(spark, bucket, IMAGE_FILES)) == Counter(images)
     assert [path.name for path in tmp_path.iterdir()] == ["bucket"]
 
 
@@ -147,3 +194,5 @@ def test_only_a_local_session_may_lack_a_shared_folder():
     assert Path(shared_folder(_stand_in_session("local[2]", {}))).is_dir()
     with pytest.raises(ConfigError):
         shared_folder(_stand_in_session("yarn", {}))
+    with pytest.warns(UserWarning, match="every machine"):
+        shared_folder(_stand_in_session("yarn", {SHARED_FOLDER_SETTING: "file:///scratch"}))

@@ -1,5 +1,9 @@
 """Streaming jobs give their stated result however the rows arrive, and wherever they are stopped."""
 
+import os
+import re
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,10 +18,11 @@ from rooftree.sources.tables import read_table
 from rooftree.sources.versions import Versions
 from rooftree.streaming import base
 from rooftree.streaming.feed import DailyMonitor, FeedEnrichment, PriceTracker
-from rooftree.streaming.scans import ScanReading
+from rooftree.streaming.ledger import LineLedger
+from rooftree.streaming.scans import BucketReading, ScanReading
 from rooftree.streaming.sources import read_arrivals, read_arriving_objects, replay
 from rooftree.streaming.updates import HistoryUpkeep, Valuation
-from tests.helpers import bag, write_files
+from tests.helpers import bag, plan_of, shuffled_rows, write_files
 from tests.statements import assert_stated, open_tables
 
 
@@ -123,14 +128,59 @@ def test_small_changes_are_read_at_once_but_folded_in_later(spark, tmp_path, mon
         assert (merged.read().count(), len(snapshots.numbers())) == (100_000 + n_added, n_snapshots)
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, table, tmp_path):
-    feed, landing = str(tmp_path / "feed"), tmp_path / "landing"
-    table("houses").repartition(5).write.parquet(feed)
-    job = FeedEnrichment(spark, str(tmp_path / "job"), table("locations"))
-    for stream in replay(spark, feed, str(landing), STREAM_COLUMNS["houses"]):
-        job.catch_up(stream)
-    assert_stated(job.result().drop("uploaded_at"), open_tables(awkward_dir), streams.STREAM_ENRICH_SQL)
-    assert not landing.exists() and len(Versions(spark, f"{job.root}/enriched").numbers()) >= 3
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_a_table_is_replayed_alike_however_many_files_it_has(spark, table, tmp_path, n_files):
+    feed, landing = str(tmp_path / "feed"), str(tmp_path / "landing")
+    table("houses").repartition(n_files).write.parquet(feed)
+    landed = [spark.read.parquet(landing).count() for _ in replay(spark, feed, landing, STREAM_COLUMNS["houses"])]
+    assert 0 < landed[0] < landed[1] < landed[2] == table("houses").count()
+
+
+def backdate(*files):
+    """Make files look as if they had been copied in with their times of a month ago."""
+    for file in files:
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+
+
+def test_a_month_old_file_counts_after_a_restart(spark, table, tmp_path):
+    job, landing = DailyMonitor(spark, str(tmp_path / "job"), table("locations")), tmp_path / "landing"
+    for is_old in (False, False, True):
+        before = set(landing.glob("*.parquet"))
+        table("houses").write.mode("append").parquet(str(landing))
+        backdate(*(set(landing.glob("*.parquet")) - before if is_old else ()))
+        job.catch_up(read_arrivals(spark, str(landing), STREAM_COLUMNS["houses"]))
+    assert job.result().agg(F.sum("n_rows")).first()[0] == 3 * table("houses").count()
+
+
+def test_old_empty_and_awkwardly_named_objects_are_each_taken_once(spark, tmp_path):
+    bucket = tmp_path / "bucket"
+    job = BucketReading(spark, str(tmp_path / "job"), bytes.decode, str(bucket))
+    for contents in ({"img_new": "a", "img 12:30": "b"}, {"img_empty": ""}, {"img_old": "c"}):
+        write_files(bucket, contents)
+        backdate(*bucket.glob("img_old"))
+        job.catch_up(job.arrivals())
+    assert bag(job.result().select("path", "text")) == {("img_new", "a"): 1, ("img 12:30", "b"): 1, ("img_old", "c"): 1}
+    assert bag(job.failures().select("path", "status")) == {("img_empty", "empty"): 1}
+
+
+def test_reading_pending_updates_shuffles_no_untouched_history(spark, tmp_path):
+    job = HistoryUpkeep(spark, str(tmp_path), sample_houses(spark.range(50_000)))
+    job.store(job.transform(sample_houses(spark.range(10), seed=1).withColumn("batch_no", F.lit(1))), 0)
+    assert job.result().count() == 50_000 and shuffled_rows(job.result()) < 100
+
+
+def test_the_ledger_stays_few_runs_and_is_read_by_bucket(spark, tmp_path):
+    def lines(*names):
+        numbered = spark.range(-70, 70).toDF("index").withColumn("file_name", F.explode(F.lit(list(names))))
+        return numbered.withColumn("uploaded_at", F.lit("2025-03-03").cast("timestamp_ntz"))
+
+    ledger = LineLedger(spark, str(tmp_path))
+    for number in range(6):
+        ledger.record(lines(f"{number}.csv", "mixed.csv").where(F.abs("index") % 7 == number), number)
+    blocks = ledger.blocks_for(lines("mixed.csv"), 6)
+    assert {re.search(r"run=(\d+)", file)[1] for file in blocks.inputFiles()} == {"3", "5"}
+    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan_of(blocks))
+    assert bag(ledger.unseen(lines("mixed.csv"), 6)) == bag(lines("mixed.csv").where(F.abs("index") % 7 == 6))
 
 
 def test_a_line_is_known_again_after_many_newer_batches(spark, table, tmp_path):
