@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rooftree.errors import ConfigError
-from rooftree.llm.columns import as_struct, or_empty, slices, with_fields
+from rooftree.llm.columns import as_struct, readable, slices, with_fields
 from rooftree.llm.pretokens import Pretokenizer
 from rooftree.llm.ragged import Ragged
 from rooftree.operators.sizing import spread
@@ -177,7 +177,7 @@ def encode_documents(docs: DataFrame, pieces: Sequence[bytes], round_trip: bool
                 yield as_struct({"ids": ids.to_lists(), "n_tokens": ids.sizes(), "decoded": decoded}, arrow_struct)
         encoder.forget()
 
-    return with_fields(spread(docs), F.arrow_udf(run, struct).asNondeterministic()(or_empty("text")))
+    return with_fields(spread(docs), F.arrow_udf(run, struct).asNondeterministic()(readable("text")))
 
 
 def decode_documents(docs: DataFrame, pieces: Sequence[bytes]) -> DataFrame:

@@ -26,6 +26,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """The text as Python can take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the rows' own."""
     taken = {column.lower() for column in rows.columns}
@@ -55,7 +60,7 @@ def as_struct(fields: Fields, struct: pa.StructType) -> pa.StructArray:
 
 
 def from_texts(compute: Callable[..., Fields], schema: str, *texts: Column | str) -> Column:
-    """A struct column that ``compute`` makes from slices of text columns, in which null is empty.
+    """A struct column that ``compute`` makes from slices of ``readable`` text columns.
 
     It is declared non-deterministic only so that the optimizer never copies it into a later filter.
     """
@@ -66,4 +71,4 @@ def from_texts(compute: Callable[..., Fields], schema: str, *texts: Column | str
         parts = (compute(*(column[part] for column in batch)) for part in slices(batch[0]))
         return pa.concat_arrays([as_struct(fields, arrow_struct) for fields in parts])
 
-    return F.arrow_udf(run, struct).asNondeterministic()(*map(or_empty, texts))
+    return F.arrow_udf(run, struct).asNondeterministic()(*map(readable, texts))

@@ -70,7 +70,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read a whole page. Character references are decoded, and white space in a block becomes one space."""
     builder = _Builder()
-    for text, raw_tag, raw, slash, tag, attributes in _TOKENS.findall(html.removeprefix("﻿")):
+    for text, raw_tag, raw, slash, tag, attributes in _TOKENS.findall(html.removeprefix("\ufeff")):
         if text:
             builder.add_text(unescape(text))
         elif slash:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.columns import or_empty, slices
+from rooftree.llm.columns import readable, slices
 from rooftree.llm.ragged import Ragged
 from rooftree.operators.joins import repeat_rows
 from rooftree.operators.sizing import spread
@@ -41,7 +41,7 @@ def count_distinct_tokens(docs: DataFrame, split: Splitter) -> DataFrame:
             counts = pc.value_counts(pa.chunked_array([split(texts[part]).values for part in slices(texts)]))
             yield pa.record_batch(counts.flatten(), ["token", "count"])
 
-    counts = spread(docs.select(or_empty("text").alias("text"))).mapInArrow(run, "token binary, count bigint")
+    counts = spread(docs.select(readable("text").alias("text"))).mapInArrow(run, "token binary, count bigint")
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -124,7 +124,7 @@ def _frequencies(
             for part in slices(batch["text"]):
                 yield from rows_of(batch[part])
 
-    texts = spread(docs.select("doc_id", or_empty("text").alias("text"))).withColumn("text_hash", F.xxhash64("text"))
+    texts = spread(docs.select("doc_id", readable("text").alias("text"))).withColumn("text_hash", F.xxhash64("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_hash bigint, token binary, frequency bigint, subtotals array<double>"
     return texts.mapInArrow(run, schema)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.columns import or_empty, slices
+from rooftree.llm.columns import readable, slices
 from rooftree.llm.lexicon import most_frequent, places_in
 from rooftree.llm.ragged import Ragged
 from rooftree.llm.words import hash_strings, split_words
@@ -161,7 +161,7 @@ def _count_contexts(docs: DataFrame, units: Units) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(rows))
 
     schema = "unit bigint, neighbours binary"
-    partial = spread(docs.select(or_empty("text").alias("text"))).mapInArrow(count, schema)
+    partial = spread(docs.select(readable("text").alias("text"))).mapInArrow(count, schema)
     together = partial.repartition(full_parallelism(docs.sparkSession), "unit").sortWithinPartitions("unit")
     return together.mapInArrow(add_up, schema)
 

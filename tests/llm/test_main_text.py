@@ -49,7 +49,7 @@ def model(spark):
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", list("abcdef")),
         ("<p>a<script>never closed <p>b", ["a"]),
         ("<p>a<!-- never closed <p>b", ["a"]),
-        ("﻿<!doctype html><p> &nbsp; </p>plain", ["plain"]),
+        ("\ufeff<!doctype html><p> &nbsp; </p>plain", ["plain"]),
         ("", []),
     ],
 )
@@ -66,8 +66,8 @@ def test_hostile_pages_take_linear_time(piece):
 
 def test_unseen_long_odd_and_repeated_pages(frame, model, at_either_granularity):
     random = Random(12)
-    pages = [*(unmarked_page(random, n_words) for n_words in (70, 120, 250, 30_000)), (None, ""), ("", ""), ("<br>", "")]
-    pages.append(pages[0])
+    pages = [unmarked_page(random, n_words) for n_words in (70, 120, 250, 30_000)]
+    pages += [pages[0], (None, ""), ("", ""), ("<br>", "")]
     given = frame(LABELLED, pages).withColumns({"text": F.lit(0), "fields": F.lit(1)})
     assert bag(extract_main_text(given, model).select("html", "text", "fields")) == Counter((*p, 1) for p in pages)
 

@@ -73,7 +73,7 @@ def test_a_budget_out_of_reach_gives_every_weighted_source_its_cap(frame):
     docs = frame(SOURCED, [(1, "a", "x y"), (2, "b", "x y z " * 9), (3, "c", "x"), (4, "d", "x")])
     weights = frame(WEIGHTS, [("a", 1.0), ("c", 0.0), ("d", None), ("absent", 5.0)])
     plan = plan_mix(docs, weights, Mix(max_epochs=2))
-    assert bag(plan.select("doc_id", "target", "copies")) == Counter([(1, 4.0, 2), (2, 0.0, 0), (3, 0.0, 0), (4, 0.0, 0)])
+    assert bag(plan.select("doc_id", "target", "copies")) == Counter([(1, 4, 2), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])

@@ -25,7 +25,8 @@ def test_quotes_of_every_kind(frame):
         "> Written only later.\nAs my aunt wrote:\nkeep it simple > fancy.",
         "Written only later.",
     ]
-    rows = [*((1, turn, "user", text) for turn, text in enumerate(turns)), (2, 0, "user", "Hi."), (2, 1, "a", "> Very hot.")]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(turns)]
+    rows += [(2, 0, "user", "Hi."), (2, 1, "user", "> Very hot.")]
     threaded = thread_messages(frame(MESSAGES, rows))
     assert sorted(map(tuple, threaded.drop("role").collect())) == [
         (1, 0, 0, 0, None, None, turns[0]),
@@ -73,7 +74,8 @@ def test_nulls_repeats_and_very_long_texts(frame):
     ]
     messages = frame(MESSAGES, rows).withColumns({"message": F.lit(0), "lines": F.lit(0), "_range": F.lit(0)})
     chats = format_chats(thread_messages(messages), "[%s %s]").select("conv_id", "chat")
-    assert bag(chats) == Counter([(None, "[a Same.][a Same.][b Yes.][unknown ]"), (5, f"[a {long_text}][b ][c Too long.]")])
+    expected = [(None, "[a Same.][a Same.][b Yes.][unknown ]"), (5, f"[a {long_text}][b ][c Too long.]")]
+    assert bag(chats) == Counter(expected)
 
 
 def test_an_empty_table_stays_empty(frame):

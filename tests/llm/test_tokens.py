@@ -66,7 +66,7 @@ def test_odd_documents_encode_as_in_the_library_and_come_back(frame, at_either_g
 
 def test_unknown_and_null_ids_decode_to_replacement_characters(frame, pieces):
     rows = frame("ids array<int>", [([64, -1, None, 99_999],), (None,), ([],)])
-    assert [row.decoded.decode() for row in decode_documents(rows, pieces).collect()] == ["a���", "", ""]
+    assert [row.decoded.decode() for row in decode_documents(rows, pieces).collect()] == ["a\ufffd\ufffd\ufffd", "", ""]
 
 
 def test_a_filter_does_not_encode_twice(frame, pieces):
@@ -81,6 +81,12 @@ def test_counts_of_odd_documents_equal_the_library(frame, at_either_granularity,
     assert bag(count_tokens(docs, vocabulary_file(queries.TOKENIZER_FILE))) == expected
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(frame, pieces, library_count):
+    docs = frame("doc_id bigint, text binary", [(1, b"a\xff b")]).withColumn("text", F.col("text").cast("string"))
+    assert encode_documents(docs, pieces, round_trip=True).select("decoded").first()[0].decode() == "a\ufffd b"
+    assert count_tokens(docs, vocabulary_file(queries.TOKENIZER_FILE)).first() == (1, 6, library_count("a\ufffd b"))
+
+
 def test_empty_tables_stay_empty(frame, pieces):
     assert encode_documents(frame(DOCUMENTS, []), pieces, round_trip=True).collect() == []
     assert count_tokens(frame(DOCUMENTS, []), vocabulary_file(queries.TOKENIZER_FILE)).collect() == []
@@ -98,7 +104,8 @@ def test_the_queries_on_the_sample_documents(spark, sample_dir, pieces, library_
     encode, digests, counts = library_encoder(pieces), Counter(), Counter()
     for doc in stored(sample_dir, "documents").itertuples():
         ids, raw, n_tokens = encode(doc.text), doc.text.encode(), library_count(doc.text)
-        digests[doc.doc_id, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(raw).hexdigest()] += 1
+        spelled = " ".join(map(str, ids)).encode()
+        digests[doc.doc_id, len(ids), sha256(spelled).hexdigest(), sha256(raw).hexdigest()] += 1
         counts[doc.doc_id, len(raw), n_tokens, n_tokens > 512] += 1
     assert bag(queries.token_round_trip(spark, sample_dir)) == digests
     assert bag(queries.document_token_counts(spark, sample_dir)) == counts

@@ -14,6 +14,8 @@ from tests.statements import assert_stated, open_tables
 
 RULES = "host string, path string, verdict string"
 
+LONG_HOST, LONG_PATH = "a." * 20_000 + "com", "/fr/" + "b/" * 20_000
+
 CASES = [
     ("http://A.Example.ORG/es/x?q#f", "a.example.org", "/es/x", "example.org/es/", "block"),
     ("https://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
@@ -23,7 +25,7 @@ CASES = [
     ("https://example.org?/es/", "example.org", "", None, "allow"),
     ("x://com/de/\n://org/", "com", "/de/\n://org/", "com/de/", "block"),
     ("http://É.com:80/de/", "É.com:80", "/de/", None, "allow"),
-    ("http://" + "a." * 20_000 + "com/fr/" + "b/" * 20_000, "a." * 20_000 + "com", "/fr/" + "b/" * 20_000, "com/fr/", "allow"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "com/fr/", "allow"),
     ("file:///es/", "", "/es/", None, "allow"),
     ("example.org/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),

@@ -12,7 +12,7 @@ from tests.llm.samples import words_of
 # The published split of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TEXTS = st.lists(st.text("''  \n\t 　stremvldSé漢1².-🙂\x00", max_size=14), max_size=6)
+TEXTS = st.lists(st.text("''  \n\t \u3000stremvldSé漢1².-🙂\x00", max_size=14), max_size=6)
 PRETOKENIZER = Pretokenizer()
 
 
