@@ -7,16 +7,20 @@ repeated rows in the second; a null source is a source of its own; an empty tabl
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.config import build_session
 from rooftree.llm.bpe import encode_documents, read_ranks
 from rooftree.llm.line_quality import drop_low_quality, fit_line_model
 from rooftree.llm.mixing import cyclic_weights, mix_sources
 from rooftree.llm.near_duplicates import drop_near_duplicates
 from rooftree.llm.pretokens import vocabulary_file
 from rooftree.llm.queries import RANKS_FILE, WEIGHT_CYCLE
+from rooftree.sources.filesystem import ensure_apart
 from rooftree.sources.scratch import materialize
-from rooftree.sources.tables import read_table
+from rooftree.sources.tables import read_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +58,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name).rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its result as a Parquet table."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the encoded documents")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    ensure_apart(spark, args.output, [args.tables])
+    print(f"{write_table(run(spark, args.tables), args.output).n_rows} documents written")
+
+
+if __name__ == "__main__":
+    main()
