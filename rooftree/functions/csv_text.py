@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 def split_lines(content: Column) -> Column:
     """All lines of a file, without line ends and without a leading byte order mark."""
     text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    with_lf = F.when(content.contains("\r"), F.replace(text, F.lit("\r\n"), F.lit("\n"))).otherwise(text)
+    return F.split(with_lf, "\n")
 
 
 def is_blank(line: Column) -> Column:

@@ -33,8 +33,9 @@ def file_records(objects: DataFrame) -> DataFrame:
     A file's first non-blank line is its header and gives the column ``names``; every later
     non-blank ``line`` is a record. ``line_no`` counts all lines of the file from 1.
     """
+    first = F.get("lines", 0)
     headed = objects.select("path", split_lines(F.col("content")).alias("lines")).withColumn(
-        "header", F.get(filled_lines(F.col("lines")), 0)
+        "header", F.when(is_blank(first), F.get(filled_lines(F.col("lines")), 0)).otherwise(first)
     )
     files = headed.select(
         "path",
@@ -43,8 +44,9 @@ def file_records(objects: DataFrame) -> DataFrame:
         # Were this nullable, Spark would test it ahead of the rest, and split every file again for that.
         F.coalesce(F.array_position("lines", F.col("header")), F.lit(0)).alias("header_no"),
     )
+    # For the same reason the lines are exploded by the outer form, which needs no test for an empty array.
     return (
-        files.select("path", "names", "header_no", F.posexplode("lines").alias("offset", "line"))
+        files.select("path", "names", "header_no", F.posexplode_outer("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("offset").cast("bigint") + 1)
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
         .select("path", "names", "line_no", "line")
@@ -61,10 +63,15 @@ def packed_records(objects: DataFrame, files: FileSet) -> DataFrame:
     return split_records(objects.where(files.matches(F.col("path"))))
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add each line's ``fields``. Coming from a generator, they are not split again for a later filter."""
+    return records.withColumn("fields", F.explode_outer(F.array(split_fields(F.col("line")))))
+
+
 def fields_by_position(records: DataFrame, layout: Sequence[str]) -> DataFrame:
     """``path`` and one text column for each name of the layout, whatever the header says."""
     columns = [field_at(F.col("fields"), at).alias(name) for at, name in enumerate(layout)]
-    return records.withColumn("fields", split_fields(F.col("line"))).select("path", *columns)
+    return _with_fields(records).select("path", *columns)
 
 
 def fields_by_header(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,7 +81,7 @@ def fields_by_header(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     column that the header lacks is null.
     """
     picked = [_field_named(name).alias(name) for name in columns]
-    return records.withColumn("fields", split_fields(F.col("line"))).select("path", *picked)
+    return _with_fields(records).select("path", *picked)
 
 
 def _field_named(name: str) -> Column:
@@ -88,7 +95,7 @@ def repair_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     are accepted in any spelling that ``repair_integer`` knows. ``n_repaired`` counts a record's
     fields that needed that, and ``n_unreadable`` those that are null in spite of it.
     """
-    fields = records.withColumn("fields", split_fields(F.col("line")))
+    fields = _with_fields(records)
     # Looking for the first name settles nearly every line without splitting it again.
     like_header = F.lower(F.col("line")).contains(F.get("names", 0))
     texts = fields.where(~(like_header & (header_names(F.col("line")) == F.col("names")))).select(
@@ -136,7 +143,7 @@ def judge_feed_records(records: DataFrame) -> DataFrame:
     ``missing_key``, ``not_integer`` and ``out_of_range``. Only rejected records keep their ``line``.
     """
     texts = {name: field_at(F.col("fields"), at) for at, name in enumerate(FEED_LAYOUT)}
-    parsed = records.withColumn("fields", split_fields(F.col("line"))).withColumns(
+    parsed = _with_fields(records).withColumns(
         {name: parse_integer(text) for name, text in texts.items()}
     )
     unparsed = any_of(text.isNotNull() & F.isnull(name) for name, text in texts.items())
