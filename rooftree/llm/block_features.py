@@ -15,7 +15,8 @@ from rooftree.llm.ragged import Ragged
 # Groups of HTML elements that tell something about the text inside them.
 _TAG_GROUPS = {
     "furniture": "aside dialog footer form menu nav",
-    "article": "article main",
+    "article": "article",
+    "main": "main",
     "header": "header",
     "h1": "h1",
     "heading": "h2 h3 h4 h5 h6",
@@ -28,6 +29,7 @@ _TAG_GROUPS = {
 }
 _BITS = {group: 1 << place for place, group in enumerate(_TAG_GROUPS)}
 _BIT_OF_TAG = {tag: _BITS[group] for group, tags in _TAG_GROUPS.items() for tag in tags.split()}
+_CONTENT = _BITS["article"] | _BITS["main"]
 _AROUND_ARTICLE = _BITS["furniture"] | _BITS["header"]
 
 # Words in class names, ids and roles that put an element in one of the groups above.
@@ -40,7 +42,7 @@ _NAME_GROUPS = {
         " widget"
     ),
     "header": "header masthead topbar",
-    "article": "article content entry main post story",
+    "main": "article content entry main post story",
 }
 _BIT_OF_NAME = {name: _BITS[group] for group, names in _NAME_GROUPS.items() for name in names.split()}
 
@@ -64,14 +66,18 @@ _MEASURES = {
     "like_most_text": (0,),
     "container_is_repeated": (0,),
     "declared_content": (0,),
-    "outside_declared_article": (0,),
+    "outside_declared_content": (0,),
+    "in_marked_article": (0,),
+    "outside_marked_article": (0,),
 }
 
 
-def declared_content(page: Page) -> list[bool]:
-    """For each block, whether the page's own markup puts it in the article and in nothing that surrounds one."""
-    groups = _ancestor_groups(page, _plain_text_under(page))
-    return [_is_declared(groups[block.element]) for block in page.blocks]
+def marked_article(page: Page) -> list[bool]:
+    """Flag the blocks of the page's one ``article`` element with an ``h1``, but for its furniture.
+
+    A page without exactly one such element has no flags, since its markup leaves room for doubt.
+    """
+    return _marked_article(page, _ancestor_groups(page, _plain_text_under(page)))
 
 
 def block_chains(pages: Sequence[Page]) -> Ragged:
@@ -84,7 +90,16 @@ def block_chains(pages: Sequence[Page]) -> Ragged:
 
 def _is_declared(groups: int) -> bool:
     around = _BITS["furniture"] if groups & _BITS["h1"] else _AROUND_ARTICLE
-    return bool(groups & _BITS["article"]) and not groups & around
+    return bool(groups & _CONTENT) and not groups & around
+
+
+def _marked_article(page: Page, groups: list[int]) -> list[bool]:
+    article_of = [0] * len(page.tags)
+    for element, (tag, parent) in enumerate(zip(page.tags, page.parents)):
+        article_of[element] = element if tag == "article" else article_of[parent]
+    articles = [article_of[block.element] if _is_declared(groups[block.element]) else 0 for block in page.blocks]
+    headed = {article for article, block in zip(articles, page.blocks) if groups[block.element] & _BITS["h1"]} - {0}
+    return [headed == {article} for article in articles]
 
 
 def _plain_text_under(page: Page) -> list[int]:
@@ -108,7 +123,8 @@ def _named_groups(attributes: str) -> int:
 def _ancestor_groups(page: Page, plain_text: list[int]) -> list[int]:
     """For each element, the bits of the groups that it or an ancestor is in.
 
-    An element around a main heading and most of the text is layout, even if its name mentions a sidebar.
+    An element around a main heading is no furniture if it is an article or holds most of the text, even if
+    its name mentions a sidebar. Otherwise a name like ``main-menu`` counts as furniture only.
     """
     around_heading = {0}
     for element, tag in enumerate(page.tags):
@@ -119,8 +135,10 @@ def _ancestor_groups(page: Page, plain_text: list[int]) -> list[int]:
     for element, (tag, attributes, parent) in enumerate(zip(page.tags, page.attributes, page.parents)):
         named = _named_groups(attributes) if attributes and tag not in ("html", "body") else 0
         own = _BIT_OF_TAG.get(tag, 0) | named
-        if element in around_heading and 2 * plain_text[element] > plain_text[0]:
+        if element in around_heading and (tag in ("article", "main") or 2 * plain_text[element] > plain_text[0]):
             own &= ~_AROUND_ARTICLE
+        elif own & _AROUND_ARTICLE:
+            own &= ~_CONTENT
         groups[element] = groups[parent] | own
     return groups
 
@@ -164,14 +182,15 @@ def _describe(page: Page) -> list[tuple]:
     boxes = [page.boxes[block.element] for block in page.blocks]
     containers = [page.parents[box] for box in boxes]
     looks = [(page.tags[box], page.attributes[box], page.attributes[page.parents[box]]) for box in boxes]
-    declared = [_is_declared(groups[block.element]) for block in page.blocks]
+    declared, marked = [_is_declared(groups[block.element]) for block in page.blocks], _marked_article(page, groups)
+    any_declared, any_marked = any(declared), any(marked)
 
     by_container, by_look = dict.fromkeys(containers, 0), dict.fromkeys(looks, 0)
     for block, container, look in zip(page.blocks, containers, looks):
         if not groups[block.element] & _AROUND_ARTICLE:
             by_container[container] += len(block.text) - block.n_linked
             by_look[look] += len(block.text) - block.n_linked
-    n_plain, has_article = max(sum(by_container.values()), 1), any(declared)
+    n_plain = max(sum(by_container.values()), 1)
     largest, usual_look = max(by_container, key=by_container.get), max(by_look, key=by_look.get)
     under_largest = _under(page, largest)
     siblings = Counter((page.parents[container], page.attributes[container]) for container in by_container)
@@ -199,7 +218,9 @@ def _describe(page: Page) -> list[tuple]:
             looks[number] == usual_look,
             bool(page.attributes[container]) and siblings[page.parents[container], page.attributes[container]] > 1,
             declared[number],
-            has_article and not declared[number],
+            any_declared and not declared[number],
+            marked[number],
+            any_marked and not marked[number],
         )
         for number, (block, box, container) in enumerate(zip(page.blocks, boxes, containers))
     ]

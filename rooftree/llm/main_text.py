@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.block_features import block_chains, declared_content
+from rooftree.llm.block_features import block_chains, marked_article
 from rooftree.llm.columns import Fields, from_texts, with_fields
 from rooftree.llm.crf import ChainModel, bounded_sample, fit_chain_model, labelled_chains
 from rooftree.llm.dom import Page, parse_page
@@ -29,11 +29,12 @@ _BLOCKS_PER_STRETCH = 48
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Labelled pages at no cost: the ``html`` and main ``text`` of those that mark their own article.
 
-    They do so with elements like ``article`` and ``nav``, or with class names like ``post`` and ``sidebar``.
+    They do so with one ``article`` element around their ``h1``. Whatever in it is marked as something else,
+    by an element like ``aside`` or a class name like ``comments``, is left out.
     """
 
     def label(htmls: pa.Array) -> Fields:
-        return {"text": [_joined(page, declared_content(page)) for page in map(parse_page, htmls.to_pylist())]}
+        return {"text": [_joined(page, marked_article(page)) for page in map(parse_page, htmls.to_pylist())]}
 
     return with_fields(pages.select("html"), from_texts(label, "text string", "html")).where(F.col("text") != "")
 
