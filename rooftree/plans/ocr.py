@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftree.config import DEFAULT_SEED, JobConfig
 from rooftree.models.recognisers import learn_glyphs
@@ -12,7 +13,7 @@ from rooftree.operators.splits import side_by_key
 from rooftree.operators.word_index import index_words
 from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import IMAGE_FILES, FileSet
-from rooftree.sources.objects import ensure_outside, read_objects
+from rooftree.sources.objects import ensure_outside, list_files
 from rooftree.sources.tables import write_table
 
 
@@ -33,9 +34,15 @@ def run_ocr(
     output = output or config.path("texts")
     ensure_outside(spark, output, config.bucket, images)
     extract = extract_text_per_content if per_content else extract_text
-    texts = write_table(extract(read_objects(spark, config.bucket, images), recogniser), output)
-    statuses = {f"n_{status}": n for status, n in sorted(texts.rows.groupBy("status").count().collect())}
-    return report("ocr", texts.rows, n_objects=texts.n_rows, **statuses)
+    listing = list_files(spark, config.bucket, images)
+    written = write_table(extract(listing.read(skip_broken=True), recogniser), output)
+    texts = written.rows
+    if written.n_rows < len(listing.files):
+        failure = {"status": F.lit("failed"), "text": F.lit(None).cast("string"), "error": F.lit("cannot be opened")}
+        listing.keys().join(texts, "path", "left_anti").withColumns(failure).write.mode("append").parquet(output)
+        texts = spark.read.parquet(output)
+    statuses = {f"n_{status}": n for status, n in sorted(texts.groupBy("status").count().collect())}
+    return report("ocr", texts, n_objects=len(listing.files), **statuses)
 
 
 def build_word_index(readings: DataFrame, output: str) -> Outcome:

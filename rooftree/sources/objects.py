@@ -60,11 +60,18 @@ class Listing:
         renamed = reader.load(filesystem.escape_glob(copies))
         return rows.union(renamed.select(self._key(percent_decoded(name)), *columns))
 
-    def read(self) -> DataFrame:
-        """``path`` and binary ``content`` of all the files, empty ones included."""
-        filled = self.scan(self.spark.read.format("binaryFile"), "content")
-        empty = [(self.prefix + entry.name, b"") for entry in self.files if not entry.n_bytes]
-        return filled.union(report_frame(self.spark, empty, "path string, content binary").coalesce(1))
+    def read(self, skip_broken: bool = False) -> DataFrame:
+        """``path`` and binary ``content`` of all the files, empty ones included.
+
+        A file that the store cannot deliver fails the read, or is left out with ``skip_broken``.
+        """
+        reader = self.spark.read.options(ignoreCorruptFiles=skip_broken, ignoreMissingFiles=skip_broken)
+        empty = self.where(lambda file: not file.n_bytes).keys().coalesce(1)
+        return self.scan(reader.format("binaryFile"), "content").union(empty.withColumn("content", F.lit(b"")))
+
+    def keys(self) -> DataFrame:
+        """The ``path`` of each file."""
+        return report_frame(self.spark, [(self.prefix + file.name,) for file in self.files], "path string")
 
     def _key(self, name: Column) -> Column:
         return F.concat(F.lit(self.prefix), name).alias("path")

@@ -98,12 +98,12 @@ def test_an_outside_engine_reads_every_scan(spark, awkward_dir, as_if_large):
     assert rows["img_copy_9.pbm"].status == "unreadable" and "a bitmap" in rows["img_copy_9.pbm"].error
 
 
-def test_a_colon_in_a_name_does_not_stop_the_job(spark, tmp_path):
-    config = JobConfig(write_files(tmp_path, {"img 12:30": "a", "img_1": "b"}))
-    assert dict(run_ocr(spark, config, bytes.decode).rows.select("path", "text").collect()) == {
-        "img 12:30": "a",
-        "img_1": "b",
-    }
+def test_neither_a_colon_nor_a_broken_file_stops_the_job(spark, tmp_path):
+    # The checksum file is made up, and wrong on purpose.
+    contents = {"img 12:30": "a", "img_1": "b", "img_2": "c", ".img_2.crc": b"crc\0\0\0\2\0\0\0\0\0"}
+    texts = run_ocr(spark, JobConfig(write_files(tmp_path, contents)), bytes.decode).rows
+    expected = [("img 12:30", "ok", "a"), ("img_1", "ok", "b"), ("img_2", "failed", None)]
+    assert bag(texts.drop("error")) == Counter(expected)
 
 
 def test_an_engine_that_hangs_is_given_up_on(frame):
