@@ -3,8 +3,9 @@
 A bucket holds the texts that share a signature. It is cut into blocks, and a task looks at one tile of
 two blocks, so no task holds a whole bucket. Texts that are already in one class are not compared, and
 the parity bitmaps rule out nearly all pairs that an alignment would reject. Of the pairs that remain, a
-sweep proposes only as many as can still join classes. The last sweep proposes all that are left, so the
-classes are the same as if every pair in every bucket had been aligned.
+sweep proposes only as many as can still join classes, and a class that is left with none takes no further
+part. The last sweep proposes all that are left, so the classes are the same as if every pair in every
+bucket had been aligned.
 """
 
 from __future__ import annotations
@@ -16,30 +17,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.llm.graphs import to_roots
 from rooftree.llm.order_minhash import OrderMinHash
 from rooftree.sources.scratch import materialize
 
 TEXTS_PER_BLOCK = 512
 
-_PAIR_SCHEMA = "high bigint, low bigint, high_node bigint, low_node bigint, gap_share double"
+# The share of a bucket's first block that visits all its other blocks in the first sweep.
+LEADING_SHARE = 1 / 16
+
+# A pair whose bitmaps show less than this share of the allowed gaps is as good as sure to be confirmed.
+# Among those, the first partner is proposed, which keeps the trees of links flat; otherwise the closest.
+SURE_SHARE = 0.8
+_PREFERENCE = ("gaps", "partner")
+
+_PAIR_SCHEMA = "high bigint, low bigint, high_node bigint, low_node bigint, node bigint, partner bigint, gaps double"
 _ROWS, _COLUMNS = 1, 2
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """Whether blocks meet all others or only their bucket's first, and which one pair is kept for what."""
+    """Whether blocks meet all others or only their bucket's leaders, and for what one pair is kept."""
 
     all_tiles: bool
     one_per: tuple[str, ...]
-    lowest: str
 
 
 SWEEPS = (
     # Each text proposes its first partner. That joins most of a family of copies, with work linear in its size.
-    Sweep(all_tiles=False, one_per=("high_node",), lowest="low_node"),
-    # Every two classes propose their closest pair.
-    Sweep(all_tiles=True, one_per=("high", "low"), lowest="gap_share"),
-    Sweep(all_tiles=True, one_per=("high_node", "low_node"), lowest="gap_share"),
+    Sweep(all_tiles=False, one_per=("node",)),
+    # Every two classes propose one pair.
+    Sweep(all_tiles=True, one_per=("high", "low")),
+    Sweep(all_tiles=True, one_per=("high_node", "low_node")),
 )
 
 
@@ -57,32 +66,51 @@ def in_mixed_buckets(members: DataFrame) -> DataFrame:
     )
     placed = members.join(materialize(buckets.where(F.col("n_mixed") > 0), "buckets").rows, "bucket")
 
-    def block_among(n_blocks: str) -> Column:
-        return F.shiftright((F.shiftright("node", 40) + (1 << 23)) * F.col(n_blocks), 24)
-
-    in_largest = F.col("root") == F.col("largest")
-    block = F.when(in_largest, F.col("n_mixed") + block_among("n_pure")).otherwise(block_among("n_mixed"))
+    mixed_block, pure_block = (F.floor(_rank() * F.col(n_blocks)) for n_blocks in ("n_mixed", "n_pure"))
+    block = F.when(F.col("root") == F.col("largest"), F.col("n_mixed") + pure_block).otherwise(mixed_block)
     n_blocks = F.col("n_mixed") + F.col("n_pure")
     return placed.select("bucket", "node", "root", block.alias("block"), "n_mixed", n_blocks.alias("n_blocks"))
 
 
+def left_open(members: DataFrame, pairs: DataFrame, roots: DataFrame, sweep: Sweep) -> DataFrame:
+    """``in_mixed_buckets`` of the members that may still gain a link, given a sweep's pairs and the new roots."""
+    ends = to_roots(to_roots(pairs, "high", roots), "low", roots)
+    ends = ends.where(F.col("high") != F.col("low")) if sweep.all_tiles else ends
+    hopeful = ends.select(F.explode(F.array("high", "low")).alias("root"), F.lit(True).alias("hopeful")).distinct()
+    regrouped = to_roots(members, "root", roots).join(materialize(hopeful, "hopeful").rows, "root", "left")
+    searched = F.lit(sweep.all_tiles) | _is_one_tile()
+    return in_mixed_buckets(regrouped.where(F.col("hopeful") | ~searched).select("bucket", "node", "root"))
+
+
 def propose_pairs(members: DataFrame, sketches: DataFrame, sweep: Sweep, method: OrderMinHash) -> DataFrame:
     """The pairs of a sweep: the roots ``high`` and ``low`` of two classes, and a node of each."""
+    sure = SURE_SHARE * (1 - method.similarity) / (1 + method.similarity)
 
     def search(tile: pa.Table) -> pa.Table:
         order = np.argsort(tile["n_shingles"].to_numpy())
         nodes, roots, sides, sizes = (tile[name].to_numpy()[order] for name in ("node", "root", "side", "n_shingles"))
         wanted = (roots[:, None] != roots) & (sides[:, None] | sides == _ROWS | _COLUMNS)
         shares = method.possible_pairs(sizes, tile["parity"].take(order), wanted)
-        ends = np.nonzero(np.isfinite(shares))
-        high, low = np.where(roots[ends[0]] > roots[ends[1]], ends, ends[::-1])
+        shares = np.minimum(shares, shares.T).clip(sure)
+        node, partner = ends = np.nonzero(np.isfinite(shares))
+        high, low = np.where(roots[node] > roots[partner], ends, ends[::-1])
         pairs = {"high": roots[high], "low": roots[low], "high_node": nodes[high], "low_node": nodes[low]}
-        return _best_pairs(pairs | {"gap_share": shares[ends]}, sweep)
+        return _best_pairs(pairs | {"node": nodes[node], "partner": nodes[partner], "gaps": shares[ends]}, sweep)
 
     tiles = _tiles(members, sweep).join(sketches.select("node", "n_shingles", "parity"), "node")
     found = tiles.groupBy("tile").applyInArrow(search, _PAIR_SCHEMA)
     pair = F.struct("high", "low", "high_node", "low_node")
-    return found.groupBy(*sweep.one_per).agg(F.min_by(pair, sweep.lowest).alias("pair")).select("pair.*")
+    best = found.groupBy(*sweep.one_per).agg(F.min_by(pair, F.struct(*_PREFERENCE)).alias("pair"))
+    return best.select("pair.*").distinct()
+
+
+def _rank() -> Column:
+    """Where a node lies among all nodes, from 0 up to 1."""
+    return (F.shiftright("node", 12) + (1 << 51)) / float(1 << 52)
+
+
+def _is_one_tile() -> Column:
+    return F.col("n_blocks") == 2
 
 
 def _tiles(members: DataFrame, sweep: Sweep) -> DataFrame:
@@ -90,24 +118,25 @@ def _tiles(members: DataFrame, sweep: Sweep) -> DataFrame:
 
     Similar texts share many buckets, so tiles with the same members are kept only once.
     """
-    block = F.col("block")
-    n_leading = F.col("n_mixed") if sweep.all_tiles else F.lit(1)
-    partners = F.sequence(F.lit(0), F.when(block < n_leading, F.col("n_blocks")).otherwise(n_leading) - 1)
-    partner = F.col("partner")
-    side = F.when(block < partner, _ROWS).when(block > partner, _COLUMNS).otherwise(_ROWS | _COLUMNS)
-
-    # A bucket of one block on either side is one tile, in which everyone meets everyone.
-    small = F.col("n_blocks") == 2
-    seats = members.withColumn("partner", F.explode(F.when(small, F.array(block)).otherwise(partners)))
-    corners = [F.when(~small, corner(block, partner)) for corner in (F.least, F.greatest)]
+    block, other, n_blocks, n_mixed = map(F.col, ("block", "other", "n_blocks", "n_mixed"))
+    if sweep.all_tiles:
+        visited = F.sequence(F.lit(0), F.when(block < n_mixed, n_blocks).otherwise(n_mixed) - 1)
+        side = F.when(block < other, _ROWS).when(block > other, _COLUMNS).otherwise(_ROWS | _COLUMNS)
+        tile = F.array(F.least(block, other), F.greatest(block, other))
+    else:
+        leads = _rank() * n_mixed < LEADING_SHARE
+        visited = F.when(leads, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(block))
+        side, tile = F.lit(_ROWS | _COLUMNS), other
+
+    seats = members.withColumn("other", F.explode(F.when(_is_one_tile(), F.array(block)).otherwise(visited)))
     seated = F.sort_array(F.collect_list(F.struct("node", "root", side.alias("side"))))
-    tiles = seats.groupBy("bucket", *corners).agg(seated.alias("seated")).select("seated").distinct()
-    return tiles.withColumn("tile", F.xxhash64("seated")).select("tile", F.inline("seated"))
+    tiles = seats.groupBy("bucket", F.when(~_is_one_tile(), tile)).agg(seated.alias("seated")).select("seated")
+    return tiles.distinct().withColumn("tile", F.xxhash64("seated")).select("tile", F.inline("seated"))
 
 
 def _best_pairs(pairs: dict[str, np.ndarray], sweep: Sweep) -> pa.Table:
     """Apply the sweep's choice inside a tile, before anything is shuffled."""
-    order = np.lexsort([pairs[name] for name in (sweep.lowest, *sweep.one_per)])
+    order = np.lexsort([pairs[name] for name in reversed((*sweep.one_per, *_PREFERENCE))])
     keys = np.stack([pairs[name][order] for name in sweep.one_per])
     repeats = np.flatnonzero((keys[:, 1:] == keys[:, :-1]).all(axis=0)) + 1
     best = np.delete(order, repeats)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.candidates import SWEEPS, in_mixed_buckets, propose_pairs
+from rooftree.llm.candidates import SWEEPS, in_mixed_buckets, left_open, propose_pairs
 from rooftree.llm.columns import or_empty, unused_name
 from rooftree.llm.graphs import ROOTS_SCHEMA, merge_components, to_roots
 from rooftree.llm.order_minhash import OrderMinHash
@@ -88,14 +88,12 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
     wording = materialize(wording.dropDuplicates(["node"]), "wording").rows
 
     for sweep in SWEEPS:
-        if sweep is not SWEEPS[0]:
-            regrouped = to_roots(members.select("bucket", "node", F.col("node").alias("root")), "root", roots)
-            members = materialize(in_mixed_buckets(regrouped), "members").rows
         pairs = materialize(propose_pairs(members, suspects, sweep, method), "pairs")
         links = materialize(_confirmed(pairs.rows, wording, method), "links") if pairs.n_rows else pairs
         roots = merge_components(roots, links)
-        if sweep.all_tiles and links.n_rows == pairs.n_rows:
+        if sweep is SWEEPS[-1] or (sweep.all_tiles and links.n_rows == pairs.n_rows):
             break
+        members = materialize(left_open(members, pairs.rows, roots, sweep), "members").rows
     return roots
 
 
