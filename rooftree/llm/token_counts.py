@@ -55,6 +55,8 @@ def _n_pieces(definition: str, pretoken: Column) -> Column:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # No pre-token comes twice, and a worker would keep the cache of every task that it has run.
+        tokenizer.model._resize_cache(0)
         for pretokens in batches:
             encodings = (tokenizer.encode(text, add_special_tokens=False) for text in pretokens.to_pylist())
             yield pa.array(map(len, encodings), pa.int32())
