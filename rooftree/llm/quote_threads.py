@@ -112,8 +112,8 @@ def _without_attributions(lines: Column) -> Column:
 def _passages(numbered: DataFrame, quoted: bool) -> DataFrame:
     """The ``level``, ``hash`` and ``length`` of the quoted or the original sentences of each message.
 
-    Sentences are cut both from single lines and from whole paragraphs, so a quote is found whether it
-    picks out a line or wraps the lines anew. Only letters and digits count, in lower case.
+    A sentence that runs over several lines is taken both whole and line by line, so a quote is found whether
+    it picks out a line or wraps the lines anew. Only letters and digits count, in lower case.
     """
 
     def tagged(line: Column) -> Column:
@@ -121,11 +121,12 @@ def _passages(numbered: DataFrame, quoted: bool) -> DataFrame:
 
     def continued(line: Column, number: Column) -> Column:
         previous = F.get("lines", number - 1)
-        goes_on = (previous["level"] == line["level"]) & (F.trim(previous["body"]) != "")
+        ended = F.right(F.rtrim(previous["body"]), F.lit(1)).isin("", ".", "!", "?")
+        goes_on = (previous["level"] == line["level"]) & ~ended
         return F.when(goes_on, F.concat(F.lit(" "), line["body"])).otherwise(F.concat(F.lit("\n"), tagged(line)))
 
-    paragraphs = F.split(F.array_join(F.transform("lines", continued), ""), "\n")
-    stretches = F.explode(F.array_union(paragraphs, F.transform("lines", tagged)))
+    unwrapped = F.split(F.array_join(F.transform("lines", continued), ""), "\n")
+    stretches = F.explode(F.array_union(unwrapped, F.transform("lines", tagged)))
     level, body = F.get("stretch", 0).try_cast("int"), F.get("stretch", 1)
     return (
         numbered.select(F.struct("conv_id").alias("conversation"), "message", stretches.alias("stretch"))
