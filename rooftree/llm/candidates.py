@@ -31,24 +31,33 @@ LEADING_SHARE = 1 / 16
 SURE_SHARE = 0.8
 _PREFERENCE = ("gaps", "partner")
 
-_PAIR_SCHEMA = "high bigint, low bigint, high_node bigint, low_node bigint, node bigint, partner bigint, gaps double"
+_PAIR_SCHEMA = (
+    "high bigint, low bigint, high_node bigint, low_node bigint, node bigint, partner bigint, gaps double,"
+    " selected boolean"
+)
+_EACH_PAIR = ("high_node", "low_node")
 _ROWS, _COLUMNS = 1, 2
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """Whether blocks meet all others or only their bucket's leaders, and for what one pair is kept."""
+    """Whether blocks meet all others or only their bucket's leaders, and which pairs a tile proposes.
+
+    It selects one pair for each value of the ``one_per`` columns. But where none of those is sure, and they
+    are no more than ``max_doubtful``, it proposes them all, so that they need no further sweep.
+    """
 
     all_tiles: bool
     one_per: tuple[str, ...]
+    max_doubtful: int = 0
 
 
 SWEEPS = (
     # Each text proposes its first partner. That joins most of a family of copies, with work linear in its size.
     Sweep(all_tiles=False, one_per=("node",)),
-    # Every two classes propose one pair.
-    Sweep(all_tiles=True, one_per=("high", "low")),
-    Sweep(all_tiles=True, one_per=("high_node", "low_node")),
+    # Every two classes that may belong together are tried. Usually nothing is left after this.
+    Sweep(all_tiles=True, one_per=("high", "low"), max_doubtful=TEXTS_PER_BLOCK),
+    Sweep(all_tiles=True, one_per=_EACH_PAIR),
 )
 
 
@@ -74,7 +83,7 @@ def in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 def left_open(members: DataFrame, pairs: DataFrame, roots: DataFrame, sweep: Sweep) -> DataFrame:
     """``in_mixed_buckets`` of the members that may still gain a link, given a sweep's pairs and the new roots."""
-    ends = to_roots(to_roots(pairs, "high", roots), "low", roots)
+    ends = to_roots(to_roots(pairs.where("selected"), "high", roots), "low", roots)
     ends = ends.where(F.col("high") != F.col("low")) if sweep.all_tiles else ends
     hopeful = ends.select(F.explode(F.array("high", "low")).alias("root"), F.lit(True).alias("hopeful")).distinct()
     regrouped = to_roots(members, "root", roots).join(materialize(hopeful, "hopeful").rows, "root", "left")
@@ -83,7 +92,7 @@ def left_open(members: DataFrame, pairs: DataFrame, roots: DataFrame, sweep: Swe
 
 
 def propose_pairs(members: DataFrame, sketches: DataFrame, sweep: Sweep, method: OrderMinHash) -> DataFrame:
-    """The pairs of a sweep: the roots ``high`` and ``low`` of two classes, and a node of each."""
+    """A sweep's pairs: two roots ``high`` and ``low``, a node of each, and whether it was ``selected`` from more."""
     sure = SURE_SHARE * (1 - method.similarity) / (1 + method.similarity)
 
     def search(tile: pa.Table) -> pa.Table:
@@ -95,12 +104,13 @@ def propose_pairs(members: DataFrame, sketches: DataFrame, sweep: Sweep, method:
         node, partner = ends = np.nonzero(np.isfinite(shares))
         high, low = np.where(roots[node] > roots[partner], ends, ends[::-1])
         pairs = {"high": roots[high], "low": roots[low], "high_node": nodes[high], "low_node": nodes[low]}
-        return _best_pairs(pairs | {"node": nodes[node], "partner": nodes[partner], "gaps": shares[ends]}, sweep)
+        return _proposed(pairs | {"node": nodes[node], "partner": nodes[partner], "gaps": shares[ends]}, sweep, sure)
 
     tiles = _tiles(members, sweep).join(sketches.select("node", "n_shingles", "parity"), "node")
     found = tiles.groupBy("tile").applyInArrow(search, _PAIR_SCHEMA)
-    pair = F.struct("high", "low", "high_node", "low_node")
-    best = found.groupBy(*sweep.one_per).agg(F.min_by(pair, F.struct(*_PREFERENCE)).alias("pair"))
+    pair = F.struct("high", "low", *_EACH_PAIR, "selected")
+    one_per = F.when(F.col("selected"), F.array(*sweep.one_per)).otherwise(F.array(*_EACH_PAIR))
+    best = found.groupBy("selected", one_per).agg(F.min_by(pair, F.struct(*_PREFERENCE)).alias("pair"))
     return best.select("pair.*").distinct()
 
 
@@ -134,10 +144,13 @@ def _tiles(members: DataFrame, sweep: Sweep) -> DataFrame:
     return tiles.distinct().withColumn("tile", F.xxhash64("seated")).select("tile", F.inline("seated"))
 
 
-def _best_pairs(pairs: dict[str, np.ndarray], sweep: Sweep) -> pa.Table:
-    """Apply the sweep's choice inside a tile, before anything is shuffled."""
+def _proposed(pairs: dict[str, np.ndarray], sweep: Sweep, sure: float) -> pa.Table:
+    """Apply the sweep's choice inside a tile, before anything is shuffled. Each pair is given from both ends."""
     order = np.lexsort([pairs[name] for name in reversed((*sweep.one_per, *_PREFERENCE))])
-    keys = np.stack([pairs[name][order] for name in sweep.one_per])
-    repeats = np.flatnonzero((keys[:, 1:] == keys[:, :-1]).all(axis=0)) + 1
-    best = np.delete(order, repeats)
-    return pa.table({name: values[best] for name, values in pairs.items()})
+    pairs = {name: values[order] for name, values in pairs.items()}
+    best = np.ones(len(order), bool)
+    best[1:] = np.any([pairs[name][1:] != pairs[name][:-1] for name in sweep.one_per], axis=0)
+    group = np.cumsum(best) - 1
+    selected = ((pairs["gaps"][best] <= sure) | (np.bincount(group) > 2 * sweep.max_doubtful))[group]
+    kept = np.where(selected, best, pairs["node"] == pairs["high_node"])
+    return pa.table({name: values[kept] for name, values in (pairs | {"selected": selected}).items()})

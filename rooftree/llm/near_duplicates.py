@@ -91,7 +91,7 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
         pairs = materialize(propose_pairs(members, suspects, sweep, method), "pairs")
         links = materialize(_confirmed(pairs.rows, wording, method), "links") if pairs.n_rows else pairs
         roots = merge_components(roots, links)
-        if sweep is SWEEPS[-1] or (sweep.all_tiles and links.n_rows == pairs.n_rows):
+        if sweep is SWEEPS[-1] or (sweep.all_tiles and pairs.rows.where("selected").isEmpty()):
             break
         members = materialize(left_open(members, pairs.rows, roots, sweep), "members").rows
     return roots

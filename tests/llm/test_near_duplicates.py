@@ -1,6 +1,7 @@
 """Duplicate classes equal those of aligning all pairs."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rooftree.llm import alignment, candidates, queries
+from rooftree.llm import alignment, candidates, near_duplicates, queries
 from rooftree.llm.graphs import ROOTS_SCHEMA, merge_components
 from rooftree.llm.near_duplicates import classify_duplicates, drop_near_duplicates
 from rooftree.llm.order_minhash import OrderMinHash
@@ -100,9 +101,12 @@ def test_signatures_see_order_and_repeats(frame):
     assert shouted == 1 and 0.15 < swapped < 0.35 and 0.05 < doubled < 0.2
 
 
-@pytest.mark.parametrize("texts_per_block", [512, 4])
-def test_classes_equal_those_of_all_pairs(frame, as_if_large, monkeypatch, texts_per_block):
-    monkeypatch.setattr(candidates, "TEXTS_PER_BLOCK", texts_per_block)
+@pytest.mark.parametrize("crowded", [False, True], ids=["as it is", "small tiles that must select"])
+def test_classes_equal_those_of_all_pairs(frame, as_if_large, monkeypatch, crowded):
+    if crowded:
+        first, second, last = candidates.SWEEPS
+        monkeypatch.setattr(candidates, "TEXTS_PER_BLOCK", 4)
+        monkeypatch.setattr(near_duplicates, "SWEEPS", (first, replace(second, max_doubtful=0), last))
     rows = families()
     expected = classes_by_hand(rows)
     assert 30 < len(set(expected.values())) < 90
