@@ -11,13 +11,15 @@ with a few array operations, and no Python object is made for a match.
 from __future__ import annotations
 
 import os
+import re
 import sys
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from rooftree.errors import ConfigError
 from rooftree.llm.ragged import Ragged
@@ -26,6 +28,7 @@ from rooftree.llm.ragged import Ragged
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -37,11 +40,13 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 def _character_kinds() -> np.ndarray:
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
-    kinds = np.zeros(len(characters), np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for match in regex.finditer(pattern, characters):
-            kinds[match.start() : match.end()] = kind
+    """The kind of each code point, by the tokenizer library's own version of Unicode, which Python's may not be."""
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = np.delete(code_points, _SURROGATES).tobytes().decode("utf-32-le")
+    kinds = np.zeros(len(code_points), np.uint8)
+    for kind, all_others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
+        members = Replace(Regex(all_others), "").normalize_str(characters)
+        kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds
 
 
@@ -51,7 +56,7 @@ class Pretokenizer:
     def __init__(self, special: Sequence[str] = ()) -> None:
         self._kinds = _character_kinds()
         longest_first = sorted(special, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first))) if special else None
+        self._special = re.compile("|".join(map(re.escape, longest_first))) if special else None
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """Each text's pre-tokens, as binary strings."""

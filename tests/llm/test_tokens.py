@@ -3,6 +3,7 @@
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from rooftree.errors import ConfigError
 from rooftree.llm import bpe, queries
 from rooftree.llm.bpe import TreeEncoder, decode_documents, encode_documents, read_ranks
-from rooftree.llm.pretokens import vocabulary_file
+from rooftree.llm.pretokens import Pretokenizer, vocabulary_file
 from rooftree.llm.token_counts import count_tokens
 from tests.helpers import bag, plan_of, stored
 from tests.llm.samples import DOCUMENTS, odd_documents
@@ -64,6 +65,13 @@ def test_odd_documents_encode_as_in_the_library_and_come_back(frame, at_either_g
         assert row.decoded == (row.text or "").encode() and row.fields == 7
 
 
+def test_every_character_is_split_as_in_the_library(pieces):
+    texts = [f"{chr(code)}'s" for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    ids = TreeEncoder(pieces).encode_texts(Pretokenizer()(pa.array(texts))).to_lists().to_pylist()
+    encode = library_encoder(pieces)
+    assert [text for text, found in zip(texts, ids) if found != encode(text)] == []
+
+
 def test_unknown_and_null_ids_decode_to_replacement_characters(frame, pieces):
     rows = frame("ids array<int>", [([64, -1, None, 99_999],), (None,), ([],)])
     assert [row.decoded.decode() for row in decode_documents(rows, pieces).collect()] == ["a\ufffd\ufffd\ufffd", "", ""]
