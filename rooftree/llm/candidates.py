@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.graphs import to_roots
 from rooftree.llm.order_minhash import OrderMinHash
+from rooftree.operators.sizing import full_parallelism
 from rooftree.sources.scratch import materialize
 
 TEXTS_PER_BLOCK = 512
@@ -107,7 +108,9 @@ def propose_pairs(members: DataFrame, sketches: DataFrame, sweep: Sweep, method:
         return _proposed(pairs | {"node": nodes[node], "partner": nodes[partner], "gaps": shares[ends]}, sweep, sure)
 
     tiles = _tiles(members, sweep).join(sketches.select("node", "n_shingles", "parity"), "node")
-    found = tiles.groupBy("tile").applyInArrow(search, _PAIR_SCHEMA)
+    # Tiles are few bytes but much work, so Spark must not pack them into tasks by their size.
+    dealt = tiles.repartition(full_parallelism(members.sparkSession), "tile")
+    found = dealt.groupBy("tile").applyInArrow(search, _PAIR_SCHEMA)
     pair = F.struct("high", "low", *_EACH_PAIR, "selected")
     one_per = F.when(F.col("selected"), F.array(*sweep.one_per)).otherwise(F.array(*_EACH_PAIR))
     best = found.groupBy("selected", one_per).agg(F.min_by(pair, F.struct(*_PREFERENCE)).alias("pair"))
