@@ -13,7 +13,7 @@ from rooftree.plans.outcome import Outcome, report
 from rooftree.schema import LISTING
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import Written
-from rooftree.sources.versions import Versions
+from rooftree.sources.versions import Portions
 
 # Up to this many new files are named in a filter, by which Parquet skips the feed's other data.
 MAX_NAMED_FILES = 256
@@ -27,8 +27,8 @@ class IncrementalEtl:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._ledger = Versions(spark, f"{root.rstrip('/')}/ledger")
-        self._enriched = Versions(spark, f"{root.rstrip('/')}/enriched")
+        self._ledger = Portions(spark, f"{root.rstrip('/')}/ledger", first=1)
+        self._enriched = Portions(spark, f"{root.rstrip('/')}/enriched", first=1)
 
     def ledger(self) -> DataFrame:
         """Per processed file: its ``run_no``, and its rows read and written."""
@@ -36,7 +36,7 @@ class IncrementalEtl:
 
     def table(self) -> DataFrame:
         """The enriched rows of all finished runs."""
-        return self._enriched.read(self._ledger.numbers())
+        return self._enriched.read_through(self._ledger.latest())
 
     def run(self, feed: DataFrame, locations: DataFrame, until: datetime | None = None) -> Outcome:
         """Process the new files; with ``until``, only those whose last row arrived before it."""

@@ -10,13 +10,17 @@ from rooftree.errors import NothingPublished
 from rooftree.sources import filesystem
 from rooftree.sources.tables import Written, write_table
 
+# This many neighbouring folders are copied into one, unless together they are larger than MAX_PACK_BYTES.
+FOLDERS_PER_PACK = 16
+MAX_PACK_BYTES = 1 << 30
+
 
 class Versions:
-    """A series of numbered outputs: snapshots of a table, or portions added to one.
+    """A series of numbered outputs, such as the snapshots of a table.
 
     A version counts from the moment its marker exists, and the marker is written last. So readers
     never see half a version, and what a stopped run left is overwritten by the next. There must
-    be only one writer at a time. Old versions are left to the store's lifecycle rules.
+    be only one writer at a time. Old snapshots are left to the store's lifecycle rules.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -40,14 +44,7 @@ class Versions:
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given versions, together."""
-        paths = [self.path(number) for number in numbers]
-        if not paths:
-            raise NothingPublished(f"nothing is published in {self._root}")
-        return self._spark.read.parquet(*paths)
-
-    def read_all(self) -> DataFrame:
-        """The table of which each version is a portion."""
-        return self.read(self.numbers())
+        return self._read_folders([self.path(number) for number in numbers])
 
     def read_latest(self) -> DataFrame:
         """The table of which each version is a snapshot."""
@@ -66,8 +63,69 @@ class Versions:
     def publish(self, number: int, rows: DataFrame) -> None:
         """Stage and commit a version. Publishing a number again changes nothing."""
         if number not in self:
-            write_table(rows, self.path(number))
+            self.stage(number, rows)
             self.commit(number)
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise NothingPublished(f"nothing is published in {self._root}")
+        return self._spark.read.parquet(*folders)
+
     def _marker(self, number: int) -> str:
         return f"{self._root}/_published/{number}"
+
+
+class Portions(Versions):
+    """A table that grows by one version after another, numbered from ``first`` without gaps.
+
+    Runs of small portions are copied into packs, and runs of small packs into larger ones. So the folders
+    that a reader opens grow with the table's bytes, but only with the logarithm of the number of portions.
+    A pack holds finished portions only and counts once its marker exists, so a stop changes no result.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, first: int = 0) -> None:
+        super().__init__(spark, root)
+        self._first = first
+
+    def read_all(self) -> DataFrame:
+        """The rows of all published portions."""
+        return self.read_through(self.latest())
+
+    def read_through(self, last: int | None) -> DataFrame:
+        """The rows of all portions up to one. This serves a table that another table's markers commit."""
+        return self._read_folders(self._folders_through(last))
+
+    def n_bytes(self) -> int:
+        """The size of the files that ``read_all`` reads."""
+        return self._size_of(self._folders_through(self.latest()))
+
+    def stage(self, number: int, rows: DataFrame) -> Written:
+        self._pack_before(number)
+        return super().stage(number, rows)
+
+    def _pack_before(self, end: int) -> None:
+        n_finished, span = end - self._first, FOLDERS_PER_PACK
+        while n_finished and n_finished % span == 0:
+            folders, name = self._folders(end - span, end), f"{end - span}_{end}"
+            # With fewer folders the run is packed already, and with more a part of it was too large.
+            if len(folders) == FOLDERS_PER_PACK and self._size_of(folders) <= MAX_PACK_BYTES:
+                write_table(self._read_folders(folders).hint("rebalance"), f"{self._root}/packs/{name}")
+                filesystem.write_record(self._spark, f"{self._root}/_packed/{name}", {})
+            span *= FOLDERS_PER_PACK
+
+    def _folders_through(self, last: int | None) -> list[str]:
+        return [] if last is None else self._folders(self._first, last + 1)
+
+    def _folders(self, start: int, end: int) -> list[str]:
+        """The fewest folders that hold the portions from ``start`` up to, but without, ``end``."""
+        names = filesystem.child_names(self._spark, f"{self._root}/_packed")
+        packs = sorted(tuple(map(int, name.split("_"))) for name in names)
+        reach = {pack_start: pack_end for pack_start, pack_end in packs if pack_end <= end}
+        folders = []
+        while start < end:
+            folders.append(f"{self._root}/packs/{start}_{reach[start]}" if start in reach else self.path(start))
+            start = reach.get(start, start + 1)
+        return folders
+
+    def _size_of(self, folders: list[str]) -> int:
+        return sum(filesystem.total_bytes(self._spark, folder) for folder in folders)

@@ -14,12 +14,10 @@ from rooftree.operators.joins import join_per_key
 from rooftree.operators.merge import distinct_keys
 from rooftree.sources.filesystem import total_bytes
 from rooftree.sources.scratch import scratch_scope
-from rooftree.sources.versions import Versions
+from rooftree.sources.versions import Portions, Versions
 
-# Changes are folded into a new snapshot once they reach this share of the last one's size, or
-# once there are this many of them.
+# Changes are folded into a new snapshot once they reach this share of the last one's size.
 FOLD_SHARE = 1.0
-MAX_PENDING_CHANGES = 200
 
 _INITIAL_SNAPSHOT = -1
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -95,7 +93,8 @@ class MergedTable:
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch is
     first published as a change, which ``read`` merges in, and the table is rewritten only when the
-    changes have piled up. Readers see whole batches either way.
+    changes are as large as itself. All rewrites together thus cost in proportion to what has changed,
+    however many batches brought it. Readers see whole batches either way.
 
     ``merge(table, changes)`` must give the same for batches together as for one after another. It sees
     only the stored rows whose ``id`` is null or among the changes; all others pass by it unchanged.
@@ -105,9 +104,9 @@ class MergedTable:
         self, spark: SparkSession, root: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         self._spark = spark
+        self._root = root
         self._merge = merge
         self._snapshots = Versions(spark, f"{root}/snapshots")
-        self._changes = Versions(spark, f"{root}/changes")
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless an earlier run has."""
@@ -115,33 +114,28 @@ class MergedTable:
             self._snapshots.publish(_INITIAL_SNAPSHOT, rows)
 
     def apply(self, number: int, changes: DataFrame) -> None:
-        """Merge a numbered batch. Applying a number again changes nothing."""
+        """Merge the next numbered batch. Applying a number again changes nothing."""
         snapshot = self._snapshots.latest()
         if snapshot is None:
             self._snapshots.publish(number, self._merge(changes.limit(0), changes))
         elif number > snapshot:
-            self._changes.publish(number, changes)
-            if self._is_worth_folding(snapshot):
+            pending = self._changes_after(snapshot)
+            pending.publish(number, changes)
+            if pending.n_bytes() >= FOLD_SHARE * total_bytes(self._spark, self._snapshots.path(snapshot)):
                 self._snapshots.publish(number, self.read())
 
     def read(self) -> DataFrame:
         """The table with all published batches merged in."""
         latest = self._snapshots.numbers()[-1:]
         table = self._snapshots.read(latest)
-        pending = self._pending(*latest)
-        if not pending:
+        pending = self._changes_after(*latest)
+        if latest[0] + 1 not in pending:
             return table
-        changes = self._changes.read(pending)
+        changes = pending.read_all()
         marked = join_per_key(table, distinct_keys(changes, "id").withColumn("_changed", F.lit(True)), ["id"], "left")
         affected = F.isnull("id") | F.isnotnull("_changed")
         merged = self._merge(marked.where(affected).select(*table.columns), changes)
         return marked.where(~affected).select(*table.columns).unionByName(merged)
 
-    def _is_worth_folding(self, snapshot: int) -> bool:
-        pending = self._pending(snapshot)
-        n_changed = sum(total_bytes(self._spark, self._changes.path(number)) for number in pending)
-        n_stored = total_bytes(self._spark, self._snapshots.path(snapshot))
-        return len(pending) >= MAX_PENDING_CHANGES or n_changed >= FOLD_SHARE * n_stored
-
-    def _pending(self, snapshot: int) -> list[int]:
-        return [number for number in self._changes.numbers() if number > snapshot]
+    def _changes_after(self, snapshot: int) -> Portions:
+        return Portions(self._spark, f"{self._root}/changes", first=snapshot + 1)

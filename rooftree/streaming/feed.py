@@ -13,7 +13,7 @@ from rooftree.models.price_model import rmse
 from rooftree.operators.enrich import with_ratings
 from rooftree.schema import FEED_LINE, FEED_ORDER, LISTING, RATINGS
 from rooftree.sources.scratch import cached
-from rooftree.sources.versions import Versions
+from rooftree.sources.versions import Portions, Versions
 from rooftree.streaming.base import MergedTable, StreamJob
 from rooftree.streaming.ledger import LineLedger
 
@@ -30,8 +30,8 @@ class FeedEnrichment(StreamJob):
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame) -> None:
         super().__init__(spark, root)
         self._locations = locations
-        self._enriched = Versions(spark, f"{self.root}/enriched")
-        self._set_aside = Versions(spark, f"{self.root}/set-aside")
+        self._enriched = Portions(spark, f"{self.root}/enriched")
+        self._set_aside = Portions(spark, f"{self.root}/set-aside")
         self._ledger = LineLedger(spark, f"{self.root}/ledger")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class FeedEnrichment(StreamJob):
 
     def set_aside(self) -> DataFrame:
         """The distinct lines whose location is null or unknown."""
-        return self._set_aside.read(self._enriched.numbers())
+        return self._set_aside.read_through(self._enriched.latest())
 
 
 class PriceTracker(StreamJob):

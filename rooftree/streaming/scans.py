@@ -14,7 +14,7 @@ from rooftree.sources.filesystem import read_record, write_record
 from rooftree.sources.objects import list_files
 from rooftree.sources.reports import report_frame
 from rooftree.sources.scratch import cached
-from rooftree.sources.versions import Versions
+from rooftree.sources.versions import Portions
 from rooftree.streaming.base import StreamJob
 from rooftree.streaming.sources import read_arriving_objects
 
@@ -28,8 +28,8 @@ class ScanReading(StreamJob):
         super().__init__(spark, root)
         self._recogniser = recogniser
         self._images = images
-        self._texts = Versions(spark, f"{self.root}/texts")
-        self._failures = Versions(spark, f"{self.root}/failures")
+        self._texts = Portions(spark, f"{self.root}/texts")
+        self._failures = Portions(spark, f"{self.root}/failures")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         images = stream.where(self._images.matches(F.col("path")))
@@ -49,7 +49,7 @@ class ScanReading(StreamJob):
 
     def failures(self) -> DataFrame:
         """The objects without a text, with their ``status`` and ``error``."""
-        return self._failures.read(self._texts.numbers())
+        return self._failures.read_through(self._texts.latest())
 
 
 class BucketReading(ScanReading):

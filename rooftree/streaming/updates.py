@@ -10,7 +10,7 @@ from rooftree.models.price_model import PriceModel
 from rooftree.operators.merge import upsert_newest_batch
 from rooftree.schema import LISTING
 from rooftree.sources.filesystem import read_record, write_record
-from rooftree.sources.versions import Versions
+from rooftree.sources.versions import Portions
 from rooftree.streaming.base import MergedTable, StreamJob
 
 
@@ -45,7 +45,7 @@ class Valuation(StreamJob):
     def __init__(self, spark: SparkSession, root: str, model_path: str) -> None:
         super().__init__(spark, root)
         self._model = PriceModel.load(model_path)
-        self._scored = Versions(spark, f"{self.root}/scored")
+        self._scored = Portions(spark, f"{self.root}/scored")
         identity, note_path = {"model": self._model.pipeline.uid}, f"{self.root}/model.json"
         noted = read_record(spark, note_path)
         if noted is None:

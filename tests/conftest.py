@@ -10,6 +10,7 @@ import pytest
 from rooftree.config import build_session
 from rooftree.operators import joins
 from rooftree.plans import incremental
+from rooftree.sources import versions
 from rooftree.sources.reports import report_frame
 from tests.awkward_tables import write_awkward_tables
 
@@ -78,6 +79,12 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_NAMED_FILES", 0)
 
 
+@pytest.fixture
+def packs_of_two(monkeypatch):
+    """Makes a growing table pack its portions as early as it can."""
+    monkeypatch.setattr(versions, "FOLDERS_PER_PACK", 2)
+
+
 @pytest.fixture(params=["small", "large"])
 def at_either_size(request):
     """Runs a test once as it is, and once ``as_if_large``."""

@@ -34,6 +34,11 @@ def stored(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def folders_read(rows: DataFrame) -> set[str]:
+    """The names of the folders whose files the rows come from."""
+    return {Path(file).parent.name for file in rows.inputFiles()}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as output:

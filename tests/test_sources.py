@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from rooftree.errors import ConfigError, MissingInput, OverlappingPaths
+from rooftree.errors import ConfigError, MissingInput, NothingPublished, OverlappingPaths
 from rooftree.operators.csv_records import fields_by_position, split_records
 from rooftree.schema import IMAGE_FILES, LOCATION_FILES, FileSet
 from rooftree.sources import filesystem
@@ -15,8 +15,8 @@ from rooftree.sources.csv_files import deliver_csv, read_csv, read_records, writ
 from rooftree.sources.objects import ensure_outside, list_objects, read_objects
 from rooftree.sources.packed import unpack_objects
 from rooftree.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
-from rooftree.sources.versions import Versions
-from tests.helpers import bag, write_files
+from rooftree.sources.versions import Portions, Versions
+from tests.helpers import bag, folders_read, write_files
 
 PAIRS = FileSet("in", "part*.csv", ("id", "loc"))
 
@@ -171,11 +171,43 @@ def test_only_committed_versions_are_seen(spark, tmp_path):
 
     versions.publish(10, spark.range(10))
     versions.publish(10, spark.range(77))
-    assert (versions.numbers(), versions.read_latest().count(), versions.read_all().count()) == ([2, 10], 10, 12)
+    assert (versions.numbers(), versions.read_latest().count(), versions.read([2, 10]).count()) == ([2, 10], 10, 12)
     with pytest.raises(FileExistsError):
         versions.stage(2, spark.range(1))
 
 
+def test_small_portions_are_read_from_few_packs(spark, tmp_path, packs_of_two):
+    portions = Portions(spark, str(tmp_path), first=1)
+    with pytest.raises(NothingPublished):
+        portions.read_all()
+    for number in range(1, 8):
+        portions.publish(number, spark.range(number))
+        assert bag(portions.read_all()) == {(value,): number - value for value in range(number)}
+    assert folders_read(portions.read_all()) == {"1_5", "5_7", "v7"}
+    assert folders_read(portions.read_through(3)) == {"1_3", "v3"}
+
+
+def test_large_portions_are_not_copied(spark, tmp_path, monkeypatch, packs_of_two):
+    monkeypatch.setattr("rooftree.sources.versions.MAX_PACK_BYTES", 50_000)
+    portions = Portions(spark, str(tmp_path))
+    for number, n_rows in enumerate([1, 100_000, 1, 1, 1]):
+        portions.publish(number, spark.range(n_rows))
+    assert (folders_read(portions.read_all()), portions.read_all().count()) == ({"v0", "v1", "2_4", "v4"}, 100_004)
+
+
+def test_a_pack_that_a_stop_left_unmarked_is_ignored_and_made_again(spark, tmp_path, packs_of_two):
+    portions = Portions(spark, str(tmp_path))
+    for number in range(2):
+        portions.publish(number, spark.range(5))
+    spark.range(3).write.parquet(str(tmp_path / "packs/0_2"))
+    assert portions.read_all().count() == 10
+
+    portions.stage(2, spark.range(99))
+    assert (folders_read(portions.read_all()), portions.read_all().count()) == ({"0_2"}, 10)
+    portions.publish(2, spark.range(5))
+    assert portions.read_all().count() == 15
+
+
 def test_a_scope_frees_only_its_own_scratch_tables(spark):
     before = materialize(spark.range(3), "before")
     with scratch_scope(spark):

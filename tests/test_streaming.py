@@ -22,7 +22,7 @@ from rooftree.streaming.ledger import LineLedger
 from rooftree.streaming.scans import BucketReading, ScanReading
 from rooftree.streaming.sources import read_arrivals, read_arriving_objects, replay
 from rooftree.streaming.updates import HistoryUpkeep, Valuation
-from tests.helpers import bag, plan_of, shuffled_rows, write_files
+from tests.helpers import bag, folders_read, plan_of, shuffled_rows, write_files
 from tests.statements import assert_stated, open_tables
 
 
@@ -32,7 +32,7 @@ def table(spark, awkward_dir):
 
 
 @pytest.fixture
-def run_roughly(spark, table, tmp_path, monkeypatch):
+def run_roughly(spark, table, tmp_path, monkeypatch, packs_of_two):
     """Feeds a job a table out of order, stopping it once before and once after it has published."""
     commit, landing = Versions.commit, str(tmp_path / "landing")
 
@@ -118,14 +118,16 @@ def test_finished_objects_of_a_bucket_are_not_read_again(spark, tmp_path):
     assert bag(texts.select("path", "text")) == {("img 1", "ONE"): 1, ("img_2", "two"): 1}
 
 
-def test_small_changes_are_read_at_once_but_folded_in_later(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(base, "MAX_PENDING_CHANGES", 3)
+def test_changes_are_read_at_once_but_folded_in_only_when_they_are_large(spark, tmp_path, packs_of_two):
     merged = base.MergedTable(spark, str(tmp_path), lambda table, changes: table.union(changes))
     merged.initialise(spark.range(100_000))
     snapshots = Versions(spark, str(tmp_path / "snapshots"))
-    for number, n_added, n_snapshots in [(0, 1, 1), (0, 1, 1), (1, 2, 1), (2, 3, 2), (2, 3, 2), (3, 4, 2)]:
-        merged.apply(number, spark.range(1))
-        assert (merged.read().count(), len(snapshots.numbers())) == (100_000 + n_added, n_snapshots)
+    sizes = [1, 1, 1, 1, 150_000, 1, 1, 1]
+    for number in [0, 0, 1, 2, 2, 3, 4, 4, 5, 6, 7]:
+        merged.apply(number, spark.range(sizes[number]))
+        assert merged.read().count() == 100_000 + sum(sizes[: number + 1])
+        assert snapshots.numbers() == ([-1] if number < 4 else [-1, 4])
+    assert folders_read(merged.read()) == {"v4", "5_7", "v7"}
 
 
 @pytest.mark.parametrize("n_files", [1, 5])
