@@ -44,10 +44,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     are ordered by role and a hash of the text, and repeated rows stay separate messages. Other columns
     are ignored.
     """
-    parsed = messages.select("conv_id", "turn", "role", F.xxhash64("text").alias("tie"), _lines("text").alias("lines"))
-    parsed = parsed.withColumn("lines", _without_attributions(F.col("lines")))
-    numbered = number_rows(parsed, ["conv_id", "turn", "role", "tie"], "message")
-
+    numbered = _parsed(messages)
     openers = numbered.groupBy("conv_id").agg(F.min("message").alias("message")).select("message")
     replies = numbered.select("message").join(openers, "message", "left_anti")
     links = replies.join(_quoted_messages(numbered), "message", "left")
@@ -55,10 +52,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     turns = numbered.select(F.col("message").alias("parent"), F.col("turn").alias("parent_turn"))
     placed = _reply_order(openers, links).join(links.join(turns, "parent"), "message", "left")
-    own_lines = F.filter("lines", lambda line: line["level"] == 0)["body"]
-    text = F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text")
     return numbered.hint("merge").join(placed, "message").select(
-        "conv_id", "position", "depth", "turn", "parent_turn", "quote_level", "role", text
+        "conv_id", "position", "depth", "turn", "parent_turn", "quote_level", "role", "text"
     )
 
 
@@ -81,6 +76,17 @@ def format_chats(
     )
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each numbered ``message``, stored with its own ``text`` and its ``passages``. Quotes go on as hashes only."""
+    keys, lines = ["conv_id", "turn", "role"], F.col("lines")
+    numbered = number_rows(messages.select(*keys, "text", F.xxhash64("text").alias("tie")), [*keys, "tie"], "message")
+    split = numbered.withColumn("lines", _lines("text")).withColumn("lines", _without_attributions(lines))
+    own_lines = F.filter(lines, lambda line: line["level"] == 0)["body"]
+    text = F.btrim(F.array_join(own_lines, "\n"), F.lit("\n"))
+    parsed = split.select(*keys, "message", text.alias("text"), _passages(lines).alias("passages"))
+    return materialize(parsed, "messages").rows
+
+
 def _lines(text: str) -> Column:
     """Each line's quote ``level`` and its ``body`` without the marks."""
 
@@ -109,8 +115,8 @@ def _without_attributions(lines: Column) -> Column:
     return F.filter(lines, lambda line, number: ~introduces_quote(line, number))
 
 
-def _passages(numbered: DataFrame, quoted: bool) -> DataFrame:
-    """The ``level``, ``hash`` and ``length`` of the quoted or the original sentences of each message.
+def _passages(lines: Column) -> Column:
+    """The quote ``level``, the ``hash`` and the ``length`` of each sentence of a message.
 
     A sentence that runs over several lines is taken both whole and line by line, so a quote is found whether
     it picks out a line or wraps the lines anew. Only letters and digits count, in lower case.
@@ -120,31 +126,32 @@ def _passages(numbered: DataFrame, quoted: bool) -> DataFrame:
         return F.concat_ws(" ", line["level"].cast("string"), line["body"])
 
     def continued(line: Column, number: Column) -> Column:
-        previous = F.get("lines", number - 1)
+        previous = F.get(lines, number - 1)
         ended = F.right(F.rtrim(previous["body"]), F.lit(1)).isin("", ".", "!", "?")
         goes_on = (previous["level"] == line["level"]) & ~ended
         return F.when(goes_on, F.concat(F.lit(" "), line["body"])).otherwise(F.concat(F.lit("\n"), tagged(line)))
 
-    unwrapped = F.split(F.array_join(F.transform("lines", continued), ""), "\n")
-    stretches = F.explode(F.array_union(unwrapped, F.transform("lines", tagged)))
-    level, body = F.get("stretch", 0).try_cast("int"), F.get("stretch", 1)
-    return (
-        numbered.select(F.struct("conv_id").alias("conversation"), "message", stretches.alias("stretch"))
-        .withColumn("stretch", F.split("stretch", " ", 2))
-        .where(level > 0 if quoted else level == 0)
-        .select("conversation", "message", level.alias("level"), F.explode(F.split(body, _SENTENCE_END)).alias("text"))
-        .withColumn("text", F.regexp_replace(F.lower("text"), _NOT_ALPHANUMERIC, ""))
-        .select("conversation", "message", "level", F.xxhash64("text").alias("hash"), F.length("text").alias("length"))
-    )
+    def hashed(stretch: Column) -> Column:
+        level = F.substring_index(stretch, " ", 1).cast("int").alias("level")
+        sentences = F.split(F.get(F.split(stretch, " ", 2), 1), _SENTENCE_END)
+        normalised = F.transform(sentences, lambda sentence: F.regexp_replace(F.lower(sentence), _NOT_ALPHANUMERIC, ""))
+        return F.transform(
+            F.array_remove(normalised, ""),
+            lambda text: F.struct(level, F.xxhash64(text).alias("hash"), F.length(text).alias("length")),
+        )
+
+    unwrapped = F.array_remove(F.split(F.array_join(F.transform(lines, continued), ""), "\n"), "")
+    return F.flatten(F.transform(F.array_union(unwrapped, F.transform(lines, tagged)), hashed))
 
 
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
     """Each ``message`` with a known quote, its ``parent`` and the ``quote_level``."""
-    authors = _passages(numbered, quoted=False).groupBy("conversation", "hash").agg(
+    passages = numbered.select(F.struct("conv_id").alias("conversation"), "message", F.inline("passages"))
+    authors = passages.where(F.col("level") == 0).groupBy("conversation", "hash").agg(
         F.min("message").alias("parent"), (F.min("message") == F.max("message")).alias("unique")
     )
-    # With both sides stored, Spark can split the partition of a passage that very many messages quote.
-    quotes = materialize(_passages(numbered, quoted=True), "quotes").rows.where(F.col("length") > 0)
+    # With the authors stored, Spark can split the partition of a passage that very many messages quote.
+    quotes = passages.where(F.col("level") > 0).hint("merge")
     found = quotes.join(materialize(authors, "authors").rows, ["conversation", "hash"])
     evidence = found.where(F.col("parent") < F.col("message")).groupBy("message", "level", "parent").agg(
         F.sum(F.col("length") * F.col("unique").cast("int")).alias("unique_length"), F.sum("length").alias("length")
