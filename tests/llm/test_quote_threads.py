@@ -43,6 +43,13 @@ def test_quotes_of_every_kind(frame):
     assert "Python" not in plan_of(format_chats(threaded))
 
 
+def test_one_sentence_of_a_line_is_found_in_any_script(frame):
+    turns = ["窑很热。面包好了吗？", "Bake for 1.5 hours! Then wait.", "Right.", "> 面包好了吗\n好了。", "> bake for 1.5 hours\nWhy?"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate([*turns, "> 5 hours\nNo."])]
+    threaded = thread_messages(frame(MESSAGES, rows)).where("turn > 2").select("turn", "parent_turn", "quote_level")
+    assert bag(threaded) == Counter([(3, 0, 1), (4, 1, 1), (5, 4, None)])
+
+
 def test_a_large_thread_is_read_depth_first_and_cut_into_parts(frame, as_if_large):
     random = Random(15)
     texts = [f"Message {turn} says {prose(random, 6)}" for turn in range(300)]
