@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.columns import or_empty
 from rooftree.llm.graphs import sums_along_lists
+from rooftree.operators.joins import join_per_key
 from rooftree.operators.ordering import number_rows
 from rooftree.sources.scratch import materialize
 
 MESSAGES_PER_PART = 64
 
+# The links of a conversation of up to this many messages are put in order inside one row. A longer one is
+# walked by many tasks, with the same result.
+LINKS_PER_ROW = 1024
+
 # How one message is written in a chat: its role, then its text.
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
@@ -45,13 +50,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     are ignored.
     """
     numbered = _parsed(messages)
-    openers = numbered.groupBy("conv_id").agg(F.min("message").alias("message")).select("message")
-    replies = numbered.select("message").join(openers, "message", "left_anti")
-    links = replies.join(_quoted_messages(numbered), "message", "left")
-    links = materialize(links.withColumn("parent", F.coalesce("parent", F.col("message") - 1)), "replies").rows
-
-    turns = numbered.select(F.col("message").alias("parent"), F.col("turn").alias("parent_turn"))
-    placed = _reply_order(openers, links).join(links.join(turns, "parent"), "message", "left")
+    placed = _reply_order(materialize(_links(numbered), "replies").rows)
     return numbered.hint("merge").join(placed, "message").select(
         "conv_id", "position", "depth", "turn", "parent_turn", "quote_level", "role", "text"
     )
@@ -144,43 +143,91 @@ def _passages(lines: Column) -> Column:
     return F.flatten(F.transform(F.array_union(unwrapped, F.transform(lines, tagged)), hashed))
 
 
-def _quoted_messages(numbered: DataFrame) -> DataFrame:
-    """Each ``message`` with a known quote, its ``parent`` and the ``quote_level``."""
-    passages = numbered.select(F.struct("conv_id").alias("conversation"), "message", F.inline("passages"))
+def _known_quotes(messages: DataFrame) -> DataFrame:
+    """Each quoted passage that an earlier message wrote, with that ``parent`` and whether it is ``unique`` to it."""
+    passages = messages.select("conversation", "message", "turn", F.inline("passages"))
     authors = passages.where(F.col("level") == 0).groupBy("conversation", "hash").agg(
-        F.min("message").alias("parent"), (F.min("message") == F.max("message")).alias("unique")
+        F.min("message").alias("parent"),
+        F.min("turn").alias("parent_turn"),
+        (F.min("message") == F.max("message")).alias("unique"),
     )
     # With the authors stored, Spark can split the partition of a passage that very many messages quote.
     quotes = passages.where(F.col("level") > 0).hint("merge")
     found = quotes.join(materialize(authors, "authors").rows, ["conversation", "hash"])
-    evidence = found.where(F.col("parent") < F.col("message")).groupBy("message", "level", "parent").agg(
+    return found.where(F.col("parent") < F.col("message")).drop("turn", "hash")
+
+
+def _links(numbered: DataFrame) -> DataFrame:
+    """Each ``message`` with its ``conversation``, ``parent``, ``parent_turn`` and ``quote_level``.
+
+    Every message offers itself as the parent of the next, and offers no parent to itself. Nulls rank lowest,
+    so any quote beats the first offer, and the second is taken only by the opening message.
+    """
+    messages = numbered.withColumn("conversation", F.struct("conv_id"))
+    to_next = messages.selectExpr("conversation", "message + 1 AS message", "message AS parent", "turn AS parent_turn")
+    offers = to_next.unionByName(messages.select("conversation", "message"), allowMissingColumns=True)
+    candidates = _known_quotes(messages).unionByName(offers, allowMissingColumns=True).repartition("message")
+    evidence = candidates.groupBy("conversation", "message", "level", "parent", "parent_turn").agg(
         F.sum(F.col("length") * F.col("unique").cast("int")).alias("unique_length"), F.sum("length").alias("length")
     )
-    strength = F.struct(-F.col("level"), "unique_length", "length", "parent")
-    return evidence.groupBy("message").agg(
-        F.max_by("parent", strength).alias("parent"), F.min("level").alias("quote_level")
+    chosen = evidence.groupBy("conversation", "message").agg(
+        F.max(F.struct(-F.col("level"), "unique_length", "length", "parent", "parent_turn")).alias("best"),
+        F.min("level").alias("quote_level"),
+        F.every(F.isnotnull("parent")).alias("past_the_end"),
     )
+    links = chosen.where(~F.col("past_the_end"))
+    return links.select("conversation", "message", "best.parent", "best.parent_turn", "quote_level")
+
+
+def _reply_order(links: DataFrame) -> DataFrame:
+    """The stored links, with each message's ``position`` and ``depth`` in a depth-first walk of its tree."""
+    sizes = links.groupBy("conversation").count()
+    long_threads = materialize(sizes.where(F.col("count") > LINKS_PER_ROW).drop("count"), "long-threads")
+    if not long_threads.n_rows:
+        return _ordered_by_paths(links)
+    short, long = (join_per_key(links, long_threads.rows, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    walked = _ordered_by_walk(materialize(long.drop("conversation"), "long-replies").rows)
+    return _ordered_by_paths(short).unionByName(walked)
+
+
+def _ordered_by_paths(links: DataFrame) -> DataFrame:
+    """``_reply_order`` of short conversations: sorted, the paths from the opening message are in walking order."""
+    link = F.struct("message", "parent", "parent_turn", "quote_level")
+    threads = links.groupBy("conversation").agg(F.sort_array(F.collect_list(link)).alias("thread"))
+    thread = F.col("thread")
+
+    def with_path(paths: Column, reply: Column) -> Column:
+        to_parent = F.get(paths, (reply["parent"] - thread[0]["message"]).cast("int"))
+        return F.array_append(paths, F.array_append(F.coalesce(to_parent, F.array()), F.size(paths)))
+
+    def placed(path: Column, position: Column) -> Column:
+        reply = F.get(thread, F.element_at(path, -1))
+        return reply.withField("position", position.cast("bigint")).withField("depth", F.size(path).cast("bigint") - 1)
+
+    paths = F.aggregate(thread, F.array().cast("array<array<int>>"), with_path)
+    return threads.select(F.inline(F.transform(F.sort_array(paths), placed)))
 
 
-def _reply_order(openers: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``message`` with its ``position`` and ``depth`` in a depth-first walk of its tree.
+def _ordered_by_walk(links: DataFrame) -> DataFrame:
+    """``_reply_order`` of conversations of any length.
 
     The walk enters a message (item ``2 * message``) and later leaves it (the item after that). Each of
     these steps knows the one before it, so the walk is a linked list, however wide or deep the tree is.
     """
-    message = F.col("message")
-    siblings = number_rows(links.select("parent", "message"), ["parent", "message"], "place")
+    message, replies = F.col("message"), links.where(F.isnotnull("parent")).select("parent", "message")
+    siblings = number_rows(replies, ["parent", "message"], "place")
     elders = siblings.select("parent", (F.col("place") + 1).alias("place"), message.alias("elder"))
-    youngest = links.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("youngest"))
+    youngest = replies.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("youngest"))
 
     def steps(rows: DataFrame, item: Column, previous: Column, position: int, depth: int) -> DataFrame:
         return rows.select(item, previous, F.lit(position), F.lit(depth)).toDF("item", "previous", "position", "depth")
 
-    starts = steps(openers, 2 * message, F.lit(None).cast("bigint"), 0, 0)
+    starts = steps(links.where(F.isnull("parent")), 2 * message, F.lit(None).cast("bigint"), 0, 0)
     came_from = F.coalesce(2 * F.col("elder") + 1, 2 * F.col("parent"))
     entries = steps(siblings.join(elders, ["parent", "place"], "left"), 2 * message, came_from, 1, 1)
     back_from = F.coalesce(2 * F.col("youngest") + 1, 2 * message)
-    exits = steps(links.join(youngest, "message", "left"), 2 * message + 1, back_from, 0, -1)
+    exits = steps(replies.join(youngest, "message", "left"), 2 * message + 1, back_from, 0, -1)
 
     walked = sums_along_lists(starts.unionByName(entries).unionByName(exits), ["position", "depth"])
-    return walked.where(F.col("item") % 2 == 0).select(F.shiftright("item", 1).alias("message"), "position", "depth")
+    entered = walked.where(F.col("item") % 2 == 0).withColumn("message", F.shiftright("item", 1)).drop("item")
+    return links.join(entered, "message")

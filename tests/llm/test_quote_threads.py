@@ -3,8 +3,10 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from rooftree.llm import quote_threads
 from rooftree.llm.quote_threads import format_chats, thread_messages
 from tests.helpers import bag, plan_of
 from tests.llm.samples import prose
@@ -50,7 +52,9 @@ def test_one_sentence_of_a_line_is_found_in_any_script(frame):
     assert bag(threaded) == Counter([(3, 0, 1), (4, 1, 1), (5, 4, None)])
 
 
-def test_a_large_thread_is_read_depth_first_and_cut_into_parts(frame, as_if_large):
+@pytest.mark.parametrize("links_per_row", [299, 300])
+def test_a_large_thread_is_read_depth_first_and_cut_into_parts(frame, as_if_large, monkeypatch, links_per_row):
+    monkeypatch.setattr(quote_threads, "LINKS_PER_ROW", links_per_row)
     random = Random(15)
     texts = [f"Message {turn} says {prose(random, 6)}" for turn in range(300)]
     parents = {turn: random.choice([0, turn - 1, random.randrange(turn)]) for turn in range(1, 300)}
@@ -68,6 +72,25 @@ def test_a_large_thread_is_read_depth_first_and_cut_into_parts(frame, as_if_larg
     assert "".join(part.chat for part in parts) == "".join(f"user: {texts[turn]}\n" for turn in walk(0))
 
 
+def test_only_long_threads_are_walked_and_all_come_out_in_tree_order(frame, at_either_size, monkeypatch):
+    random, rows, expected = Random(18), [], []
+    for conv_id, size in [(None, 24), (1, 1), (2, 6), (3, 7), (4, 2)]:
+        paths = [[0]]
+        for turn in range(1, size):
+            paths.append([*random.choice(paths), turn])
+        for position, (*ancestors, turn) in enumerate(sorted(paths)):
+            parent = ancestors[-1] if ancestors else None
+            rows.append((conv_id, turn, "user", f"> Note {parent}.\nNote {turn}."))
+            expected.append((conv_id, position, len(ancestors), turn, parent))
+
+    walk, n_walked = quote_threads._ordered_by_walk, []
+    monkeypatch.setattr(quote_threads, "LINKS_PER_ROW", 6)
+    monkeypatch.setattr(quote_threads, "_ordered_by_walk", lambda links: n_walked.append(links.count()) or walk(links))
+    threaded = thread_messages(frame(MESSAGES, rows))
+    assert bag(threaded.select("conv_id", "position", "depth", "turn", "parent_turn")) == Counter(expected)
+    assert n_walked == [24 + 7]
+
+
 def test_nulls_repeats_and_very_long_texts(frame):
     long_text = prose(Random(16), 100_000)
     rows = [
