@@ -7,6 +7,8 @@ which is read depth first, so that every reply comes after the message that it a
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,12 @@ UNKNOWN_ROLE = "unknown"
 # The line with which a mail program introduces a quote, in English, German, French or Spanish.
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|said|schrieb\b.{0,120}|a écrit|escribió)\s?:\s*$"
 _QUOTE_MARKS = r"^[ \t>]*"
-_SENTENCE_END = r"(?<=[.!?])\s|[。！？]"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
+_BEFORE_FENCE = r"\n(?=```[^`\n]*+(?!`))"
+_SENTENCE_END = r"[.!?]\s"
+
+# The marks that end a Chinese or Japanese sentence, with no space after them.
+_WIDE_SENTENCE_ENDS = "。！？"
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -95,11 +101,13 @@ def _lines(text: str) -> Column:
         own = F.struct(F.lit(0).alias("level"), line.alias("body"))
         return F.when(~in_code & F.ltrim(line, F.lit(" \t")).startswith(">"), quoted).otherwise(own)
 
-    between_fences = F.split(F.concat(F.lit("\n"), or_empty(text)), r"\r?\n(?=```[^`\n]*+(?!`))")
+    # Plain searches cost a fraction of a regular expression's pass over the text.
+    whole = F.concat(F.lit("\n"), F.replace(or_empty(text), F.lit("\r\n"), F.lit("\n")))
+    between_fences = F.when(F.col(text).contains("```"), F.split(whole, _BEFORE_FENCE)).otherwise(F.array(whole))
     return F.flatten(
         F.transform(
             between_fences,
-            lambda stretch, number: F.transform(F.split(stretch, r"\r?\n"), lambda line: parse(line, number % 2 == 1)),
+            lambda stretch, number: F.transform(F.split(stretch, "\n"), lambda line: parse(line, number % 2 == 1)),
         )
     )
 
@@ -132,7 +140,10 @@ def _passages(lines: Column) -> Column:
 
     def hashed(stretch: Column) -> Column:
         level = F.substring_index(stretch, " ", 1).cast("int").alias("level")
-        sentences = F.split(F.get(F.split(stretch, " ", 2), 1), _SENTENCE_END)
+        body = F.ltrim(stretch, F.lit(digits))
+        for mark in _WIDE_SENTENCE_ENDS:
+            body = F.replace(body, F.lit(mark), F.lit("! "))
+        sentences = F.split(body, _SENTENCE_END)
         normalised = F.transform(sentences, lambda sentence: F.regexp_replace(F.lower(sentence), _NOT_ALPHANUMERIC, ""))
         return F.transform(
             F.array_remove(normalised, ""),
