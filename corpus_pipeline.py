@@ -8,6 +8,7 @@ repeated rows in the second; a null source is a source of its own; an empty tabl
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +19,9 @@ from rooftree.llm.mixing import cyclic_weights, mix_sources
 from rooftree.llm.near_duplicates import drop_near_duplicates
 from rooftree.llm.pretokens import vocabulary_file
 from rooftree.llm.queries import RANKS_FILE, WEIGHT_CYCLE
-from rooftree.sources.filesystem import ensure_apart
+from rooftree.sources.filesystem import ensure_apart, exists
 from rooftree.sources.scratch import materialize
-from rooftree.sources.tables import read_table, write_table
+from rooftree.sources.tables import counted, observed_count, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,15 +61,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
-    """Run the pipeline from the command line, and write its result as a Parquet table."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write its result as a new Parquet table."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
-    parser.add_argument("output", help="where to write the encoded documents")
-    args = parser.parse_args()
+    parser.add_argument("output", help="where to write the encoded documents; it must not exist yet")
+    args = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
     ensure_apart(spark, args.output, [args.tables])
-    print(f"{write_table(run(spark, args.tables), args.output).n_rows} documents written")
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    encoded, observation = counted(run(spark, args.tables))
+    encoded.write.parquet(args.output)
+    print(f"{observed_count(observation) or 0} documents written")
 
 
 if __name__ == "__main__":
