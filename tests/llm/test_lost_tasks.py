@@ -9,6 +9,7 @@ from rooftree.llm.mixing import cyclic_weights, mix_sources
 from rooftree.llm.near_duplicates import drop_near_duplicates
 from rooftree.llm.pretokens import vocabulary_file
 from rooftree.llm.queries import TOKENIZER_FILE
+from rooftree.llm.quote_threads import thread_messages
 from rooftree.llm.token_counts import count_tokens
 from tests.helpers import bag
 from tests.llm.samples import prose
@@ -17,6 +18,7 @@ OPERATORS = {
     "near duplicates": drop_near_duplicates,
     "mixing": lambda docs: mix_sources(docs, cyclic_weights(docs, (1, 2))),
     "token counts": lambda docs: count_tokens(docs, vocabulary_file(TOKENIZER_FILE)),
+    "threading": lambda docs: thread_messages(docs.toDF("turn", "text", "conv_id").selectExpr("*", "'user' AS role")),
 }
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,3 +46,12 @@ def test_empty_tables_give_an_empty_result(spark, frame, tmp_path):
     write_table(frame(COLUMNS, []), table_path(str(tmp_path), "documents"))
     write_table(frame(LABELS, []), table_path(str(tmp_path), "labels"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_leaves_an_existing_output_alone(spark, tmp_path, capsys):
+    notes = tmp_path / "output" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path / "tables"), str(notes.parent)])
+    assert "exists already" in capsys.readouterr().err and notes.read_text() == "keep me"
