@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.lexicon import count_distinct_tokens, sum_over_tokens
 from rooftree.llm.ragged import Ragged
-from rooftree.llm.word_classes import Clustering, WordClasses, cluster_words, split_tokens
+from rooftree.llm.word_classes import Clustering, WordClasses, cluster_words
+from rooftree.llm.word_units import joined_bigrams, needs_join, split_tokens
+from rooftree.operators.joins import join_per_key
 from rooftree.sources.scratch import materialize
 
 
@@ -43,18 +45,24 @@ class ClassModel:
         A null or empty text is just its end. Rows with null or repeated ids, and repeated rows, each get
         their own result. Other columns are ignored.
         """
-        classes, log_shares = self.classes, self._log_shares()
+        held, log_shares = self.classes.held, self._log_shares()
 
         def class_score(tokens: Ragged) -> np.ndarray:
-            sequence = classes.of(tokens.values)
-            return np.add.reduceat(log_shares[np.roll(sequence, 1), sequence], tokens.bounds[:-1])
+            sequence, doubtful = held.of(tokens.values)
+            shares = np.where(needs_join(doubtful), 0, log_shares[np.roll(sequence, 1), sequence])
+            return np.add.reduceat(shares, tokens.bounds[:-1])
 
         lexicon = self.word_counts.withColumns({"word_score": F.log10(F.col("count") + 1), "n_known": F.lit(1)})
-        sums = sum_over_tokens(docs, split_tokens, lexicon, {"class_score": class_score, "n_tokens": Ragged.sizes})
+        # Ids may be null or repeated, so the two parts of a score find each other by id and text.
+        keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+        sums = sum_over_tokens(keyed, split_tokens, lexicon, {"class_score": class_score, "n_tokens": Ragged.sizes})
+        if held.units.n_stored:
+            sums = join_per_key(sums, self._joined_scores(keyed), ["doc_id"], "left")
+            sums = sums.withColumn("class_score", F.col("class_score") + F.zeroifnull("joined_score"))
         n_tokens, score = F.col("n_tokens"), F.col("word_score") + F.col("class_score")
         log_total = log10(self.n_tokens + int(self.class_vocabularies.sum()) + 1)
         return sums.select(
-            "doc_id",
+            "doc_id.doc_id",
             n_tokens.cast("bigint"),
             F.col("n_known").cast("bigint"),
             (F.col("word_score") - n_tokens * log_total).alias("base_score"),
@@ -62,6 +70,18 @@ class ClassModel:
             F.pow(10.0, -score / n_tokens).alias("perplexity"),
         )
 
+    def _joined_scores(self, docs: DataFrame) -> DataFrame:
+        """For each ``doc_id``, the ``joined_score`` of the bigrams that ``score`` cannot settle inside a task."""
+        log_shares = self._log_shares()
+
+        @F.arrow_udf("double")
+        def log_share(first: pa.Array, second: pa.Array) -> pa.Array:
+            return pa.array(log_shares[first.to_numpy(), second.to_numpy()])
+
+        bigrams = joined_bigrams(docs, self.classes.held.of, self.classes.stored).distinct()
+        shares = bigrams.select("doc_id", log_share("first", "second").alias("share"))
+        return shares.groupBy("doc_id").agg(F.sum("share").alias("joined_score"))
+
     def _log_shares(self) -> np.ndarray:
         """By the class before and a token's own class: log10 of its probability over its count plus one."""
         smoothed = self.classes.bigrams + 1
@@ -76,10 +96,5 @@ def fit_class_model(docs: DataFrame, clustering: Clustering = Clustering()) -> C
     """
     word_counts = materialize(count_distinct_tokens(docs, split_tokens), "word-counts").rows
     classes = cluster_words(docs, word_counts, clustering)
-
-    @F.arrow_udf("bigint")
-    def class_of(tokens: pa.Array) -> pa.Array:
-        return pa.array(classes.of(tokens.cast(pa.binary()).dictionary_encode()))
-
-    sizes = dict(word_counts.select(class_of("token").alias("class")).groupBy("class").count().collect())
+    sizes = dict(classes.of(word_counts).groupBy("class").count().collect())
     return ClassModel(word_counts, classes, np.array([sizes.get(number, 0) for number in range(clustering.n_classes)]))

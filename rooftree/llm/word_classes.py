@@ -1,56 +1,49 @@
 """Exchange clustering: word classes under which a class bigram model fits the corpus best.
 
-What moves between classes is a *unit*: a frequent word, or all the other words with a common ending,
-which are too rare to be placed alone. So every word has a class, even one that was never seen, and
+What moves between classes is a *unit*: a word that is seen often enough, or all the other words with a common
+ending, which are too rare to be placed alone. So every word has a class, even one that was never seen, and
 every bigram of the corpus counts.
 
-Spark stores each unit's neighbours. In each step, tasks try a share of the units in every class against
-the current class bigram counts, and then the counts are taken anew. Only those counts and the class of
-each unit are collected, and neither grows with the corpus. No result depends on the partitioning.
+Spark stores each unit's neighbours and its class. In each step, tasks try a share of the units in every class
+against the current class bigram counts, and then the counts are taken anew. Only those counts and the classes of
+the held units (see ``word_units``) are collected, and both are bounded. No result depends on the partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.columns import readable, slices
-from rooftree.llm.lexicon import most_frequent, places_in
+from rooftree.llm.columns import slices
 from rooftree.llm.ragged import Ragged
-from rooftree.llm.words import hash_strings, split_words
-from rooftree.operators.sizing import full_parallelism, spread
+from rooftree.llm.word_units import (
+    MAX_ENDINGS,
+    Units,
+    count_held_contexts,
+    joined_bigrams,
+    number_units,
+    unpack_contexts,
+)
+from rooftree.operators.joins import join_per_key
 from rooftree.sources.scratch import materialize
 
-# The token after a text's last word, which no word can equal. It is unit 0, and alone in class 0.
-END = b""
-
-ENDING_BYTES = 3
-
-# A neighbour and its count share one integer. The neighbour takes the lowest bits: twice its unit, plus
-# 1 if it comes before the unit whose neighbour it is.
-_NEIGHBOUR_BITS = 19
-_NEIGHBOUR_MASK = (1 << _NEIGHBOUR_BITS) - 1
-_UNITS_PER_BATCH = 256
+_UNITS_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
 class Clustering:
     """How words are clustered.
 
-    Up to ``max_single_words`` of the words seen ``min_count`` times are units of their own; the endings
-    of the others are hashed to ``n_endings`` units. Each of the ``n_steps`` tries half of the units.
+    Every word seen ``min_count`` times is a unit of its own; the endings of the rarer ones are hashed to
+    ``n_endings`` units. Each of the ``n_steps`` tries half of the units.
     """
 
     n_classes: int = 48
-    max_single_words: int = 16_384
     min_count: int = 20
     n_endings: int = 2048
     n_steps: int = 8
@@ -59,47 +52,54 @@ class Clustering:
     def __post_init__(self) -> None:
         if self.n_classes < 2 or self.n_endings < 1:
             raise ValueError("clustering needs at least two classes and one ending")
-        if 2 * (1 + self.max_single_words + self.n_endings) > _NEIGHBOUR_MASK:
-            raise ValueError(f"clustering takes fewer than {_NEIGHBOUR_MASK // 2} units")
+        if self.n_endings > MAX_ENDINGS:
+            raise ValueError(f"clustering takes at most {MAX_ENDINGS} endings")
 
 
 @dataclass(frozen=True)
-class Units:
-    """Numbers the units: ``END`` and the single words in their order, then the endings."""
-
-    singles: pa.BinaryArray
-    n_endings: int
+class HeldClasses:
+    """What tasks know without a join: the class of each held unit."""
 
-    def __len__(self) -> int:
-        return len(self.singles) + self.n_endings
+    units: Units
+    class_of: np.ndarray
 
-    def of(self, tokens: pa.DictionaryArray) -> np.ndarray:
-        """The unit of each token."""
-        places = places_in(tokens.dictionary, self.singles)
-        endings = pc.binary_slice(pc.binary_reverse(tokens.dictionary), 0, ENDING_BYTES)
-        shared = len(self.singles) + (hash_strings(endings) % self.n_endings).astype(np.int64)
-        return np.where(places >= 0, places, shared)[tokens.indices.to_numpy()]
+    def of(self, tokens: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each token's held unit, and whether the token may be a stored word instead."""
+        units, doubtful = self.units.of(tokens)
+        return self.class_of[units], doubtful
 
 
 @dataclass(frozen=True)
 class WordClasses:
-    """The class of each unit, and how often each class (row) is followed by each other (column)."""
+    """The class of each unit, and how often each class (row) is followed by each other (column).
 
-    units: Units
-    class_of: np.ndarray
+    ``stored`` has the ``token`` and ``class`` of the words that tasks do not hold.
+    """
+
+    held: HeldClasses
+    stored: DataFrame
     bigrams: np.ndarray
 
-    def of(self, tokens: pa.DictionaryArray) -> np.ndarray:
-        """The class of each token."""
-        return self.class_of[self.units.of(tokens)]
+    def of(self, tokens: DataFrame) -> DataFrame:
+        """Each ``token`` with its ``class``."""
+        held = self.held
 
+        @F.arrow_udf("bigint")
+        def held_class(words: pa.Array) -> pa.Array:
+            return pa.array(held.of(words.cast(pa.binary()).dictionary_encode())[0])
 
-def split_tokens(texts: pa.Array) -> Ragged:
-    """Each text's words with A to Z in lower case, and then ``END``."""
-    words = split_words(pc.ascii_lower(texts))
-    raw = Ragged.of_strings(words.values)
-    tokens = Ragged.of_sizes(raw.values, np.insert(raw.sizes(), words.bounds[1:], len(END)))
-    return Ragged.of_sizes(tokens.to_strings(), words.sizes() + 1)
+        found = join_per_key(tokens.select("token", held_class("token").alias("held")), self.stored, ["token"], "left")
+        return found.select("token", F.coalesce("class", "held").alias("class"))
+
+
+@dataclass(frozen=True)
+class _Step:
+    """Each ``unit`` with its ``class``, the held units' classes, the class bigrams, and ``_linked_cells``."""
+
+    classes: DataFrame
+    class_of: np.ndarray
+    bigrams: np.ndarray
+    linked: DataFrame | None
 
 
 def cluster_words(docs: DataFrame, word_counts: DataFrame, settings: Clustering) -> WordClasses:
@@ -107,20 +107,24 @@ def cluster_words(docs: DataFrame, word_counts: DataFrame, settings: Clustering)
 
     Units that move in the same step can undo each other's gain, so the best step's classes are returned.
     """
-    frequent = word_counts.where((F.col("count") >= settings.min_count) & (F.col("token") != F.lit(END)))
-    singles = most_frequent(frequent, settings.max_single_words)
-    by_count = singles.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_pylist()
-    units = Units(pa.array([END, *by_count], pa.binary()), settings.n_endings)
-    contexts = materialize(_count_contexts(docs, units), "contexts").rows
-
-    class_of = np.append(0, np.arange(len(units) - 1) % (settings.n_classes - 1) + 1)
-    best = current = WordClasses(units, class_of, _class_bigrams(contexts, class_of, settings.n_classes))
+    units, stored = number_units(word_counts, settings.min_count, settings.n_endings)
+    contexts = materialize(count_held_contexts(docs, units), "contexts").rows
+    links = None
+    if units.n_stored:
+        bigrams = joined_bigrams(docs.select("text"), units.of, stored)
+        links = materialize(bigrams.groupBy("first", "second").count(), "links").rows
+
+    rank = units.rank(F.col("unit"))
+    dealt = F.when(rank == 0, 0).otherwise((rank - 1) % (settings.n_classes - 1) + 1)
+    classes = docs.sparkSession.range(units.n_held + units.n_stored).toDF("unit").withColumn("class", dealt)
+    best = current = _counted(classes, contexts, links, units.n_held, settings.n_classes)
     for step in range(settings.n_steps):
-        half = F.pmod(F.xxhash64("unit", F.lit(settings.seed), F.lit(step // 2)), F.lit(2)) == step % 2
-        class_of = _exchanged(contexts.where(half & (F.col("unit") != 0)), current)
-        current = WordClasses(units, class_of, _class_bigrams(contexts, class_of, settings.n_classes))
-        best = max(best, current, key=lambda classes: log_likelihood(classes.bigrams))
-    return best
+        half = F.pmod(F.xxhash64(rank, F.lit(settings.seed), F.lit(step // 2)), F.lit(2)) == step % 2
+        classes = materialize(_exchanged(current, contexts, half & (rank != 0)), "classes").rows
+        current = _counted(classes, contexts, links, units.n_held, settings.n_classes)
+        best = max(best, current, key=lambda tried: log_likelihood(tried.bigrams))
+    stored_classes = materialize(stored.join(best.classes, "unit").select("token", "class"), "word-classes").rows
+    return WordClasses(HeldClasses(units, best.class_of), stored_classes, best.bigrams)
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -132,110 +136,125 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _count_contexts(docs: DataFrame, units: Units) -> DataFrame:
-    """One row per ``unit`` with its packed ``neighbours``.
-
-    However frequent a unit is, each batch sends it one row, and its rows are added up as they stream by.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"]
-            parts = [_bigrams(split_tokens(texts[part]), units) for part in slices(texts)]
-            pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
-            first, second = np.divmod(pairs, len(units))
-            yield _packed(first, 2 * second, counts)
-            by_second = np.argsort(second.astype(np.min_scalar_type(len(units))), kind="stable")
-            yield _packed(second[by_second], 2 * first[by_second] + 1, counts[by_second])
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for unit, rows in groupby(_unpacked(batches), itemgetter(0)):
-            total = np.zeros(2 * len(units), np.int64)
-            for _, neighbours, counts in rows:
-                total[neighbours] += counts
-            seen = np.flatnonzero(total > 0)
-            yield {"unit": unit, "neighbours": (total[seen] << _NEIGHBOUR_BITS | seen).tobytes()}
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(totals(batches), _UNITS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows))
-
-    schema = "unit bigint, neighbours binary"
-    partial = spread(docs.select(readable("text").alias("text"))).mapInArrow(count, schema)
-    together = partial.repartition(full_parallelism(docs.sparkSession), "unit").sortWithinPartitions("unit")
-    return together.mapInArrow(add_up, schema)
-
-
-def _bigrams(tokens: Ragged, units: Units) -> np.ndarray:
-    """Each token's unit and the unit before it as one number. Before a text's first word stands an ``END``."""
-    sequence = units.of(tokens.values.dictionary_encode())
-    return (np.roll(sequence, 1) * len(units) + sequence).astype(np.min_scalar_type(-len(units) ** 2))
-
-
-def _packed(sorted_units: np.ndarray, neighbours: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    sizes = np.bincount(sorted_units)
-    present = np.flatnonzero(sizes)
-    entries = Ragged.of_sizes(counts << _NEIGHBOUR_BITS | neighbours, sizes[present])
-    return pa.record_batch({"unit": present, "neighbours": entries.to_strings()})
+def _counted(classes: DataFrame, contexts: DataFrame, links: DataFrame | None, n_held: int, n_classes: int) -> _Step:
+    held = classes.where(F.col("unit") < n_held).toArrow()
+    class_of = np.zeros(n_held, np.int64)
+    class_of[held["unit"].to_numpy()] = held["class"].to_numpy()
 
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for unit, packed in zip(batch["unit"].to_pylist(), batch["neighbours"]):
-            entries = np.frombuffer(packed.as_buffer(), np.int64)
-            yield unit, entries & _NEIGHBOUR_MASK, entries >> _NEIGHBOUR_BITS
-
-
-def _by_class(neighbours: np.ndarray, counts: np.ndarray, class_of: np.ndarray, n_classes: int) -> np.ndarray:
-    """Two rows: how often each class comes after a unit, and how often before it."""
-    return np.bincount(2 * class_of[neighbours >> 1] + (neighbours & 1), counts, 2 * n_classes).reshape(-1, 2).T
-
-
-def _class_bigrams(contexts: DataFrame, class_of: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bigrams = np.zeros((n_classes, n_classes))
-        for unit, neighbours, counts in _unpacked(batches):
-            bigrams[class_of[unit]] += _by_class(neighbours, counts, class_of, n_classes)[0]
-        yield pa.record_batch({"cell": np.arange(bigrams.size), "count": bigrams.ravel()})
-
-    cells = contexts.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count")
+        for units, profiles in _held_profiles(batches, class_of, n_classes):
+            np.add.at(bigrams, class_of[units], profiles[:, :-1:2])
+        yield pa.record_batch({"pair": np.arange(bigrams.size), "count": bigrams.ravel()})
+
+    pairs, linked = contexts.mapInArrow(count, "pair bigint, count double"), None
+    if links is not None:
+        for side in ("first", "second"):
+            links = join_per_key(links, classes.toDF(side, f"{side}_class"), [side])
+        pairs = pairs.union(links.select(F.col("first_class") * n_classes + F.col("second_class"), "count"))
+        linked = _linked_cells(links, n_classes)
     total = np.zeros((n_classes, n_classes))
-    for cell, n_bigrams in cells.collect():
-        total.flat[cell] = n_bigrams
-    return total
+    for pair, n_bigrams in pairs.groupBy("pair").sum("count").collect():
+        total.flat[pair] = n_bigrams
+    return _Step(classes, class_of, total, linked)
+
 
+def _held_profiles(
+    contexts: Iterator[pa.RecordBatch], class_of: np.ndarray, n_classes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Units and their profiles, as far as the bigrams of held units go.
 
-def _exchanged(contexts: DataFrame, classes: WordClasses) -> np.ndarray:
-    """The class of each unit, after those in ``contexts`` have moved to their best one."""
+    In a profile, cell ``2 * c`` counts how often class ``c`` comes after the unit, and the next one how often
+    before it. The last cell counts how often the unit follows itself.
+    """
+    n_cells = 2 * n_classes + 1
+    cell_of = (2 * class_of[:, None] + [0, 1]).ravel().astype(np.min_scalar_type(n_cells))
+    for batch in contexts:
+        for part in slices(batch["neighbours"]):
+            units = batch["unit"][part].to_numpy()
+            owners, neighbours, counts = unpack_contexts(batch[part])
+            cells = owners * n_cells + cell_of[neighbours]
+            profiles = np.bincount(cells, counts, len(units) * n_cells).reshape(-1, n_cells)
+            doubled = np.flatnonzero(neighbours == (2 * units)[owners])
+            profiles[owners[doubled], -1] = counts[doubled]
+            yield units, profiles
+
+
+def _linked_cells(links: DataFrame, n_classes: int) -> DataFrame:
+    """The ``count`` that each joined bigram adds to a ``cell`` of the profile of a ``unit``."""
+
+    def cell(unit: str, number: Column) -> Column:
+        return F.struct(F.col(unit).alias("unit"), number.alias("cell"))
+
+    cells = F.array(
+        cell("first", 2 * F.col("second_class")),
+        cell("second", 2 * F.col("first_class") + 1),
+        cell("first", F.when(F.col("first") == F.col("second"), 2 * n_classes).cast("bigint")),
+    )
+    return links.select(F.inline(cells), "count").where(F.isnotnull("cell"))
+
+
+def _exchanged(step: _Step, contexts: DataFrame, moves: Column) -> DataFrame:
+    """Each ``unit`` with its ``class``, after those that ``moves`` picks have gone to their best one."""
+    class_of, bigrams = step.class_of, step.bigrams
+    n_cells = 2 * len(bigrams) + 1
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units, profiles in _held_profiles(batches, class_of, len(bigrams)):
+            packed = Ragged.of_sizes(profiles.ravel(), np.full(len(units), n_cells))
+            yield pa.record_batch({"unit": units, "held": packed.to_strings()})
+
+    def best_of(rows: pa.RecordBatch) -> np.ndarray:
+        held, linked = Ragged.of_strings(rows["held"].fill_null(b"")), Ragged.of_lists(rows["linked"])
+        profiles = np.zeros((len(rows), n_cells))
+        profiles[held.sizes() > 0] = held.values.view(float).reshape(-1, n_cells)
+        cells, counts = (field.to_numpy() for field in linked.values.flatten())
+        profiles[linked.owners(), cells] += counts
+        classes, seen = rows["class"].to_numpy().copy(), profiles.any(axis=1)
+        classes[seen] = _best_classes(profiles[seen], classes[seen], bigrams)
+        return classes
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = ({"unit": context[0], "best": _best_class(*context, classes)} for context in _unpacked(batches))
-        for rows in batched(moves, _UNITS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows))
-
-    moved = contexts.mapInArrow(move, "unit bigint, best bigint").toArrow()
-    class_of = classes.class_of.copy()
-    class_of[moved["unit"].to_numpy()] = moved["best"].to_numpy()
-    return class_of
-
-
-def _best_class(unit: int, neighbours: np.ndarray, counts: np.ndarray, classes: WordClasses) -> int:
-    """Take a unit out of its class, and find the class in which it adds the most to ``log_likelihood``."""
-    own = classes.class_of[unit]
-    after, before = sides = _by_class(neighbours, counts, classes.class_of, len(classes.bigrams))
-    n_tokens, n_doubled = after.sum(), counts[neighbours == 2 * unit].sum()
-    class_sizes = classes.bigrams.sum(axis=1)
-    class_sizes[own] -= n_tokens
-    sides[:, own] -= n_doubled
-    rest = classes.bigrams.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= n_doubled
+        for batch in batches:
+            best = [best_of(batch.slice(start, _UNITS_PER_BATCH)) for start in range(0, len(batch), _UNITS_PER_BATCH)]
+            yield pa.record_batch({"unit": batch["unit"], "class": np.concatenate(best)})
+
+    summaries = contexts.where(moves).mapInArrow(summarise, "unit bigint, held binary")
+    movers = step.classes.where(moves).join(summaries.hint("merge"), "unit", "left")
+    if step.linked is None:
+        movers = movers.withColumn("linked", F.lit(None).cast("array<struct<cell: bigint, count: bigint>>"))
+    else:
+        sums = step.linked.where(moves).groupBy("unit", "cell").agg(F.sum("count").alias("count"))
+        per_unit = sums.groupBy("unit").agg(F.collect_list(F.struct("cell", "count")).alias("linked"))
+        movers = movers.join(per_unit.hint("merge"), "unit", "left")
+    return movers.mapInArrow(move, "unit bigint, class bigint").union(step.classes.where(~moves))
+
+
+def _best_classes(profiles: np.ndarray, own: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """Take each unit alone out of its class, and find the class in which it adds the most to ``log_likelihood``."""
+    units = np.arange(len(own))
+    after, before, n_doubled = profiles[:, :-1:2].copy(), profiles[:, 1::2].copy(), profiles[:, -1]
+    n_tokens = after.sum(axis=1)
+    after[units, own] -= n_doubled
+    before[units, own] -= n_doubled
 
     def gain(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
         return _x_log_x(cells + added) - _x_log_x(cells)
 
-    between = gain(rest, after) + gain(rest.T, before)
-    within = gain(rest.diagonal(), after + before + n_doubled)
-    gains = between.sum(axis=1) - between.diagonal() + within - 2 * gain(class_sizes, n_tokens)
-    return 1 + int(gains[1:].argmax())
+    def between(by_neighbour: np.ndarray, side: np.ndarray, other_side: np.ndarray) -> np.ndarray:
+        unit, neighbour = np.nonzero(side)
+        rows, added, rest = np.arange(len(unit)), side[unit, neighbour], by_neighbour[neighbour]
+        rest[rows, own[unit]] -= added
+        at_home = neighbour == own[unit]
+        rest[at_home] -= other_side[unit[at_home]]
+        gains = gain(rest, added[:, None])
+        gains[rows, neighbour] = 0
+        return np.add.reduceat(gains, np.searchsorted(unit, units))
+
+    inside = after + before + n_doubled[:, None]
+    diagonals, class_sizes = (np.tile(row, (len(own), 1)) for row in (bigrams.diagonal(), bigrams.sum(axis=1)))
+    diagonals[units, own] -= inside[units, own]
+    class_sizes[units, own] -= n_tokens
+    gains = between(bigrams.T, after, before) + between(bigrams, before, after)
+    gains += gain(diagonals, inside) - 2 * gain(class_sizes, n_tokens[:, None])
+    return 1 + gains[:, 1:].argmax(axis=1)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rooftree.llm import columns, lexicon
+from rooftree.llm import columns, lexicon, word_units
 
 
 @pytest.fixture(params=["whole", "in pieces"])
@@ -11,3 +11,4 @@ def at_either_granularity(request, monkeypatch):
     if request.param == "in pieces":
         monkeypatch.setattr(columns, "SLICE_BYTES", 50)
         monkeypatch.setattr(lexicon, "FREQUENT_TOKENS", 12)
+        monkeypatch.setattr(word_units, "HELD_WORDS", 12)

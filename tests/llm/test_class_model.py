@@ -7,17 +7,17 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.llm import queries
+from rooftree.llm import queries, word_units
 from rooftree.llm.class_model import fit_class_model
-from rooftree.llm.word_classes import END, Clustering, log_likelihood
+from rooftree.llm.word_classes import Clustering, log_likelihood
+from rooftree.llm.word_units import END
 from tests.helpers import as_pandas, stored
-from tests.llm.samples import DOCUMENTS, odd_documents, words_of
+from tests.llm.samples import DOCUMENTS, odd_documents, prose, words_of
 
-SMALL = Clustering(n_classes=5, max_single_words=30, min_count=2, n_endings=16, n_steps=2)
+SMALL = Clustering(n_classes=5, min_count=2, n_endings=16, n_steps=2)
 
 
 def tokens_of(text):
@@ -25,7 +25,12 @@ def tokens_of(text):
 
 
 def classes_of(model, tokens):
-    return model.classes.of(pa.array(tokens, pa.binary()).dictionary_encode()).tolist()
+    return list(map(class_map(model, tokens).get, tokens))
+
+
+def class_map(model, tokens):
+    distinct = model.word_counts.sparkSession.createDataFrame([(token,) for token in set(tokens)], "token binary")
+    return {bytes(token): number for token, number in model.classes.of(distinct).collect()}
 
 
 def class_bigrams(sequences, n_classes):
@@ -46,15 +51,16 @@ def test_scores_of_odd_documents_equal_the_formulas(frame, at_either_granularity
     training = [tokens_of(text) for _, text in rows[::2]]
     model = fit_class_model(frame(DOCUMENTS, rows[::2]).withColumn("count", F.lit(0)), SMALL)
     counts = Counter(token for tokens in training for token in tokens)
-    bigrams = class_bigrams([classes_of(model, tokens) for tokens in training], SMALL.n_classes)
-    vocabularies = Counter(classes_of(model, list(counts)))
+    class_of = class_map(model, [token for _, text in rows for token in tokens_of(text)]).get
+    bigrams = class_bigrams([list(map(class_of, tokens)) for tokens in training], SMALL.n_classes)
+    vocabularies = Counter(map(class_of, counts))
     transitions = (bigrams + 1) / (bigrams + 1).sum(axis=1, keepdims=True)
     class_totals = [total + vocabularies[number] + 1 for number, total in enumerate(bigrams.sum(axis=0))]
 
     expected = []
     for doc_id, text in rows:
         tokens = tokens_of(text)
-        steps = zip(tokens, pairwise([0, *classes_of(model, tokens)]))
+        steps = zip(tokens, pairwise([0, *map(class_of, tokens)]))
         score = sum(log10(transitions[step] * (counts[token] + 1) / class_totals[step[1]]) for token, step in steps)
         base = sum(log10(counts[token] + 1) for token in tokens) - len(tokens) * log10(counts.total() + len(counts) + 1)
         n_known = sum(token in counts for token in tokens)
@@ -87,7 +93,36 @@ def test_parts_of_speech_are_found_under_any_partitioning(frame):
     model, again = (fit_class_model(frame(DOCUMENTS, part), settings) for part in (rows, rows[::-1]))
     found = [set(classes_of(model, [word.encode() for word in kind])) for kind in kinds]
     assert sorted(map(sorted, found)) == [[1], [2], [3]]
-    assert np.array_equal(model.classes.class_of, again.classes.class_of)
+    assert np.array_equal(model.classes.held.class_of, again.classes.held.class_of)
+
+
+def test_every_word_of_a_large_vocabulary_is_placed_by_its_own_contexts(frame):
+    # Made-up words of two kinds that all end alike, so that only their neighbours tell them apart.
+    kinds = {mark: [f"{mark}{number}ing" for number in range(20)] + [f"{mark * 40}ing"] for mark in "ab"}
+    rows = [(0, f"before-{mark} {word} after-{mark}") for mark, words in kinds.items() for word in words] * 2
+    rows += [(0, f"common{number}") for number in range(17_000)] * 3
+    model = fit_class_model(frame(DOCUMENTS, rows), Clustering(n_classes=12, min_count=2, n_steps=2))
+    found = [Counter(classes_of(model, [word.encode() for word in words])) for words in kinds.values()]
+    for own, other in (found, found[::-1]):
+        ((home, n_words),) = own.most_common(1)
+        assert n_words > 0.8 * own.total() and home not in other
+
+
+def test_words_that_tasks_do_not_hold_get_the_same_classes_and_scores(frame, monkeypatch, at_either_size):
+    random = Random(3)
+    rows = [(number % 7 or None, prose(random, 150)) for number in range(12)]
+    docs = frame(DOCUMENTS, [*rows, rows[0], rows[1], (1, None), (1, ""), (2, f"{'lo' * 30} " * 5)])
+    whole = fit_class_model(docs, SMALL)
+    monkeypatch.setattr(word_units, "HELD_WORDS", 12)
+    monkeypatch.setattr(word_units, "_MAX_SIEVE_BYTES", 64)
+    joined = fit_class_model(docs, SMALL)
+    assert joined.classes.held.units.n_stored > 100
+
+    tokens = [b"unseen", *(token for row in docs.collect() for token in tokens_of(row.text))]
+    assert class_map(joined, tokens) == class_map(whole, tokens)
+    assert np.array_equal(joined.classes.bigrams, whole.classes.bigrams)
+    scores = [sorted(row.score for row in model.score(docs).collect()) for model in (joined, whole)]
+    assert scores[0] == pytest.approx(scores[1])
 
 
 def test_a_model_of_nothing_still_scores(frame):
