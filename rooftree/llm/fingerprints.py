@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.columns import Fields, from_texts, with_fields
+from rooftree.llm.columns import Fields, from_texts, slices, with_fields
 from rooftree.llm.ragged import Ragged
 from rooftree.llm.words import SHINGLE_WORDS, hash_shingles
 from rooftree.operators.joins import join_per_key
@@ -21,6 +21,9 @@ from rooftree.sources.scratch import materialize
 
 FRACTION = 1 / 8
 
+# A sketch of fewer hashes is too small a sample to estimate a share from.
+MIN_SKETCH_HASHES = 32
+
 
 def fingerprint_of(text: Column | str, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A struct of a whole text's ``sketch``, its distinct kept hashes in ascending order, and its ``fingerprint``.
@@ -68,11 +71,46 @@ def containment(sketch: Column | str, other: Column | str) -> Column:
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
-    """``containment`` for two structs of ``fingerprint_of``. An empty sketch is like an equal text only."""
+    """``containment`` for two structs of ``fingerprint_of``. An empty sketch is like an equal text only.
+
+    Where the texts are at hand, ``checked_containment`` finds short ones too.
+    """
     equal = (fingerprint["fingerprint"] == other["fingerprint"]).cast("double")
     return F.coalesce(containment(fingerprint["sketch"], other["sketch"]), equal)
 
 
+def exact_containment(text: Column | str, other: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The share of all distinct shingles of one text that the other holds."""
+
+    def compute(texts: pa.Array, others: pa.Array) -> Fields:
+        parts = [_shares_held(texts[part], others[part], shingle_words) for part in slices(others)]
+        return {"share": np.concatenate(parts)}
+
+    return from_texts(compute, "share double", text, other)["share"]
+
+
+def _shares_held(texts: pa.Array, others: pa.Array, shingle_words: int) -> np.ndarray:
+    wanted, offered = hash_shingles(texts, shingle_words), hash_shingles(others, shingle_words)
+    shares = np.zeros(len(wanted))
+    for number in range(len(wanted)):
+        own, known = np.unique(wanted[number]), np.sort(offered[number])
+        shares[number] = np.count_nonzero(known.take(known.searchsorted(own), mode="clip") == own) / len(own)
+    return shares
+
+
+def checked_containment(
+    text: Column, other: Column, sketch: Column, other_sketch: Column, shingle_words: int = SHINGLE_WORDS
+) -> Column:
+    """``containment`` of two texts' sketches, or ``exact_containment`` where the first is small or they share nothing.
+
+    So a text of any length is found, and the result is 0 only if the texts have no shingle in common.
+    """
+    estimate = containment(sketch, other_sketch)
+    unsure = (F.size(sketch) < MIN_SKETCH_HASHES) | (estimate == 0)
+    exact = exact_containment(F.when(unsure, text), F.when(unsure, other), shingle_words)
+    return F.when(unsure, exact).otherwise(estimate)
+
+
 def containment_in_corpus(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     """For each ``doc_id``, its ``n_hashes`` and its ``containment`` in all texts of a corpus together.
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.llm.fingerprints import (
+    checked_containment,
     containment,
     containment_in_corpus,
     fingerprint_of,
@@ -52,6 +53,25 @@ def test_texts_without_kept_hashes_are_like_equal_texts_only(frame):
     assert [row[0] for row in fingerprints.select(likeness(F.col("one"), F.col("other"))).collect()] == [1, 1, 0]
 
 
+@pytest.mark.parametrize("fraction", [1 / 8, 1e-9])
+def test_short_texts_and_small_overlaps_are_never_missed(frame, at_either_granularity, fraction):
+    random = Random(15)
+    words = prose(random, 2000).split()
+    book = " ".join(words)
+    rows = [(" ".join(words[start : start + 10]), book) for start in range(0, 300, 10)]
+    rows += [(" ".join(words[:size]), " ".join(words[: size // 2])) for size in range(10, 60)]
+    rows += [(None, ""), ("a b", "A  b"), ("a b", "a c"), (book, prose(random, 500))]
+    overlaps = [(book, " ".join(words[start : start + 5])) for start in range(20)]
+    pairs = frame("one string, other string", [*rows, *overlaps])
+    pairs = pairs.withColumns({f"{name}_sketch": fingerprint_of(name, fraction)["sketch"] for name in pairs.columns})
+    found = pairs.select("one", "other", checked_containment(*map(F.col, pairs.columns))).collect()
+    shares = {(one, other): share for one, other, share in found}
+    for one, other in rows:
+        own = set(shingles_of(one))
+        assert shares[one, other] == len(own & set(shingles_of(other))) / len(own)
+    assert all(shares[pair] > 0 for pair in overlaps)
+
+
 def test_containment_in_a_whole_corpus(frame, at_either_size):
     random = Random(14)
     first, second, unseen = (prose(random, 104) for _ in range(3))
