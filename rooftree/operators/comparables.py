@@ -3,6 +3,9 @@
 Rows are never paired. Both sides are reduced to distinct points of location, size and age. For each
 location and age, running sums over size tell how many sales are within reach of any size, and their total
 price. A point looks that up once for each nearby age that has sales: at most 21 times by default.
+
+The sums that a tile of sizes and ages needs travel to its points as one row. So the task that holds a point
+makes all its lookups and adds them up, and no lookup is shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -15,7 +18,11 @@ from rooftree.operators.joins import SALT, join_for_grouping
 from rooftree.sources.scratch import materialize
 
 _POINT = ["loc", "size", "year"]
+_STRIP = ["loc", "size_tile", "year"]
+_TILE = ["loc", "size_tile", "year_tile"]
+_SUMS = ("n_sales", "proceeds")
 _SMALLEST_BIGINT, _LARGEST_BIGINT = -(2**63), 2**63 - 1
+_ARRAY_INDEX_BITS = 31
 
 
 def with_comparables(
@@ -25,49 +32,67 @@ def with_comparables(
 
     Comparables are the history rows at the same location, of similar size and age, with a positive price.
     """
-    # Running sums take prices away again, which only exact numbers survive.
-    proceeds = F.sum(F.col("price").cast("decimal(28,0)")).alias("proceeds")
-    sold = history.where(all_present(_POINT) & (F.col("price") > 0))
-    sales = _in_reached_tiles(sold.groupBy(*_POINT).agg(F.count("*").alias("n_sales"), proceeds), "size", size_within)
-    sales = materialize(sales, "sales").rows
-
+    sales = _running_sales(history, size_within)
     points = listings.select(*_POINT).where(all_present(_POINT)).distinct()
     lookups = _lookups(points.withColumn("size_tile", _tile(F.col("size"), size_within)), sales, year_within)
-    estimates = _within_reach(lookups, sales, size_within).groupBy(*_POINT).agg(
-        F.sum("n_sales").alias("n_comparables"), (F.sum("proceeds").cast("double") / F.sum("n_sales")).alias("estimate")
+    # A point has only one tile. Naming it lets Spark group the lookups where they are.
+    estimates = _within_reach(lookups, size_within).groupBy(*_TILE, "size", "year").agg(
+        F.sum("n_sales").alias("n_comparables"),
+        F.try_divide(F.sum("proceeds").cast("double"), F.sum("n_sales")).alias("estimate"),
     )
+    estimates = materialize(estimates.where("n_comparables > 0").drop("size_tile", "year_tile"), "estimates").rows
     valued = join_for_grouping(listings, estimates, _POINT, "left", listings.columns).distinct().drop(SALT)
     return valued.select(*listings.columns, "n_comparables", "estimate").fillna(0, ["n_comparables"])
 
 
+def _running_sales(history: DataFrame, size_within: int) -> DataFrame:
+    """Each sold point in the size tiles that it reaches, with its age's ``n_sales`` and ``proceeds`` up to its size."""
+    # Running sums take prices away again, which only exact numbers survive.
+    proceeds = F.sum(F.col("price").cast("decimal(28,0)")).alias("proceeds")
+    sold = history.where(all_present(_POINT) & (F.col("price") > 0)).withColumn("size", F.col("size").cast("bigint"))
+    sales = _in_reached_tiles(sold.groupBy(*_POINT).agg(F.count("*").alias("n_sales"), proceeds), "size", size_within)
+    so_far = Window.partitionBy(*_STRIP).orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    return sales.withColumns({name: F.sum(name).over(so_far) for name in _SUMS})
+
+
 def _lookups(points: DataFrame, sales: DataFrame, year_within: int) -> DataFrame:
-    """Each point once for every nearby ``sale_year`` with sales that reach into its tile of sizes."""
-    tile = ["loc", "size_tile", "year_tile"]
-    years = _in_reached_tiles(sales, "year", year_within).groupBy(*tile).agg(F.collect_set("year").alias("years"))
+    """Each point once for every nearby ``sale_year`` with sales that reach into its tile of sizes.
+
+    ``by_size`` lists those sales in ascending order. A tile bounds the lists, however hot a location is.
+    """
+    sale = F.struct("size", *sales.drop(*_STRIP, "size").columns)
+    strips = sales.groupBy(*_STRIP).agg(F.sort_array(F.collect_list(sale)).alias("by_size"))
+    strip = F.struct(F.col("year").alias("sale_year"), "by_size")
+    years = _in_reached_tiles(strips, "year", year_within).groupBy(*_TILE).agg(F.collect_list(strip).alias("years"))
     return (
         points.withColumn("year_tile", _tile(F.col("year"), year_within))
-        .join(years.hint("merge"), tile)
-        .select(*_POINT, "size_tile", F.explode("years").alias("sale_year"))
+        .join(years.hint("merge"), _TILE)
+        .select(*_TILE, "size", "year", F.inline("years"))
         .where(F.col("sale_year").between(*_reach("year", year_within)))
     )
 
 
-def _within_reach(lookups: DataFrame, sales: DataFrame, size_within: int) -> DataFrame:
-    """The lookups that find sales, with ``n_sales`` and ``proceeds``. A tile bounds the rows of a window."""
+def _within_reach(lookups: DataFrame, size_within: int) -> DataFrame:
+    """The lookups with the ``n_sales`` and ``proceeds`` that they find, by binary search in the running sums."""
     low, high = _reach("size", size_within)
-
-    def change(size: Column, sign: int) -> Column:
-        amounts = ((F.col(name) if sign > 0 else -F.col(name)).alias(name) for name in ("n_sales", "proceeds"))
-        return F.struct(size.alias("size"), F.lit(sign).alias("sign"), *amounts)
-
-    changes = sales.select(
-        "loc", "size_tile", F.col("year").alias("sale_year"), F.inline(F.array(change(low, 1), change(high, -1)))
+    before, last = F.col("before"), F.col("last")
+
+    def at(place: Column, name: str) -> Column:
+        return F.get("by_size", place)[name]
+
+    # The sizes that reach into a tile span less than two tiles, so these steps cover the longest list.
+    found = lookups.withColumns({"before": F.lit(-1), "last": F.lit(-1)})
+    for bit in reversed(range(min(_tile_bits(size_within) + 1, _ARRAY_INDEX_BITS))):
+        step = 1 << bit
+        found = found.withColumns(
+            {
+                "before": F.when(at(before + step, "size") < low, before + step).otherwise(before),
+                "last": F.when(at(last + step, "size") <= high, last + step).otherwise(last),
+            }
+        )
+    return found.withColumns(
+        {name: F.when(last > before, at(last, name) - F.zeroifnull(at(before, name))) for name in _SUMS}
     )
-    sweep = changes.unionByName(lookups.withColumn("sign", F.lit(0)), allowMissingColumns=True)
-    by_size = Window.partitionBy("loc", "size_tile", "sale_year").orderBy("size", F.desc("sign"))
-    so_far = by_size.rowsBetween(Window.unboundedPreceding, 0)
-    totals = sweep.withColumns({name: F.sum(name).over(so_far) for name in ("n_sales", "proceeds")})
-    return totals.where((F.col("sign") == 0) & (F.col("n_sales") > 0))
 
 
 def _in_reached_tiles(sales: DataFrame, column: str, distance: int) -> DataFrame:
@@ -76,8 +101,12 @@ def _in_reached_tiles(sales: DataFrame, column: str, distance: int) -> DataFrame
 
 
 def _tile(value: Column, distance: int) -> Column:
+    return F.shiftright(value.cast("bigint"), _tile_bits(distance))
+
+
+def _tile_bits(distance: int) -> int:
     """Tiles are two to four times as wide as the distance, so a sale reaches into at most two each way."""
-    return F.shiftright(value.cast("bigint"), distance.bit_length() + 1)
+    return distance.bit_length() + 1
 
 
 def _reach(column: str, distance: int) -> tuple[Column, Column]:
