@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from rooftree.functions.conditions import all_present
-from rooftree.operators.sizing import full_parallelism, planner_broadcasts
+from rooftree.operators.sizing import full_parallelism, planner_broadcasts, tasks_for_grouping
 from rooftree.sources.reports import report_frame
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import Written
@@ -87,7 +87,7 @@ def join_per_key(
     """
     # Working columns start with an underscore, so the rows' own such columns go by other names meanwhile.
     aliases = {name: f"own{name}" for name in rows.columns if name.startswith("_") and name not in on}
-    joined = join_for_grouping(rows.withColumnsRenamed(aliases), per_key, on, how, on).drop(SALT)
+    joined = _join_measured(rows.withColumnsRenamed(aliases), per_key, list(on), how, on).drop(SALT)
     return joined.withColumnsRenamed({alias: name for name, alias in aliases.items()})
 
 
@@ -97,10 +97,18 @@ def join_for_grouping(
     """``join_per_key`` with a ``SALT`` column that is the same for all rows of a ``group``, which includes the key.
 
     Grouping the result by those columns and the salt saves a second shuffle, unless a group is hot itself.
+    The grouping needs a shuffle anyway, so many ``rows`` take it for the join, into tasks of a fixed size.
     """
+    n_tasks = None if rows.isStreaming else tasks_for_grouping(rows)
+    if n_tasks is None:
+        return _join_measured(rows, per_key, list(on), how, group)
+    return _join_shuffled(rows, materialize(per_key, "join-side").rows, list(on), how, group, n_tasks)
+
+
+def _join_measured(rows: DataFrame, per_key: DataFrame, on: list[str], how: str, group: Sequence[str]) -> DataFrame:
     if planner_broadcasts(per_key) and _fits_broadcast(per_key):
-        return rows.join(F.broadcast(per_key), list(on), how).withColumn(SALT, F.lit(0))
-    return _join_stored(rows, materialize(per_key, "join-side"), list(on), how, group)
+        return rows.join(F.broadcast(per_key), on, how).withColumn(SALT, F.lit(0))
+    return _join_stored(rows, materialize(per_key, "join-side"), on, how, group)
 
 
 def _join_stored(rows: DataFrame, per_key: Written, on: list[str], how: str, group: Sequence[str]) -> DataFrame:
@@ -108,9 +116,20 @@ def _join_stored(rows: DataFrame, per_key: Written, on: list[str], how: str, gro
         return rows.join(F.broadcast(per_key.rows), on, how).withColumn(SALT, F.lit(0))
     if rows.isStreaming:
         return _join_stream(rows, per_key.rows, on, how).withColumn(SALT, F.lit(0))
+    return _join_shuffled(rows, per_key.rows, on, how, group)
+
+
+def _join_shuffled(
+    rows: DataFrame, per_key: DataFrame, on: list[str], how: str, group: Sequence[str], n_tasks: int | None = None
+) -> DataFrame:
+    def merge(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        # The left side follows the right one's partitions. Spark would move an anti join ahead of its own repartition.
+        dealt = right if n_tasks is None else right.repartition(n_tasks, *keys)
+        return left.join(dealt.hint("merge"), keys, how)
+
     hot = _sample_hot_keys(rows, on, group)
     if hot is None:
-        return rows.join(per_key.rows.hint("merge"), on, how).withColumn(SALT, F.lit(0))
+        return merge(rows, per_key, on).withColumn(SALT, F.lit(0))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.struct(*on) == F.col("_key"), "left")
@@ -120,8 +139,8 @@ def _join_stored(rows: DataFrame, per_key: Written, on: list[str], how: str, gro
     splits_groups = not hot.where("_hot_group").isEmpty()
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = with_salt(rows, F.pmod(F.spark_partition_id() if splits_groups else F.xxhash64(*group), n_salts))
-    partners = with_salt(per_key.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    joined = salted.join(partners.hint("merge"), [*on, SALT], how)
+    partners = with_salt(per_key, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    joined = merge(salted, partners, [*on, SALT])
     return joined.withColumn(SALT, F.lit(0)) if splits_groups else joined
 
 

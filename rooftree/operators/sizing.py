@@ -1,7 +1,9 @@
-"""What the planner knows of a DataFrame's size, without running a job."""
+"""A DataFrame's size, and the number of tasks that suits it. Only ``tasks_for_grouping`` runs a job."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark does not cut files into splits smaller than about this.
@@ -10,6 +12,9 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 # Rows usually take less than this many times the space of their compressed files.
 COMPRESSION_MARGIN = 8
 
+# A task that sorts and groups this many listings needs a few hundred MB at most.
+ROWS_PER_TASK = 250_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate, which rests on the sizes of the files read."""
@@ -36,6 +41,16 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def tasks_for_grouping(rows: DataFrame) -> int | None:
+    """Enough tasks that none holds much over ``ROWS_PER_TASK`` rows; ``None`` if one task per core is enough.
+
+    The rows are counted. Spark sizes tasks by compressed bytes, which say little of a hash table's memory.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    return max(n_tasks, full_parallelism(spark)) if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
 def spread(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 
