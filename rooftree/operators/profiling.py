@@ -8,22 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions.conditions import any_of
+from rooftree.operators.joins import hot_keys
 from rooftree.operators.ordering import nulls_last, running_totals
+from rooftree.operators.sizing import tasks_for_grouping
 from rooftree.schema import Domain
 
 
 def key_health(rows: DataFrame, key: str) -> DataFrame:
     """One row: ``n_rows``, ``n_distinct_rows``, ``n_keys`` (distinct, non-null), ``n_null_keys``."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    per_key = copies.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct"))
-    return per_key.agg(
-        F.sum("_rows").alias("n_rows"),
-        F.sum("_distinct").alias("n_distinct_rows"),
+    n_tasks = tasks_for_grouping(rows)
+    per_key = _with_copies(rows.select(key), n_tasks)
+    per_row = _with_copies(rows, n_tasks).select(F.lit(True).alias("_distinct"))
+    return per_key.unionByName(per_row, allowMissingColumns=True).agg(
+        F.sum("_copies").alias("n_rows"),
+        F.count("_distinct").alias("n_distinct_rows"),
         F.count(key).alias("n_keys"),
-        F.sum(F.when(F.isnull(key), F.col("_rows"))).alias("n_null_keys"),
+        F.sum(F.when(F.isnull(key), F.col("_copies"))).alias("n_null_keys"),
     ).fillna(0)
 
 
+def _with_copies(rows: DataFrame, n_tasks: int | None) -> DataFrame:
+    """Each distinct row with its number of ``_copies``.
+
+    Grouping ahead of the shuffle holds a whole file split in memory, and saves little where most rows differ.
+    So with ``n_tasks`` they are dealt out first, except for rows whose copies would overload a task.
+    """
+    copies = F.count("*").alias("_copies")
+    if n_tasks is None:
+        return rows.groupBy(*rows.columns).agg(copies)
+    digest = F.xxhash64(*rows.columns)
+    hot = hot_keys(rows.select(digest.alias("digest")), ["digest"])
+    is_hot = F.lit(False) if hot is None else digest.isin([row.digest for row in hot.collect()])
+    dealt = rows.where(~is_hot).repartition(n_tasks, *rows.columns)
+    return dealt.groupBy(*rows.columns).agg(copies).unionByName(rows.where(is_hot).groupBy(*rows.columns).agg(copies))
+
+
 def first_rows(rows: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in ascending order of all columns, nulls last, with a ``row_no``."""
     head = rows.orderBy(*nulls_last(rows.columns)).limit(n)

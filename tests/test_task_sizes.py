@@ -1,5 +1,6 @@
 """Larger tables are grouped by more tasks, not by larger ones."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rooftree.operators import joins, sizing
 from rooftree.operators.merge import kept_through, row_lifetimes, untouched_rows
-from tests.helpers import bag, merge_by_hand, shuffled_rows
+from rooftree.operators.profiling import key_health
+from tests.helpers import bag, merge_by_hand, plan_of, shuffled_rows
 
 ROWS_PER_TASK = 200
 
@@ -41,3 +43,18 @@ def test_a_merge_in_tasks_of_a_fixed_size_shuffles_the_table_once(spark, small_t
     assert largest_task(kept) < 2 * ROWS_PER_TASK
     assert shuffled_rows(kept) == 4000 + 100
     assert bag(kept) == bag(table.where("id >= 100"))
+
+
+def test_key_health_groups_rows_and_keys_in_tasks_of_a_fixed_size(spark, small_tasks):
+    for n_rows in (2000, 6000):
+        health = key_health(spark.range(n_rows).selectExpr("id div 4 as key", "id div 2 as value"), "key")
+        assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(health)) == [str(n_rows // ROWS_PER_TASK)] * 2
+        assert bag(health) == Counter([(n_rows, n_rows // 2, n_rows // 4, 0)])
+
+
+def test_key_health_collapses_floods_of_copies_before_the_shuffle(frame, small_tasks):
+    floods = [(None, None), (None, 7), (5, 5)] * 2000
+    rows = [*floods, (7, None), (None, 8), *((number // 2, number) for number in range(400))]
+    health = key_health(frame("key bigint, value bigint", rows), "key")
+    assert shuffled_rows(health) < 1200
+    assert bag(health) == Counter([(len(rows), len(set(rows)), 200, 4001)])
