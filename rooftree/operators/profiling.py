duplicate_id_report: count each id's rows in tasks of a fixed size

Symptom: the report's tasks grew with the feed until they spilled to disk.
Evidence: every row was doubled, by file and by variant, and hashed before the shuffle with almost nothing merged (4,050,510 rows in, 7,799,729 out); one task held 268 MB.
Fix: deal the rows out by id once, about 250,000 to a task, and count files and variants there by rank. Hot ids keep the grouping that spreads them over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 452 -> 238 s, shuffle 3.19 -> 1.43 GB, spill 2.03 -> 0.00 GB, read 0.43 -> 0.60 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 738 -> 149 MB; at 6 GB of input CPU 1800 -> 944 s, shuffle 19.46 -> 8.73 GB, spill 12.69 -> 0.00 GB, read 2.58 -> 3.61 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 378 -> 274 s, shuffle 3.26 -> 1.43 GB, spill 2.03 -> 0.00 GB, read 0.42 -> 0.59 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 738 -> 149 MB.

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.conditions import any_of
 from rooftree.operators.joins import hot_keys
 from rooftree.operators.ordering import nulls_last, running_totals
-from rooftree.operators.sizing import tasks_for_grouping
+from rooftree.operators.sizing import full_parallelism, tasks_for_grouping
 from rooftree.schema import Domain
 
 
@@ -57,9 +57,42 @@ def repeated_ids(feed: DataFrame, values: Sequence[str]) -> DataFrame:
     """Ids on several feed rows, with their number of rows, files and variants, and price range.
 
     An id with one variant of ``values`` is merely repeated; with more, its rows conflict.
+
+    Grouping ahead of the shuffle holds a whole file split in memory twice, by file and by variant.
+    So the rows are dealt out by id first, except for ids whose rows would overload a task.
     """
+    rows = feed.where(F.isnotnull("id")).select("id", "file_name", *values)
+    n_tasks = tasks_for_grouping(feed) or full_parallelism(feed.sparkSession)
+    hot = hot_keys(rows, ["id"])
+    if hot is None:
+        return _repeats_within_tasks(rows, values, n_tasks)
+    usual = _repeats_within_tasks(rows.join(F.broadcast(hot), "id", "left_anti"), values, n_tasks)
+    return usual.unionByName(_repeats_across_tasks(rows.join(F.broadcast(hot), "id", "left_semi"), values))
+
+
+def _repeats_within_tasks(rows: DataFrame, values: Sequence[str], n_tasks: int) -> DataFrame:
+    """``repeated_ids`` in one shuffle. An id's highest dense rank is its number of distinct values, null included."""
+    of_id = Window.partitionBy("id")
+    repeated = (
+        rows.repartition(n_tasks, "id")
+        .withColumn("_file_no", F.dense_rank().over(of_id.orderBy("file_name")))
+        .withColumn("_n_rows", F.count("*").over(of_id))
+        .where(F.col("_n_rows") > 1)
+        .withColumn("_variant_no", F.dense_rank().over(of_id.orderBy(*values)))
+    )
+    return repeated.groupBy("id").agg(
+        F.count("*").alias("n_rows"),
+        F.max("_file_no").cast("bigint").alias("n_files"),
+        F.max("_variant_no").cast("bigint").alias("n_variants"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
+def _repeats_across_tasks(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``repeated_ids`` with the files and variants of each id spread over all tasks."""
     views = [["id", "file_name"], ["id", *values]]
-    groups = feed.where(F.isnotnull("id")).groupingSets(views, "id", "file_name", *values).agg(
+    groups = rows.groupingSets(views, "id", "file_name", *values).agg(
         (F.grouping("file_name") == 0).alias("is_file"), F.count("*").alias("n_rows")
     )
     per_id = groups.groupBy("id").agg(

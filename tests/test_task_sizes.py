@@ -1,17 +1,18 @@
 """Larger tables are grouped by more tasks, not by larger ones."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from rooftree.operators import joins, sizing
 from rooftree.operators.merge import kept_through, row_lifetimes, untouched_rows
-from rooftree.operators.profiling import key_health
+from rooftree.operators.profiling import key_health, repeated_ids
 from tests.helpers import bag, merge_by_hand, plan_of, shuffled_rows
 
 ROWS_PER_TASK = 200
+FEED_SCHEMA = "id bigint, file_name string, size bigint, price bigint"
 
 
 @pytest.fixture
@@ -58,3 +59,48 @@ def test_key_health_collapses_floods_of_copies_before_the_shuffle(frame, small_t
     health = key_health(frame("key bigint, value bigint", rows), "key")
     assert shuffled_rows(health) < 1200
     assert bag(health) == Counter([(len(rows), len(set(rows)), 200, 4001)])
+
+
+def repeats_by_hand(feed):
+    by_id = defaultdict(list)
+    for key, *rest in feed:
+        by_id[key].append(rest)
+    report = Counter()
+    for key, rows in by_id.items():
+        if key is not None and len(rows) > 1:
+            files, variants = {name for name, _, _ in rows}, {(size, price) for _, size, price in rows}
+            prices = [price for _, price in variants if price is not None] or [None]
+            report[key, len(rows), len(files), len(variants), min(prices), max(prices)] += 1
+    return report
+
+
+def test_repeated_ids_shuffles_the_feed_once_into_tasks_of_a_fixed_size(frame, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    for n_rows in (2000, 6000):
+        feed = [(number % 1500, f"{number % 7}.csv", number % 11, number) for number in range(n_rows)]
+        report = repeated_ids(frame(FEED_SCHEMA, feed), ["size", "price"])
+        assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(report)) == [str(n_rows // ROWS_PER_TASK)]
+        assert shuffled_rows(report) == n_rows
+        assert bag(report) == repeats_by_hand(feed)
+
+
+def test_repeated_ids_collapses_a_hot_id_before_the_shuffle(frame, small_tasks):
+    flood = [(7, f"{number % 3}.csv", None, number % 5 or None) for number in range(4000)]
+    feed = [*flood, *[(None, "a.csv", 1, 1)] * 2000, *((number // 2, "a.csv", 1, number) for number in range(400))]
+    report = repeated_ids(frame(FEED_SCHEMA, feed), ["size", "price"])
+    assert shuffled_rows(report) < 500
+    assert bag(report) == repeats_by_hand(feed)
+
+
+@pytest.mark.parametrize("n_copies", [0, 1, 30])
+def test_repeated_ids_counts_nulls_and_copies_alike_for_usual_and_hot_ids(frame, small_tasks, n_copies):
+    feed = n_copies * [
+        *[(None, "a.csv", 1, 1)] * 2,
+        *[(1, None, None, None)] * 2,
+        *[(2, name, 5, 5) for name in ("a.csv", "A.csv", "a.csv ", "", None)],
+        *[(3, "a.csv", size, price) for size in (None, 0) for price in (None, 0, -(2**63), 2**63 - 1)],
+        (4, "a.csv", 1, 1),
+    ]
+    report = repeated_ids(frame(FEED_SCHEMA, feed), ["size", "price"])
+    assert bag(report) == repeats_by_hand(feed)
+    assert {kind for _, kind in report.dtypes} == {"bigint"}
