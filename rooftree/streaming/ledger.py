@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions.literals import timestamp
@@ -39,15 +39,25 @@ class LineLedger:
         return marked.where(F.zeroifnull("seen").bitwiseAND(_bit()) == 0).select(*lines.columns)
 
     def blocks_for(self, lines: DataFrame, number: int) -> DataFrame:
-        """The earlier blocks of a batch's files.
+        """The earlier blocks of a batch's files, and of the rare files whose names have the same hash.
 
         Only their buckets are read. A redelivered line is an exact copy, so within those Parquet can
-        also skip all that was uploaded at other times.
+        also skip all that was uploaded at other times. One pass over the batch finds files, buckets and times.
         """
-        buckets, first, last = lines.agg(F.collect_set(_bucket()), F.min("uploaded_at"), F.max("uploaded_at")).first()
+        # Unlike names, hashes have a fixed size, so the join need not read them again to measure them.
+        file_hash, extent = F.xxhash64("file_name").alias("file_hash"), Observation()
+        files = (
+            lines.groupBy(file_hash, _bucket().alias("bucket"))
+            .agg(F.min("uploaded_at").alias("first"), F.max("uploaded_at").alias("last"))
+            .observe(extent, F.collect_set("bucket"), F.min("first"), F.max("last"))
+            .select("file_hash")
+        )
+        earlier = self._read(list(_runs_between(0, number)))
+        blocks = join_per_key(earlier.select("*", file_hash), files, ["file_hash"], "left_semi")
+        # The extent is known once the join has measured the files. Spark still pushes this filter into the scan.
+        buckets, first, last = extent.get.values()
         overlaps = (F.col("first_upload") <= timestamp(last)) & (F.col("last_upload") >= timestamp(first))
-        blocks = self._read(list(_runs_between(0, number))).where(F.col("bucket").isin(buckets) & overlaps)
-        return join_per_key(blocks, lines.select("file_name").distinct(), ["file_name"], "left_semi")
+        return blocks.where(F.col("bucket").isin(buckets) & overlaps).select(*earlier.columns)
 
     def record(self, lines: DataFrame, number: int) -> None:
         """Write the run of a batch: its own lines, and the runs that it absorbs."""

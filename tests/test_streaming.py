@@ -3,6 +3,7 @@
 import os
 import re
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from rooftree.models.price_model import Forest, fit_forest
 from rooftree.models.recognisers import GlyphRecogniser
 from rooftree.operators.samples import sample_houses
 from rooftree.queries import streams
-from rooftree.schema import IMAGE_FILES, STREAM_COLUMNS
+from rooftree.schema import COLUMN_TYPES, IMAGE_FILES, STREAM_COLUMNS
 from rooftree.sources.tables import read_table
 from rooftree.sources.versions import Versions
 from rooftree.streaming import base
@@ -58,6 +59,24 @@ def run_roughly(spark, table, tmp_path, monkeypatch, packs_of_two):
     return run
 
 
+@pytest.fixture
+def store_batches(frame):
+    """Hands a job batches of feed lines, each line given as ``(index, id, loc, price)``."""
+    columns, day = STREAM_COLUMNS["houses"], datetime(2025, 3, 3)
+    schema = ", ".join(f"`{name}` {COLUMN_TYPES[name]}" for name in columns)
+
+    def line(index, key, loc, price):
+        given = dict(file_name="a.csv", index=index, id=key, loc=loc, price=price, exported_at=day, uploaded_at=day)
+        return tuple(map(given.get, columns))
+
+    def store(job, *batches):
+        for number, lines in enumerate(batches):
+            job.store(job.transform(frame(schema, [line(*values) for values in lines])), number)
+        return job
+
+    return store
+
+
 def test_enrichment(spark, awkward_dir, table, run_roughly, tmp_path):
     job = FeedEnrichment(spark, str(tmp_path / "job"), table("locations"))
     enriched = run_roughly(job, "houses").drop("uploaded_at")
@@ -65,6 +84,18 @@ def test_enrichment(spark, awkward_dir, table, run_roughly, tmp_path):
     assert enriched.count() + job.set_aside().count() == table("houses").distinct().count()
 
 
+def test_enrichment_takes_odd_and_redelivered_lines_once(spark, frame, store_batches, tmp_path, at_either_size):
+    ratings = [(1, 1, 3, 30), (1, 2, None, None), (2, 1, 4, 40), (2, 1, 4, 40), (None, 1, 5, 50)]
+    locations = frame("loc bigint, revision int, crime int, salary int", ratings)
+    early = [(0, None, 1, 5), (1, 7, 2, None), (2, 7, None, 5), (3, 7, 9, 5)]
+    late = [(4, 7, 2, None), (5, None, None, None)]
+    job = store_batches(FeedEnrichment(spark, str(tmp_path), locations), early * 2, [], early + late * 2)
+    enriched = job.result().select("index", "id", "crime", "salary")
+    assert bag(enriched) == {(0, None, None, None): 1, (1, 7, 4, 40): 1, (4, 7, 4, 40): 1}
+    assert bag(job.set_aside().select("index", "loc")) == {(2, None): 1, (3, 9): 1, (5, None): 1}
+    assert job.result().columns == [*job.set_aside().columns, "crime", "salary"]
+
+
 def test_price_tracker(spark, awkward_dir, run_roughly, tmp_path):
     prices = run_roughly(PriceTracker(spark, str(tmp_path / "job")), "houses")
     assert_stated(prices, open_tables(awkward_dir), streams.STREAM_PRICE_CHANGES_SQL)
@@ -185,6 +216,33 @@ def test_the_ledger_stays_few_runs_and_is_read_by_bucket(spark, tmp_path):
     assert bag(ledger.unseen(lines("mixed.csv"), 6)) == bag(lines("mixed.csv").where(F.abs("index") % 7 == 6))
 
 
+def test_looking_up_a_batch_in_the_ledger_reads_it_once(spark, frame, tmp_path):
+    schema = "file_name string, index bigint, uploaded_at timestamp_ntz"
+    lines = [(f"{index % 3}.csv", index, datetime(2025, 3, 3)) for index in range(60)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def read(line):
+        n_read.add(1)
+        return line
+
+    ledger = LineLedger(spark, str(tmp_path))
+    ledger.record(frame(schema, lines[:2]), 0)
+    blocks = ledger.blocks_for(spark.sparkContext.parallelize(lines).map(read).toDF(schema), 1)
+    assert bag(blocks.select("file_name", "seen")) == {("0.csv", 1): 1, ("1.csv", 2): 1}
+    assert n_read.value == len(lines)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(first_upload", plan_of(blocks))
+
+
+def test_the_ledger_knows_lines_at_both_ends_of_a_batch_and_no_nameless_one(spark, frame, tmp_path, at_either_size):
+    schema = "file_name string, index bigint, uploaded_at timestamp_ntz"
+    first, last = datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2025, 3, 30, 2, 30, 0, 1)
+    known, new = [("a.csv", 0, first), ("", -1, last)], [("A.csv", 0, first), ("a.csv", 64, last), (None, 0, first)]
+    ledger = LineLedger(spark, str(tmp_path))
+    ledger.record(frame(schema, [*known, (None, 0, first)]), 0)
+    assert bag(ledger.unseen(frame(schema, known + new), 1)) == dict.fromkeys(new, 1)
+    assert ledger.unseen(frame(schema, []), 1).isEmpty()
+
+
 def test_a_line_is_known_again_after_many_newer_batches(spark, table, tmp_path):
     job, landing = FeedEnrichment(spark, str(tmp_path / "job"), table("locations")), str(tmp_path / "landing")
     day = F.dayofmonth("uploaded_at")
