@@ -79,7 +79,8 @@ class PriceTracker(StreamJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._table.apply(number, _extremes(batch))
+        # The first batch goes straight through the table's merge, which groups it already.
+        self._table.apply(number, _extremes(batch) if number else batch)
 
     def result(self) -> DataFrame:
         return self._table.read().select(

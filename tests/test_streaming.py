@@ -101,6 +101,27 @@ def test_price_tracker(spark, awkward_dir, run_roughly, tmp_path):
     assert_stated(prices, open_tables(awkward_dir), streams.STREAM_PRICE_CHANGES_SQL)
 
 
+def test_the_price_tracker_groups_its_first_batch_once(spark, store_batches, tmp_path, monkeypatch):
+    stage, n_groupings = Versions.stage, []
+
+    def count_groupings(versions, number, rows):
+        n_groupings.append(plan_of(rows).count("partial_min(first"))
+        return stage(versions, number, rows)
+
+    monkeypatch.setattr(Versions, "stage", count_groupings)
+    job = store_batches(PriceTracker(spark, str(tmp_path)), [(1, 7, 1, 30), (0, 7, 1, 50), (0, 7, 1, 50)])
+    assert n_groupings == [1]
+    assert bag(job.result().select("id", "first_price", "last_price")) == {(7, 50, 30): 1}
+
+
+@pytest.mark.parametrize("early", [[], [(2, 7, 1, 0), (2, 7, 1, 0), (3, None, 1, 5), (4, 8, 1, None)]])
+def test_the_price_tracker_takes_empty_odd_and_repeated_batches(spark, store_batches, tmp_path, early):
+    lowest, highest = -(2**63), 2**63 - 1
+    late = [(0, 7, None, -4), (1, 7, 1, 9), (2, 7, 1, 0), (5, 7, 1, None), (6, 9, 1, lowest), (7, 9, 1, highest)]
+    prices = store_batches(PriceTracker(spark, str(tmp_path)), early, late, early).result().drop("first_at", "last_at")
+    assert bag(prices) == {(7, -4, 0, 4, -4, 9): 1, (9, lowest, highest, None, lowest, highest): 1}
+
+
 def test_daily_monitor(spark, awkward_dir, table, run_roughly, tmp_path):
     days = run_roughly(DailyMonitor(spark, str(tmp_path / "job"), table("locations")), "houses")
     assert_stated(days, open_tables(awkward_dir), streams.STREAM_DAILY_MONITOR_SQL)
