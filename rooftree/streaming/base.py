@@ -133,7 +133,8 @@ class MergedTable:
             return table
         changes = pending.read_all()
         marked = join_per_key(table, distinct_keys(changes, "id").withColumn("_changed", F.lit(True)), ["id"], "left")
-        affected = F.isnull("id") | F.isnotnull("_changed")
+        # Neither half filters on the id alone, so after a shuffled join they share one scan and shuffle of the table.
+        affected = F.coalesce("_changed", F.isnull("id"))
         merged = self._merge(marked.where(affected).select(*table.columns), changes)
         return marked.where(~affected).select(*table.columns).unionByName(merged)
 

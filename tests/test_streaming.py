@@ -182,6 +182,21 @@ def test_changes_are_read_at_once_but_folded_in_only_when_they_are_large(spark,
     assert folders_read(merged.read()) == {"v4", "5_7", "v7"}
 
 
+@pytest.mark.parametrize("n_without_id", [0, 2000])
+def test_merged_and_untouched_rows_share_one_shuffle_of_a_large_table(spark, tmp_path, as_if_large, n_without_id):
+    def double(affected, changes):
+        return affected.withColumn("price", F.col("price") * 2).unionByName(changes)
+
+    rows = spark.range(-n_without_id, 3000).selectExpr("if(id < 0, null, id div 2) as id", "1 as price")
+    changes = spark.range(1490, 1510).withColumn("price", F.lit(5))
+    merged = base.MergedTable(spark, str(tmp_path), double)
+    merged.initialise(rows)
+    merged.apply(0, changes)
+    assert shuffled_rows(merged.read()) == n_without_id + 3000 + 20
+    expected = rows.where("id < 1490").union(double(rows.where("id is null or id >= 1490"), changes))
+    assert bag(merged.read()) == bag(expected)
+
+
 @pytest.mark.parametrize("n_files", [1, 5])
 def test_a_table_is_replayed_alike_however_many_files_it_has(spark, table, tmp_path, n_files):
     feed, landing = str(tmp_path / "feed"), str(tmp_path / "landing")
